@@ -1,5 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,23 @@ def in_period(instant: str, first_day: str, end_day: str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier one."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def micros(span: timedelta) -> int:
+    """A length of time in microseconds."""
+    return span // timedelta(microseconds=1)
+
+
+def interval(span: timedelta) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{micros(span)} microseconds"
+
+
+def moved_by(instant: Column | str, span: timedelta) -> Column:
+    """An instant plus elapsed time. Adding an interval of days would follow daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
+def slot_start(instant: Column | str, length: timedelta) -> Column:
+    """The start, in microseconds since 1970, of the slot of ``length`` that an instant lies in."""
+    return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), F.lit(micros(length)))

@@ -12,7 +12,7 @@ from ratingyard.sources.workspace import new_folder, stash
 
 # The search ends when no centre moves by this many standard deviations.
 TOLERANCE = 0.01
-MAX_ITERATIONS = 50
+MAX_STEPS = 50
 
 
 def habits(reviews: DataFrame) -> DataFrame:
@@ -51,8 +51,9 @@ def train_segments(people: DataFrame, model_dir: str, n_segments: int = 5, seed:
     centres = [[0.0] * len(means)]
     if n_people:
         points = people.select(array_to_vector(F.array(*_scaled(means, scales))).alias("features"))
-        fitted = KMeans(k=n_segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        # The block solver fails when there are fewer distinct points than segments.
+        search = KMeans(k=n_segments, seed=seed, tol=TOLERANCE, maxIter=MAX_STEPS, solver="row")
+        centres = [centre.tolist() for centre in search.fit(points).clusterCenters()]
     model = people.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(means).alias("means"), F.lit(scales).alias("scales"), F.lit(centres).alias("centres")
     )

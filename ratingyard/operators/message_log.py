@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingyard.functions.dates import micros
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.records import RECORD_FIELDS, is_valid, parse_records, unreadable_value
 from ratingyard.operators.rows import newest_per_key
@@ -31,7 +32,7 @@ def value_bytes() -> Column:
 def _before_newest(messages: DataFrame, span: timedelta) -> Column:
     """The instant that lies ``span`` before the newest message, in microseconds."""
     newest = F.unix_micros(F.max("msg_ts"))
-    return messages.select(newest - span // timedelta(microseconds=1)).scalar()
+    return messages.select(newest - micros(span)).scalar()
 
 
 def slice_offsets(messages: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingyard.functions.dates import MICROS_PER_SECOND, micros_between
+from ratingyard.functions.dates import MICROS_PER_SECOND, micros_between, moved_by, slot_start
 from ratingyard.functions.ratings import stars
 from ratingyard.operators.ratings import summed_totals
 
@@ -21,13 +21,11 @@ def session_pieces(reviews: DataFrame, gap: timedelta) -> DataFrame:
     Rows in one slot always share a session, so they are summed before any shuffle. Even the
     busiest person then has no more pieces than the calendar has slots.
     """
-    gap_micros = gap // timedelta(microseconds=1)
-    slot = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(gap_micros))
     return (
-        reviews.groupBy("reviewer", slot.alias("slot"))
+        reviews.groupBy("reviewer", slot_start("ts", gap).alias("slot"))
         .agg(
             F.min("ts").alias("session_start"),
-            F.timestamp_micros(F.unix_micros(F.max("ts")) + gap_micros).alias("session_end"),
+            moved_by(F.max("ts"), gap).alias("session_end"),
             F.count("*").alias("n_rows"),
             F.count(stars()).alias("n_ratings"),
             F.sum(stars()).alias("rating_sum"),

@@ -7,8 +7,9 @@ import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ratingyard.sources import folders
 from ratingyard.sources.tables import MESSAGE_SCHEMA
@@ -72,7 +73,7 @@ class KafkaTopic:
             F.array(header).alias("headers"),
         ).write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -99,8 +100,9 @@ class FolderTopic:
     partitions: int = PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
-        return self._load(spark.read, self.path)
+        """The messages that the topic holds now; none if nothing was ever published."""
+        paths = [self.path] if folders.exists(spark, self.path) else []
+        return self._load(spark.read, *paths)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; a topic that does not exist yet is created empty."""
@@ -139,8 +141,8 @@ class FolderTopic:
                 return last + 1
         return 0
 
-    def _load(self, reader, path: str) -> DataFrame:
-        stored = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    def _load(self, reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
+        stored = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
         return stored.where(F.col("topic") == self.name)
 
 

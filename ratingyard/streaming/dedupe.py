@@ -1,6 +1,7 @@
 """Dropping redelivered rows from a stream."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 import pandas as pd
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingyard.functions.dates import interval
 from ratingyard.operators.records import RECORD_FIELDS
 from ratingyard.sources.tables import load_table
 from ratingyard.streaming.run import StreamRun, replay_through
@@ -17,7 +19,7 @@ class Horizon(NamedTuple):
     """A promise that no row's time ``column`` lags the stream's newest by more than ``delay``."""
 
     column: str
-    delay: str
+    delay: timedelta
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None) -> DataFrame:
@@ -29,7 +31,8 @@ def drop_copies(stream: DataFrame, keys: Sequence[str], horizon: Horizon | None
     thinned = _drop_nearby_copies(stream, list(keys))
     if horizon is None:
         return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark(*horizon).dropDuplicatesWithinWatermark(list(keys))
+    bounded = thinned.withWatermark(horizon.column, interval(horizon.delay))
+    return bounded.dropDuplicatesWithinWatermark(list(keys))
 
 
 def _drop_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:

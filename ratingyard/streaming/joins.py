@@ -6,7 +6,7 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.functions.dates import micros_between, utc_date
+from ratingyard.functions.dates import interval, micros, micros_between, slot_start, utc_date
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.rows import having, sum_per_key
 from ratingyard.sources.replay import TableReplay
@@ -26,7 +26,7 @@ def pair_follow_ups(
     events: DataFrame,
     run: StreamRun,
     within: timedelta = timedelta(hours=1),
-    lateness: str | None = None,
+    lateness: timedelta | None = None,
 ) -> DataFrame:
     """Append to ``pairs`` each view with the same user's purchases in the time ``within`` after it.
 
@@ -34,11 +34,11 @@ def pair_follow_ups(
     busy user is thereby spread over tasks, and a row is compared with two slots, not with all of
     the user's past. Without ``lateness`` nothing is forgotten, so no pair is ever lost.
     """
-    span = within // timedelta(microseconds=1)
+    span = micros(within)
 
     def side(kind: str, n_slots: int, *columns: Column) -> DataFrame:
         at = _as_instant("ts")
-        own_slot = F.unix_micros(at) - F.pmod(F.unix_micros(at), F.lit(span))
+        own_slot = slot_start(at, within)
         rows = having(events.where(F.col("event_type") == kind), "user_id", "ts").select(
             "user_id",
             F.explode(F.array(*(own_slot + n * span for n in range(n_slots)))).alias("slot"),
@@ -47,7 +47,7 @@ def pair_follow_ups(
             F.col("ts").alias(f"{kind}_ts"),
             *columns,
         )
-        return rows.withWatermark(f"{kind}_at", lateness) if lateness else rows
+        return rows if lateness is None else rows.withWatermark(f"{kind}_at", interval(lateness))
 
     viewed, bought = F.col("view_at"), F.col("purchase_at")
     pairs = (
@@ -132,7 +132,7 @@ def _new_counts(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFr
     votes = known.where("is_vote").select(
         "review_id", "id", "helpful", F.col("ts").alias("voted_at"), F.col("is_new").alias("fresh")
     )
-    in_time = micros_between("ts", "voted_at").between(0, within // timedelta(microseconds=1))
+    in_time = micros_between("ts", "voted_at").between(0, micros(within))
     voted = lookup_join(votes, reviews, ["review_id"]).where(
         in_time & (F.col("is_new") | F.col("fresh"))
     )

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.functions.dates import micros_between, utc_date
+from ratingyard.functions.dates import micros, micros_between, utc_date
 from ratingyard.functions.ratings import stars
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.ordered import running_max, scan_in_order
@@ -31,7 +31,7 @@ def late_times(times: DataFrame, allowance: timedelta) -> DataFrame:
         times.distinct(), [], _TIMES, running={"newest": running_max(F.col("ts"))}
     )
     lag = micros_between("ts", "newest")
-    return scanned.where(lag > allowance // timedelta(microseconds=1)).select(_TIMES)
+    return scanned.where(lag > micros(allowance)).select(_TIMES)
 
 
 def _high_water(times: DataFrame) -> DataFrame:

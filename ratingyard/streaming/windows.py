@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingyard.functions.dates import interval, moved_by
 from ratingyard.operators.ratings import mean_of_totals, mean_rating
 from ratingyard.operators.rows import having, newest_per_key
 from ratingyard.operators.sessions import SESSION_SCHEMA, merge_sessions, session_pieces
@@ -15,11 +16,13 @@ _WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, category string, avg_rating double, "
     "n_ratings bigint"
 )
+_ALL_HISTORY = timedelta(days=2_000 * 366)
 
 
-def windowed_means(reviews: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+def windowed_means(reviews: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Mean rating per category in each window of ``ts``, over a table or a stream."""
-    return mean_rating(reviews, [F.window("ts", length, slide), "category"]).select(
+    window = F.window("ts", interval(length), interval(slide))
+    return mean_rating(reviews, [window, "category"]).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "category",
@@ -28,7 +31,9 @@ def windowed_means(reviews: DataFrame, length: str, slide: str | None = None) ->
     )
 
 
-def keep_window_means(reviews: DataFrame, run: StreamRun, length: str = "1 day") -> DataFrame:
+def keep_window_means(
+    reviews: DataFrame, run: StreamRun, length: timedelta = timedelta(days=1)
+) -> DataFrame:
     """Keep the table ``means`` current, with one row per tumbling window and category.
 
     There is no watermark, so a late row still corrects its window. The state is one sum per row of
@@ -43,7 +48,7 @@ def keep_window_means(reviews: DataFrame, run: StreamRun, length: str = "1 day")
     def store(changed: DataFrame, batch_no: int) -> None:
         means.update(batch_no, changed.withColumn("batch_no", F.lit(batch_no)))
 
-    run.each_batch(windowed_means(reviews, length), store, mode="update")
+    run.each_batch(windowed_means(reviews, length, length), store, mode="update")
     return means.read().drop("batch_no")
 
 
@@ -64,13 +69,18 @@ DAILY_MEANS_SQL = """
 def append_closed_windows(
     reviews: DataFrame,
     run: StreamRun,
-    length: str = "24 hours",
-    slide: str = "12 hours",
-    lateness: str = "1 hour",
+    length: timedelta = timedelta(hours=24),
+    slide: timedelta = timedelta(hours=12),
+    lateness: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Append each window's means to ``windows`` once the stream is ``lateness`` past its end."""
-    on_time = reviews.withWatermark("ts", lateness)
-    return run.append_files(windowed_means(on_time, length, slide), "windows")
+    # A watermark starts in 1970 and would drop anything older, so time is moved by whole slides.
+    shift = _ALL_HISTORY // slide * slide
+    moved = reviews.withColumn("ts", moved_by("ts", shift)).withWatermark("ts", interval(lateness))
+    means = windowed_means(moved, length, slide).withColumns(
+        {edge: moved_by(edge, -shift) for edge in ("window_start", "window_end")}
+    )
+    return run.append_files(means, "windows")
 
 
 def stream_sliding_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
