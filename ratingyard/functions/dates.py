@@ -7,6 +7,22 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+# Spark writes JSON timestamps to the millisecond unless it is told otherwise.
+JSON_TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The first second of the year 1 and the last of 9999.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
+def parse_instant(text: Column) -> Column:
+    """An ISO date and time with ``Z`` or an offset; null for anything else, such as 30 February."""
+    return F.regexp_extract(text, _ISO_INSTANT, 0).try_cast("timestamp")
+
+
+def parse_epoch_seconds(seconds: Column) -> Column:
+    """Seconds since 1970 as an instant; null beyond the calendar, as milliseconds would be."""
+    return F.when(seconds.between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
 
 
 def utc_date(instant: Column | str) -> Column:

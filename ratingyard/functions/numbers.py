@@ -9,6 +9,17 @@ def quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def parse_integer(value: Column) -> Column:
+    """A 64-bit integer written as digits with an optional minus; null for anything else."""
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value).try_cast("bigint")
+
+
+def parse_number(value: Column) -> Column:
+    """A decimal number with optional fraction and exponent; null for anything else, such as NaN."""
+    is_number = value.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+    return F.when(is_number, value).cast("double")
+
+
 def parse_price(value: Column) -> Column:
     """A price written as up to eight digits, a point and two digits; null for anything else."""
     return F.when(value.rlike(r"\A[0-9]{1,8}\.[0-9]{2}\z"), value).cast("decimal(10,2)")

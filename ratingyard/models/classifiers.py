@@ -14,7 +14,7 @@ from ratingyard.sources.workspace import new_folder
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
-    """The exact chance ``auc`` that a row with ``label`` 1 outscores one with 0; ties count half."""
+    """The chance ``auc`` that a row with ``label`` 1 outscores one with 0; ties count half."""
     positive, negative = F.col("n_positive"), F.col("n_negative")
     by_score = (
         having(scored, "label")
@@ -35,7 +35,7 @@ def _train_and_reload(examples: DataFrame, model_dir: str) -> TextClassifier:
 
 
 def score_sentiment(reviews: DataFrame, output_dir: str) -> DataFrame:
-    """Learn praise from star ratings; store ``model``, ``predictions`` for the rest and ``report``."""
+    """Learn praise from stars; store ``model``, ``predictions`` for the rest and ``report``."""
     labelled = reviews.withColumn("label", F.when(is_high_rating(), 1).when(is_low_rating(), 0))
     is_example = F.col("label").isNotNull() & ~is_held_out()
     classifier = _train_and_reload(labelled.where(is_example), f"{output_dir}/model")
@@ -59,9 +59,8 @@ def predict_categories(reviews: DataFrame, output_dir: str) -> DataFrame:
     examples = reviews.where(is_example).withColumn("label", category)
     classifier = _train_and_reload(examples, f"{output_dir}/model")
     others = unique_reviews(reviews.where(~is_example), "category", "text")
-    predictions = write_table(
-        classifier.with_label(others, "predicted_category").drop("text"), f"{output_dir}/predictions"
-    )
+    predicted = classifier.with_label(others, "predicted_category").drop("text")
+    predictions = write_table(predicted, f"{output_dir}/predictions")
     commonest = next(iter(classifier.labels), None)
     report = predictions.where(has_category).agg(
         F.count("*").alias("n_held_out"),

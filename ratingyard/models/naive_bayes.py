@@ -19,7 +19,7 @@ from ratingyard.functions.text import words
 from ratingyard.sources.stored import write_table
 
 WORD_BUCKETS = 2**18
-# The loaded model goes to every executor. Buckets are folded until it has at most this many weights.
+# The loaded model goes to every executor. Buckets are folded down to at most this many weights.
 MAX_WEIGHTS = 2**22
 MAX_LABELS = 2**14
 
@@ -86,7 +86,7 @@ class TextClassifier:
         return rows.withColumn(name, best)
 
     def with_probability(self, rows: DataFrame, label: str, name: str) -> DataFrame:
-        """Add the probability that each row's ``text`` has ``label``; a half if nothing was learned."""
+        """Add the probability that each row's ``text`` has ``label``; a half if untrained."""
         if label not in self.labels:
             return rows.withColumn(name, F.lit(0.0 if self.labels else 0.5))
         index = self.labels.index(label)
@@ -101,7 +101,8 @@ class TextClassifier:
         self, rows: DataFrame, result_type: str, decide: Callable[[np.ndarray], pa.Array]
     ) -> Column:
         """Apply ``decide`` to the log scores of each batch of texts, labels by texts."""
-        weights, log_priors = rows.sparkSession.sparkContext.broadcast(self.weights), self.log_priors
+        weights = rows.sparkSession.sparkContext.broadcast(self.weights)
+        log_priors = self.log_priors
 
         @F.arrow_udf(result_type)
         def score(texts: pa.Array) -> pa.Array:

@@ -67,7 +67,7 @@ def recommend(pairs: DataFrame, popular: DataFrame, n_items: int) -> DataFrame:
 
 
 def evaluate_recommendations(reviews: DataFrame, output_dir: str, n_items: int = 10) -> DataFrame:
-    """Store ``recommendations`` from the training pairs, and a ``report`` of their held-out hits."""
+    """Store ``recommendations`` from the training pairs, and a ``report`` of held-out hits."""
     pairs = stash(
         having(reviews, *PAIR).groupBy(*PAIR).agg(F.bool_and(is_held_out()).alias("is_held_out"))
     )
@@ -79,7 +79,8 @@ def evaluate_recommendations(reviews: DataFrame, output_dir: str, n_items: int =
         popular.select(*PAIR, F.lit(False))
     )
     report = offered.join(pairs.where("is_held_out"), PAIR, "left_semi").agg(
-        F.count_if("is_ours").alias("n_hits"), F.count_if(~F.col("is_ours")).alias("n_baseline_hits")
+        F.count_if("is_ours").alias("n_hits"),
+        F.count_if(~F.col("is_ours")).alias("n_baseline_hits"),
     )
     write_table(report, f"{output_dir}/report")
     return lists

@@ -32,8 +32,9 @@ def _signs() -> dict[str, Column]:
     """Each warning sign, and the condition under which a review shows it."""
     rating = F.col("rating")
     account_age = micros_between("joined_at", "ts")
+    follows_burst = F.abs(rating - F.col("burst_mean")) < 1
     return {
-        "in_campaign": rating.isin(MIN_STARS, MAX_STARS) & (F.abs(rating - F.col("burst_mean")) < 1),
+        "in_campaign": rating.isin(MIN_STARS, MAX_STARS) & follows_burst,
         "copied_text": F.col("n_same_text") > 1,
         "outlying": F.abs(rating - F.col("item_mean")) >= OUTLIER_STARS,
         "unverified": ~F.col("verified"),
@@ -64,10 +65,10 @@ def _with_context(rated: DataFrame, votes: DataFrame, accounts: DataFrame) -> Da
     joined = accounts.select("reviewer", "joined_at", F.lit(True).alias("has_account"))
 
     rows = rated.join(balances, "review_id", "left").join(praise, ["review_id", "reviewer"], "left")
-    rows = lookup_join(rows, item_means, ["item"], "left")
-    rows = lookup_join(rows, bursts, ["item", "review_day"], "left")
-    rows = lookup_join(rows, copies, ["text_hash"], "left")
-    return lookup_join(rows, joined, ["reviewer"], "left")
+    rows = lookup_join(rows, item_means, ["item"], "left", like=rated)
+    rows = lookup_join(rows, bursts, ["item", "review_day"], "left", like=rated)
+    rows = lookup_join(rows, copies, ["text_hash"], "left", like=rated)
+    return lookup_join(rows, joined, ["reviewer"], "left", like=rated)
 
 
 def _surprise(own_rate: Column, usual_rate: Column) -> Column:

@@ -1,14 +1,14 @@
 """Discovering what reviews talk about, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.text import words
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.rows import unique_reviews
+from ratingyard.operators.rows import on_all_cores, unique_reviews
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
@@ -19,21 +19,23 @@ VOCABULARY_SIZE = 10_000
 MIN_REVIEWS = 5
 MAX_SHARE = 0.1
 LEADING_WORDS = 10
-# Online training takes this many steps, each on this share of the reviews: two passes in all.
+# Online training takes this many steps, each on this share of the reviews: one pass in all.
 N_STEPS = 20
-STEP_SHARE = 0.1
+STEP_SHARE = 0.05
 
 
 def choose_vocabulary(texts: DataFrame, max_share: float = MAX_SHARE) -> list[str]:
-    """The most used of the ``words`` that are neither rare nor everywhere."""
+    """The most used of the ``words`` that are not rare, everywhere or English function words."""
     n_reviews = F.col("n_reviews")
+    function_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     telling = (
         texts.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_reviews"))
         .where((n_reviews >= MIN_REVIEWS) & (n_reviews <= max_share * texts.count()))
     )
-    return [row.word for row in telling.orderBy(n_reviews.desc(), "word").take(VOCABULARY_SIZE)]
+    most_used = telling.orderBy(n_reviews.desc(), "word").take(VOCABULARY_SIZE)
+    return [row.word for row in most_used if row.word not in function_words]
 
 
 def discover_themes(
@@ -54,7 +56,7 @@ def discover_themes(
     vocabulary = choose_vocabulary(texts, max_share)
     if vocabulary:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        counted = counter.transform(texts)
+        counted = counter.transform(on_all_cores(texts))
         model = LDA(
             k=n_themes,
             seed=seed,

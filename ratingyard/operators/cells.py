@@ -70,20 +70,22 @@ def apply_deletes(log: DataFrame) -> DataFrame:
 
 
 def values_as_of(requests: DataFrame, history: DataFrame, request_id: str) -> DataFrame:
-    """Add the ``cell_version`` and ``cell_value`` that each request's ``rowkey`` had at ``as_of``.
+    """Each distinct request with the version and value that its ``rowkey`` had at ``as_of``.
 
     ``history`` is the log of one column. Requests and entries are sorted into one sequence in which
     each request picks up the best entry before it, so the cost is their sum and not their product.
+    An entry has no ``request_id``, which puts it before the requests of the same instant.
     """
     entry = F.struct("cell_version", is_delete().alias("is_delete"), "seq_id", "cell_value")
     entries = history.select(
         "rowkey", F.col("cell_version").alias("as_of"), "seq_id", entry.alias("entry")
     )
     sequence = scan_in_order(
-        requests.unionByName(entries, allowMissingColumns=True),
+        requests.distinct().unionByName(entries, allowMissingColumns=True),
         ["rowkey"],
-        ["as_of", F.asc_nulls_first(request_id), "seq_id"],
+        ["as_of", request_id, "seq_id"],
         running={"best": running_max(F.col("entry"))},
+        like=requests.unionByName(entries, allowMissingColumns=True),
     )
     put = F.when(~F.col("best.is_delete"), F.col("best"))
     return sequence.where(F.col("entry").isNull()).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingyard.operators.joins import SkewedRows, lookup_join
+from ratingyard.operators.rows import sum_per_key
 from ratingyard.sources.workspace import LoopState, stash
 
 
@@ -77,21 +78,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int)
     state = LoopState(
         nodes.join(degrees, "node", "left").withColumn("weight", F.lit(1.0)), stranded_share
     )
-    outgoing = SkewedRows(edges, ["src"])
-    for _ in range(n_steps):
-        shares = state.rows.select(
-            F.col("node").alias("src"), (F.col("weight") / F.col("n_out")).alias("share")
-        )
-        given = outgoing.join(shares).select(F.col("dst").alias("node"), "share")
-        stranded = state.rows.select("node", "n_out", F.lit(state.measured).alias("share"))
-        state.advance(
-            stranded.unionByName(given, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("n_out").alias("n_out"),
-                (1 - damping + damping * F.sum("share")).alias("weight"),
+    with SkewedRows(edges, ["src"]) as outgoing:
+        for _ in range(n_steps):
+            shares = state.rows.select(
+                F.col("node").alias("src"), (F.col("weight") / F.col("n_out")).alias("share")
+            )
+            given = outgoing.join(shares).select(F.col("dst").alias("node"), "share")
+            stranded = state.rows.select("node", "n_out", F.lit(state.measured).alias("share"))
+            state.advance(
+                stranded.unionByName(given, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.max("n_out").alias("n_out"),
+                    (1 - damping + damping * F.sum("share")).alias("weight"),
+                )
             )
-        )
     n_nodes = state.rows.select(F.count("*")).scalar()
     return state.rows.select("node", (F.col("weight") / n_nodes).alias("score"))
 
@@ -106,19 +107,14 @@ def core_nodes(edges: DataFrame, min_degree: int) -> DataFrame:
     is_weak = F.col("degree") < min_degree
     degrees = arcs.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
     alive = LoopState(degrees, F.count_if(is_weak))
-    outgoing = SkewedRows(arcs, ["src"])
-    while alive.measured:
-        removed = alive.rows.where(is_weak).select(F.col("node").alias("src"))
-        losses = (
-            outgoing.join(removed, "left_semi")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.count("*").alias("lost"))
-        )
-        alive.advance(
-            alive.rows.where(~is_weak)
-            .join(losses, "node", "left")
-            .select("node", (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree"))
-        )
+    with SkewedRows(arcs, ["src"]) as outgoing:
+        while alive.measured:
+            removed = alive.rows.where(is_weak).select(F.col("node").alias("src"))
+            losses = outgoing.join(removed, "left_semi").select("dst", F.lit(-1))
+            # A node that is gone has only losses, and one that lost every neighbour affects none.
+            alive.advance(
+                sum_per_key(alive.rows.where(~is_weak).union(losses), ["node"]).where("degree > 0")
+            )
     return alive.rows.select("node")
 
 

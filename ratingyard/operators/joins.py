@@ -6,27 +6,38 @@ table that was just deduplicated or aggregated does not, so the hot keys are spl
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingyard.operators.hot_keys import find_hot_keys, hot_key_rows
 from ratingyard.session import broadcast_limit, planned_bytes, shuffle_partitions
-
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_LANE = 50_000
-# Any key beyond the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-# The share of rows that is counted to find hot keys. It affects balance only, never the result.
-PROBE_FRACTION = 0.01
+from ratingyard.sources.workspace import cached
 
 
 class SkewedRows:
-    """Rows to be joined on ``keys``. Their hot keys are found once, however many joins follow."""
+    """Rows to be joined on ``keys``. Their hot keys are found once, however many joins follow.
+
+    ``like`` has about the same keys and is cheaper to compute, such as the rows before they were
+    deduplicated; it is probed in their place. Inside a ``with`` block the rows are also shuffled
+    and sorted only once, so that each step of a loop moves nothing but its lookup table.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None):
         self._rows = rows
         self._keys = list(keys)
+        self._like = rows if like is None else like
+        self._block: ExitStack | None = None
+
+    def __enter__(self) -> Self:
+        self._block = ExitStack()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._block.close()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join to a table that has few rows for each key.
@@ -34,43 +45,46 @@ class SkewedRows:
         A lookup table within the session's broadcast limit is broadcast. Otherwise the rows of a
         hot key are dealt into lanes, and its lookup rows are repeated in every lane.
         """
+        key_types = self._rows.select(self._keys).dtypes
+        if lookup.select(self._keys).dtypes != key_types:
+            raise TypeError(f"keys are matched by hash, so the lookup's must be {key_types}")
         if planned_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
             return self._rows.join(F.broadcast(lookup), self._keys, how)
-        hot_hashes, n_lanes = self._hot_keys
-        if not hot_hashes:
-            return self._rows.join(lookup, self._keys, how)
-        is_hot = F.xxhash64(*self._keys).isin(hot_hashes)
-        # The lane follows from a row's content, so a retried task deals its rows the same way.
-        lane = F.when(is_hot, F.pmod(F.hash(*self._rows.columns), F.lit(n_lanes))).otherwise(0)
-        every_lane = F.sequence(F.lit(0), F.when(is_hot, n_lanes - 1).otherwise(0))
-        return (
-            self._rows.withColumn("_lane", lane)
-            .join(lookup.withColumn("_lane", F.explode(every_lane)), [*self._keys, "_lane"], how)
-            .drop("_lane")
-        )
+        if self._n_lanes is not None:
+            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._n_lanes - 1)))
+        rows, keys = self._dealt
+        return rows.join(lookup, keys, how).drop("_lane")
+
+    @cached_property
+    def _n_lanes(self) -> Column | None:
+        """The number of lanes of a row's key; nothing if no key needs more than one."""
+        spark, hot = self._rows.sparkSession, find_hot_keys(self._like, self._keys)
+        if not hot:
+            return None
+        needed = math.ceil(2 * max(hot.n_rows.values()) / hot_key_rows(spark))
+        return F.when(hot.condition(), min(needed, 2 * shuffle_partitions(spark))).otherwise(1)
 
     @cached_property
-    def _hot_keys(self) -> tuple[list[int], int]:
-        """The hashes of the hot keys, and the number of lanes that the hottest one needs."""
-        probed_per_lane = ROWS_PER_LANE * PROBE_FRACTION
-        hottest = (
-            self._rows.select(F.xxhash64(*self._keys).alias("key_hash"))
-            .sample(PROBE_FRACTION, seed=0)
-            .groupBy("key_hash")
-            .agg(F.count("*").alias("n_probed"))
-            .where(F.col("n_probed") > probed_per_lane)
-            .orderBy(F.desc("n_probed"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not hottest:
-            return [], 1
-        needed = math.ceil(hottest[0].n_probed / probed_per_lane)
-        available = 2 * shuffle_partitions(self._rows.sparkSession)
-        return [row.key_hash for row in hottest], min(needed, available)
+    def _dealt(self) -> tuple[DataFrame, list[str]]:
+        """The rows with their lanes, and the columns to join them on."""
+        rows, keys = self._rows, self._keys
+        if self._n_lanes is not None:
+            # A retried task deals its rows the same way, and its number parts even identical rows.
+            card = F.hash(F.spark_partition_id(), *rows.columns)
+            rows, keys = rows.withColumn("_lane", F.pmod(card, self._n_lanes)), [*keys, "_lane"]
+        if self._block:
+            n_tasks = shuffle_partitions(rows.sparkSession)
+            laid_out = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+            rows = self._block.enter_context(cached(laid_out))
+        return rows, keys
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key; see ``SkewedRows.join``."""
-    return SkewedRows(rows, keys).join(lookup, how)
+    """Join ``rows`` once to a table with few rows per key; see ``SkewedRows``."""
+    return SkewedRows(rows, keys, like).join(lookup, how)

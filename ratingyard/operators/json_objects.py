@@ -5,8 +5,20 @@ parsed as the first entry of an array whose second entry is a seal made from the
 The parser reaches that seal, in that place, only if the text was one complete value.
 """
 
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from ratingyard.operators.rows import with_column_once
 
@@ -15,56 +27,49 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# JSON's name for each type of variant; every other type is a number.
+_JSON_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
-def _parse_sealed(text: Column, entry_type: str) -> Column:
-    seal = F.xxhash64(text).cast("string")
+def _with_entry(rows: DataFrame, name: str, text: Column, entry_type: DataType) -> DataFrame:
+    seal, parsed = F.col("_seal"), F.col(name)
     wrapped = F.concat(F.lit('{"entries":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    return F.from_json(wrapped, f"entries array<{entry_type}>, unreadable string", _STRICT)
-
-
-def _open_sealed(parsed: Column, text: Column) -> Column:
-    seal = F.get(parsed["entries"], 1)["_seal"].cast("string")
-    intact = parsed["unreadable"].isNull() & (seal == F.xxhash64(text).cast("string"))
-    return F.when(intact, F.get(parsed["entries"], 0))
-
-
-def _with_entry(rows: DataFrame, name: str, text: Column, entry_type: str) -> DataFrame:
-    parsed = with_column_once(rows, name, _parse_sealed(text, entry_type))
-    return parsed.withColumn(name, _open_sealed(F.col(name), text))
+    schema = StructType().add("entries", ArrayType(entry_type)).add("unreadable", StringType())
+    found_seal = F.get(parsed["entries"], 1)["_seal"].cast("string")
+    intact = parsed["unreadable"].isNull() & (found_seal == seal)
+    sealed = rows.withColumn("_seal", F.xxhash64(text).cast("string"))
+    return (
+        with_column_once(sealed, name, F.from_json(wrapped, schema, _STRICT))
+        .withColumn(name, F.when(intact, F.get(parsed["entries"], 0)))
+        .drop("_seal")
+    )
 
 
-def with_json_fields(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+def with_json_fields(
+    rows: DataFrame, name: str, text: Column, fields: Mapping[str, DataType]
+) -> DataFrame:
     """Add a struct of the declared ``fields``; null unless the text is one object that fits them.
 
-    Other fields are skipped. A field declared as a string takes any value, as its JSON text.
+    Other fields are skipped. A field declared as a variant fits any value and remembers its type.
     """
-    return _with_entry(rows, name, text, f"struct<{fields}, _seal string>")
+    declared = {**fields, "_seal": StringType()}
+    entry_type = StructType([StructField(*field) for field in declared.items()])
+    return _with_entry(rows, name, text, entry_type)
 
 
 def with_json_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map from each top-level field to its variant; null unless the text is one object."""
-    return _with_entry(rows, name, text, "map<string, variant>")
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object, whatever its fields hold."""
-    return _open_sealed(_parse_sealed(text, "struct<_seal string>"), text).isNotNull()
-
-
-def json_field(text: Column, name: str) -> Column:
-    """A top-level field of a JSON object as a variant, which remembers how it was written."""
-    return F.from_json(text, f"{name} variant")[name]
+    return _with_entry(rows, name, text, MapType(StringType(), VariantType()))
 
 
 def json_kind(value: Column) -> Column:
-    """JSON's name for the type of a variant."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    """JSON's name for the type of a variant that is not SQL's null."""
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(_JSON_KINDS.items())))
+    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(kinds[outer_type], F.lit("number"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingyard.functions.dates import micros
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.records import RECORD_FIELDS, is_valid, parse_records, unreadable_value
-from ratingyard.operators.rows import newest_per_key
+from ratingyard.operators.rows import having, newest_per_key, top_per_group
 from ratingyard.sources.workspace import stash
 
 PARTITION = ("topic", "partition_no")
@@ -152,6 +152,45 @@ def profile_partitions(messages: DataFrame) -> DataFrame:
     )
 
 
+def busiest_keys(messages: DataFrame, n_keys: int) -> DataFrame:
+    """The keys with the most messages in each partition, and their share of all its messages."""
+    by_key = messages.groupBy(*PARTITION, "msg_key").agg(
+        F.count("*").alias("n_messages"), F.sum(value_bytes()).alias("value_bytes")
+    )
+    totals = messages.groupBy(*PARTITION).agg(F.count("*").alias("n_in_partition"))
+    order = [F.desc("n_messages"), "msg_key"]
+    share = (F.col("n_messages") / F.col("n_in_partition")).alias("partition_share")
+    return (
+        top_per_group(having(by_key, "msg_key"), PARTITION, order, n_keys, "key_rank")
+        .join(totals, list(PARTITION))
+        .select(*PARTITION, "key_rank", "msg_key", "n_messages", "value_bytes", share)
+    )
+
+
+def count_redeliveries(messages: DataFrame) -> DataFrame:
+    """How many messages of each partition repeat the key and value of one at a lower offset.
+
+    Values are compared by their SHA-256, so no payload is shuffled. ``max_offset_gap`` is the
+    greatest distance between a message and a copy: how far back a consumer has to remember.
+    """
+    n_copies = F.col("n_sent") - 1
+    return (
+        messages.groupBy(*PARTITION, "msg_key", F.unhex(F.sha2("msg_value", 256)))
+        .agg(
+            F.count("*").alias("n_sent"),
+            F.max(value_bytes()).alias("size"),
+            (F.max("msg_offset") - F.min("msg_offset")).alias("gap"),
+        )
+        .groupBy(*PARTITION)
+        .agg(
+            F.sum("n_sent").alias("n_messages"),
+            F.sum(n_copies).alias("n_redelivered"),
+            F.sum(n_copies * F.col("size")).alias("redelivered_bytes"),
+            F.max("gap").alias("max_offset_gap"),
+        )
+    )
+
+
 def consumer_lag(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """What each consumer has yet to read in each partition, beyond its highest claimed offset."""
     positions = ranges.groupBy("consumer", *PARTITION).agg(F.max("hi_offset").alias("next_offset"))

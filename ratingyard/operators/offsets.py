@@ -26,11 +26,10 @@ def fit_offsets(totals: DataFrame, n_sweeps: int = 10, damping: float = 5.0) ->
     mean = totals.agg(F.sum("rating_sum") / F.sum("n_ratings")).first()[0]
     unexplained = F.col("rating_sum") - F.col("n_ratings") * (F.lit(mean) + F.col("offset"))
     offset = (F.sum(unexplained) / (F.sum("n_ratings") + damping)).alias("offset")
-    by_item, by_person = SkewedRows(totals, ["item"]), SkewedRows(totals, ["reviewer"])
-
     with_person = totals.withColumn("offset", F.lit(0.0))
-    for _ in range(n_sweeps):
-        items = stash(with_person.groupBy("item").agg(offset))
-        people = by_item.join(items).groupBy("reviewer").agg(offset)
-        with_person = by_person.join(people)
+    with SkewedRows(totals, ["item"]) as by_item, SkewedRows(totals, ["reviewer"]) as by_person:
+        for _ in range(n_sweeps):
+            items = stash(with_person.groupBy("item").agg(offset))
+            people = by_item.join(items).groupBy("reviewer").agg(offset)
+            with_person = by_person.join(people)
     return Offsets(mean, items, people)

@@ -1,11 +1,11 @@
-"""Numbering, running totals and neighbouring rows, without sending a whole key to one task.
+"""Numbering, running totals and neighbouring rows, without sending a hot key to one task.
 
-A window partitioned by a key sorts all rows of that key in one task. Here the rows are sorted
-across the cluster, numbered, and cut into chunks of equal size, so a hot key simply spans many
-chunks. Windows run inside the chunks, and the little that must cross a chunk's edge is added.
+A window partitioned by a key sorts all rows of that key in one task. Here the rows of hot keys are
+cut into chunks along their order, and the window runs inside each chunk. What a chunk must know of
+its surroundings comes to it as a few visiting rows: copies of the rows just beyond its edges, one
+of which carries the totals of everything before.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -13,37 +13,39 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratingyard.functions.numbers import quotient
+from ratingyard.functions.dates import JSON_TIME_FORMAT
+from ratingyard.operators.hot_keys import HotKeys, find_hot_keys
 from ratingyard.session import shuffle_partitions
 from ratingyard.sources.workspace import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's index in this many low bits, its partition above.
 ROW_INDEX_BITS = 33
 # Several chunks for each task even out the luck of hashing chunks to tasks.
-CHUNKS_PER_TASK = 4
+CHUNKS_PER_TASK = 8
+# The cuts between chunks are part of the plan, so their number is bounded.
+MAX_CHUNKS = 16_384
+# Each cut is picked from this many sampled rows, which keeps chunk sizes within about a quarter.
+DRAWS_PER_CHUNK = 16
 
 
 class Running(NamedTuple):
-    """An aggregate over a key's rows so far; ``combine`` joins two of its partial results."""
+    """An aggregate of ``value`` that skips nulls and can be applied to its own results again."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
 
 
 def running_sum(value: Column) -> Running:
     """The sum of ``value`` up to and including each row."""
-    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Running(value, F.sum)
 
 
 def running_max(value: Column) -> Running:
     """The greatest ``value`` up to and including each row."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str
-) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Sort ``rows`` and number them from 0 in column ``name``; also return how many there are.
 
     The result's partitions and their rows are in that order. The sort picks its partition bounds
@@ -61,73 +63,87 @@ def number_rows(
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     *,
     running: Mapping[str, Running] | None = None,
     nearby: Mapping[str, Callable[[WindowSpec], Column]] | None = None,
-    reach: int = 0,
+    reach: int = 1,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add window columns over each key's rows in ``order``, which must have no ties.
+    """Add window columns over each key's rows in ascending ``order``, which must have no ties.
 
     ``running`` names aggregates over all rows so far. ``nearby`` names functions of the ordered
     window, such as ``lag`` or a short frame, that look at most ``reach`` rows back or ahead.
+    ``like`` is sampled in place of the rows, if it is much the same and cheaper to compute.
     """
-    running, nearby = running or {}, nearby or {}
-    numbered, n_rows = number_rows(rows, [*keys, *order], "_position")
-    n_chunks = CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    chunk_rows = max(math.ceil(n_rows / n_chunks), reach, 1)
-    position = F.col("_position")
-    home = quotient(position, chunk_rows)
-
-    # A row near an edge also visits the chunk beyond it, to be seen by the rows there.
-    visited = F.sequence(
-        quotient(position - reach, chunk_rows), quotient(position + reach, chunk_rows)
+    running, nearby, like = running or {}, nearby or {}, rows if like is None else like
+    chunked = rows.withColumns(
+        {"_chunk": F.lit(0), "_at_home": F.lit(True)}
+        | {name: total.value for name, total in running.items()}
     )
-    at_home = F.col("_chunk") == home
-    window = Window.partitionBy("_chunk", *keys).orderBy("_position")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: over(window) for name, over in nearby.items()}
-    for name, total in running.items():
-        columns[name] = total.aggregate(F.when(at_home, total.value)).over(so_far)
-    scanned = (
-        numbered.withColumn("_chunk", F.explode(visited) if reach else home)
-        .withColumns(columns)
-        .where(at_home)
-    )
-    if running:
-        scanned = _add_earlier_chunks(scanned, numbered.withColumn("_chunk", home), keys, running)
-    return scanned.select(*rows.columns, *columns)
-
-
-def _add_earlier_chunks(
-    scanned: DataFrame, chunked: DataFrame, keys: Sequence[str], running: Mapping[str, Running]
+    if hot := find_hot_keys(like, keys):
+        chunked = chunked.withColumn("_chunk", _chunk_number(like, hot, order))
+        visitors = _visitors(chunked.where(hot.condition()), keys, order, running, reach)
+        chunked = chunked.unionByName(visitors)
+    window = Window.partitionBy("_chunk", *keys).orderBy(*order)
+    columns = {name: over(window) for name, over in nearby.items()} | _so_far(running, window)
+    return chunked.withColumns(columns).where("_at_home").select(*rows.columns, *columns)
+
+
+def _so_far(running: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: total.aggregate(name).over(frame) for name, total in running.items()}
+
+
+def _chunk_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
+    """How many cuts lie at or before a row of a hot key; 0 for the rows of other keys."""
+    n_chunks = min(CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_CHUNKS)
+    share = min(n_chunks * DRAWS_PER_CHUNK / sum(hot.n_rows.values()), 1.0)
+    place = F.struct(hot.key_hash.alias("_key_hash"), *order)
+    drawn = F.sort_array(F.collect_set(place))
+    spaced = F.filter(drawn, lambda _, index: index % DRAWS_PER_CHUNK == 0)
+    picked = rows.where(hot.condition()).sample(share, seed=0).agg(spaced.alias("cuts"))
+    # The cuts enter the plan as one constant, so that every pass and every retry cuts alike.
+    text, n_cuts = picked.select(F.to_json("cuts", JSON_TIME_FORMAT), F.size("cuts")).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), picked.schema["cuts"].dataType, JSON_TIME_FORMAT))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in range(n_cuts.bit_length(), -1, -1)]
+    binary_search = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    return F.when(hot.condition(), binary_search).otherwise(0)
+
+
+def _visitors(
+    chunked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Running],
+    reach: int,
 ) -> DataFrame:
-    """Complete the running totals of keys that began in an earlier chunk.
+    """A copy of each row for every other chunk that has a row within ``reach`` of it.
 
-    Only a chunk's first key can have begun earlier, so the broadcast holds at most one row per
-    chunk, and the number of chunks depends on the session, not on the data.
+    A chunk's last row brings the key's running totals to the next chunk; all other copies add
+    nothing to them. Only rows near an edge are brought together by key, at most twice ``reach``
+    for each chunk.
     """
-    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        chunked.groupBy("_chunk", *keys)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in running.items()))
-        .select(
-            F.struct("_chunk", *keys).alias("_place"),
-            F.row_number().over(by_chunk).alias("_nth_chunk"),
-            *(
-                total.aggregate(F.col(name)).over(earlier).alias(f"_earlier_{name}")
-                for name, total in running.items()
-            ),
-        )
-        .where(F.col("_nth_chunk") > 1)
-    )
-    # Structs compare equal on null fields, so a null key is a key like any other.
-    return scanned.join(
-        F.broadcast(carried), F.struct("_chunk", *keys) == F.col("_place"), "left"
-    ).withColumns(
-        {
-            name: total.combine(F.col(f"_earlier_{name}"), F.col(name))
-            for name, total in running.items()
-        }
+    chunk = F.col("_chunk")
+    inside = Window.partitionBy(chunk, *keys).orderBy(*order)
+    is_last = F.lead(chunk).over(inside).isNull()
+    has_margins = F.lag(chunk, reach).over(inside) == F.lead(chunk, reach).over(inside)
+    totals = {name: F.when(is_last, total) for name, total in _so_far(running, inside).items()}
+    edges = chunked.withColumns(totals | {"_is_edge": has_margins.isNull()}).where("_is_edge")
+
+    across = Window.partitionBy(*keys).orderBy(*order)
+    surroundings = {
+        "_hosts": F.collect_set(chunk).over(across.rowsBetween(-reach, reach)),
+        "_next_chunk": F.lead(chunk).over(across),
+    }
+    handed_on = {name: F.when(chunk == F.col("_next_chunk"), F.col(name)) for name in running}
+    return (
+        edges.withColumns(_so_far(running, across) | surroundings)
+        .withColumn("_chunk", F.explode(F.array_remove("_hosts", chunk)))
+        .withColumns(handed_on | {"_at_home": F.lit(False)})
+        .select(chunked.columns)
     )

@@ -10,12 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingyard.operators.json_objects import (
-    is_json_object,
-    json_field,
-    json_kind,
-    with_json_fields,
-)
+from ratingyard.functions.dates import JSON_TIME_FORMAT
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.rows import with_column_once
 
 RECORD_FIELDS = ("review_id", "category", "rating", "reviewer", "item", "ts", "text")
@@ -23,17 +19,6 @@ DEAD_LETTER_SCHEMA = (
     "partition_no int, msg_offset bigint, reason string, msg_key binary, msg_value binary, "
     "msg_ts timestamp"
 )
-# Spark writes JSON timestamps to the millisecond unless it is told otherwise.
-JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
-_STRING_FIELDS = ("category", "reviewer", "item", "text")
-_WIRE_FIELDS = (
-    "review_id bigint, category string, rating double, reviewer string, item string, ts string, "
-    "text string"
-)
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-# How a number, boolean, array or object looks once the parser has turned it into a string.
-_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*|\"-?Infinity\")\z)"
 
 
 def is_valid() -> Column:
@@ -41,34 +26,34 @@ def is_valid() -> Column:
     return F.col("status") == "valid"
 
 
-def parse_records(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``status`` and the seven record fields, read from the text in ``column``.
+def parse_records(rows: DataFrame, column: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add ``status`` and the seven record fields, read in one pass from the text in ``column``.
 
-    The status is ``valid``, ``blank``, ``malformed`` (not exactly one JSON object) or
-    ``wrong_type``. The fields are null unless it is ``valid``. An ordinary record is parsed once;
-    only a rejected line or a string that could have been another JSON value gets a second look.
+    The status is ``valid``, ``blank``, ``malformed`` (not exactly one JSON object, or whatever else
+    the layout asks for) or ``wrong_type``. The fields are null unless it is ``valid``.
     """
-    line, wire = F.col(column), F.col("_wire")
-    parsed = with_json_fields(rows, "_wire", line, _WIRE_FIELDS)
-    instant = F.when(wire["ts"].rlike(_ISO_INSTANT), wire["ts"].try_cast("timestamp"))
-    parsed = with_column_once(parsed, "_instant", instant)
-
-    well_typed = wire.isNotNull() & (wire["ts"].isNull() | F.col("_instant").isNotNull())
-    for name in _STRING_FIELDS:
-        was_quoted = json_kind(json_field(line, name)) == "string"
-        well_typed &= F.when(wire[name].rlike(_OTHER_JSON_VALUE), was_quoted).otherwise(True)
+    if unknown := set(layout.names) - set(RECORD_FIELDS):
+        raise ValueError(f"{sorted(unknown)} are not among the record fields {RECORD_FIELDS}")
+    line, whole = F.col(column), F.col("_written")
+    sent_as = {name: layout.names.get(name, name) for name in RECORD_FIELDS}
+    readers = {"review_id": layout.integer, "rating": layout.number, "ts": layout.instant}
+    typed = layout.split(rows, "_written", line, list(sent_as.values())).withColumns(
+        {name: readers.get(name, layout.string)(whole[sent]) for name, sent in sent_as.items()}
+    )
+    well_typed = F.lit(True)
+    for name, sent in sent_as.items():
+        well_typed &= F.col(name).isNotNull() | ~layout.is_given(whole[sent])
+    is_whole = whole.isNotNull() & F.is_valid_utf8(line)
     status = (
-        F.when(~F.is_valid_utf8(line), "malformed")
-        .when(well_typed, "valid")
+        F.when(is_whole & well_typed, "valid")
+        .when(is_whole, "wrong_type")
         .when(line.rlike(r"\A[ \t]*\z"), "blank")
-        .when(is_json_object(line), "wrong_type")
         .otherwise("malformed")
     )
-    values = {name: wire[name] for name in RECORD_FIELDS} | {"ts": F.col("_instant")}
-    return with_column_once(parsed, "status", status).select(
+    return with_column_once(typed, "status", status).select(
         *rows.columns,
         "status",
-        *(F.when(is_valid(), value).alias(name) for name, value in values.items()),
+        *(F.when(is_valid(), F.col(name)).alias(name) for name in RECORD_FIELDS),
     )
 
 
@@ -101,7 +86,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 def json_value(fields: Sequence[Column | str]) -> Column:
     """A message value: the fields as one JSON object in UTF-8."""
-    options = JSON_FORMAT | {"ignoreNullFields": "false"}
+    options = JSON_TIME_FORMAT | {"ignoreNullFields": "false"}
     return F.to_json(F.struct(*fields), options).cast("binary")
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ratingyard.session import planned_bytes
 
-# Spark gives no file split less than this by default, however many cores are idle.
-MIN_SPLIT_BYTES = 4 * 2**20
+# A Parquet row group is read by one task, and is usually between this size and twice that.
+ROW_GROUP_BYTES = 64 * 2**20
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 * 2**10
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -69,13 +71,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that mentions it. It
     does not look through a generator, so the value is exploded from an array of one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to be split, before work that is costly for each row.
+    """Spread a scan with fewer row groups than cores, before work that is costly for each row.
 
-    A large input has enough splits and is returned as it is.
+    A large input keeps all cores busy by itself and is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if planned_bytes(rows) < cores * MIN_SPLIT_BYTES else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
+    n_tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 1 and size < cores * ROW_GROUP_BYTES else rows

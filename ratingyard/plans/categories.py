@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import month_label, utc_month_start
 from ratingyard.functions.ratings import MAX_STARS, MIN_STARS, has_stars, stars
+from ratingyard.operators.joins import lookup_join
+from ratingyard.operators.ordered import running_sum, scan_in_order
 from ratingyard.operators.ratings import (
     mean_of_totals,
     mean_rating,
@@ -20,7 +22,9 @@ from ratingyard.operators.records import (
     decode_messages,
     parse_records,
 )
+from ratingyard.operators.rows import on_all_cores
 from ratingyard.sources.tables import load_table, load_topic
+from ratingyard.sources.workspace import stash
 
 
 def avg_rating_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,8 @@ def all_source_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     """Category means over the warehouse table, the file archive and the live topic together."""
     return combine_sources(
         stored=load_table(spark, data_dir, "reviews"),
-        archive=parse_records(load_table(spark, data_dir, "review_lines"), "line"),
-        topic=decode_messages(load_topic(spark, data_dir, "reviews")),
+        archive=parse_records(on_all_cores(load_table(spark, data_dir, "review_lines")), "line"),
+        topic=decode_messages(on_all_cores(load_topic(spark, data_dir, "reviews"))),
     )
 
 
@@ -133,7 +137,9 @@ def cube_ratings(reviews: DataFrame) -> DataFrame:
             F.sum("n_rows").alias("n_rows"),
             *summed_totals(),
         )
-        .select("all_categories", "all_verified", "category", "verified", "n_rows", mean_of_totals())
+        .select(
+            "all_categories", "all_verified", "category", "verified", "n_rows", mean_of_totals()
+        )
     )
 
 
@@ -174,22 +180,20 @@ CATEGORY_DISTINCT_COUNTS_SQL = """
 def describe_ratings(reviews: DataFrame) -> DataFrame:
     """Star histogram, exact median and population standard deviation of each category.
 
-    A rating scale has few values, so everything is read off a count per category and value.
+    Everything is read off a count per category and value, so no task holds a category's ratings.
     """
     n, rating, total = F.col("n"), F.col("rating"), F.col("n_ratings")
-    category = Window.partitionBy("category")
-    histogram = (
+    # The struct lets the null category join like any other.
+    counts = stash(
         rated_reviews(reviews, optional=["category"])
         .groupBy("category", "rating")
-        .agg(F.count("*").alias("n"))
-        .withColumns(
-            {
-                "n_ratings": F.sum(n).over(category),
-                "mean": F.sum(n * rating).over(category) / F.sum(n).over(category),
-                "n_up_to": F.sum(n).over(category.orderBy("rating")),
-            }
-        )
+        .agg(F.count("*").alias("n"), F.struct("category").alias("key"))
+    )
+    totals = counts.groupBy("key").agg(
+        F.sum(n).alias("n_ratings"), (F.sum(n * rating) / F.sum(n)).alias("mean")
     )
+    ranked = scan_in_order(counts, ["category"], ["rating"], running={"n_up_to": running_sum(n)})
+    histogram = lookup_join(ranked, totals, ["key"], like=counts)
     # One value touches the half-way point, or two if it falls exactly between them.
     is_middle = (2 * (F.col("n_up_to") - n) <= total) & (2 * F.col("n_up_to") >= total)
     spread = F.sqrt(F.sum(n * (rating - F.col("mean")) ** 2) / total)

@@ -72,6 +72,65 @@ PURGED_LOG_SQL = f"""
 """
 
 
+def profile_families(log: DataFrame) -> DataFrame:
+    """The size of each column family, with its widest row and its most written cell.
+
+    Writes are summed by cell, cells by row and rows by family, so no level holds a whole row.
+    """
+    last_version = {
+        "last_put": F.max(F.when(~is_delete(), F.col("cell_version"))),
+        "last_delete": F.max(F.when(is_delete(), F.col("cell_version"))),
+    }
+    is_live = F.coalesce(F.col("last_put") > F.col("last_delete"), F.col("last_put").isNotNull())
+    sums = [F.sum(name).alias(name) for name in ("n_writes", "n_deletes", "value_bytes")]
+    return (
+        log.groupBy(*CELL)
+        .agg(
+            F.count("*").alias("n_writes"),
+            F.count_if(is_delete()).alias("n_deletes"),
+            F.coalesce(F.sum(F.octet_length("cell_value")), F.lit(0)).alias("value_bytes"),
+            *(version.alias(name) for name, version in last_version.items()),
+        )
+        .groupBy("family", "rowkey")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count_if(is_live).alias("n_live_cells"),
+            F.max("n_writes").alias("max_cell_writes"),
+            *sums,
+        )
+        .groupBy("family")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("n_cells").alias("n_cells"),
+            F.sum("n_live_cells").alias("n_live_cells"),
+            *sums,
+            F.max("n_cells").alias("max_row_cells"),
+            F.max("max_cell_writes").alias("max_cell_writes"),
+        )
+    )
+
+
+def cell_store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each family of the cell store is, and how much of it a purge would remove."""
+    return profile_families(load_table(spark, data_dir, "cell_log"))
+
+
+FAMILY_PROFILES_SQL = f"""
+    SELECT family, count(DISTINCT rowkey) AS n_rows, count(DISTINCT (rowkey, qualifier)) AS n_cells,
+           count(*) FILTER (is_current) AS n_live_cells, count(*) AS n_writes,
+           count(*) FILTER (op = 'D') AS n_deletes,
+           CAST(coalesce(sum(strlen(cell_value)), 0) AS BIGINT) AS value_bytes,
+           max(row_cells) AS max_row_cells, max(cell_writes) AS max_cell_writes
+    FROM (
+        SELECT *, seq_id IN (SELECT seq_id FROM ({LOGGED_CELLS_SQL})) AS is_current,
+               count(DISTINCT qualifier) OVER (PARTITION BY family, rowkey) AS row_cells,
+               count(*) OVER (PARTITION BY family, rowkey, qualifier) AS cell_writes
+        FROM cell_log
+    )
+    GROUP BY family
+"""
+
+
 def snapshot_cells(log: DataFrame, as_of: int, output_dir: str) -> DataFrame:
     """Store the cells as they stood at ``as_of``, in microseconds since 1970."""
     return write_table(current_cells(log, as_of), output_dir)
@@ -151,10 +210,20 @@ PRODUCT_ROWS_SQL = rf"""
 """
 
 
-def upsert_cells(store: CellStore, changes: DataFrame, feed_no: int = 1) -> DataFrame:
-    """Merge a change set into the store and tell each cell's ``outcome``."""
+def upsert_cells(
+    log: DataFrame, changes: DataFrame, store_dir: str, feed_no: int = 1, compact: bool = False
+) -> DataFrame:
+    """Merge a change set into a store, which starts from ``log`` if it is new; tell each outcome.
+
+    Give each change set a higher ``feed_no`` than the last, and the same one when it is repeated.
+    With ``compact`` the store is rewritten as one folder, which makes later reads plain scans.
+    """
+    store = CellStore(log.sparkSession, store_dir)
+    store.start(log)
     before = store.read().select(*CELL, F.lit(True).alias("existed"))
     store.upsert(store.table.version() + 1, changes, feed_no)
+    if compact:
+        store.table.compact()
     existed, remains = F.col("existed").isNotNull(), ~is_delete()
     outcome = (
         F.when(~existed, "inserted")
@@ -177,9 +246,11 @@ def upsert_cells(store: CellStore, changes: DataFrame, feed_no: int = 1) -> Data
 
 def cells_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the waiting changes into the stored cells did to each cell."""
-    store = CellStore(spark, new_folder(spark, "cells"))
-    store.start(load_table(spark, data_dir, "cell_log"))
-    return upsert_cells(store, load_table(spark, data_dir, "cell_changes"))
+    return upsert_cells(
+        load_table(spark, data_dir, "cell_log"),
+        load_table(spark, data_dir, "cell_changes"),
+        new_folder(spark, "cells"),
+    )
 
 
 UPSERT_OUTCOMES_SQL = f"""
@@ -194,9 +265,10 @@ UPSERT_OUTCOMES_SQL = f"""
 def load_review_cells(
     reviews: DataFrame, output_dir: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Write reviews as sorted ``cells`` under ``item#review_id``, and those without as ``rejected``.
+    """Write reviews as sorted ``cells`` under ``item#review_id``, for a bulk load.
 
-    The review's id in the row key spreads a hot item over as many files as it needs.
+    Reviews without item or time are kept in ``rejected``. The review's id in the row key spreads a
+    hot item over as many files as it needs.
     """
     has_key = F.col("item").isNotNull() & F.col("ts").isNotNull()
     rating = stars().cast("decimal(2,1)").cast("string").alias("rating")
@@ -244,8 +316,8 @@ REVIEW_CELLS_SQL = """
 def prices_when_reviewed(reviews: DataFrame, log: DataFrame) -> DataFrame:
     """Every review with the price that its item had at that moment, if it had one."""
     history = log.where((F.col("family") == "offer") & (F.col("qualifier") == "price"))
-    requests = unique_reviews(
-        reviews, F.col("item").alias("rowkey"), F.unix_micros("ts").alias("as_of")
+    requests = reviews.select(
+        "review_id", F.col("item").alias("rowkey"), F.unix_micros("ts").alias("as_of")
     )
     return values_as_of(requests, history, "review_id").select(
         "review_id",

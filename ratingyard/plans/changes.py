@@ -6,7 +6,7 @@ That is what makes a repeated or outdated change harmless, in whatever delivery
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.ratings import has_stars
@@ -17,7 +17,7 @@ from ratingyard.operators.rows import newest_per_key, sum_per_key
 from ratingyard.sources.replay import split_deliveries
 from ratingyard.sources.stored import MergedTable, write_table
 from ratingyard.sources.tables import RECORD_SCHEMA, load_table
-from ratingyard.sources.workspace import new_folder
+from ratingyard.sources.workspace import new_folder, stashed
 
 _DECISION_SCHEMA = "changed_at timestamp, change_id bigint, is_deleted boolean"
 _RATED_FIELDS = ("review_id", "category", "rating")
@@ -62,12 +62,28 @@ class ReviewStore:
         return self.table.read().where(~F.col("is_deleted")).select(*RECORD_FIELDS, "changed_at")
 
 
+def merge_review_changes(
+    reviews: DataFrame, changes: DataFrame, store_dir: str, compact: bool = False
+) -> DataFrame:
+    """Merge a delivery of changes into a store, which starts from ``reviews`` if it is new.
+
+    With ``compact`` the store is rewritten as one folder, which makes later reads plain scans.
+    """
+    store = ReviewStore(reviews.sparkSession, store_dir)
+    store.start(reviews)
+    store.merge(changes)
+    if compact:
+        store.table.compact()
+    return store.read()
+
+
 def review_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored review table after the change feed was merged into it."""
-    store = ReviewStore(spark, new_folder(spark, "reviews"))
-    store.start(load_table(spark, data_dir, "reviews"))
-    store.merge(load_table(spark, data_dir, "review_changes"))
-    return store.read()
+    return merge_review_changes(
+        load_table(spark, data_dir, "reviews"),
+        load_table(spark, data_dir, "review_changes"),
+        new_folder(spark, "reviews"),
+    )
 
 
 MERGED_REVIEWS_SQL = """
@@ -84,38 +100,25 @@ MERGED_REVIEWS_SQL = """
 
 
 def rating_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of every review, valid from its own change until the next one.
-
-    Most reviews never change, so only the others go through the ordered scan.
-    """
-    feed = _change_entries(changes, _RATED_FIELDS).distinct()
-    changed_ids = changes.select("review_id", F.lit(True).alias("has_changes")).distinct()
-    initial = (
-        _initial_entries(reviews, _RATED_FIELDS)
-        .dropDuplicates(["review_id"])
-        .join(changed_ids, "review_id", "left")
+    """Every version of every review, valid from its own change until the next one."""
+    entries = _initial_entries(reviews, _RATED_FIELDS).unionByName(
+        _change_entries(changes, _RATED_FIELDS)
     )
-    has_changes = F.col("has_changes").isNotNull()
     versions = scan_in_order(
-        initial.where(has_changes).drop("has_changes").unionByName(feed),
+        entries.distinct(),
         ["review_id"],
         ["changed_at", "change_id"],
         running={"version_no": running_sum((~F.col("is_deleted")).cast("int"))},
         nearby={"valid_to": F.lead("changed_at").over},
-        reach=1,
+        like=changes,
     )
-    untouched = initial.where(~has_changes).withColumn("version_no", F.lit(1))
-    return (
-        versions.where(~F.col("is_deleted"))
-        .unionByName(untouched, allowMissingColumns=True)
-        .select(
-            "review_id",
-            F.col("version_no").cast("int"),
-            "category",
-            "rating",
-            F.col("changed_at").alias("valid_from"),
-            "valid_to",
-        )
+    return versions.where(~F.col("is_deleted")).select(
+        "review_id",
+        F.col("version_no").cast("int"),
+        "category",
+        "rating",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
     )
 
 
@@ -166,17 +169,21 @@ class CategoryTotals:
     def start(self, reviews: DataFrame) -> None:
         """Store the starting totals, unless that has been done before."""
         self._reviews.update(0, _initial_entries(reviews, _RATED_FIELDS))
-        self._totals.update(0, _contributions(self._reviews.read(0), F.lit(1)))
+        self._totals.update(0, _contributions(self._reviews.read(0), 1))
 
     def apply(self, delivery_no: int, changes: DataFrame) -> None:
-        """Apply a delivery. Numbers rise from 1, and one that was applied before is skipped."""
+        """Apply a delivery. Numbers rise from 1, and one that was applied before is skipped.
+
+        A delivery that stopped half way must be applied again before the next one.
+        """
+        if self._reviews.version() < self._totals.version() < delivery_no:
+            raise ValueError(f"delivery {self._totals.version()} has not been applied in full")
         entries = _change_entries(changes, _RATED_FIELDS)
         changed_ids = changes.select("review_id").distinct()
-        before = self._reviews.read(delivery_no - 1).join(changed_ids, "review_id", "left_semi")
-        after = _deciding_entries(before.unionByName(entries))
-        difference = _contributions(after, F.lit(1)).unionByName(_contributions(before, F.lit(-1)))
-        # The totals go first: a stop in between leaves the old states for the rerun to skip past.
-        self._totals.update(delivery_no, difference)
+        stored = self._reviews.read_unmerged(delivery_no - 1)
+        with stashed(_deciding_entries(stored.join(changed_ids, "review_id", "left_semi"))) as old:
+            new = _deciding_entries(old.unionByName(entries))
+            self._totals.update(delivery_no, _contributions(new, 1).union(_contributions(old, -1)))
         self._reviews.update(delivery_no, entries)
 
     def read(self) -> DataFrame:
@@ -185,22 +192,31 @@ class CategoryTotals:
         return totals.select("category", mean_of_totals(), "n_ratings")
 
 
-def _contributions(entries: DataFrame, sign: Column) -> DataFrame:
+def _contributions(entries: DataFrame, sign: int) -> DataFrame:
     return entries.where(~F.col("is_deleted") & has_stars()).select(
         "category",
-        sign.cast("bigint").alias("n_ratings"),
+        F.lit(sign).cast("bigint").alias("n_ratings"),
         (sign * F.col("rating")).cast("decimal(38,16)").alias("rating_sum"),
     )
 
 
+def refresh_category_means(
+    reviews: DataFrame, changes: DataFrame, delivery_no: int, store_dir: str
+) -> DataFrame:
+    """Apply a numbered delivery to stored means, which start from ``reviews`` if they are new."""
+    totals = CategoryTotals(reviews.sparkSession, store_dir)
+    totals.start(reviews)
+    totals.apply(delivery_no, changes)
+    return totals.read()
+
+
 def category_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category means after the change feed was applied to them in two deliveries."""
-    totals = CategoryTotals(spark, new_folder(spark, "totals"))
-    totals.start(load_table(spark, data_dir, "reviews"))
+    reviews, store_dir = load_table(spark, data_dir, "reviews"), new_folder(spark, "totals")
     changes = load_table(spark, data_dir, "review_changes")
     for number, delivery in enumerate(split_deliveries(changes, F.col("change_id"), 2), start=1):
-        totals.apply(number, delivery)
-    return totals.read()
+        means = refresh_category_means(reviews, delivery, number, store_dir)
+    return means
 
 
 REFRESHED_CATEGORY_MEANS_SQL = f"""

@@ -58,7 +58,8 @@ def running_ratings(reviews: DataFrame, n_recent: int = 10) -> DataFrame:
         ["ts", "review_id"],
         running={"n_so_far": running_sum(F.lit(1)), "sum_so_far": running_sum(F.col("rating"))},
         nearby={"recent_avg": lambda rows: F.avg("rating").over(rows.rowsBetween(1 - n_recent, 0))},
-        reach=n_recent - 1,
+        reach=n_recent,
+        like=reviews,
     )
     running_avg = (F.col("sum_so_far") / F.col("n_so_far")).alias("running_avg")
     return scanned.select("review_id", "item", "ts", "n_so_far", running_avg, "recent_avg")
@@ -133,7 +134,8 @@ def rate_brands(reviews: DataFrame, products: DataFrame, accounts: DataFrame) ->
     the hot item out of that join and makes the count of distinct items a plain count.
     """
     rated = rated_reviews(reviews, required=["item", "reviewer"])
-    in_market = lookup_join(rated, accounts.select("reviewer", "market"), ["reviewer"])
+    markets = accounts.select("reviewer", "market")
+    in_market = lookup_join(rated, markets, ["reviewer"], like=reviews)
     return (
         rating_totals(in_market, ["item", "market"])
         .join(products.select("item", "brand").distinct(), "item")

@@ -41,7 +41,8 @@ def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_ACTIVE_SQL = """
-    SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, reviewer) AS INTEGER) AS reviewer_rank, *
+    SELECT CAST(row_number() OVER (ORDER BY n_reviews DESC, reviewer) AS INTEGER) AS reviewer_rank,
+           reviewer, n_reviews, n_items, last_ts
     FROM (
         SELECT reviewer, count(DISTINCT review_id) AS n_reviews, count(DISTINCT item) AS n_items,
                max(ts) AS last_ts
@@ -139,9 +140,13 @@ LAPSED_PEOPLE_SQL = f"{_FIRST_HALF_SQL} EXCEPT {_SECOND_HALF_SQL}"
 
 def profile_people(reviews: DataFrame) -> DataFrame:
     """Activity, mean star rating, longest pause and favourite category of each person."""
-    unique = unique_reviews(having(reviews, "reviewer"), "reviewer", "category", "rating", "ts")
+    signed = having(reviews, "reviewer")
     in_order = scan_in_order(
-        unique, ["reviewer"], ["ts", "review_id"], nearby={"ts_before": F.lag("ts").over}, reach=1
+        unique_reviews(signed, "reviewer", "category", "rating", "ts"),
+        ["reviewer"],
+        ["ts", "review_id"],
+        nearby={"ts_before": F.lag("ts").over},
+        like=signed,
     )
     by_category = in_order.groupBy("reviewer", "category").agg(
         F.count("*").alias("n_reviews"),

@@ -66,13 +66,10 @@ TREE_RATINGS_SQL = """
 
 def also_bought_links(products: DataFrame) -> DataFrame:
     """The distinct links from an item ``src`` to another item ``dst`` of the catalog."""
-    listed = (
-        products.select(F.col("item").alias("src"), F.explode("also_bought").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+    listed = products.select(F.col("item").alias("src"), F.explode("also_bought").alias("dst"))
+    links = listed.where(F.col("src") != F.col("dst")).distinct()
     known = products.select(F.col("item").alias("dst")).distinct()
-    return lookup_join(listed, known, ["dst"], "left_semi").select("src", "dst")
+    return lookup_join(links, known, ["dst"], "left_semi", like=listed).select("src", "dst")
 
 
 _LINKS_SQL = """

@@ -38,8 +38,8 @@ def audit_reviews(
     ).agg(F.count("*").alias("n_copies"))
     items = products.select("item", F.lit(True).alias("in_catalog")).distinct()
     people = accounts.select("reviewer", F.lit(True).alias("has_account"))
-    checked = lookup_join(checked, items, ["item"], "left")
-    checked = lookup_join(checked, people, ["reviewer"], "left")
+    checked = lookup_join(checked, items, ["item"], "left", like=reviews)
+    checked = lookup_join(checked, people, ["reviewer"], "left", like=reviews)
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
     verdicts = stash(checked.select("review_id", broken.alias("broken_rules")))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import utc_year
 from ratingyard.operators.json_objects import json_kind, with_json_map
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.ratings import mean_rating
 from ratingyard.operators.records import (
     FILE_RECORDS_SQL,
@@ -16,11 +17,12 @@ from ratingyard.operators.records import (
 from ratingyard.operators.rows import on_all_cores, with_column_once
 from ratingyard.sources import folders
 from ratingyard.sources.replay import restore_text_files
-from ratingyard.sources.stored import write_tables
+from ratingyard.sources.stored import write_routed, write_tables
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.text_files import (
+    parse_lines,
+    read_lines,
     read_part_files,
-    read_review_files,
     rejected_lines,
     write_part_files,
 )
@@ -35,12 +37,15 @@ def archive_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_text_files(load_table(spark, data_dir, "review_lines"))
 
 
-def rate_categories(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def rate_categories(
+    spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Write each category's mean rating as ``category<TAB>mean`` part files and read them back.
 
-    Rejected lines are kept in ``_rejected`` inside the output. An existing output is refused.
+    Rejected lines are kept in ``_rejected`` inside the output. An existing output is refused. The
+    files are parsed once, and of a valid line only the category and the rating are held on to.
     """
-    lines = read_review_files(spark, input_dir)
+    lines = parse_lines(read_lines(spark, input_dir), layout)
     with cached(lines.select("file_name", "status", "raw_line", "category", "rating")) as parsed:
         means = mean_rating(parsed.where(is_valid()), ["category"]).drop("n_ratings")
         write_part_files(means, output_dir, rejects=rejected_lines(parsed))
@@ -59,17 +64,12 @@ ARCHIVE_CATEGORY_MEANS_SQL = f"""
 
 
 def scan_review_files(
-    spark: SparkSession, input_dir: str, output_dir: str
+    spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = STANDARD_LAYOUT
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the typed reviews and the rejected lines as ``reviews`` and ``rejected``."""
-    with cached(read_review_files(spark, input_dir)) as lines:
-        reviews, rejected = write_tables(
-            {
-                "reviews": lines.where(is_valid()).select(*RECORD_FIELDS),
-                "rejected": rejected_lines(lines),
-            },
-            output_dir,
-        )
+    """Store the typed ``reviews`` and the ``rejected`` lines, in one pass without a shuffle."""
+    lines = parse_lines(read_lines(spark, input_dir), layout).drop("line")
+    route = F.when(is_valid(), "reviews").otherwise("rejected")
+    reviews, rejected = write_routed(lines, route, ["reviews", "rejected"], output_dir)
     return reviews, rejected
 
 
@@ -78,9 +78,7 @@ def review_dir_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, rejected = scan_review_files(
         spark, archive_folder(spark, data_dir), new_folder(spark, "scan")
     )
-    return reviews.select(F.lit("valid").alias("status"), *RECORD_FIELDS).unionByName(
-        rejected.drop("file_name"), allowMissingColumns=True
-    )
+    return reviews.union(rejected).drop("file_name")
 
 
 SCANNED_LINES_SQL = f"""
@@ -90,6 +88,37 @@ SCANNED_LINES_SQL = f"""
 """
 
 
+def summarize_files(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """For each file, its lines by status, their bytes, and the time span of its valid records."""
+    statuses = ("valid", "blank", "malformed", "wrong_type")
+    return (
+        parse_lines(lines, layout)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses),
+            F.sum(F.octet_length("line")).alias("line_bytes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def review_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file of the archive holds, to find the ones that should be sent again."""
+    return summarize_files(on_all_cores(load_table(spark, data_dir, "review_lines")))
+
+
+FILE_SUMMARIES_SQL = f"""
+    SELECT file_name, count(*) AS n_lines, count(*) FILTER (status = 'valid') AS n_valid,
+           count(*) FILTER (status = 'blank') AS n_blank,
+           count(*) FILTER (status = 'malformed') AS n_malformed,
+           count(*) FILTER (status = 'wrong_type') AS n_wrong_type,
+           CAST(sum(strlen(line)) AS BIGINT) AS line_bytes, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM ({FILE_RECORDS_SQL}) GROUP BY file_name
+"""
+
+
 def count_fields(lines: DataFrame) -> DataFrame:
     """In how many lines and files each top-level field occurs with each kind of JSON value."""
     objects = with_json_map(lines.select("file_name", "line"), "fields", F.col("line"))
@@ -122,7 +151,11 @@ FIELD_CENSUS_SQL = """
 
 
 def publish_review_files(
-    spark: SparkSession, input_dir: str, topic: Topic, receipt_dir: str
+    spark: SparkSession,
+    input_dir: str,
+    topic: Topic,
+    receipt_dir: str,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Publish each valid record as a message keyed by its item; return the counts sent.
 
@@ -131,7 +164,7 @@ def publish_review_files(
     publishes nothing again.
     """
     if not folders.exists(spark, receipt_dir):
-        lines = read_review_files(spark, input_dir, keep_valid_text=True)
+        lines = parse_lines(read_lines(spark, input_dir), layout)
         with cached(_as_messages(lines, topic.max_message_bytes)) as outgoing:
             messages = outgoing.where(is_valid())
             topic.publish(messages, delivery=receipt_dir)
@@ -148,7 +181,7 @@ def _as_messages(lines: DataFrame, max_bytes: int) -> DataFrame:
     return encoded.withColumn("status", status).select(
         "file_name",
         "status",
-        F.when(~is_valid(), F.col("raw_line")).alias("raw_line"),
+        F.when(~is_valid(), F.col("line")).alias("raw_line"),
         "category",
         utc_year("ts").alias("review_year"),
         F.col("item").cast("binary").alias("msg_key"),

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ratingyard.functions.dates import MICROS_PER_SECOND, in_period, micros_between, utc_date
 from ratingyard.functions.ratings import is_low_rating
@@ -105,7 +106,7 @@ def count_photos(reviews: DataFrame) -> DataFrame:
     )
     n, photos = F.col("n"), F.col("parsed.photos")
     return (
-        with_json_fields(texts, "parsed", F.col("attrs"), "photos int")
+        with_json_fields(texts, "parsed", F.col("attrs"), {"photos": IntegerType()})
         .groupBy("review_day")
         .agg(
             F.sum(n).alias("n_rows"),
@@ -134,7 +135,7 @@ DAILY_PHOTOS_SQL = """
 
 
 def extract_core(reviews: DataFrame, output_dir: str, min_degree: int = 5) -> DataFrame:
-    """Store the reviews that remain when every person and item must keep ``min_degree`` partners."""
+    """Store the reviews that remain if every person and item needs ``min_degree`` partners."""
     # The prefixes keep a person and an item of the same spelling apart.
     ends = {"src": F.concat(F.lit("p"), "reviewer"), "dst": F.concat(F.lit("i"), "item")}
     linked = having(reviews, "reviewer", "item").withColumns(ends)
@@ -142,7 +143,7 @@ def extract_core(reviews: DataFrame, output_dir: str, min_degree: int = 5) -> Da
     # The joins carry ids only; the texts are fetched afterwards and shuffled once.
     surviving = linked.select("review_id", *ends).distinct()
     for end in ends:
-        surviving = lookup_join(surviving, core.toDF(end), [end], "left_semi")
+        surviving = lookup_join(surviving, core.toDF(end), [end], "left_semi", like=linked)
     kept = reviews.dropDuplicates(["review_id"]).join(surviving, "review_id", "left_semi")
     return write_table(kept, output_dir)
 

@@ -1,22 +1,21 @@
 """Word counts, keywords and a search index over whole review texts."""
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.numbers import quotient
 from ratingyard.functions.text import spaced_tokens, words
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.ordered import number_rows
+from ratingyard.operators.ordered import running_sum, scan_in_order
 from ratingyard.operators.rows import having, on_all_cores, top_per_group, unique_reviews
-from ratingyard.session import shuffle_partitions
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
 
-# The most reviews whose ids are gathered into one list while the index is built.
-MAX_SEGMENT_REVIEWS = 250_000
+# While the index is built, one list gathers the ids that differ in only this many low bits.
+SEGMENT_BITS = 17
 
 _WORDS_SQL = r"unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')))"
 
@@ -105,32 +104,22 @@ CATEGORY_KEYWORDS_SQL = f"""
 def build_index(reviews: DataFrame, block_size: int = 1_000) -> DataFrame:
     """For each word, the ascending ids of the reviews that contain it, in blocks of equal size.
 
-    Reviews are sorted by id and cut into segments, and a word's ids are gathered by segment. That
-    bounds every list, even of a word that all reviews contain, and ids are shuffled as packed
-    lists instead of one row each. The lists' lengths then tell where each is cut into blocks.
+    A word's ids are gathered by segments of the id range. That bounds every list, even of a word
+    that all reviews contain, and what is shuffled are packed ids and never a text. A running sum
+    of the lists' lengths then tells where each is cut into blocks.
     """
-    texts = unique_reviews(having(reviews, "text"), "text")
-    numbered, n_texts = number_rows(texts, ["review_id"], "position")
-    per_task = math.ceil(n_texts / shuffle_partitions(reviews.sparkSession))
-    segment = quotient(F.col("position"), min(max(per_task, 1), MAX_SEGMENT_REVIEWS))
-    lists = (
-        numbered.select(
-            "review_id",
-            segment.alias("segment"),
-            F.explode(F.array_distinct(words("text"))).alias("word"),
-        )
-        .groupBy("word", "segment")
-        .agg(F.sort_array(F.collect_list("review_id")).alias("ids"))
-    )
-
-    length, start = F.col("length"), F.col("start")
-    word = Window.partitionBy("word")
-    places = lists.select("word", "segment", F.size("ids").alias("length")).withColumns(
-        {
-            "start": F.sum(length).over(word.orderBy("segment")) - length,
-            "n_reviews": F.sum(length).over(word),
-        }
+    lists = stash(
+        reviews.select("review_id", F.explode(F.array_distinct(words("text"))).alias("word"))
+        .groupBy("word", F.shiftright("review_id", SEGMENT_BITS).alias("segment"))
+        .agg(F.sort_array(F.collect_set("review_id")).alias("ids"))
+        .withColumn("length", F.size("ids"))
     )
+    length = F.col("length")
+    start = F.col("end") - length
+    lengths = lists.drop("ids")
+    ends = scan_in_order(lengths, ["word"], ["segment"], running={"end": running_sum(length)})
+    totals = lengths.groupBy("word").agg(F.sum(length).alias("n_reviews"))
+    places = lookup_join(ends.drop("length"), totals, ["word"], like=lengths)
 
     def piece(block_no: Column) -> Column:
         first = F.greatest(block_no * block_size - start, F.lit(0))
@@ -148,9 +137,21 @@ def build_index(reviews: DataFrame, block_size: int = 1_000) -> DataFrame:
     )
 
 
+def search_index(index: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The ``review_id`` of each review that has all of the lower-case words ``terms``."""
+    return (
+        index.where(F.col("word").isin(list(terms)))
+        .select(F.explode("review_ids").alias("review_id"))
+        .groupBy("review_id")
+        .agg(F.count("*").alias("n_terms"))
+        .where(F.col("n_terms") == len(set(terms)))
+        .select("review_id")
+    )
+
+
 def review_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored search index from each word to the reviews that contain it."""
-    index = build_index(load_table(spark, data_dir, "reviews"))
+    index = build_index(on_all_cores(load_table(spark, data_dir, "reviews")))
     return write_table(index, new_folder(spark, "index"))
 
 

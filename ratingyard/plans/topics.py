@@ -4,24 +4,29 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType
 
 from ratingyard.operators import message_log
+from ratingyard.operators.json_objects import with_json_fields
 from ratingyard.operators.records import (
     PARSED_RECORDS_SQL,
+    RECORD_FIELDS,
     TOPIC_RECORDS_SQL,
     dead_letters,
     decode_messages,
     is_valid,
 )
-from ratingyard.sources.stored import write_table, write_tables
+from ratingyard.operators.rows import having, newest_per_key, on_all_cores
+from ratingyard.session import overriding
+from ratingyard.sources.stored import write_routed, write_table
 from ratingyard.sources.tables import load_table, load_topic
 from ratingyard.sources.topics import RETENTION_BYTES, RETENTION_HOURS
-from ratingyard.sources.workspace import cached, new_folder
+from ratingyard.sources.workspace import new_folder
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review messages that cannot be decoded, with the reason and their bytes for a replay."""
-    return dead_letters(decode_messages(load_topic(spark, data_dir, "reviews")))
+    return dead_letters(decode_messages(on_all_cores(load_topic(spark, data_dir, "reviews"))))
 
 
 DEAD_LETTERS_SQL = f"""
@@ -101,6 +106,45 @@ PARTITION_PROFILES_SQL = """
 """
 
 
+def topic_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest keys of every partition, which explain why one outgrows the others."""
+    return message_log.busiest_keys(load_table(spark, data_dir, "topic_messages"), 5)
+
+
+BUSIEST_KEYS_SQL = """
+    SELECT topic, partition_no,
+           CAST(row_number() OVER (PARTITION BY topic, partition_no
+                                   ORDER BY n_messages DESC, msg_key) AS INTEGER) AS key_rank,
+           msg_key, n_messages, value_bytes, partition_share
+    FROM (
+        SELECT topic, partition_no, msg_key, count(*) AS n_messages,
+               CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS value_bytes,
+               count(*) / sum(count(*)) OVER (PARTITION BY topic, partition_no) AS partition_share
+        FROM topic_messages GROUP BY topic, partition_no, msg_key
+    )
+    WHERE msg_key IS NOT NULL QUALIFY key_rank <= 5
+"""
+
+
+def topic_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every partition was sent more than once, and how far apart the copies lie."""
+    return message_log.count_redeliveries(load_table(spark, data_dir, "topic_messages"))
+
+
+REDELIVERIES_SQL = """
+    SELECT topic, partition_no, count(*) AS n_messages, count(*) FILTER (gap > 0) AS n_redelivered,
+           CAST(coalesce(sum(octet_length(msg_value)) FILTER (gap > 0), 0) AS BIGINT)
+               AS redelivered_bytes,
+           max(gap) AS max_offset_gap
+    FROM (
+        SELECT *, msg_offset - min(msg_offset) OVER (
+                      PARTITION BY topic, partition_no, msg_key, msg_value) AS gap
+        FROM topic_messages
+    )
+    GROUP BY topic, partition_no
+"""
+
+
 def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages and bytes each consumer has yet to read in each partition."""
     return message_log.consumer_lag(
@@ -137,6 +181,64 @@ LATEST_CATALOG_MESSAGES_SQL = """
 """
 
 
+def current_offers(products: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each product's ``listed_price`` beside the price and stock of its last catalog message.
+
+    ``offer_status`` is ``offered``, ``withdrawn``, ``unreadable``, or ``unannounced`` without any
+    message. Offsets say nothing across partitions, so if an item moved the sender's time decides.
+    """
+    keyed = having(messages, "msg_key")
+    last_in_partition = newest_per_key(keyed, ["partition_no", "msg_key"], ["msg_offset"])
+    last = newest_per_key(last_in_partition, ["msg_key"], ["msg_ts", "partition_no"])
+    fields = {"price": DecimalType(10, 2), "stock": IntegerType()}
+    offers = with_json_fields(last, "offer", F.col("msg_value").cast("string"), fields)
+    status = (
+        F.when(F.col("msg_key").isNull(), "unannounced")
+        .when(F.col("msg_value").isNull(), "withdrawn")
+        .when(F.col("offer").isNull(), "unreadable")
+        .otherwise("offered")
+    )
+    return (
+        products.select("item", F.col("price").alias("listed_price"))
+        .distinct()
+        .join(offers, F.col("item").cast("binary") == F.col("msg_key"), "left")
+        .select("item", "listed_price", status.alias("offer_status"), "offer.price", "offer.stock")
+    )
+
+
+def catalog_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog dump brought up to date with the prices and stock on the catalog topic."""
+    return current_offers(
+        load_table(spark, data_dir, "products"), load_topic(spark, data_dir, "catalog")
+    )
+
+
+CURRENT_OFFERS_SQL = """
+    WITH last_in_partition AS (
+        SELECT *, try(decode(msg_value)) AS line FROM topic_messages WHERE topic = 'catalog'
+        QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY partition_no, msg_key)
+    ),
+    offers AS (
+        SELECT *, CASE WHEN json_valid(line) THEN line END AS doc,
+               TRY_CAST(doc ->> 'price' AS DECIMAL(10, 2)) AS new_price,
+               CASE WHEN json_type(doc, 'stock') IN ('BIGINT', 'UBIGINT')
+                    THEN TRY_CAST(doc ->> 'stock' AS INTEGER) END AS new_stock,
+               json_type(doc) = 'OBJECT'
+                   AND (new_price IS NULL) = ((doc ->> 'price') IS NULL)
+                   AND (new_stock IS NULL) = ((doc ->> 'stock') IS NULL) AS is_readable
+        FROM last_in_partition
+        QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_ts DESC, partition_no DESC) = 1
+    )
+    SELECT item, listed_price,
+           CASE WHEN msg_key IS NULL THEN 'unannounced' WHEN msg_value IS NULL THEN 'withdrawn'
+                WHEN is_readable THEN 'offered' ELSE 'unreadable' END AS offer_status,
+           CASE WHEN is_readable THEN new_price END AS price,
+           CASE WHEN is_readable THEN new_stock END AS stock
+    FROM (SELECT DISTINCT item, price AS listed_price FROM products)
+    LEFT JOIN offers ON encode(item) = msg_key
+"""
+
+
 def topic_replay_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets from which a restarted consumer sees all of the log's last day again."""
     messages = load_table(spark, data_dir, "topic_messages")
@@ -163,18 +265,17 @@ REPLAY_OFFSETS_SQL = """
 def unbatch_reviews(messages: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the records inside batched messages as ``reviews``, the rest as ``dead_letters``."""
     pieces = message_log.unbatch_records(messages).where(F.col("status") != "blank")
-    with cached(pieces):
-        failed = pieces.where(~is_valid()).select(
-            "partition_no", "msg_offset", "line_no", F.col("status").alias("reason"), "raw_value"
-        )
-        valid = pieces.where(is_valid()).drop("status", "raw_value")
-        reviews, dead = write_tables({"reviews": valid, "dead_letters": failed}, output_dir)
-    return reviews, dead
+    route = F.when(is_valid(), "reviews").otherwise("dead_letters")
+    # The columnar reader would load thousands of these large messages into one buffer.
+    one_at_a_time = {"spark.sql.parquet.enableVectorizedReader": "false"}
+    with overriding(messages.sparkSession, one_at_a_time):
+        reviews, dead = write_routed(pieces, route, ["reviews", "dead_letters"], output_dir)
+    return reviews.drop("status", "raw_value"), dead.drop(*RECORD_FIELDS)
 
 
 def topic_unbatch_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each review inside the large messages of the batch topic."""
-    messages = load_topic(spark, data_dir, "review_batches")
+    messages = on_all_cores(load_topic(spark, data_dir, "review_batches"))
     reviews, _ = unbatch_reviews(messages, new_folder(spark, "unbatched"))
     return reviews
 

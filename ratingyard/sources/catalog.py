@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingyard.session import overriding
 from ratingyard.sources.folders import OwnFolder
-from ratingyard.sources.workspace import new_folder, stash
+from ratingyard.sources.workspace import new_folder, stashed
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -45,8 +45,8 @@ def replace_partitions(rows: DataFrame, table: str, partition_column: str) -> No
 
     The rows are stored elsewhere first, so nothing is read from files that are being replaced.
     """
-    replacement = stash(rows)
-    with overriding(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    only_present = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    with stashed(rows) as replacement, overriding(rows.sparkSession, only_present):
         _laid_out(replacement, table, partition_column).write.insertInto(table, overwrite=True)
 
 
@@ -123,21 +123,30 @@ def _rewrite(
             raise CountMismatch(f"{values[slot]}: {size.n_rows} rows became {found.get(slot, 0)}")
 
 
-def store_query(
-    spark: SparkSession, sql: str, tables: Mapping[str, str], result_table: str
-) -> DataFrame:
-    """Run a query over named Parquet locations and store the answer as ``result_table``.
+def run_query(spark: SparkSession, sql: str, tables: Mapping[str, str]) -> DataFrame:
+    """A query over the catalog's tables and named Parquet locations; unknown names fail at once.
 
-    The names live in a session of their own. The text is embedded as a subquery, so it cannot be a
-    command, and an earlier answer is replaced only after the new one has been computed in full.
+    The locations are registered in a session of their own, so they hide nobody else's tables. The
+    text is embedded as a subquery, so it cannot be a command.
     """
     session = spark.newSession()
     for setting, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(setting):
             session.conf.set(setting, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     for name, location in tables.items():
         session.read.parquet(location).createTempView(name)
-    answer = session.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+    return session.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
+
+
+def store_query(
+    spark: SparkSession, sql: str, tables: Mapping[str, str], result_table: str
+) -> DataFrame:
+    """Store the answer of ``run_query`` as ``result_table``.
+
+    An earlier answer is replaced only after the new one has been computed in full.
+    """
+    answer = run_query(spark, sql, tables)
     computed = new_folder(spark, "answer")
     answer.write.parquet(computed)
     stored = spark.read.schema(answer.schema).parquet(computed)

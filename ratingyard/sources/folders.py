@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through the operating system's own file system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a reader sees directly inside a folder, in name order; nothing if it is missing."""
     file_system, location = _locate(spark, path)
@@ -90,6 +95,11 @@ class OwnFolder:
         file_system, location = _locate(self._spark, self._path)
         file_system.delete(location, True)
 
+    def create_until_exit(self) -> None:
+        """Create the folder now and have it removed when the application's process ends."""
+        file_system, location = _locate(self._spark, make_folder(self._spark, self._path))
+        file_system.deleteOnExit(location)
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingyard.session import planned_bytes
 from ratingyard.sources import folders
+from ratingyard.sources.tables import stream_parquet
 from ratingyard.sources.workspace import new_folder
 
 # A replay grows by one delivery for each tebibyte, up to a number whose cuts stay cheap to apply.
@@ -53,7 +54,7 @@ class TableReplay:
 
     def __init__(self, rows: DataFrame, order: Column, min_deliveries: int = 2):
         self._spark = rows.sparkSession
-        self._schema = rows.schema
+        self._schema = rows.schema.toDDL()
         by_size = min(math.ceil(planned_bytes(rows) / DELIVERY_BYTES), MAX_DELIVERIES)
         self._n_deliveries = max(min_deliveries, by_size)
         folder = new_folder(self._spark, "replay")
@@ -64,8 +65,7 @@ class TableReplay:
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", "true").parquet(self.inbox)
+        return stream_parquet(self._spark, self.inbox, self._schema)
 
     def __iter__(self) -> Iterator[int]:
         for index in range(self._n_deliveries):

@@ -4,8 +4,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from ratingyard.session import overriding
 from ratingyard.sources import folders
 
 # Below this size it is cheaper to rewrite stored rows than to merge them on every read.
@@ -31,6 +32,26 @@ def write_tables(tables: Mapping[str, DataFrame], path: str) -> list[DataFrame]:
     ]
 
 
+def write_routed(
+    rows: DataFrame, route: Column, names: Sequence[str], path: str
+) -> list[DataFrame]:
+    """Write each row to the subfolder of a new folder that ``route`` names; return the subfolders.
+
+    Every task keeps one file open per name, so the rows are computed once and neither cached nor
+    sorted on the way.
+    """
+    spark = rows.sparkSession
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) + 1)}
+    with folders.publishing(spark, path) as draft, overriding(spark, open_files):
+        rows.withColumn("route", route).write.partitionBy("route").parquet(draft)
+        for name in names:
+            if folders.exists(spark, f"{draft}/route={name}"):
+                folders.move(spark, f"{draft}/route={name}", f"{draft}/{name}")
+            else:
+                rows.limit(0).write.parquet(f"{draft}/{name}")
+    return [spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name in names]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one ``batch=N`` folder for each batch of a stream."""
@@ -94,6 +115,7 @@ class MergedTable:
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    rewrite_bytes: int = REWRITE_BYTES
 
     def version(self) -> int:
         """The number of the newest version, or -1 for a table that was never written."""
@@ -107,17 +129,21 @@ class MergedTable:
         absorbed, absorbed_bytes = [], 0
         for part in parts:
             size = folders.total_bytes(self.spark, part.path)
-            if absorbed and size > max(REWRITE_BYTES, 2 * absorbed_bytes):
+            if absorbed and size > max(self.rewrite_bytes, 2 * absorbed_bytes):
                 break
             absorbed.append(part)
             absorbed_bytes += size
-        if len(absorbed) == 1 and absorbed_bytes > REWRITE_BYTES:
+        if len(absorbed) == 1 and absorbed_bytes > self.rewrite_bytes:
             absorbed = []
         stored = self._read(absorbed)
-        merged = self.merge(stored.unionByName(rows.select(stored.columns)))
         first = absorbed[-1].first if absorbed else version
-        with folders.publishing(self.spark, f"{self.path}/v{first}-{version}") as draft:
-            merged.write.parquet(draft)
+        self._publish(first, version, stored.unionByName(rows.select(stored.columns)))
+
+    def compact(self) -> None:
+        """Rewrite the newest version as one folder, so that readers have nothing left to merge."""
+        parts = self._live_parts()
+        if len(parts) > 1:
+            self._publish(parts[-1].first, parts[0].last, self._read(parts))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
@@ -125,17 +151,25 @@ class MergedTable:
         rows = self._read(parts)
         return self.merge(rows).select(rows.columns) if len(parts) > 1 else rows
 
+    def read_unmerged(self, version: int | None = None) -> DataFrame:
+        """The rows that merge into ``version``, for readers that pick out a few keys first."""
+        return self._read(self._live_parts(version))
+
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions need; a retention policy may remove them."""
         live = self._live_parts()
         return [part.path for part in self._all_parts() if part not in live]
 
+    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
+        with folders.publishing(self.spark, f"{self.path}/v{first}-{last}") as draft:
+            self.merge(rows).write.parquet(draft)
+
     def _all_parts(self) -> list[_Part]:
         parts = []
         for entry in folders.entries(self.spark, self.path):
             first, last = entry.name.removeprefix("v").split("-")
             parts.append(_Part(int(last), int(first), entry.path))
-        return sorted(parts, reverse=True)
+        return sorted(parts, key=lambda part: (-part.last, part.first))
 
     def _live_parts(self, version: int | None = None) -> list[_Part]:
         """The folders that make up a version, newest first."""

@@ -50,12 +50,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with a standard table's schema, which saves the job that would infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A standard table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def load_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """The stored messages of one topic."""
     messages = load_table(spark, data_dir, "topic_messages")
     return messages.where(messages["topic"] == topic)
+
+
+def file_stream_options(batch_bytes: int | None = None) -> dict[str, str]:
+    """Options for a stream of all files under a folder, in batches of about ``batch_bytes``."""
+    # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return options | ({"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {})
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream."""
+    return spark.readStream.schema(schema).options(**file_stream_options(batch_bytes)).parquet(path)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingyard.functions.text import escape_field, unescape_field
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import is_valid, parse_records
 from ratingyard.sources.folders import publishing
+from ratingyard.sources.tables import file_stream_options
 
 REJECTED_LINE_SCHEMA = "file_name string, status string, raw_line string"
 
@@ -26,33 +28,30 @@ _CSV_OPTIONS = {
 }
 
 
-def read_review_files(spark: SparkSession, path: str, keep_valid_text: bool = False) -> DataFrame:
-    """Every line under a folder: ``file_name``, ``raw_line``, ``status`` and the record fields.
-
-    ``raw_line`` is null for a valid line, whose fields say it all, unless ``keep_valid_text``.
-    """
-    return _parse_lines(spark.read.options(**_LINE_OPTIONS).text(path), keep_valid_text)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the plain or compressed files under a folder."""
+    return _named_lines(spark.read.options(**_LINE_OPTIONS).text(path))
 
 
-def stream_review_files(
-    spark: SparkSession, path: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """``read_review_files`` as a stream of the files that land in a folder."""
-    # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-    options = {**_LINE_OPTIONS, "maxFileAge": "36500d"}
-    if batch_bytes:
-        options["maxBytesPerTrigger"] = str(batch_bytes)
-    return _parse_lines(spark.readStream.options(**options).text(path), keep_valid_text=False)
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """``read_lines`` as a stream of the files that land in a folder."""
+    options = _LINE_OPTIONS | file_stream_options(batch_bytes)
+    return _named_lines(spark.readStream.options(**options).text(path))
 
 
-def _parse_lines(text: DataFrame, keep_valid_text: bool) -> DataFrame:
+def _named_lines(text: DataFrame) -> DataFrame:
     # Spark reports the name as it stands in a URI, where a plus sign is not an encoded space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
-    parsed = parse_records(lines, "raw_line")
-    if keep_valid_text:
-        return parsed
-    return parsed.withColumn("raw_line", F.when(~is_valid(), F.col("raw_line")))
+    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+
+
+def parse_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add ``status``, the record fields, and ``raw_line``: the text of a line that is not valid."""
+    parsed = parse_records(lines, "line", layout)
+    if layout.category_pattern:
+        named = F.nullif(F.regexp_extract("file_name", layout.category_pattern, 1), F.lit(""))
+        parsed = parsed.withColumn("category", F.when(is_valid(), F.coalesce("category", named)))
+    return parsed.withColumn("raw_line", F.when(~is_valid(), F.col("line")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

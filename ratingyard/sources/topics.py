@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ratingyard.sources import folders
-from ratingyard.sources.tables import MESSAGE_SCHEMA
+from ratingyard.sources.tables import MESSAGE_SCHEMA, file_stream_options
 
 # The limits that the review topics are provisioned with.
 PARTITIONS = 3
@@ -106,7 +106,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; a topic that does not exist yet is created empty."""
-        reader = spark.readStream.options(**self.options)
+        reader = spark.readStream.options(**file_stream_options() | dict(self.options))
         return self._load(reader, folders.make_folder(spark, self.path))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

@@ -9,10 +9,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ratingyard.session import is_single_machine
 from ratingyard.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This process's own folder inside each shared folder that it has used.
+_work_folders: dict[str, OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     if not in_use:
@@ -38,9 +42,18 @@ def _temporary_folder() -> str:
     return made
 
 
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    shared = shared_folder(spark)
+    if shared not in _work_folders:
+        work = OwnFolder(spark, shared, "ratingyard")
+        work.create_until_exit()
+        _work_folders[shared] = work
+    return OwnFolder(spark, _work_folders[shared].path, label)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    """An unused path in the shared folder. What is written there lasts until the process ends."""
+    return _own_folder(spark, label).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -54,6 +67,16 @@ def stash(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "stash"))
 
 
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stash`` for the length of a block, so that a long-running job leaves nothing behind."""
+    folder = _own_folder(rows.sparkSession, "stash")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.discard()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -75,8 +98,7 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> None:
         """Store the next step. DataFrames over the step before cannot be read afterwards."""
-        spark = rows.sparkSession
-        folder = OwnFolder(spark, shared_folder(spark), "step")
+        folder = _own_folder(rows.sparkSession, "step")
         observation = Observation()
         self.rows = _write_and_read(rows.observe(observation, self._measure), folder.path)
         self.measured = observation.get["value"]

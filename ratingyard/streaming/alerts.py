@@ -15,7 +15,7 @@ from ratingyard.functions.ratings import has_stars, is_low_rating
 from ratingyard.operators.ordered import scan_in_order
 from ratingyard.operators.rows import having
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.workspace import cached, stash
+from ratingyard.sources.workspace import cached, stashed
 from ratingyard.streaming.run import StreamRun, replay_through
 
 _REVIEW_SCHEMA = "review_id bigint, item string, ts timestamp, is_low boolean"
@@ -38,13 +38,12 @@ def raise_low_rating_alerts(reviews: DataFrame, run: StreamRun, run_length: int
         with cached(batch):
             out_of_order.append(batch_no, batch.where(was_settled))
             known = carried.unionByName(batch.where(~was_settled))
-            marked = known.distinct().withColumn("is_settled", _is_before_newest(known))
-            scanned = stash(_scan_runs(marked, run_length))
-        alerts.append(batch_no, _alerts(scanned.where(F.col("is_settled") & ~was_settled)))
-        open_runs.append(batch_no, scanned.where("is_open").select(*batch.columns, "run_start_ts"))
+            with stashed(_scan_runs(known, run_length)) as scanned:
+                alerts.append(batch_no, _alerts(scanned.where(F.col("is_settled") & ~was_settled)))
+                open_runs.append(batch_no, scanned.where("is_open").drop("is_settled", "is_open"))
 
-    usable = having(reviews.where(has_stars()), "item", "ts")
-    run.each_batch(usable.select("review_id", "item", "ts", is_low_rating().alias("is_low")), detect)
+    usable = having(reviews.where(has_stars()), "item", "ts").withColumn("is_low", is_low_rating())
+    run.each_batch(usable.select("review_id", "item", "ts", "is_low"), detect)
     last = open_runs.read_batch(open_runs.last_batch())
     return alerts.read().unionByName(_alerts(last.where(~_is_before_newest(last))))
 
@@ -70,11 +69,12 @@ def _scan_runs(reviews: DataFrame, run_length: int) -> DataFrame:
         return (n_settled <= run_length) & (F.count_if(is_settled & ~is_low).over(ahead) == 0)
 
     scanned = scan_in_order(
-        reviews,
+        reviews.distinct().withColumn("is_settled", _is_before_newest(reviews)),
         ["item"],
         ["ts", "review_id"],
         nearby={"run_start_ts": run_start, "is_open": is_open},
         reach=run_length,
+        like=reviews,
     )
     return scanned.where(F.col("is_open") | F.col("run_start_ts").isNotNull())
 
@@ -93,7 +93,8 @@ def stream_low_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOW_RATING_RUNS_SQL = """
     WITH numbered AS (
-        SELECT *, count(*) FILTER (rating > 2) OVER (PARTITION BY item ORDER BY ts, review_id) AS nth
+        SELECT *,
+               count(*) FILTER (rating > 2) OVER (PARTITION BY item ORDER BY ts, review_id) AS nth
         FROM (SELECT DISTINCT review_id, item, ts, rating FROM reviews)
         WHERE item IS NOT NULL AND ts IS NOT NULL AND rating BETWEEN 1 AND 5
     )

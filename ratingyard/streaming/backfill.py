@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import utc_year
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import FILE_RECORDS_SQL, decode_messages, is_valid
 from ratingyard.plans.review_files import archive_folder, publish_review_files
 from ratingyard.sources import folders
@@ -18,7 +19,9 @@ REPORT_SCHEMA = (
 )
 
 
-def backfill_yearly_means(input_dir: str, topic: Topic, run: StreamRun) -> DataFrame:
+def backfill_yearly_means(
+    input_dir: str, topic: Topic, run: StreamRun, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Publish a folder of files, consume the topic, and write yearly category means to ``report``.
 
     Each of the three stages skips what an earlier attempt finished. The job fails without a report
@@ -26,7 +29,8 @@ def backfill_yearly_means(input_dir: str, topic: Topic, run: StreamRun) -> DataF
     """
     spark, report_dir = run.spark, f"{run.output_dir}/report"
     if not folders.exists(spark, report_dir):
-        published = publish_review_files(spark, input_dir, topic, f"{run.output_dir}/receipt")
+        receipt_dir = f"{run.output_dir}/receipt"
+        published = publish_review_files(spark, input_dir, topic, receipt_dir, layout)
         write_part_files(_reconciled(published, _consume_yearly_means(topic, run)), report_dir)
     return read_part_files(spark, report_dir, REPORT_SCHEMA)
 

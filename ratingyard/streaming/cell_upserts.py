@@ -14,7 +14,7 @@ from ratingyard.streaming.run import StreamRun, replay_through
 
 
 def upsert_cell_stream(log: DataFrame, changes: DataFrame, run: StreamRun) -> DataFrame:
-    """Start the store ``cells`` from a log, then publish a new version for each batch of changes."""
+    """Start the store ``cells`` from a log, then publish a version for each batch of changes."""
     store = CellStore(run.spark, f"{run.output_dir}/cells")
     store.start(log)
     run.each_batch(changes, lambda batch, batch_no: store.upsert(batch_no + 1, batch))
@@ -50,9 +50,8 @@ def keep_star_cells(topic: Topic, run: StreamRun) -> DataFrame:
     )
 
     def upsert(records: DataFrame, batch_no: int) -> None:
-        writes = records.withColumnsRenamed({"item": "rowkey", "reviewer": "qualifier"}).withColumns(
-            {"family": F.lit("stars"), "cell_version": F.unix_micros("ts")}
-        )
+        keyed = records.withColumnsRenamed({"item": "rowkey", "reviewer": "qualifier"})
+        writes = keyed.withColumns({"family": F.lit("stars"), "cell_version": F.unix_micros("ts")})
         cells.update(batch_no, writes)
 
     consume(topic, run, upsert, fields=fields, required=fields)

@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.functions.dates import utc_date
+from ratingyard.functions.dates import JSON_TIME_FORMAT, utc_date
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.ratings import mean_of_totals, rating_totals
 from ratingyard.operators.records import (
     DEAD_LETTER_SCHEMA,
-    JSON_FORMAT,
     RECORD_FIELDS,
     TOPIC_RECORDS_SQL,
     dead_letters,
@@ -18,7 +17,7 @@ from ratingyard.operators.records import (
     is_valid,
     json_value,
 )
-from ratingyard.operators.rows import sum_per_key
+from ratingyard.operators.rows import on_all_cores, sum_per_key
 from ratingyard.sources.replay import TableReplay
 from ratingyard.sources.tables import RECORD_SCHEMA, load_table, load_topic
 from ratingyard.sources.topics import FolderTopic, Topic
@@ -65,7 +64,7 @@ def replay_review_topic(
     spark: SparkSession, data_dir: str, job: Callable[[Topic, StreamRun], DataFrame]
 ) -> DataFrame:
     """Feed the stored review messages to a consumer by offset, restarting it for each delivery."""
-    replay = TableReplay(load_topic(spark, data_dir, "reviews"), F.col("msg_offset"))
+    replay = TableReplay(on_all_cores(load_topic(spark, data_dir, "reviews")), F.col("msg_offset"))
     topic, run = FolderTopic("reviews", replay.inbox), new_run(spark)
     for _ in replay:
         result = job(topic, run)
@@ -152,7 +151,7 @@ def relay_enriched(source: Topic, products: DataFrame, target: Topic, run: Strea
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """The key and the typed value of messages that ``relay_enriched`` published."""
-    value = F.from_json(F.col("msg_value").cast("string"), ENRICHED_SCHEMA, JSON_FORMAT)
+    value = F.from_json(F.col("msg_value").cast("string"), ENRICHED_SCHEMA, JSON_TIME_FORMAT)
     fields = messages.select("msg_key", F.inline(F.array(value)))
     _, source_partition, source_offset, *content = fields.columns
     return fields.select(source_partition, source_offset, "msg_key", *content)

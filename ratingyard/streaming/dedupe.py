@@ -22,7 +22,9 @@ class Horizon(NamedTuple):
     delay: timedelta
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None) -> DataFrame:
+def drop_copies(
+    stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None
+) -> DataFrame:
     """Pass on the first row with each key, across batches and restarts.
 
     Without a ``horizon`` every key is remembered for good, which is the only way to be exact for

@@ -11,8 +11,7 @@ from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.rows import having, sum_per_key
 from ratingyard.sources.replay import TableReplay
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.workspace import stash
-from ratingyard.streaming.dedupe import drop_copies
+from ratingyard.sources.workspace import cached, stashed
 from ratingyard.streaming.run import StreamRun, new_run, replay_through
 
 
@@ -83,22 +82,21 @@ def count_early_votes(
     and sends all votes of a review to one task. Instead, both streams are kept in the table
     ``seen``, and each batch adds the pairs in which the review, the vote or both are new.
     """
-    keys = ["review_id", "item", "ts"]
     arrivals = _tagged_arrivals(reviews, votes)
     seen = run.merged_table("seen", arrivals.schema.toDDL(), lambda rows: rows.orderBy("day", "id"))
     counts = run.merged_table(
         "counts",
         "review_id bigint, item string, ts timestamp, n_votes bigint, n_helpful bigint",
-        lambda rows: sum_per_key(rows, keys),
+        lambda rows: sum_per_key(rows, ["review_id", "item", "ts"]),
     )
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        new = stash(batch)
-        earlier = _within_reach(seen.read(batch_no - 1), new, within)
-        counts.update(batch_no, _new_counts(new, earlier, within))
-        seen.update(batch_no, new)
+        earlier = seen.read_unmerged(batch_no - 1)
+        with cached(batch), stashed(_with_related_past(batch, earlier, within)) as known:
+            counts.update(batch_no, _new_counts(known, within))
+            seen.update(batch_no, known.where("is_new"))
 
-    run.each_batch(drop_copies(arrivals, ["is_vote", "id"]), count)
+    run.each_batch(arrivals, count)
     return counts.read()
 
 
@@ -117,17 +115,24 @@ def _tagged_arrivals(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     return both.withColumn("day", F.unix_date(utc_date("ts")))
 
 
-def _within_reach(seen: DataFrame, new: DataFrame, within: timedelta) -> DataFrame:
-    """The days of the past that can pair with a new row. The past is stored in order of day."""
-    first, last = new.agg(F.min("day"), F.max("day")).first()
+def _with_related_past(batch: DataFrame, seen: DataFrame, within: timedelta) -> DataFrame:
+    """The batch and the earlier rows that it can pair with or repeat, each once, with ``is_new``.
+
+    The past is stored in order of day, so files far from the batch's days are skipped.
+    """
+    first, last = batch.agg(F.min("day"), F.max("day")).first()
     margin = within.days + 1
-    return seen.where(F.col("day").between(F.lit(first) - margin, F.lit(last) + margin))
+    near = seen.where(F.col("day").between(F.lit(first) - margin, F.lit(last) + margin))
+    related = lookup_join(near, batch.select("review_id").distinct(), ["review_id"], "left_semi")
+    return (
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(related.withColumn("is_new", F.lit(False)))
+        .groupBy(batch.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
 
 
-def _new_counts(new: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
-    known = new.withColumn("is_new", F.lit(True)).unionByName(
-        earlier.withColumn("is_new", F.lit(False))
-    )
+def _new_counts(known: DataFrame, within: timedelta) -> DataFrame:
     reviews = known.where(~F.col("is_vote")).select("review_id", "item", "ts", "is_new")
     votes = known.where("is_vote").select(
         "review_id", "id", "helpful", F.col("ts").alias("voted_at"), F.col("is_new").alias("fresh")

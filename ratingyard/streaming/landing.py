@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import utc_year
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import FILE_RECORDS_SQL, RECORD_FIELDS, is_valid
 from ratingyard.sources.replay import FileReplay, original_file_name
 from ratingyard.sources.tables import RECORD_SCHEMA, load_table
-from ratingyard.sources.text_files import REJECTED_LINE_SCHEMA, rejected_lines, stream_review_files
+from ratingyard.sources.text_files import (
+    REJECTED_LINE_SCHEMA,
+    parse_lines,
+    rejected_lines,
+    stream_lines,
+)
 from ratingyard.sources.workspace import cached
 from ratingyard.streaming.run import StreamRun, new_run
 
 
 def ingest_landed_files(
-    landing_dir: str, run: StreamRun, batch_bytes: int | None = None
+    landing_dir: str,
+    run: StreamRun,
+    layout: Layout = STANDARD_LAYOUT,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Append each new file's records to ``reviews``, by year, and its other lines to ``rejected``.
 
@@ -31,7 +40,8 @@ def ingest_landed_files(
             reviews.append(batch_no, valid.select(columns))
             rejected.append(batch_no, rejected_lines(lines))
 
-    run.each_batch(stream_review_files(run.spark, landing_dir, batch_bytes), store)
+    landed = stream_lines(run.spark, landing_dir, batch_bytes)
+    run.each_batch(parse_lines(landed, layout).drop("line"), store)
     return reviews.read().select(columns)
 
 

@@ -16,7 +16,7 @@ from ratingyard.operators.ordered import running_max, scan_in_order
 from ratingyard.operators.ratings import mean_of_totals
 from ratingyard.operators.rows import having, sum_per_key
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.workspace import cached, stash
+from ratingyard.sources.workspace import cached, stashed
 from ratingyard.streaming.run import StreamRun, replay_through
 
 _TIMES = ["arrived_at", "ts"]
@@ -27,21 +27,27 @@ def late_times(times: DataFrame, allowance: timedelta) -> DataFrame:
 
     Rows that arrive together are ordered by ``ts``, so none of them can make another late.
     """
-    scanned = scan_in_order(
-        times.distinct(), [], _TIMES, running={"newest": running_max(F.col("ts"))}
-    )
-    lag = micros_between("ts", "newest")
-    return scanned.where(lag > micros(allowance)).select(_TIMES)
+    newest = {"newest": running_max(F.col("ts"))}
+    scanned = scan_in_order(times.distinct(), [], _TIMES, running=newest, like=times)
+    return scanned.where(micros_between("ts", "newest") > micros(allowance)).select(_TIMES)
 
 
 def _high_water(times: DataFrame) -> DataFrame:
-    """All that later rows need to know: the newest ``ts`` at the last arrival, and before it."""
-    last_arrival = times.select(F.max("arrived_at")).scalar()
-    return (
-        times.withColumn("is_last", F.col("arrived_at") == last_arrival)
-        .groupBy("is_last")
-        .agg(*(F.max(name).alias(name) for name in _TIMES))
-        .select(_TIMES)
+    """All that later rows need to know: the two arrivals with the newest ``ts``.
+
+    The second one judges rows that come in a later batch but arrived together with the first.
+    """
+    return times.groupBy("arrived_at").agg(F.max("ts").alias("ts")).orderBy(F.desc("ts")).limit(2)
+
+
+def _count_verdicts(judged: DataFrame) -> DataFrame:
+    is_late = F.col("is_late").isNotNull()
+    kept_stars = F.when(~is_late, stars())
+    return judged.groupBy(utc_date("ts").alias("review_day"), "category").agg(
+        F.count_if(~is_late).alias("n_kept"),
+        F.count_if(is_late).alias("n_late"),
+        F.count(kept_stars).alias("n_ratings"),
+        F.sum(kept_stars).alias("rating_sum"),
     )
 
 
@@ -60,20 +66,11 @@ def split_late_reviews(
     )
 
     def split(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            times = high_water.read(batch_no - 1).unionByName(batch.select(_TIMES))
-            overdue = stash(late_times(times, allowance)).withColumn("is_late", F.lit(True))
-            judged = lookup_join(batch, overdue, _TIMES, "left")
-            is_late = F.col("is_late").isNotNull()
-            kept_stars = F.when(~is_late, stars())
-            late.append(batch_no, judged.where(is_late).select(batch.columns))
-            counted = judged.groupBy(utc_date("ts").alias("review_day"), "category").agg(
-                F.count_if(~is_late).alias("n_kept"),
-                F.count_if(is_late).alias("n_late"),
-                F.count(kept_stars).alias("n_ratings"),
-                F.sum(kept_stars).alias("rating_sum"),
-            )
-            totals.update(batch_no, counted)
+        times = high_water.read(batch_no - 1).unionByName(batch.select(_TIMES))
+        with cached(batch), stashed(late_times(times, allowance)) as overdue:
+            judged = lookup_join(batch, overdue.withColumn("is_late", F.lit(True)), _TIMES, "left")
+            late.append(batch_no, judged.where("is_late").select(batch.columns))
+            totals.update(batch_no, _count_verdicts(judged))
             high_water.update(batch_no, batch)
 
     run.each_batch(having(reviews, "ts"), split)

@@ -1,24 +1,39 @@
-"""Where a streaming job keeps its output and progress, and how it is started."""
+"""Where a streaming job keeps its output and progress, and how it is started and watched."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratingyard.session import overriding
+from ratingyard.session import is_single_machine, overriding
+from ratingyard.sources import folders
 from ratingyard.sources.replay import TableReplay
 from ratingyard.sources.stored import BatchTable, MergedTable
 from ratingyard.sources.workspace import new_folder
 
-# State lives on the executors' disks, so its size is not limited by their heap, and a batch
-# uploads only what it changed. A session that sets one of these keeps its own value.
+log = logging.getLogger(__name__)
+
+# State lives on the executors' disks, so its size is not limited by their heap. A batch uploads
+# only what it changed, writes are not preceded by reads, and a join needs one store, not four.
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    STATE_PROVIDER_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a local file system the default manager starts several processes for every file it renames.
+LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
+REPORT_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -48,29 +63,60 @@ class StreamRun:
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Run ``handle(rows, batch_no)`` on every batch; after a stop it gets the last one again."""
-        self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        """Run ``handle(rows, batch_no)`` on every batch; one that was cut short comes again."""
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def append_files(self, stream: DataFrame, name: str) -> DataFrame:
         """Append a stream's rows exactly once through Spark's file sink; return them as stored."""
         path = f"{self.output_dir}/{name}"
-        self._start(stream.writeStream.format("parquet").option("path", path))
+        self._run(stream.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def _start(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter) -> None:
+        # Fresh progress would count batches from 0 again, and the output would skip them as done.
+        started = f"{self.output_dir}/_started"
+        is_resumable = folders.exists(self.spark, f"{self.progress_dir}/metadata")
+        if folders.exists(self.spark, started) and not is_resumable:
+            raise FileExistsError(f"{self.output_dir} does not belong to {self.progress_dir}")
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = {
-            name: value
-            for name, value in STATE_SETTINGS.items()
-            if self.spark.conf.get(name, None) is None
-        }
-        with overriding(self.spark, unset):
-            query = writer.option("checkpointLocation", self.progress_dir).trigger(**trigger).start()
+        with overriding(self.spark, self._settings()):
+            query = writer.trigger(**trigger).start(checkpointLocation=self.progress_dir)
         try:
-            query.awaitTermination()
+            folders.make_folder(self.spark, started)
+            _watch(query)
         finally:
             query.stop()
 
+    def _settings(self) -> dict[str, str]:
+        """The defaults for a stream, less those for which the session has a value of its own."""
+        chosen, defaults = self.spark.conf.getAll, {}
+        if STATE_PROVIDER_SETTING not in chosen:
+            defaults |= STATE_SETTINGS
+        if folders.is_local(self.spark, self.progress_dir):
+            defaults |= LOCAL_PROGRESS_SETTINGS
+        if is_single_machine(self.spark):
+            # State is never coalesced, and each of its partitions costs a commit in every batch.
+            n_cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(n_cores)
+        return {name: value for name, value in defaults.items() if name not in chosen}
+
+
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the end of a query, logging its batches and whatever a watermark dropped.
+
+    Spark counts drops where rows meet the state, which for an aggregation is after partial sums.
+    """
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(REPORT_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > reported and batch.numInputRows:
+                reported = batch.batchId
+                log.info("batch %d read %d rows", reported, batch.numInputRows)
+                if dropped := sum(step.numRowsDroppedByWatermark for step in batch.stateOperators):
+                    log.warning("batch %d dropped %d rows behind the watermark", reported, dropped)
+
 
 def new_run(spark: SparkSession) -> StreamRun:
     """A run with fresh locations in the shared folder."""

@@ -54,8 +54,9 @@ def keep_window_means(
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mean rating on each UTC day, from the reviews in order of arrival."""
-    reviews = load_table(spark, data_dir, "reviews").select("category", "rating", "ts", "arrived_at")
-    return replay_through(keep_window_means, reviews, F.unix_micros("arrived_at"))
+    reviews = load_table(spark, data_dir, "reviews")
+    ratings = reviews.select("category", "rating", "ts", "arrived_at")
+    return replay_through(keep_window_means, ratings, F.unix_micros("arrived_at"))
 
 
 DAILY_MEANS_SQL = """
@@ -126,9 +127,10 @@ def keep_sessions(
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's sittings, closed by thirty minutes of silence, from the reviews as they came."""
-    reviews = load_table(spark, data_dir, "reviews").select("reviewer", "rating", "ts", "arrived_at")
-    return replay_through(keep_sessions, reviews, F.unix_micros("arrived_at"))
+    """Each person's sittings, closed by thirty minutes of silence, in any order of arrival."""
+    reviews = load_table(spark, data_dir, "reviews")
+    ratings = reviews.select("reviewer", "rating", "ts", "arrived_at")
+    return replay_through(keep_sessions, ratings, F.unix_micros("arrived_at"))
 
 
 SESSIONS_SQL = """

@@ -1,6 +1,7 @@
 """Comparison of a Spark result with the answer of DuckDB to the same question."""
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -56,7 +57,8 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
+    plain = (value.isoformat() if isinstance(value, datetime) else value for value in row)
+    exact = [float if isinstance(value, float) else value for value in plain]
     return repr(exact), [f"{value:.7g}" for value in row if isinstance(value, float)]
 
 

@@ -4,6 +4,7 @@ All values, including the corrupted lines and bytes, are made up for the tests.
 """
 
 import json
+import math
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -31,7 +32,8 @@ KNOWN_ITEMS += [f"P{n:02d}" for n in range(24)]
 ITEMS = [HOT_ITEM] * 16 + KNOWN_ITEMS[:-3] + [None, None, "unlisted"]
 KNOWN_PEOPLE = ["U0", "u0", "", "same", "￿", "\U0001f600"] + [f"U{n}" for n in range(1, 25)]
 PEOPLE = ["U0"] * 14 + KNOWN_PEOPLE[:-2] + [None, None, "stranger"]
-FINITE_RATINGS = [1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 5.0, 1.5, 2.5, 4.25, 0.0, -1.0, 10.0, None]
+FINITE_RATINGS = [1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 5.0]
+FINITE_RATINGS += [1.5, 2.5, 4.25, 0.0, -1.0, 10.0, None]
 TEXTS = [
     None,
     "",
@@ -49,7 +51,8 @@ TEXTS = [
 ]
 ATTRS = [None, "", "{}", '{"photos": 0}', '{"photos": 3}', '{"photos": -2}', '{"photos": "3"}']
 ATTRS += ['{"photos": 2.0}', '{"photos": 1e1}', '{"photos": 2147483647}', '{"photos": 2147483648}']
-ATTRS += ['{"Photos": 1}', '{"a": {"photos": 1}}', '[{"photos": 1}]', '{"photos": 1} x', '{"photos":']
+ATTRS += ['{"Photos": 1}', '{"a": {"photos": 1}}', '[{"photos": 1}]']
+ATTRS += ['{"photos": 1} x', '{"photos":']
 BAD_LINES = ["", " \t", "{bad", "null", "42", '"text"', "[{}]", "{}{}", "{},{}", "{}]", "{} x"]
 BAD_LINES += ["{'rating': 1}", '{"rating": "4.0"}', '{"rating": ""}', '{"rating": true}']
 BAD_LINES += ['{"rating": "NaN"}', '{"rating": [5], "item": "P2"}', '{"review_id": 1.0}']
@@ -61,11 +64,14 @@ ODD_VALID_LINES = ["{}", ' {"rating": 4} \r', '{"category": "5", "text": "[1]",
 ODD_VALID_LINES += ['{"Rating": "x", "r\\u0061ting": 2e0, "more": {"rating": "x"}, "": [null]}']
 ODD_VALID_LINES += ['{"ts": "2021-12-31T23:30:00-01:00", "review_id": -9223372036854775808}']
 FILE_NAMES = ["a.json", "a.json", "b c+d%20.json", "_hidden", ".dot", "x.gz", "é:[1]*", "A.json"]
+OFFERS = [None, None, b"", b"{}", b"\xff", b'{"price": 24.29, "stock": 11}', b'{"price": 3}']
+OFFERS += [b'{"price": "n/a", "stock": 1}', b'{"stock": 1.5}', b'{"price": 1e9}']
+CELL_COLUMNS = ["info:title", "info:brand", "info:price", "offer:stock", "stars:U0", "stars:"]
 CELL_VALUES = [None, "", "n/a", "12,50", "1.5", "1.50", "007.25", "123456789.00", "3.00\n", "42"]
 CELL_VALUES += ["1234567890", "٣", "Acme", "acme "]
 
-_ANCHORS = ["2024-01-01", "2024-03-10T10:00", "2024-07-01", "2024-07-01", "2024-07-20", "2024-08-17"]
-_ANCHORS += ["2024-10-01", "2024-11-03T09:00", "2025-01-01", "1969-12-31"]
+_ANCHORS = ["2024-01-01", "2024-03-10T10:00", "2024-07-01", "2024-07-01", "2024-07-20"]
+_ANCHORS += ["2024-08-17", "2024-10-01", "2024-11-03T09:00", "2025-01-01", "1969-12-31"]
 _SHIFTS = [0, 0, 0, 1, -1, 1_800_000_000, 3_600_000_000, 3_600_000_001, 86_400_000_000]
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -114,7 +120,7 @@ class OddRows:
             "region": [(0, "EAST"), (1, "WEST"), (2, "VOID"), (3, "IDLE")],
             "nation": [(0, 0), (1, 1), (2, 2), (3, None)],
             "customer": [(1, 0), (2, 1), (3, 2), (4, 3), (5, None)],
-            "orders": [(1, 1, 2.5), (2, 1, None), (3, 2, float("nan")), (4, 3, None), (5, None, 1.0)],
+            "orders": [(1, 1, 2.5), (2, 1, None), (3, 2, math.nan), (4, 3, None), (5, None, 1.0)],
         }
 
     def _with_copies(self, rows: list[tuple]) -> list[tuple]:
@@ -133,7 +139,7 @@ class OddRows:
         return pick(CATEGORIES), pick(ratings), pick(PEOPLE), pick(ITEMS), ts, pick(TEXTS)
 
     def _review(self, review_id: int) -> tuple:
-        body = self._body([float("nan")] if review_id in (3, 4) else FINITE_RATINGS)
+        body = self._body([math.nan] if review_id in (3, 4) else FINITE_RATINGS)
         verified = self._pick([True, True, False, None])
         return review_id, *body, verified, self._pick(ATTRS), self._instant()
 
@@ -151,7 +157,8 @@ class OddRows:
     def _record(self) -> str:
         names = ("review_id", "category", "rating", "reviewer", "item", "ts", "text")
         record = dict(zip(names, (self._pick([None, *range(20)]), *self._body())))
-        return json.dumps(record, default=datetime.isoformat, ensure_ascii=self._pick([True, False]))
+        is_escaped = self._pick([True, False])
+        return json.dumps(record, default=datetime.isoformat, ensure_ascii=is_escaped)
 
     def _lines(self) -> list[str]:
         lines = [self._record() for _ in range(150)] + BAD_LINES + ODD_VALID_LINES
@@ -160,15 +167,16 @@ class OddRows:
     def _messages(self) -> list[tuple]:
         unreadable = [None, b"", b"\xff\xfe{}", b'{"text": "\xc3"}', b'{"text": "\xed\xa0\x80"}']
         batches = ["\n".join(self._random.sample(self._lines(), 12)) + "\n" for _ in range(8)]
+        records = [*self._lines(), '{\n"rating": 3\n}']
         values = {
-            "reviews": [line.encode() for line in [*self._lines(), '{\n"rating": 3\n}']] + unreadable,
+            "reviews": [record.encode() for record in records] + unreadable,
             "review_batches": [batch.encode() for batch in batches] + unreadable,
-            "catalog": [self._pick([None, b"", b"{}", b"\xff"]) for _ in range(60)],
+            "catalog": [self._pick(OFFERS) for _ in range(120)],
             "Reviews": [b"{}"],
         }
         offsets = [*range(-3, 70), *range(65_530, 65_545), 2**40]
         places = [(partition, offset) for partition in range(3) for offset in offsets]
-        keys = [None, b"", b"\xff", b"\xfe", b"P2", b"p2"]
+        keys = [None, b"", b"\xff", b"\xfe", b"P2", b"p2"] * 3 + [b"P%02d" % n for n in range(16)]
         return [
             (offset, topic, partition, self._pick(keys), value, self._instant(), 0)
             for topic, sent in values.items()
@@ -194,7 +202,7 @@ class OddRows:
 
     def _cell_entry(self, seq_id: int) -> tuple:
         pick = self._pick
-        column = pick(["info:title", "info:brand", "info:price", "offer:stock", "stars:U0", "stars:"])
+        column = pick(CELL_COLUMNS)
         family, qualifier = pick([column, column, "offer:price"]).split(":")
         version = (self._instant() - _EPOCH) // timedelta(microseconds=1)
         op = pick(["P", "P", "P", "D", "d"])
