@@ -26,6 +26,8 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
+    # By default a string of more than twenty million characters is taken for broken JSON.
+    "maxStringLen": str(2**31 - 1),
 }
 # JSON's name for each type of variant; every other type is a number.
 _JSON_KINDS = {

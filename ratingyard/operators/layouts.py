@@ -99,9 +99,9 @@ class DelimitedLines(Layout):
         }
         parsed, absent = F.col(name), F.lit(None).cast("string")
         fields = F.struct(*((parsed[n] if n in self.columns else absent).alias(n) for n in wanted))
-        return with_column_once(rows, name, F.from_csv(line, schema.toDDL(), options)).withColumn(
-            name, F.when(parsed["_unreadable"].isNull(), fields)
-        )
+        is_whole = parsed["_unreadable"].isNull() & (line != "")
+        split = with_column_once(rows, name, F.from_csv(line, schema.toDDL(), options))
+        return split.withColumn(name, F.when(is_whole, fields))
 
     def is_given(self, written: Column) -> Column:
         return written.isNotNull()

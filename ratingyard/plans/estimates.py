@@ -15,7 +15,7 @@ from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
 
-# 2**14 registers: at most 16 KiB for a sketch, and a standard error of 0.8%.
+# 2**14 registers: 16 KiB and a header for a sketch, and a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000

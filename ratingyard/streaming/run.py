@@ -64,7 +64,15 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Run ``handle(rows, batch_no)`` on every batch; one that was cut short comes again."""
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        begun = {file.name for file in folders.entries(self.spark, f"{self.progress_dir}/offsets")}
+
+        def handle_in_full(batch: DataFrame, batch_no: int) -> None:
+            # Output that is already there is skipped, but the stream's state must still advance.
+            if str(batch_no) in begun:
+                batch.write.format("noop").mode("overwrite").save()
+            handle(batch, batch_no)
+
+        self._run(stream.writeStream.outputMode(mode).foreachBatch(handle_in_full))
 
     def append_files(self, stream: DataFrame, name: str) -> DataFrame:
         """Append a stream's rows exactly once through Spark's file sink; return them as stored."""

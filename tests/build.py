@@ -1,6 +1,6 @@
 """Builders for small inputs, and ways to look at plans and to interrupt jobs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingyard.operators.hot_keys import HOT_ROWS_SETTING
 from ratingyard.sources import folders
 from ratingyard.sources.tables import SCHEMAS, stream_parquet
+from ratingyard.streaming.run import StreamRun
 from tests.odd_tables import arrow_table
 
 # Makes small tables take the paths of large ones: nothing is broadcast and keys are soon hot.
@@ -84,3 +85,21 @@ def stopping_before(target_part: str) -> Iterator[None]:
         patch.setattr(folders, "move", failing_move)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopping_after_batch() -> Iterator[None]:
+    """Expect a stream to die when a batch's output is complete but its progress is not noted."""
+    each_batch = StreamRun.each_batch
+
+    def failing_each_batch(run: StreamRun, stream: DataFrame, handle: Callable, **options) -> None:
+        def handle_and_fail(batch: DataFrame, batch_no: int) -> None:
+            handle(batch, batch_no)
+            raise InterruptedError("stopped by the test")
+
+        each_batch(run, stream, handle_and_fail, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamRun, "each_batch", failing_each_batch)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ratingyard.session import build_session, overriding
+from ratingyard.streaming.run import StreamRun
 from tests.build import AS_IF_LARGE
 from tests.odd_tables import OddRows, write_tables
 
@@ -31,6 +32,11 @@ def as_if_large(spark: SparkSession):
         yield
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path) -> StreamRun:
+    return StreamRun(spark, f"{tmp_path}/output", f"{tmp_path}/progress")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
