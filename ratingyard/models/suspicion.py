@@ -4,10 +4,12 @@ Every review is checked for a few warning signs. Honest people show each of them
 person's evidence is how unlikely their own rate of each sign is at the rate of everyone together.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_date
+from ratingyard.functions.dates import micros, micros_between, utc_date
 from ratingyard.functions.ratings import MAX_STARS, MIN_STARS
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.ratings import mean_rating, rated_reviews
@@ -22,26 +24,27 @@ MIN_COPY_LENGTH = 40
 OUTLIER_STARS = 2.5
 # One person's reviews are not independent, so no number of them counts for more than this many.
 MAX_INDEPENDENT_REVIEWS = 20
+# A burst of reviews is a campaign if its mean lies within this of one end of the scale.
+CAMPAIGN_STARS = 0.4
 # The evidence, as a log likelihood ratio, at which the score is one half and a person is flagged.
-FLAG_EVIDENCE = 10.0
-# Any one sign may have an innocent cause, such as a missing account record, so none flags alone.
-MAX_SIGN_EVIDENCE = 7.0
+FLAG_EVIDENCE = 5.0
+# These signs often have an innocent cause. Each adds so little that even all four flag nobody.
+CIRCUMSTANTIAL_SIGNS = ("outlying", "unverified", "fresh_account", "voted_down")
+MAX_CIRCUMSTANTIAL_EVIDENCE = 1.0
 
 
 def _signs() -> dict[str, Column]:
     """Each warning sign, and the condition under which a review shows it."""
     rating = F.col("rating")
     account_age = micros_between("joined_at", "ts")
-    follows_burst = F.abs(rating - F.col("burst_mean")) < 1
+    follows_burst = F.abs(rating - F.col("burst_mean")) <= CAMPAIGN_STARS
     return {
         "in_campaign": rating.isin(MIN_STARS, MAX_STARS) & follows_burst,
         "copied_text": F.col("n_same_text") > 1,
+        "self_voted": F.col("praised_by_author"),
         "outlying": F.abs(rating - F.col("item_mean")) >= OUTLIER_STARS,
         "unverified": ~F.col("verified"),
-        "fresh_account": (
-            F.col("has_account").isNull() | (account_age < SECONDS_PER_DAY * MICROS_PER_SECOND)
-        ),
-        "self_voted": F.col("praised_by_author"),
+        "fresh_account": F.col("has_account").isNull() | (account_age < micros(timedelta(days=1))),
         "voted_down": F.col("vote_balance") < 0,
     }
 
@@ -96,11 +99,12 @@ def score_people(reviews: DataFrame, votes: DataFrame, accounts: DataFrame) -> D
 
     n_reviews, evidence = F.col("n_reviews"), F.col("evidence")
     n_independent = n_reviews / (1 + (n_reviews - 1) / MAX_INDEPENDENT_REVIEWS)
-    by_sign = [
-        n_independent * _surprise(F.col(name) / n_reviews, F.lit(usual))
-        for name, usual in zip(counts, usual_rates)
-    ]
-    total = sum(F.least(part, F.lit(MAX_SIGN_EVIDENCE)) for part in by_sign)
+    total = F.lit(0.0)
+    for sign, usual in zip(_signs(), usual_rates):
+        part = n_independent * _surprise(F.col(f"n_{sign}") / n_reviews, F.lit(usual))
+        if sign in CIRCUMSTANTIAL_SIGNS:
+            part = F.least(part, F.lit(MAX_CIRCUMSTANTIAL_EVIDENCE))
+        total += part
     return people.withColumn("evidence", total).select(
         *people.columns,
         (evidence / (evidence + FLAG_EVIDENCE)).alias("suspicion_score"),
@@ -123,7 +127,7 @@ def rate_without_suspects(reviews: DataFrame, scores: DataFrame) -> DataFrame:
     rated = rated_reviews(reviews, optional=["category", "reviewer"])
     is_trusted = F.col("is_suspicious").isNull()
     return (
-        lookup_join(rated, suspects, ["reviewer"], "left")
+        lookup_join(rated, suspects, ["reviewer"], "left", like=reviews)
         .groupBy("category")
         .agg(
             F.count("*").alias("n_ratings"),

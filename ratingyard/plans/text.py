@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.numbers import quotient
@@ -15,7 +17,7 @@ from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
 
 # While the index is built, one list gathers the ids that differ in only this many low bits.
-SEGMENT_BITS = 17
+SEGMENT_BITS = 14
 
 _WORDS_SQL = r"unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')))"
 
@@ -101,39 +103,58 @@ CATEGORY_KEYWORDS_SQL = f"""
 """
 
 
+def _invert_segments(reviews: DataFrame) -> DataFrame:
+    """The ascending ``ids`` of the reviews that have each ``word``, by ``segment`` of the id range.
+
+    ``collect_list`` gives up hashing after a few groups and sorts every occurrence of every word,
+    which is slower than grouping each segment with Arrow.
+    """
+
+    def invert(segment: pa.Table) -> pa.Table:
+        ordered = segment.sort_by("review_id")
+        owners = ordered.drop_columns("words").take(pc.list_parent_indices(ordered["words"]))
+        return (
+            owners.append_column("word", pc.list_flatten(ordered["words"]))
+            .group_by(["word", "segment"], use_threads=False)
+            .aggregate([("review_id", "list")])
+            .rename_columns({"review_id_list": "ids"})
+        )
+
+    return (
+        unique_reviews(having(reviews, "text"), "text")
+        .withColumn("segment", F.shiftright("review_id", SEGMENT_BITS))
+        .repartition("segment")
+        .select("segment", "review_id", F.array_distinct(words("text")).alias("words"))
+        .groupBy("segment")
+        .applyInArrow(invert, "word string, segment bigint, ids array<bigint>")
+    )
+
+
 def build_index(reviews: DataFrame, block_size: int = 1_000) -> DataFrame:
     """For each word, the ascending ids of the reviews that contain it, in blocks of equal size.
 
-    A word's ids are gathered by segments of the id range. That bounds every list, even of a word
-    that all reviews contain, and what is shuffled are packed ids and never a text. A running sum
-    of the lists' lengths then tells where each is cut into blocks.
+    Ids are first gathered by segment. That bounds every list, even of a word that all reviews
+    contain, and ids are shuffled as packed lists instead of one row each. A running sum of the
+    lists' lengths then tells where each is cut into blocks.
     """
-    lists = stash(
-        reviews.select("review_id", F.explode(F.array_distinct(words("text"))).alias("word"))
-        .groupBy("word", F.shiftright("review_id", SEGMENT_BITS).alias("segment"))
-        .agg(F.sort_array(F.collect_set("review_id")).alias("ids"))
-        .withColumn("length", F.size("ids"))
-    )
-    length = F.col("length")
-    start = F.col("end") - length
-    lengths = lists.drop("ids")
+    lists = stash(_invert_segments(reviews).withColumn("length", F.size("ids")))
+    lengths, length = lists.drop("ids"), F.col("length")
     ends = scan_in_order(lengths, ["word"], ["segment"], running={"end": running_sum(length)})
     totals = lengths.groupBy("word").agg(F.sum(length).alias("n_reviews"))
     places = lookup_join(ends.drop("length"), totals, ["word"], like=lengths)
 
-    def piece(block_no: Column) -> Column:
-        first = F.greatest(block_no * block_size - start, F.lit(0))
-        end = (block_no + 1) * block_size - start
-        ids = F.slice("ids", (first + 1).cast("int"), (end - first).cast("int"))
-        return F.struct(block_no.cast("int").alias("block_no"), ids.alias("piece"))
-
-    blocks = F.sequence(quotient(start, block_size), quotient(start + length - 1, block_size))
+    start, block_no = F.col("end") - length, F.col("block_no")
+    blocks = F.sequence(quotient(start, block_size), quotient(F.col("end") - 1, block_size))
+    n_skipped = F.greatest(block_no * block_size - start, F.lit(0))
+    n_fitting = (block_no + 1) * block_size - start - n_skipped
+    piece = F.slice("ids", (n_skipped + 1).cast("int"), n_fitting.cast("int"))
     return (
         lists.join(places, ["word", "segment"])
-        .select("word", "n_reviews", F.inline(F.transform(blocks, piece)))
+        .withColumn("block_no", F.explode(blocks))
+        .withColumn("piece", piece)
         .groupBy("word", "block_no", "n_reviews")
-        .agg(F.sort_array(F.flatten(F.collect_list("piece"))).alias("review_ids"))
-        .select("word", "block_no", "review_ids", "n_reviews")
+        .agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias("review_ids"))
+        .select("word", block_no.cast("int"), "review_ids", "n_reviews")
     )
 
 
@@ -151,7 +172,7 @@ def search_index(index: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 def review_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored search index from each word to the reviews that contain it."""
-    index = build_index(on_all_cores(load_table(spark, data_dir, "reviews")))
+    index = build_index(load_table(spark, data_dir, "reviews"))
     return write_table(index, new_folder(spark, "index"))
 
 

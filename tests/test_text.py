@@ -9,7 +9,7 @@ from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("id_range", [2**19, 2**62], ids=["dense ids", "scattered ids"])
+@pytest.mark.parametrize("id_range", [2**16, 2**62], ids=["dense ids", "scattered ids"])
 def test_blocks_are_cut_across_segments(spark, as_if_large, id_range):
     draw, vocabulary = random.Random(0), ["the", "lamp", "é", "10"]
     texts = {
