@@ -58,6 +58,7 @@ JOBS = (
     exports.export_sorted,
     # Topics
     review_files.publish_review_files,
+    topics.publish_rows,
     consumers.store_reviews,
     consumers.keep_category_means,
     consumers.relay_enriched,

@@ -126,12 +126,10 @@ class RowRequest:
 
 # The puts of a relation ``log`` that no delete hides.
 VISIBLE_PUTS_SQL = """
-    SELECT * FROM log AS put
-    WHERE op <> 'D' AND NOT EXISTS (
-        SELECT 1 FROM log AS del
-        WHERE del.op = 'D' AND del.cell_version >= put.cell_version
-          AND del.rowkey = put.rowkey AND del.family = put.family AND del.qualifier = put.qualifier
-    )
+    SELECT * FROM log
+    QUALIFY count(*) FILTER (op = 'D') OVER (
+        PARTITION BY rowkey, family, qualifier ORDER BY cell_version DESC
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 0
 """
 
 _CURRENT_PUTS_SQL = f"""

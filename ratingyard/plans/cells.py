@@ -22,8 +22,12 @@ from ratingyard.operators.cells import (
     newest_versions,
     values_as_of,
 )
-from ratingyard.operators.rows import unique_reviews
-from ratingyard.sources.cell_store import MAX_FILE_BYTES, CellStore, write_sorted_cells
+from ratingyard.sources.cell_store import (
+    MAX_FILE_BYTES,
+    CellStore,
+    write_cell_files,
+    write_sorted_cells,
+)
 from ratingyard.sources.folders import publishing
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
@@ -271,30 +275,38 @@ def load_review_cells(
     hot item over as many files as it needs.
     """
     has_key = F.col("item").isNotNull() & F.col("ts").isNotNull()
-    rating = stars().cast("decimal(2,1)").cast("string").alias("rating")
-    qualifiers = ["category", "rating", "reviewer", "text"]
-    cells = (
-        unique_reviews(reviews.where(has_key), "item", "ts", *qualifiers)
-        .select(
-            F.concat_ws("#", "item", "review_id").alias("rowkey"),
-            F.lit("review").alias("family"),
-            F.unix_micros("ts").alias("cell_version"),
-            "category",
-            rating,
-            "reviewer",
-            "text",
-        )
-        .unpivot(["rowkey", "family", "cell_version"], qualifiers, "qualifier", "cell_value")
-        .where(F.col("cell_value").isNotNull())
-        .select(*CELL_COLUMNS)
+    rows = reviews.where(has_key).select(
+        F.concat_ws("#", "item", "review_id").alias("rowkey"),
+        F.unix_micros("ts").alias("cell_version"),
+        "category",
+        stars().cast("decimal(2,1)").cast("string").alias("rating"),
+        "reviewer",
+        "text",
     )
+
+    def arrange(n_files: int) -> DataFrame:
+        ranges = rows.distinct().repartitionByRange(n_files, "rowkey")
+        return _as_cells(ranges.sortWithinPartitions("rowkey"))
+
     spark = reviews.sparkSession
     with publishing(spark, output_dir) as draft:
-        write_sorted_cells(cells, f"{draft}/cells", ["rowkey"], max_file_bytes)
+        cells = write_cell_files(arrange, _as_cells(rows), f"{draft}/cells", max_file_bytes)
         reviews.where(~has_key).distinct().write.parquet(f"{draft}/rejected")
     return spark.read.schema(cells.schema).parquet(f"{output_dir}/cells")
 
 
+def _as_cells(rows: DataFrame) -> DataFrame:
+    """Each row's cells in order of qualifier, so that whole rows can be sorted instead of cells."""
+    shared = ["rowkey", "cell_version"]
+    qualifiers = sorted(rows.drop(*shared).columns)
+    return (
+        rows.unpivot(shared, qualifiers, "qualifier", "cell_value")
+        .where(F.col("cell_value").isNotNull())
+        .withColumn("family", F.lit("review"))
+        .select(*CELL_COLUMNS)
+    )
+
+
 def reviews_to_cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews in the cell layout, as read back from the files of a bulk load."""
     return load_review_cells(load_table(spark, data_dir, "reviews"), new_folder(spark, "load"))

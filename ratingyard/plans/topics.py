@@ -1,4 +1,4 @@
-"""Inspection and upkeep of the stored message log."""
+"""Batch jobs on topics: publish a table, and inspect, slice, trim and unpack the message log."""
 
 from datetime import timedelta
 
@@ -15,15 +15,25 @@ from ratingyard.operators.records import (
     dead_letters,
     decode_messages,
     is_valid,
+    json_value,
 )
 from ratingyard.operators.rows import having, newest_per_key, on_all_cores
 from ratingyard.session import overriding
 from ratingyard.sources.stored import write_routed, write_table
 from ratingyard.sources.tables import load_table, load_topic
-from ratingyard.sources.topics import RETENTION_BYTES, RETENTION_HOURS
+from ratingyard.sources.topics import RETENTION_BYTES, RETENTION_HOURS, Topic
 from ratingyard.sources.workspace import new_folder
 
 
+def publish_rows(rows: DataFrame, topic: Topic, delivery: str, key: str = "item") -> None:
+    """Publish every row of a table as one JSON message, keyed by the text of column ``key``.
+
+    ``delivery`` names this set of rows; a folder topic takes each name only once.
+    """
+    msg_key = F.col(key).cast("string").cast("binary").alias("msg_key")
+    topic.publish(rows.select(msg_key, json_value(rows.columns).alias("msg_value")), delivery)
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review messages that cannot be decoded, with the reason and their bytes for a replay."""
     return dead_letters(decode_messages(on_all_cores(load_topic(spark, data_dir, "reviews"))))

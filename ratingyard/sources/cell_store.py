@@ -1,7 +1,7 @@
 """Stored cells: a table that takes upserts, and sorted files that serve reads by row key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ _CELL_OVERHEAD_BYTES = 24
 _MIN_FILE_BYTES = 4 * 2**20
 
 
+class FileTooLarge(ValueError):
+    """A file of cells came out larger than allowed."""
+
+
 class CellStore:
     """The deciding entry of every cell. Deletes stay, to hide older puts that arrive later."""
 
@@ -47,41 +51,43 @@ class CellStore:
 
 
 def write_sorted_cells(
-    cells: DataFrame,
-    path: str,
-    split_on: Sequence[str] = CELL,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    cells: DataFrame, output_dir: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Write cells in key order to a new folder. Even one very wide row is spread over files."""
+
+    def arrange(n_files: int) -> DataFrame:
+        return cells.repartitionByRange(n_files, *CELL).sortWithinPartitions(*CELL)
+
+    with cached(cells):
+        return write_cell_files(arrange, cells, output_dir, max_file_bytes)
+
+
+def write_cell_files(
+    arrange: Callable[[int], DataFrame], like: DataFrame, path: str, max_file_bytes: int
 ) -> DataFrame:
-    """Write cells in key order to a new folder of files whose ``split_on`` ranges do not overlap.
+    """Write the cells that ``arrange(n)`` deals into n partitions, with no file over the limit.
 
-    By default even one very wide row is spread over files. The files are planned at half the limit
-    before compression; if long values crowd one range past it all the same, more files are tried.
+    The files are planned at half the limit before compression, going by the cells of ``like``. If
+    long values crowd one of them past it all the same, more files are tried.
     """
-    spark = cells.sparkSession
-    text_bytes = F.octet_length(F.concat_ws("", *CELL, "cell_value"))
-    with cached(cells), folders.publishing(spark, path) as draft:
-        n_cells, n_bytes = cells.agg(
-            F.count("*"), F.coalesce(F.sum(text_bytes + _CELL_OVERHEAD_BYTES), F.lit(0))
-        ).first()
-        to_use_cores = min(n_bytes // _MIN_FILE_BYTES, spark.sparkContext.defaultParallelism)
-        n_files = max(math.ceil(2 * n_bytes / max_file_bytes), to_use_cores, 1)
-        while not _try_files(cells, split_on, n_files, max_file_bytes, draft):
+    spark = like.sparkSession
+    size = F.octet_length(F.concat_ws("", *CELL, "cell_value")) + _CELL_OVERHEAD_BYTES
+    n_cells, n_bytes = like.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    to_use_cores = min(n_bytes // _MIN_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    n_files = max(math.ceil(2 * n_bytes / max_file_bytes), to_use_cores, 1)
+    while True:
+        try:
+            return _write_within_limit(arrange(n_files), path, max_file_bytes)
+        except FileTooLarge:
             if n_files >= n_cells:
-                raise ValueError(f"the cells of one {split_on} exceed {max_file_bytes} bytes")
+                raise
             n_files *= 4
-    return spark.read.schema(cells.schema).parquet(path)
 
 
-def _try_files(
-    cells: DataFrame, split_on: Sequence[str], n_files: int, max_file_bytes: int, path: str
-) -> bool:
-    """Write the cells to ``path`` if all of ``n_files`` files stay within the limit."""
+def _write_within_limit(cells: DataFrame, path: str, max_file_bytes: int) -> DataFrame:
     spark = cells.sparkSession
-    attempt = folders.OwnFolder(spark, path.rsplit("/", 1)[0], "_attempt")
-    ordered = cells.repartitionByRange(n_files, *split_on).sortWithinPartitions(*CELL)
-    ordered.write.parquet(attempt.path)
-    if any(file.size > max_file_bytes for file in folders.entries(spark, attempt.path)):
-        attempt.discard()
-        return False
-    folders.move(spark, attempt.path, path)
-    return True
+    with folders.publishing(spark, path) as draft:
+        cells.write.parquet(draft)
+        if any(file.size > max_file_bytes for file in folders.entries(spark, draft)):
+            raise FileTooLarge(f"cells that must share a file exceed {max_file_bytes} bytes")
+    return spark.read.schema(cells.schema).parquet(path)

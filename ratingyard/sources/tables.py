@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 _REVIEW_BODY = (
     "category string, rating double, reviewer string, item string, ts timestamp, text string"
 )
@@ -66,6 +68,11 @@ def load_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return messages.where(messages["topic"] == topic)
 
 
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """A batch size for working off a backlog that keeps all cores busy and can still be cached."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def file_stream_options(batch_bytes: int | None = None) -> dict[str, str]:
     """Options for a stream of all files under a folder, in batches of about ``batch_bytes``."""
     # By default Spark skips a file whose modification time is a week behind the newest it has seen.

@@ -10,7 +10,7 @@ from ratingyard.functions.text import escape_field, unescape_field
 from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import is_valid, parse_records
 from ratingyard.sources.folders import publishing
-from ratingyard.sources.tables import file_stream_options
+from ratingyard.sources.tables import backlog_batch_bytes, file_stream_options
 
 REJECTED_LINE_SCHEMA = "file_name string, status string, raw_line string"
 
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """``read_lines`` as a stream of the files that land in a folder."""
-    options = _LINE_OPTIONS | file_stream_options(batch_bytes)
+    options = _LINE_OPTIONS | file_stream_options(batch_bytes or backlog_batch_bytes(spark))
     return _named_lines(spark.readStream.options(**options).text(path))
 
 

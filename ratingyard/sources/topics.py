@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ratingyard.sources import folders
-from ratingyard.sources.tables import MESSAGE_SCHEMA, file_stream_options
+from ratingyard.sources.tables import MESSAGE_SCHEMA, backlog_batch_bytes, file_stream_options
 
 # The limits that the review topics are provisioned with.
 PARTITIONS = 3
@@ -20,6 +20,8 @@ MAX_MESSAGE_BYTES = 209_715_200
 RETENTION_HOURS = 168
 RETENTION_BYTES = 1_073_741_824
 
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 # The Kafka connector's name for each message column.
 KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -46,11 +48,12 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
-        return self._load(spark, spark.read)
+        return self._load(spark, spark.read, {})
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream, from its earliest message."""
-        return self._load(spark, spark.readStream)
+        """The topic as a stream, from its earliest message and in batches of bounded size."""
+        n_messages = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return self._load(spark, spark.readStream, {"maxOffsetsPerTrigger": str(n_messages)})
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send ``msg_key`` and ``msg_value``.
@@ -73,13 +76,16 @@ class KafkaTopic:
             F.array(header).alias("headers"),
         ).write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, pace: dict[str, str]
+    ) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Without this, each of the topic's few partitions would be read by a single task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **pace,
             **self.options,
         }
         loaded = reader.format("kafka").options(**options).load()
@@ -106,7 +112,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; a topic that does not exist yet is created empty."""
-        reader = spark.readStream.options(**file_stream_options() | dict(self.options))
+        options = {**file_stream_options(backlog_batch_bytes(spark)), **self.options}
+        reader = spark.readStream.options(**options)
         return self._load(reader, folders.make_folder(spark, self.path))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

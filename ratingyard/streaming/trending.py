@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratingyard.functions.dates import utc_date
 from ratingyard.operators.rows import having, newest_per_key, top_per_group
 from ratingyard.sources.tables import load_table
+from ratingyard.sources.workspace import stashed
 from ratingyard.streaming.dedupe import Horizon, drop_copies
 from ratingyard.streaming.run import StreamRun, replay_through
 
@@ -32,10 +33,12 @@ def keep_trending_items(
         "review_day date, item_rank int, item string, title string, n_reviews bigint",
         lambda rows: leading(newest_per_key(rows, ["review_day", "item"], ["n_reviews"])),
     )
-    titles = products.select("item", "title").distinct()
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        ranking.update(batch_no, leading(changed).join(titles, "item", "left"))
+        # Once the chart is stored its small size is known, and the catalog needs no shuffle.
+        with stashed(leading(changed)) as chart:
+            titles = products.select("item", "title").join(chart, "item", "left_semi").distinct()
+            ranking.update(batch_no, chart.join(titles, "item", "left"))
 
     dated = having(reviews, "item", "ts").select("review_id", "item", "ts")
     counts = (

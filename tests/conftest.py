@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    with build_session("local[*]", settings) as session:
+    # Every task gets a second attempt, as it would on a cluster.
+    with build_session("local[*, 2]", settings) as session:
         yield session
 
 

@@ -5,11 +5,13 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ratingyard.operators.records import FILE_RECORDS_SQL
+from ratingyard.operators.records import FILE_RECORDS_SQL, RECORD_FIELDS, decode_messages
 from ratingyard.plans.review_files import publish_review_files, review_publish_job
-from ratingyard.plans.topics import apply_retention, unbatch_reviews
+from ratingyard.plans.topics import apply_retention, publish_rows, unbatch_reviews
+from ratingyard.sources.tables import load_table
 from ratingyard.sources.topics import FolderTopic, KafkaTopic
 from tests.build import at, frame, rows_of, stopping_before, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -46,6 +48,17 @@ def test_publishing_keeps_oversized_lines_and_never_sends_twice(spark, tmp_path)
     assert sorted(rejected) == [("malformed", "{"), ("too_large", too_long)]
 
 
+def test_a_table_comes_back_from_a_topic_unchanged(spark, odd_dir, tmp_path):
+    reviews = load_table(spark, odd_dir, "reviews").where("NOT isnan(rating)")
+    topic = FolderTopic("reviews", str(tmp_path))
+    publish_rows(reviews, topic, "first")
+
+    decoded = decode_messages(topic.read(spark)).withColumn("key", F.col("msg_key").cast("string"))
+    assert_same_rows(
+        rows_of(decoded, "key", *RECORD_FIELDS), rows_of(reviews, "item", *RECORD_FIELDS)
+    )
+
+
 def test_offsets_rise_from_one_delivery_to_the_next(spark, tmp_path):
     topic = FolderTopic("catalog", str(tmp_path))
     for delivery, values in {"a": [b"1", b"2"], "empty": [], "b": [None]}.items():
@@ -79,6 +92,7 @@ def test_kafka_columns_become_message_columns(spark, monkeypatch, connector_opti
     messages = getattr(topic, method)(spark)
     assert messages.schema == frame(spark, "topic_messages", []).schema
     assert rows_of(messages) == [(7, "reviews", 2, b"k", b"v", at(), 0)]
+    assert bool(connector_options.pop("maxOffsetsPerTrigger", None)) == (method == "stream")
     assert connector_options == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker:9092",
