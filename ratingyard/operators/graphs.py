@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingyard.operators.joins import SkewedRows, lookup_join
 from ratingyard.operators.rows import sum_per_key
-from ratingyard.sources.workspace import LoopState, stash
+from ratingyard.sources.workspace import LoopState, stash, stashed
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge, one member of its component that stands for the ``component``.
 
-    In each step every node joins the neighbour with the least hash, or that one's own choice, and
-    the graph is contracted. That shrinks it by a constant share whatever its shape, so even a long
-    chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, ICDE 2020).
+    In each step every node chooses its neighbour with the least hash and joins it, or that one's
+    own choice if its hash is less still, and the graph is contracted. A hub's leaves merge at once,
+    and even a long chain shrinks by a constant share, so the number of steps is logarithmic. The
+    method is a variant of randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
     """
     graph = LoopState(_simple_edges(edges), F.count("*"))
     contractions = []
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(leaders)
         graph.advance(_simple_edges(_follow(_follow(graph.rows, "src", leaders), "dst", leaders)))
 
-    labels = graph.rows.toDF("node", "leader")
+    labels = contractions.pop() if contractions else graph.rows.toDF("node", "leader")
     for leaders in reversed(contractions):
         labels = stash(_follow(leaders, "leader", labels))
     return labels.withColumnRenamed("leader", "component")
@@ -48,16 +49,13 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    )
-    chosen = stash(
-        both_ways(edges)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.min(F.least(own, other))["node"].alias("leader"))
-    )
-    return stash(_follow(chosen, "leader", chosen))
+    lot = F.struct(F.xxhash64(F.lit(seed), "dst").alias("hash"), "dst")
+    with stashed(both_ways(edges).groupBy("src").agg(F.min(lot).alias("choice"))) as chosen:
+        two_hops = lookup_join(
+            chosen.withColumn("via", F.col("choice.dst")), chosen.toDF("via", "onward"), ["via"]
+        )
+        leader = F.least("choice", "onward")["dst"]
+        return stash(two_hops.select(F.col("src").alias("node"), leader.alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
