@@ -24,7 +24,7 @@ N_STEPS = 20
 STEP_SHARE = 0.05
 
 
-def choose_vocabulary(texts: DataFrame, max_share: float = MAX_SHARE) -> list[str]:
+def choose_vocabulary(texts: DataFrame, max_reviews: float) -> list[str]:
     """The most used of the ``words`` that are not rare, everywhere or English function words."""
     n_reviews = F.col("n_reviews")
     function_words = set(StopWordsRemover.loadDefaultStopWords("english"))
@@ -32,7 +32,7 @@ def choose_vocabulary(texts: DataFrame, max_share: float = MAX_SHARE) -> list[st
         texts.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_reviews"))
-        .where((n_reviews >= MIN_REVIEWS) & (n_reviews <= max_share * texts.count()))
+        .where(n_reviews.between(MIN_REVIEWS, max_reviews))
     )
     most_used = telling.orderBy(n_reviews.desc(), "word").take(VOCABULARY_SIZE)
     return [row.word for row in most_used if row.word not in function_words]
@@ -52,11 +52,11 @@ def discover_themes(
     """
     spark = reviews.sparkSession
     tokens = words(F.coalesce("text", F.lit(""))).alias("words")
-    texts = stash(unique_reviews(reviews, "text").select("review_id", tokens))
-    vocabulary = choose_vocabulary(texts, max_share)
+    texts = unique_reviews(reviews, "text").select("review_id", tokens)
+    vocabulary = choose_vocabulary(texts, max_share * unique_reviews(reviews).count())
     if vocabulary:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        counted = counter.transform(on_all_cores(texts))
+        counted = on_all_cores(stash(counter.transform(texts).drop("words")))
         model = LDA(
             k=n_themes,
             seed=seed,

@@ -5,24 +5,26 @@ delivered once and unchanged.
 """
 
 import math
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingyard.operators.joins import lookup_join
 from ratingyard.session import planned_bytes
 from ratingyard.sources import folders
 from ratingyard.sources.tables import stream_parquet
 from ratingyard.sources.workspace import new_folder
 
+DELIVERIES_SETTING = "spark.ratingyard.replayDeliveries"
+DEFAULT_DELIVERIES = 2
 # A replay grows by one delivery for each tebibyte, up to a number whose cuts stay cheap to apply.
 DELIVERY_BYTES = 2**40
 MAX_DELIVERIES = 128
 
 # Names that any file system takes and that Spark neither hides nor mistakes for compressed files.
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*(\.(json|jsonl|ndjson|txt|log))?")
-_ESCAPE_MARK = "~"
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,200}(\.(json|jsonl|ndjson|txt|log))?\z"
+_ALIAS_MARK = "~"
 
 
 def delivery_cuts(rows: DataFrame, order: Column, n_deliveries: int) -> list[int]:
@@ -52,11 +54,12 @@ class TableReplay:
     Iterating makes one more delivery visible at each step.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, min_deliveries: int = 2):
+    def __init__(self, rows: DataFrame, order: Column):
         self._spark = rows.sparkSession
         self._schema = rows.schema.toDDL()
         by_size = min(math.ceil(planned_bytes(rows) / DELIVERY_BYTES), MAX_DELIVERIES)
-        self._n_deliveries = max(min_deliveries, by_size)
+        asked_for = int(self._spark.conf.get(DELIVERIES_SETTING, str(DEFAULT_DELIVERIES)))
+        self._n_deliveries = max(asked_for, by_size)
         folder = new_folder(self._spark, "replay")
         self._waiting = f"{folder}/waiting"
         self.inbox = folders.make_folder(self._spark, f"{folder}/inbox")
@@ -87,33 +90,34 @@ class FileReplay:
 
     Iterating lands one more wave of files at each step. A file whose lines span several input
     splits lands as that many volumes of the same name in numbered subfolders, so that no task has
-    to write a huge file alone. ``original_file_name`` undoes the escaping of unusual names.
+    to write a huge file alone. A name that is not safe to use lands under an alias.
     """
 
     def __init__(self, lines: DataFrame, n_waves: int = 2):
         self._spark = lines.sparkSession
         self._n_waves = n_waves
         folder = new_folder(self._spark, "replay")
-        self._waiting = f"{folder}/waiting"
         self.inbox = folders.make_folder(self._spark, f"{folder}/inbox")
-        named = lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("name"), "line")
-        named.write.partitionBy("name").text(self._waiting)
+        name = F.col("file_name")
+        alias = F.concat(F.lit(_ALIAS_MARK), F.sha2(name, 256))
+        named = lines.withColumn("landed", F.when(name.rlike(_PLAIN_NAME), name).otherwise(alias))
+        named.select("landed", "line").write.partitionBy("landed").text(f"{folder}/waiting")
+        self._files = folders.entries(self._spark, f"{folder}/waiting")
+        self._aliases = named.where(F.col("landed") != name).select("landed", name).distinct()
 
     def __iter__(self) -> Iterator[int]:
-        files = folders.entries(self._spark, self._waiting)
         for wave in range(self._n_waves):
-            for file in files[wave :: self._n_waves]:
-                name = _landing_name(bytes.fromhex(file.name.removeprefix("name=x")).decode())
+            for file in self._files[wave :: self._n_waves]:
+                name = file.name.removeprefix("landed=")
                 for index, volume in enumerate(folders.entries(self._spark, file.path)):
                     folders.move(self._spark, volume.path, f"{self.inbox}/{index}/{name}")
             yield wave
 
-
-def _landing_name(name: str) -> str:
-    return name if _PLAIN_NAME.fullmatch(name) else f"{_ESCAPE_MARK}{name.encode().hex()}"
-
-
-def original_file_name(landed: Column) -> Column:
-    """The ``file_name`` for which ``FileReplay`` landed a file under the given name."""
-    escaped = F.unhex(F.substr(landed, F.lit(2))).cast("string")
-    return F.when(landed.startswith(_ESCAPE_MARK), escaped).otherwise(landed)
+    def with_original_names(self, rows: DataFrame) -> DataFrame:
+        """Replace any alias in ``file_name`` by the name that it stands for."""
+        if not any(_ALIAS_MARK in file.name for file in self._files):
+            return rows
+        aliases = self._aliases.toDF("file_name", "original")
+        named = lookup_join(rows, aliases, ["file_name"], "left")
+        original = F.coalesce("original", "file_name")
+        return named.withColumn("file_name", original).select(rows.columns)

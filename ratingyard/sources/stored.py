@@ -10,7 +10,8 @@ from ratingyard.session import overriding
 from ratingyard.sources import folders
 
 # Below this size it is cheaper to rewrite stored rows than to merge them on every read.
-REWRITE_BYTES = 64 * 2**20
+REWRITE_BYTES_SETTING = "spark.ratingyard.rewriteBytes"
+DEFAULT_REWRITE_BYTES = 64 * 2**20
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -115,7 +116,6 @@ class MergedTable:
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    rewrite_bytes: int = REWRITE_BYTES
 
     def version(self) -> int:
         """The number of the newest version, or -1 for a table that was never written."""
@@ -126,15 +126,7 @@ class MergedTable:
         parts = self._live_parts()
         if parts and parts[0].last >= version:
             return
-        absorbed, absorbed_bytes = [], 0
-        for part in parts:
-            size = folders.total_bytes(self.spark, part.path)
-            if absorbed and size > max(self.rewrite_bytes, 2 * absorbed_bytes):
-                break
-            absorbed.append(part)
-            absorbed_bytes += size
-        if len(absorbed) == 1 and absorbed_bytes > self.rewrite_bytes:
-            absorbed = []
+        absorbed = self._worth_rewriting(parts)
         stored = self._read(absorbed)
         first = absorbed[-1].first if absorbed else version
         self._publish(first, version, stored.unionByName(rows.select(stored.columns)))
@@ -160,6 +152,18 @@ class MergedTable:
         live = self._live_parts()
         return [part.path for part in self._all_parts() if part not in live]
 
+    def _worth_rewriting(self, parts: list[_Part]) -> list[_Part]:
+        """The newest folders, for as long as each is small or at most twice those before it."""
+        small = int(self.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
+        taken, taken_bytes = [], 0
+        for part in parts:
+            size = folders.total_bytes(self.spark, part.path)
+            if taken and size > max(small, 2 * taken_bytes):
+                break
+            taken.append(part)
+            taken_bytes += size
+        return taken if len(taken) > 1 or taken_bytes <= small else []
+
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
         with folders.publishing(self.spark, f"{self.path}/v{first}-{last}") as draft:
             self.merge(rows).write.parquet(draft)

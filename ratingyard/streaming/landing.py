@@ -1,12 +1,11 @@
 """Ingest of raw review files as they land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import utc_year
 from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import FILE_RECORDS_SQL, RECORD_FIELDS, is_valid
-from ratingyard.sources.replay import FileReplay, original_file_name
+from ratingyard.sources.replay import FileReplay
 from ratingyard.sources.tables import RECORD_SCHEMA, load_table
 from ratingyard.sources.text_files import (
     REJECTED_LINE_SCHEMA,
@@ -50,7 +49,7 @@ def land_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, run = FileReplay(load_table(spark, data_dir, "review_lines")), new_run(spark)
     for _ in replay:
         landed = ingest_landed_files(replay.inbox, run)
-    return landed.withColumn("file_name", original_file_name(F.col("file_name")))
+    return replay.with_original_names(landed)
 
 
 LANDED_REVIEWS_SQL = f"""

@@ -1,27 +1,27 @@
 """Comparison of a Spark result with the answer of DuckDB to the same question."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view over every table of a data folder."""
-    database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
-    for path in Path(data_dir).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-    return database
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """DuckDB's answer to a query over a data folder."""
-    with connect(data_dir) as database:
+    """The answer of an in-process DuckDB to a query over the tables of a data folder.
+
+    The tables are handed over in memory. Given the files, DuckDB would skip a range filter that
+    Parquet's minimum and maximum satisfy, although those leave NaN out.
+    """
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                database.register(path.stem, pq.read_table(path))
         return database.sql(sql).to_arrow_table()
 
 

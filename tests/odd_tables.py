@@ -64,6 +64,7 @@ ODD_VALID_LINES = ["{}", ' {"rating": 4} \r', '{"category": "5", "text": "[1]",
 ODD_VALID_LINES += ['{"Rating": "x", "r\\u0061ting": 2e0, "more": {"rating": "x"}, "": [null]}']
 ODD_VALID_LINES += ['{"ts": "2021-12-31T23:30:00-01:00", "review_id": -9223372036854775808}']
 FILE_NAMES = ["a.json", "a.json", "b c+d%20.json", "_hidden", ".dot", "x.gz", "é:[1]*", "A.json"]
+FILE_NAMES += ["", "n" * 200 + ".json", "é" * 200]
 OFFERS = [None, None, b"", b"{}", b"\xff", b'{"price": 24.29, "stock": 11}', b'{"price": 3}']
 OFFERS += [b'{"price": "n/a", "stock": 1}', b'{"stock": 1.5}', b'{"price": 1e9}']
 CELL_COLUMNS = ["info:title", "info:brand", "info:price", "offer:stock", "stars:U0", "stars:"]

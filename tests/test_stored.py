@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingyard.operators.rows import sum_per_key
+from ratingyard.session import overriding
 from ratingyard.sources import workspace
-from ratingyard.sources.stored import BatchTable, MergedTable
+from ratingyard.sources.stored import REWRITE_BYTES_SETTING, BatchTable, MergedTable
 from tests.build import data_files, frame, rows_of, stopping_before
 
 SCHEMA = "key string, n bigint"
@@ -18,9 +19,10 @@ def add_up(rows):
     return sum_per_key(rows, ["key"])
 
 
-@pytest.fixture(params=[2**20, 0], ids=["rewritten whole", "merged on read"])
+@pytest.fixture(params=["1000000", "0"], ids=["rewritten whole", "merged on read"])
 def sums(request, spark, tmp_path):
-    return MergedTable(spark, str(tmp_path), SCHEMA, add_up, rewrite_bytes=request.param)
+    with overriding(spark, {REWRITE_BYTES_SETTING: request.param}):
+        yield MergedTable(spark, str(tmp_path), SCHEMA, add_up)
 
 
 def test_every_version_counts_once_and_stays_readable(spark, sums):
@@ -49,10 +51,11 @@ def test_readers_never_see_a_half_or_a_later_update(spark, sums):
 
 
 def test_a_large_table_is_not_rewritten_until_it_is_compacted(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, rewrite_bytes=10_000)
+    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up)
     table.update(0, spark.range(20_000).selectExpr("CAST(id AS STRING) AS key", "1L AS n"))
-    for version in (1, 2):
-        table.update(version, frame(spark, SCHEMA, [("7", 5)]))
+    with overriding(spark, {REWRITE_BYTES_SETTING: "10000"}):
+        for version in (1, 2):
+            table.update(version, frame(spark, SCHEMA, [("7", 5)]))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v0-0", "v1-1", "v1-2"]
 
     table.compact()
