@@ -47,7 +47,7 @@ class ReviewStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{RECORD_SCHEMA}, {_DECISION_SCHEMA}"
-        self.table = MergedTable(spark, path, schema, _deciding_entries)
+        self.table = MergedTable(spark, path, schema, _deciding_entries, keys=["review_id"])
 
     def start(self, reviews: DataFrame) -> None:
         """Store the starting table, unless the store has been started before."""

@@ -32,6 +32,7 @@ class CellStore:
             path,
             f"{CELL_LOG_SCHEMA}, feed_no int",
             lambda entries: deciding_entries(entries, ("feed_no", "seq_id")),
+            keys=CELL,
         )
 
     def start(self, log: DataFrame) -> None:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingyard.session import overriding
+from ratingyard.session import broadcast_limit, overriding, planned_bytes
 from ratingyard.sources import folders
 
 # Below this size it is cheaper to rewrite stored rows than to merge them on every read.
@@ -104,7 +105,8 @@ class MergedTable:
     """A table that is updated in numbered versions by merging rows into it.
 
     ``merge`` reduces any rows of the table's schema to their final form, such as the newest row or
-    the sum for each key. Its result must not depend on how the rows were grouped into calls.
+    the sum for each key. Its result must not depend on how the rows were grouped into calls. If it
+    combines only rows that agree in some columns which are never null, name those as ``keys``.
 
     A version is one new folder, named for the versions whose rows it holds. It absorbs the newest
     folders while they are small, so a small table is rewritten whole, whereas an update of a large
@@ -116,6 +118,7 @@ class MergedTable:
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str] = ()
 
     def version(self) -> int:
         """The number of the newest version, or -1 for a table that was never written."""
@@ -138,10 +141,20 @@ class MergedTable:
             self._publish(parts[-1].first, parts[0].last, self._read(parts))
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest."""
+        """The table as of ``version``, by default the newest.
+
+        While the updated keys are few enough to broadcast, all other rows bypass the merge.
+        """
         parts = self._live_parts(version)
-        rows = self._read(parts)
-        return self.merge(rows).select(rows.columns) if len(parts) > 1 else rows
+        oldest = self._read(parts[-1:])
+        if len(parts) <= 1:
+            return oldest
+        updates, keys = self._read(parts[:-1]), list(self.keys)
+        if not keys or planned_bytes(updates.select(keys)) > broadcast_limit(self.spark):
+            return self.merge(oldest.union(updates)).select(oldest.columns)
+        updated = F.broadcast(updates.select(keys))
+        merged = self.merge(oldest.join(updated, keys, "left_semi").unionByName(updates))
+        return oldest.join(updated, keys, "left_anti").unionByName(merged).select(oldest.columns)
 
     def read_unmerged(self, version: int | None = None) -> DataFrame:
         """The rows that merge into ``version``, for readers that pick out a few keys first."""

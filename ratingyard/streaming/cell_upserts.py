@@ -47,6 +47,7 @@ def keep_star_cells(topic: Topic, run: StreamRun) -> DataFrame:
         "rowkey string, family string, qualifier string, cell_version bigint, rating double, "
         "partition_no int, msg_offset bigint",
         lambda rows: newest_per_key(rows, CELL, ["cell_version", "partition_no", "msg_offset"]),
+        keys=CELL,
     )
 
     def upsert(records: DataFrame, batch_no: int) -> None:

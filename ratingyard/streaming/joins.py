@@ -88,6 +88,7 @@ def count_early_votes(
         "counts",
         "review_id bigint, item string, ts timestamp, n_votes bigint, n_helpful bigint",
         lambda rows: sum_per_key(rows, ["review_id", "item", "ts"]),
+        keys=["review_id"],
     )
 
     def count(batch: DataFrame, batch_no: int) -> None:

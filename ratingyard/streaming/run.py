@@ -55,10 +55,14 @@ class StreamRun:
         return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, partition_by)
 
     def merged_table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
     ) -> MergedTable:
         """A table in the output folder that each batch updates."""
-        return MergedTable(self.spark, f"{self.output_dir}/{name}", schema, merge)
+        return MergedTable(self.spark, f"{self.output_dir}/{name}", schema, merge, keys)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

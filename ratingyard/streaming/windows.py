@@ -115,7 +115,7 @@ def keep_sessions(
     Here a batch's own sessions are merged into the stored ones, so open sessions are visible and a
     row can join two of them however late it is.
     """
-    sessions = run.merged_table("sessions", SESSION_SCHEMA, merge_sessions)
+    sessions = run.merged_table("sessions", SESSION_SCHEMA, merge_sessions, keys=["reviewer"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         sessions.update(batch_no, session_pieces(batch, gap))

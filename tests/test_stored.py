@@ -10,7 +10,7 @@ from ratingyard.operators.rows import sum_per_key
 from ratingyard.session import overriding
 from ratingyard.sources import workspace
 from ratingyard.sources.stored import REWRITE_BYTES_SETTING, BatchTable, MergedTable
-from tests.build import data_files, frame, rows_of, stopping_before
+from tests.build import data_files, frame, plan_of, rows_of, stopping_before
 
 SCHEMA = "key string, n bigint"
 
@@ -51,12 +51,15 @@ def test_readers_never_see_a_half_or_a_later_update(spark, sums):
 
 
 def test_a_large_table_is_not_rewritten_until_it_is_compacted(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up)
+    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, keys=["key"])
     table.update(0, spark.range(20_000).selectExpr("CAST(id AS STRING) AS key", "1L AS n"))
     with overriding(spark, {REWRITE_BYTES_SETTING: "10000"}):
         for version in (1, 2):
             table.update(version, frame(spark, SCHEMA, [("7", 5)]))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v0-0", "v1-1", "v1-2"]
+    assert rows_of(table.read().agg(F.count("*"), F.max("n"))) == [(20_000, 11)]
+    untouched_rows, _ = plan_of(table.read()).split("HashAggregate", 1)
+    assert "LeftAnti" in untouched_rows and "hashpartitioning" not in untouched_rows
 
     table.compact()
     assert {Path(path).name for path in table.superseded_folders()} == {"v0-0", "v1-1", "v1-2"}
