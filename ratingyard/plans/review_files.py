@@ -198,3 +198,11 @@ def review_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic.read(spark)).select(
         "topic", "partition_no", F.col("msg_key").cast("string"), *RECORD_FIELDS
     )
+
+
+# All of the result but ``partition_no``, which is the topic's own choice.
+PUBLISHED_RECORDS_SQL = f"""
+    SELECT 'reviews' AS topic, item AS msg_key,
+           review_id, category, rating, reviewer, item, ts, text
+    FROM ({FILE_RECORDS_SQL}) WHERE status = 'valid'
+"""

@@ -136,6 +136,14 @@ def compact_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_reviews(spark, table)
 
 
+# All of the result but the numbers of files.
+MONTH_CONTENTS_SQL = f"""
+    SELECT {_MONTH_SQL} AS review_month, count(*) AS n_rows, count(DISTINCT review_id) AS n_reviews,
+           CAST(coalesce(sum(strlen(text)), 0) AS BIGINT) AS text_bytes
+    FROM reviews GROUP BY ALL
+"""
+
+
 REGION_ORDER_TOTALS_SQL = """
     SELECT r_name AS region_name, CAST(sum(n_orders) AS BIGINT) AS n_orders,
            sum(total_price) AS total_price

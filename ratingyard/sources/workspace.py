@@ -110,6 +110,9 @@ class LoopState:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block writes several outputs from them."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

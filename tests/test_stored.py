@@ -85,6 +85,15 @@ def test_loops_and_blocks_leave_only_their_last_step_in_the_shared_folder(spark)
     assert len(data_files(shared).keys() - before) == 1
 
 
+def test_a_block_keeps_the_cache_of_its_caller(spark):
+    rows = spark.range(3)
+    with workspace.cached(rows):
+        with workspace.cached(rows):
+            assert rows.is_cached
+        assert rows.is_cached
+    assert not rows.is_cached
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ratingyard.operators.records import FILE_RECORDS_SQL, RECORD_FIELDS, decode_messages
-from ratingyard.plans.review_files import publish_review_files, review_publish_job
+from ratingyard.operators.records import RECORD_FIELDS, decode_messages
+from ratingyard.plans.review_files import (
+    PUBLISHED_RECORDS_SQL,
+    publish_review_files,
+    review_publish_job,
+)
 from ratingyard.plans.topics import apply_retention, publish_rows, unbatch_reviews
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.topics import FolderTopic, KafkaTopic
@@ -21,11 +25,7 @@ OUTGOING = "msg_key binary, msg_value binary"
 
 def test_published_messages_decode_to_the_valid_lines(spark, odd_dir):
     messages = review_publish_job(spark, odd_dir)
-    expected = f"""
-        SELECT 'reviews' AS topic, item AS msg_key, review_id, category, rating, reviewer, item, ts,
-               text
-        FROM ({FILE_RECORDS_SQL}) WHERE status = 'valid'"""
-    assert_matches_sql(messages.drop("partition_no"), expected, odd_dir)
+    assert_matches_sql(messages.drop("partition_no"), PUBLISHED_RECORDS_SQL, odd_dir)
 
     partitions = defaultdict(set)
     for key, partition_no in rows_of(messages.dropna(subset="msg_key"), "msg_key", "partition_no"):

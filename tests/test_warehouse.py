@@ -51,6 +51,14 @@ def test_restating_leaves_the_files_of_other_months_alone(spark, scattered):
     assert undated_files() == before and len(before) == 3
 
 
+def test_four_appends_are_compacted_into_one_file_per_month(spark, odd_dir):
+    report = warehouse.compact_review_table(spark, odd_dir)
+    before, after = zip(*rows_of(report, "files_before", "files_after"))
+    assert set(after) == {1} and max(before) > 1
+    contents = report.drop("files_before", "files_after")
+    assert_matches_sql(contents, warehouse.MONTH_CONTENTS_SQL, odd_dir)
+
+
 def test_a_compacted_table_keeps_its_rows_and_takes_further_writes(spark, scattered):
     before = rows_of(spark.table(scattered))
     report = warehouse.compact_reviews(spark, scattered)
