@@ -134,26 +134,33 @@ def build_index(reviews: DataFrame, block_size: int = 1_000) -> DataFrame:
     """For each word, the ascending ids of the reviews that contain it, in blocks of equal size.
 
     Ids are first gathered by segment. That bounds every list, even of a word that all reviews
-    contain, and ids are shuffled as packed lists instead of one row each. A running sum of the
-    lists' lengths then tells where each is cut into blocks.
+    contain, and ids are shuffled as packed lists instead of one row each. For the few words that
+    fill more than one block, a running sum of the lists' lengths then tells where each is cut.
     """
     lists = stash(_invert_segments(reviews).withColumn("length", F.size("ids")))
     lengths, length = lists.drop("ids"), F.col("length")
-    ends = scan_in_order(lengths, ["word"], ["segment"], running={"end": running_sum(length)})
     totals = lengths.groupBy("word").agg(F.sum(length).alias("n_reviews"))
-    places = lookup_join(ends.drop("length"), totals, ["word"], like=lengths)
+    places = scan_in_order(
+        lookup_join(lengths, stash(totals.where(F.col("n_reviews") > block_size)), ["word"]),
+        ["word"],
+        ["segment"],
+        running={"end": running_sum(length)},
+        like=lengths,
+    )
 
-    start, block_no = F.col("end") - length, F.col("block_no")
-    blocks = F.sequence(quotient(start, block_size), quotient(F.col("end") - 1, block_size))
+    end, block_no = F.coalesce("end", length), F.col("block_no")
+    start = end - length
+    blocks = F.sequence(quotient(start, block_size), quotient(end - 1, block_size))
     n_skipped = F.greatest(block_no * block_size - start, F.lit(0))
     n_fitting = (block_no + 1) * block_size - start - n_skipped
     piece = F.slice("ids", (n_skipped + 1).cast("int"), n_fitting.cast("int"))
     return (
-        lists.join(places, ["word", "segment"])
+        lists.join(places.drop("length"), ["word", "segment"], "left")
         .withColumn("block_no", F.explode(blocks))
         .withColumn("piece", piece)
         .groupBy("word", "block_no", "n_reviews")
         .agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias("review_ids"))
+        .withColumn("n_reviews", F.coalesce("n_reviews", F.size("review_ids")))
         .select("word", block_no.cast("int"), "review_ids", "n_reviews")
     )
 
