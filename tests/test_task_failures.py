@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.ordered import number_rows, running_sum, scan_in_order
 from ratingyard.sources.stored import write_routed
 from ratingyard.sources.topics import FolderTopic
@@ -52,3 +53,16 @@ def test_published_offsets(spark, unreliable, tmp_path):
     topic.publish(unreliable.withColumns({"msg_key": text, "msg_value": text}), "only")
     offsets, values = zip(*rows_of(topic.read(spark), "msg_offset", "msg_value"))
     assert len(offsets) == len(set(offsets)) == len(set(values)) == N_ROWS
+
+
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
+    rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 2)
+    numbered, _ = number_rows(rows, [F.desc("id")], "place")
+    joined = lookup_join(numbered, spark.range(2).toDF("key"), ["key"])
+    scanned = scan_in_order(joined, ["key"], ["id"], running={"n": running_sum(F.lit(1))})
+    expected = {(n % 2, n, N_ROWS - 1 - n, n // 2 + 1) for n in range(N_ROWS)}
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for _ in range(2):
+        assert sorted(scanned.collect()) == sorted(expected)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
