@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratingyard.session import overriding
 from ratingyard.sources.folders import OwnFolder
-from ratingyard.sources.workspace import new_folder, stashed
+from ratingyard.sources.stored import write_table
+from ratingyard.sources.workspace import new_folder
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -43,11 +44,16 @@ def append_rows(rows: DataFrame, table: str, partition_column: str) -> None:
 def replace_partitions(rows: DataFrame, table: str, partition_column: str) -> None:
     """Overwrite exactly the partitions that occur in ``rows``, which may come from the same table.
 
-    The rows are stored elsewhere first, so nothing is read from files that are being replaced.
+    The rows are first copied to a hidden ``_replacement`` folder of the table, so nothing is read
+    from files that are being replaced. Spark removes a partition before it moves the new one in, so
+    the copy stays if the overwrite does not finish, and can be passed to this function again.
     """
-    only_present = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with stashed(rows) as replacement, overriding(rows.sparkSession, only_present):
+    spark = rows.sparkSession
+    copy = OwnFolder(spark, _location(spark, table), "_replacement")
+    replacement = write_table(rows, f"{copy.path}/rows")
+    with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         _laid_out(replacement, table, partition_column).write.insertInto(table, overwrite=True)
+    copy.discard()
 
 
 def _laid_out(rows: DataFrame, table: str, partition_column: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Loading, restating and compacting the partitioned review table."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratingyard.plans import warehouse
 from ratingyard.sources import catalog
@@ -51,6 +55,22 @@ def test_restating_leaves_the_files_of_other_months_alone(spark, scattered):
     assert undated_files() == before and len(before) == 3
 
 
+def test_an_overwrite_that_fails_keeps_the_new_rows(spark, scattered, monkeypatch):
+    def failing_insert(*arguments, **options):
+        raise InterruptedError
+
+    folder = Path(urlparse(spark.table(scattered).inputFiles()[0]).path).parents[1]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "insertInto", failing_insert)
+        warehouse.restate_months(spark, scattered, "2024-03")
+    assert spark.table(scattered).count() == 9
+
+    (copy,) = folder.glob("_replacement-*/rows")
+    catalog.replace_partitions(spark.read.parquet(str(copy)), scattered, warehouse.MONTH)
+    assert sorted(rows_of(spark.table(scattered), "review_id")) == [(1,), (9,), (9,), (9,)]
+    assert list(folder.glob("_replacement-*/rows")) == [copy]
+
+
 def test_four_appends_are_compacted_into_one_file_per_month(spark, odd_dir):
     report = warehouse.compact_review_table(spark, odd_dir)
     before, after = zip(*rows_of(report, "files_before", "files_after"))
