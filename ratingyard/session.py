@@ -56,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_partition_bytes(spark: SparkSession) -> int:
+    """The bytes of input that the cluster's operator wants one task to take."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast table; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
