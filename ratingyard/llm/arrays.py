@@ -53,6 +53,18 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
+def unlisted(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``lists``: all values, and the lists' sizes."""
+    return pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy()
+
+
+def sums(values: np.ndarray, sizes: np.ndarray, kind: type) -> np.ndarray:
+    """The sum of each consecutive group of ``values``."""
+    totals = np.zeros(len(sizes), kind)
+    totals[sizes > 0] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[sizes > 0], dtype=kind)
+    return totals
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers in which every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * MIXERS[0]
