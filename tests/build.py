@@ -39,7 +39,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with instants in UTC."""
-    table = result.select(*columns or result.columns).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
