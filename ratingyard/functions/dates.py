@@ -10,7 +10,8 @@ MICROS_PER_SECOND = 1_000_000
 # Spark writes JSON timestamps to the millisecond unless it is told otherwise.
 JSON_TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An offset can move an instant beyond the years of four digits, which are then written with a sign.
+_ISO_INSTANT = r"\A(\d{4}|[+-]\d{4,6})-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # The first second of the year 1 and the last of 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 

@@ -3,48 +3,43 @@
 Spark's JSON parser stops after the first value and overlooks whatever follows it. So the text is
 parsed as the first entry of an array whose second entry is a seal made from the text's own hash.
 The parser reaches that seal, in that place, only if the text was one complete value.
+
+Asked for a string, the parser also returns the JSON text of any other value, so ``7`` and ``"7"``
+come out alike. A variant would tell them apart but cannot exceed 128 MiB. Instead every string is
+given a mark as its first character before parsing. A field *as written* is then either the mark and
+a string of any length, or the JSON text of another value.
 """
 
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from ratingyard.functions.numbers import parse_integer
 from ratingyard.operators.rows import with_column_once
 
-_STRICT = {
+# By default a string of more than twenty million characters is taken for broken JSON.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT = ANY_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
-    # By default a string of more than twenty million characters is taken for broken JSON.
-    "maxStringLen": str(2**31 - 1),
-}
-# JSON's name for each type of variant; every other type is a number.
-_JSON_KINDS = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
 }
+_MARK = "~"
+# The closing quote is optional, so that a string that was cut off is also passed only once.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# JSON's name for a value by its first character as written; any other value is a number.
+_KINDS = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def _with_entry(rows: DataFrame, name: str, text: Column, entry_type: DataType) -> DataFrame:
     seal, parsed = F.col("_seal"), F.col(name)
-    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"entries":['), marked, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     schema = StructType().add("entries", ArrayType(entry_type)).add("unreadable", StringType())
-    found_seal = F.get(parsed["entries"], 1)["_seal"].cast("string")
-    intact = parsed["unreadable"].isNull() & (found_seal == seal)
+    intact = parsed["unreadable"].isNull() & (F.get(parsed["entries"], 1)["_seal"] == seal)
     sealed = rows.withColumn("_seal", F.xxhash64(text).cast("string"))
     return (
         with_column_once(sealed, name, F.from_json(wrapped, schema, _STRICT))
@@ -53,25 +48,45 @@ def _with_entry(rows: DataFrame, name: str, text: Column, entry_type: DataType)
     )
 
 
-def with_json_fields(
-    rows: DataFrame, name: str, text: Column, fields: Mapping[str, DataType]
-) -> DataFrame:
-    """Add a struct of the declared ``fields``; null unless the text is one object that fits them.
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add a struct of ``fields`` as written; null unless the text is one object.
 
-    Other fields are skipped. A field declared as a variant fits any value and remembers its type.
+    An absent or null field is null, and other fields are skipped.
     """
-    declared = {**fields, "_seal": StringType()}
-    entry_type = StructType([StructField(*field) for field in declared.items()])
-    return _with_entry(rows, name, text, entry_type)
+
+    def strings(prefix: str) -> StructType:
+        names = [*(prefix + field for field in dict.fromkeys(fields)), "_seal"]
+        return StructType([StructField(field, StringType()) for field in names])
+
+    parsed = _with_entry(rows, name, text, strings(_MARK))
+    return parsed.withColumn(name, F.col(name).cast(strings("")))
+
+
+def json_entries(rows: DataFrame, text: Column) -> DataFrame:
+    """Each row whose text is one object, once for each top-level ``field`` and its ``kind``."""
+    parsed = _with_entry(rows, "_entries", text, MapType(StringType(), StringType()))
+    entries = parsed.select(*rows.columns, F.explode("_entries").alias("field", "kind"))
+    return entries.withColumns({"field": json_string(F.col("field")), "kind": _kind(F.col("kind"))})
+
+
+def _kind(written: Column) -> Column:
+    kind = F.when(written.isNull(), "null")
+    for first_character, name in _KINDS.items():
+        kind = kind.when(written.startswith(first_character), name)
+    return kind.otherwise("number")
+
+
+def json_string(written: Column) -> Column:
+    """A field's string; null if it is anything else."""
+    return F.when(written.startswith(_MARK), F.substr(written.cast("binary"), F.lit(2)).cast("string"))
 
 
-def with_json_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a map from each top-level field to its variant; null unless the text is one object."""
-    return _with_entry(rows, name, text, MapType(StringType(), VariantType()))
+def json_integer(written: Column) -> Column:
+    """A field's 64-bit integer; null if it is anything else, such as ``1.0``."""
+    return parse_integer(written)
 
 
-def json_kind(value: Column) -> Column:
-    """JSON's name for the type of a variant that is not SQL's null."""
-    kinds = F.create_map(*map(F.lit, chain.from_iterable(_JSON_KINDS.items())))
-    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(kinds[outer_type], F.lit("number"))
+def json_number(written: Column, kind: str = "double") -> Column:
+    """A field's number; null if it is anything else or does not fit into ``kind``."""
+    # The parser hands on a number beyond the range of doubles as "Infinity", with the quotes.
+    return F.btrim(written, F.lit('"')).try_cast(kind)

@@ -6,11 +6,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingyard.functions.dates import parse_epoch_seconds, parse_instant
 from ratingyard.functions.numbers import parse_integer, parse_number
-from ratingyard.operators.json_objects import with_json_fields
+from ratingyard.operators.json_objects import json_integer, json_number, json_string, with_json_fields
 from ratingyard.operators.rows import with_column_once
 
 
@@ -32,10 +32,6 @@ class Layout(ABC):
     def split(self, rows: DataFrame, name: str, line: Column, wanted: Sequence[str]) -> DataFrame:
         """Add a struct of the ``wanted`` fields as they were written; null for a malformed line."""
 
-    @abstractmethod
-    def is_given(self, written: Column) -> Column:
-        """Whether a field is there and not null."""
-
     @abstractmethod
     def string(self, written: Column) -> Column:
         """A field's text; null if it is anything else."""
@@ -60,21 +56,16 @@ class JsonLines(Layout):
     """One JSON object per line. A quoted number is no number, and a bare number is no string."""
 
     def split(self, rows: DataFrame, name: str, line: Column, wanted: Sequence[str]) -> DataFrame:
-        return with_json_fields(rows, name, line, dict.fromkeys(wanted, VariantType()))
-
-    def is_given(self, written: Column) -> Column:
-        return written.isNotNull() & ~F.is_variant_null(written)
+        return with_json_fields(rows, name, line, wanted)
 
     def string(self, written: Column) -> Column:
-        # Any JSON value can be cast to a string, but only a string can be cast to bytes.
-        return F.try_variant_get(written, "$", "binary").cast("string")
+        return json_string(written)
 
     def integer(self, written: Column) -> Column:
-        return F.when(F.schema_of_variant(written) == "BIGINT", written.try_cast("bigint"))
+        return json_integer(written)
 
     def number(self, written: Column) -> Column:
-        is_numeric = ~F.schema_of_variant(written).isin("STRING", "BOOLEAN")
-        return F.when(is_numeric, written.try_cast("double"))
+        return json_number(written)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -103,9 +94,6 @@ class DelimitedLines(Layout):
         split = with_column_once(rows, name, F.from_csv(line, schema.toDDL(), options))
         return split.withColumn(name, F.when(is_whole, fields))
 
-    def is_given(self, written: Column) -> Column:
-        return written.isNotNull()
-
     def string(self, written: Column) -> Column:
         return written
 

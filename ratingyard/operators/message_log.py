@@ -13,6 +13,7 @@ from ratingyard.functions.dates import micros
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.records import RECORD_FIELDS, is_valid, parse_records, unreadable_value
 from ratingyard.operators.rows import having, newest_per_key, top_per_group
+from ratingyard.sources.topics import OffsetRange, any_of
 from ratingyard.sources.workspace import stash
 
 PARTITION = ("topic", "partition_no")
@@ -35,6 +36,31 @@ def _before_newest(messages: DataFrame, span: timedelta) -> Column:
     return messages.select(newest - micros(span)).scalar()
 
 
+def outer_ranges(ranges: DataFrame) -> dict[str, list[OffsetRange]]:
+    """For each topic, one range for each partition, around all its ``[lo_offset, hi_offset)``."""
+    lo, hi = F.col("lo_offset"), F.col("hi_offset")
+    bounds = (
+        having(ranges, *PARTITION)
+        .where(F.coalesce(lo < hi, F.lit(True)))
+        .groupBy(*PARTITION)
+        .agg(F.when(F.every(lo.isNotNull()), F.min(lo)), F.when(F.every(hi.isNotNull()), F.max(hi)))
+    )
+    by_topic: dict[str, list[OffsetRange]] = {}
+    for topic, *outer in bounds.collect():
+        by_topic.setdefault(topic, []).append(OffsetRange(*outer))
+    return by_topic
+
+
+def _near(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages within the ``outer_ranges``, by a filter that reaches the scan."""
+    return messages.where(
+        any_of(
+            (F.col("topic") == topic) & any_of(map(OffsetRange.condition, own))
+            for topic, own in outer_ranges(ranges).items()
+        )
+    )
+
+
 def slice_offsets(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each message once for every ``consumer`` with a range ``[lo_offset, hi_offset)`` around it.
 
@@ -56,7 +82,7 @@ def slice_offsets(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     offset = F.col("msg_offset")
     is_new = F.col("covered").isNull() | (offset > F.col("covered"))
     return (
-        lookup_join(messages, trimmed, PARTITION)
+        lookup_join(_near(messages, ranges), trimmed, PARTITION)
         .where(offset.between(F.col("first"), F.col("last")) & is_new)
         .select("consumer", *messages.columns)
     )
@@ -66,12 +92,12 @@ def retain_recent(messages: DataFrame, hours: int, max_bytes: int) -> DataFrame:
     """The messages that a retention rule keeps, with the bytes from each to its partition's end.
 
     A message stays if it is less than ``hours`` older than the newest message and its
-    ``tail_bytes`` are within ``max_bytes``. Block totals settle which blocks can hold such a
-    message, so the payloads of the rest of the log are never shuffled.
+    ``tail_bytes`` are within ``max_bytes``. That is settled on offsets and sizes alone, and only
+    the ends of the partitions are then read again for their payloads.
     """
-    blocked = messages.withColumns(
-        {"block": F.shiftright("msg_offset", _BLOCK_BITS), "size": value_bytes()}
-    )
+    block = F.shiftright("msg_offset", _BLOCK_BITS).alias("block")
+    position = [*PARTITION, "msg_offset"]
+    blocked = stash(messages.select(*position, "msg_ts", block, value_bytes().alias("size")))
     later_blocks = (
         Window.partitionBy(*PARTITION)
         .orderBy(F.desc("block"))
@@ -89,13 +115,15 @@ def retain_recent(messages: DataFrame, hours: int, max_bytes: int) -> DataFrame:
         .orderBy(F.desc("msg_offset"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    retained = stash(
         blocked.join(within_reach, [*PARTITION, "block"])
         .withColumn("tail_bytes", F.col("later_bytes") + F.sum("size").over(rest_of_block))
         .where(F.col("tail_bytes") <= max_bytes)
-        .where(F.unix_micros("msg_ts") > _before_newest(messages, timedelta(hours=hours)))
-        .select(*messages.columns, "tail_bytes")
+        .where(F.unix_micros("msg_ts") > _before_newest(blocked, timedelta(hours=hours)))
+        .select(*position, "tail_bytes")
     )
+    tails = retained.withColumns({"lo_offset": F.col("msg_offset"), "hi_offset": F.lit(None)})
+    return _near(messages, tails).join(retained, position).select(*messages.columns, "tail_bytes")
 
 
 def profile_partitions(messages: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def parse_records(rows: DataFrame, column: str, layout: Layout = STANDARD_LAYOUT
     )
     well_typed = F.lit(True)
     for name, sent in sent_as.items():
-        well_typed &= F.col(name).isNotNull() | ~layout.is_given(whole[sent])
+        well_typed &= F.col(name).isNotNull() | whole[sent].isNull()
     is_whole = whole.isNotNull() & F.is_valid_utf8(line)
     status = (
         F.when(is_whole & well_typed, "valid")
@@ -65,12 +65,13 @@ def unreadable_value() -> Column:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add ``status`` and the record fields to messages, from a table or a stream.
 
     The status is ``valid``, ``null_value``, ``not_utf8``, ``malformed`` or ``wrong_type``.
     """
-    parsed = parse_records(messages.withColumn("_text", F.col("msg_value").cast("string")), "_text")
+    texts = messages.withColumn("_text", F.col("msg_value").cast("string"))
+    parsed = parse_records(texts, "_text", layout)
     status = F.when(F.col("status") == "blank", "malformed").otherwise(F.col("status"))
     reason = F.when(~is_valid(), unreadable_value())
     return parsed.withColumn("status", F.coalesce(reason, status)).drop("_text")
@@ -85,9 +86,15 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def json_value(fields: Sequence[Column | str]) -> Column:
-    """A message value: the fields as one JSON object in UTF-8."""
-    options = JSON_TIME_FORMAT | {"ignoreNullFields": "false"}
-    return F.to_json(F.struct(*fields), options).cast("binary")
+    """A message value: the fields as one JSON object in UTF-8.
+
+    Spark writes an infinite rating as a string, which is no valid rating. It becomes a number
+    beyond the range of doubles, which is how it can have been read.
+    """
+    text = F.to_json(F.struct(*fields), JSON_TIME_FORMAT | {"ignoreNullFields": "false"})
+    for sign in ("", "-"):
+        text = F.replace(text, F.lit(f'"rating":"{sign}Infinity"'), F.lit(f'"rating":{sign}1e999'))
+    return text.cast("binary")
 
 
 # ``parse_records`` over a relation ``lines`` that has the text in its column ``line``.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import utc_year
-from ratingyard.operators.json_objects import json_kind, with_json_map
+from ratingyard.operators.json_objects import json_entries
 from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.ratings import mean_rating
 from ratingyard.operators.records import (
@@ -121,10 +121,9 @@ FILE_SUMMARIES_SQL = f"""
 
 def count_fields(lines: DataFrame) -> DataFrame:
     """In how many lines and files each top-level field occurs with each kind of JSON value."""
-    objects = with_json_map(lines.select("file_name", "line"), "fields", F.col("line"))
     return (
-        objects.select("file_name", F.explode("fields").alias("field", "value"))
-        .groupBy("field", json_kind(F.col("value")).alias("kind"))
+        json_entries(lines.select("file_name", "line"), F.col("line"))
+        .groupBy("field", "kind")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
     )
 

@@ -4,13 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from ratingyard.functions.dates import MICROS_PER_SECOND, in_period, micros_between, utc_date
 from ratingyard.functions.ratings import is_low_rating
 from ratingyard.operators.graphs import core_nodes
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.json_objects import with_json_fields
+from ratingyard.operators.json_objects import json_integer, with_json_fields
 from ratingyard.operators.rows import having, newest_per_key
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
@@ -104,9 +103,9 @@ def count_photos(reviews: DataFrame) -> DataFrame:
     texts = reviews.groupBy(utc_date("ts").alias("review_day"), "attrs").agg(
         F.count("*").alias("n")
     )
-    n, photos = F.col("n"), F.col("parsed.photos")
+    n, photos = F.col("n"), json_integer(F.col("parsed.photos")).try_cast("int")
     return (
-        with_json_fields(texts, "parsed", F.col("attrs"), {"photos": IntegerType()})
+        with_json_fields(texts, "parsed", F.col("attrs"), ["photos"])
         .groupBy("review_day")
         .agg(
             F.sum(n).alias("n_rows"),

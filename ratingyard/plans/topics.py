@@ -4,10 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
 
 from ratingyard.operators import message_log
-from ratingyard.operators.json_objects import with_json_fields
+from ratingyard.operators.json_objects import json_integer, json_number, with_json_fields
 from ratingyard.operators.records import (
     PARSED_RECORDS_SQL,
     RECORD_FIELDS,
@@ -21,7 +20,7 @@ from ratingyard.operators.rows import having, newest_per_key, on_all_cores
 from ratingyard.session import overriding
 from ratingyard.sources.stored import write_routed, write_table
 from ratingyard.sources.tables import load_table, load_topic
-from ratingyard.sources.topics import RETENTION_BYTES, RETENTION_HOURS, Topic
+from ratingyard.sources.topics import RETENTION_BYTES, RETENTION_HOURS, OffsetRange, Topic
 from ratingyard.sources.workspace import new_folder
 
 
@@ -48,6 +47,19 @@ DEAD_LETTERS_SQL = f"""
 """
 
 
+def read_claimed(topic: Topic, ranges: DataFrame) -> DataFrame:
+    """``slice_offsets`` on a topic, which is asked only for what lies between the outermost claims."""
+    bounds = message_log.outer_ranges(ranges).get(topic.name, [])
+    return message_log.slice_offsets(topic.read(ranges.sparkSession, bounds), ranges)
+
+
+def read_replay(topic: Topic, starts: DataFrame) -> DataFrame:
+    """A topic's messages from the offsets on that ``replay_offsets`` found for its partitions."""
+    own = having(starts.where(F.col("topic") == topic.name), "start_offset")
+    ranges = [OffsetRange(*start) for start in own.select("partition_no", "start_offset").collect()]
+    return topic.read(starts.sparkSession, ranges)
+
+
 def topic_offset_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages inside each consumer's claimed offset ranges, for backfills and replays."""
     sliced = message_log.slice_offsets(
@@ -195,13 +207,17 @@ def current_offers(products: DataFrame, messages: DataFrame) -> DataFrame:
     """Each product's ``listed_price`` beside the price and stock of its last catalog message.
 
     ``offer_status`` is ``offered``, ``withdrawn``, ``unreadable``, or ``unannounced`` without any
-    message. Offsets say nothing across partitions, so if an item moved the sender's time decides.
+    message. An offer has a JSON number as its price, and an integer or nothing as its stock. Offsets
+    say nothing across partitions, so if an item moved the sender's time decides.
     """
     keyed = having(messages, "msg_key")
     last_in_partition = newest_per_key(keyed, ["partition_no", "msg_key"], ["msg_offset"])
     last = newest_per_key(last_in_partition, ["msg_key"], ["msg_ts", "partition_no"])
-    fields = {"price": DecimalType(10, 2), "stock": IntegerType()}
-    offers = with_json_fields(last, "offer", F.col("msg_value").cast("string"), fields)
+    parsed = with_json_fields(last, "sent", F.col("msg_value").cast("string"), ["price", "stock"])
+    price = json_number(F.col("sent.price"), "decimal(10,2)").alias("price")
+    stock = json_integer(F.col("sent.stock")).try_cast("int").alias("stock")
+    is_offer = price.isNotNull() & (stock.isNotNull() | F.col("sent.stock").isNull())
+    offers = parsed.withColumn("offer", F.when(is_offer, F.struct(price, stock)))
     status = (
         F.when(F.col("msg_key").isNull(), "unannounced")
         .when(F.col("msg_value").isNull(), "withdrawn")
@@ -230,11 +246,12 @@ CURRENT_OFFERS_SQL = """
     ),
     offers AS (
         SELECT *, CASE WHEN json_valid(line) THEN line END AS doc,
-               TRY_CAST(doc ->> 'price' AS DECIMAL(10, 2)) AS new_price,
+               CASE WHEN json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN TRY_CAST(doc ->> 'price' AS DECIMAL(10, 2)) END AS new_price,
                CASE WHEN json_type(doc, 'stock') IN ('BIGINT', 'UBIGINT')
                     THEN TRY_CAST(doc ->> 'stock' AS INTEGER) END AS new_stock,
                json_type(doc) = 'OBJECT'
-                   AND (new_price IS NULL) = ((doc ->> 'price') IS NULL)
+                   AND new_price IS NOT NULL
                    AND (new_stock IS NULL) = ((doc ->> 'stock') IS NULL) AS is_readable
         FROM last_in_partition
         QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_ts DESC, partition_no DESC) = 1

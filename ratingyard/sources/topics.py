@@ -4,10 +4,14 @@ Both kinds are read with the columns of ``MESSAGE_SCHEMA``, so every job runs on
 """
 
 import hashlib
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,6 +25,8 @@ RETENTION_HOURS = 168
 RETENTION_BYTES = 1_073_741_824
 
 BATCH_MESSAGES_PER_CORE = 1_000_000
+# The connector's stand-ins for the first offset of a partition and for its end.
+EARLIEST_OFFSET, LATEST_OFFSET = -2, -1
 
 # The Kafka connector's name for each message column.
 KAFKA_COLUMNS = {
@@ -34,6 +40,31 @@ KAFKA_COLUMNS = {
 }
 
 
+class OffsetRange(NamedTuple):
+    """A partition's offsets from ``start`` up to but not including ``end``; None is no limit."""
+
+    partition_no: int
+    start: int | None = None
+    end: int | None = None
+
+    def condition(self) -> Column:
+        """A filter that Parquet evaluates on its statistics, skipping data outside the range."""
+        condition = F.col("partition_no") == self.partition_no
+        if self.start is not None:
+            condition &= F.col("msg_offset") >= self.start
+        if self.end is not None:
+            condition &= F.col("msg_offset") < self.end
+        return condition
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree so that thousands can be planned."""
+    level = list(conditions) or [F.lit(False)]
+    while len(level) > 1:
+        level = [reduce(lambda a, b: a | b, level[n : n + 2]) for n in range(0, len(level), 2)]
+    return level[0]
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on Kafka brokers; needs Spark's ``spark-sql-kafka-0-10`` package.
@@ -46,14 +77,27 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     max_message_bytes: int = MAX_MESSAGE_BYTES
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
-        return self._load(spark, spark.read, {})
+    def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
+        """The messages that the topic holds now, or those in ``ranges``, which must not overlap.
+
+        Only the ranges are fetched. Their partitions must exist, but their offsets need not.
+        """
+        if ranges is None:
+            return self._load(spark, spark.read, self._whole_topic())
+        by_partition: dict[int, list[OffsetRange]] = {}
+        for wanted in ranges:
+            if wanted.end is None or wanted.end > max(wanted.start or 0, 0):
+                by_partition.setdefault(wanted.partition_no, []).append(wanted)
+        # One read takes a single range for each partition.
+        rounds = (list(filter(None, some)) for some in zip_longest(*by_partition.values()))
+        reads = (self._load(spark, spark.read, self._bounds(some)) for some in rounds)
+        return reduce(DataFrame.union, reads, spark.createDataFrame([], MESSAGE_SCHEMA))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message and in batches of bounded size."""
         n_messages = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
-        return self._load(spark, spark.readStream, {"maxOffsetsPerTrigger": str(n_messages)})
+        pace = {"maxOffsetsPerTrigger": str(n_messages)}
+        return self._load(spark, spark.readStream, pace | self._whole_topic())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Send ``msg_key`` and ``msg_value``.
@@ -76,17 +120,24 @@ class KafkaTopic:
             F.array(header).alias("headers"),
         ).write.format("kafka").options(**options).mode("append").save()
 
+    def _whole_topic(self) -> dict[str, str]:
+        return {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
+
+    def _bounds(self, ranges: Sequence[OffsetRange]) -> dict[str, str]:
+        starts = {n: start if start and start > 0 else EARLIEST_OFFSET for n, start, _ in ranges}
+        ends = {n: LATEST_OFFSET if end is None else end for n, _, end in ranges}
+        bounds = {"assign": list(starts), "startingOffsets": starts, "endingOffsets": ends}
+        as_json = {option: json.dumps({self.name: value}) for option, value in bounds.items()}
+        return {"failOnDataLoss": "false", **self.options, **as_json}
+
     def _load(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, pace: dict[str, str]
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, what: dict[str, str]
     ) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
             # Without this, each of the topic's few partitions would be read by a single task.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
-            **pace,
-            **self.options,
+            **what,
         }
         loaded = reader.format("kafka").options(**options).load()
         return loaded.select([F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])
@@ -105,10 +156,11 @@ class FolderTopic:
     max_message_bytes: int = MAX_MESSAGE_BYTES
     partitions: int = PARTITIONS
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now; none if nothing was ever published."""
+    def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
+        """The messages that the topic holds now, or those in ``ranges``; none if it is missing."""
         paths = [self.path] if folders.exists(spark, self.path) else []
-        return self._load(spark.read, *paths)
+        stored = self._load(spark.read, *paths)
+        return stored if ranges is None else stored.where(any_of(map(OffsetRange.condition, ranges)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; a topic that does not exist yet is created empty."""

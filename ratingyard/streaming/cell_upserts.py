@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.operators.cells import CELL, CHANGED_CELLS_SQL
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import TOPIC_RECORDS_SQL
 from ratingyard.operators.rows import newest_per_key
 from ratingyard.sources.cell_store import CellStore
@@ -36,7 +37,7 @@ UPSERTED_CELLS_SQL = f"""
 """
 
 
-def keep_star_cells(topic: Topic, run: StreamRun) -> DataFrame:
+def keep_star_cells(topic: Topic, run: StreamRun, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Keep the table ``cells``: each person's newest rating of each item, from the review topic.
 
     A cell remembers its message's position, which settles a tie between equal versions.
@@ -55,7 +56,7 @@ def keep_star_cells(topic: Topic, run: StreamRun) -> DataFrame:
         writes = keyed.withColumns({"family": F.lit("stars"), "cell_version": F.unix_micros("ts")})
         cells.update(batch_no, writes)
 
-    consume(topic, run, upsert, fields=fields, required=fields)
+    consume(topic, run, upsert, fields=fields, required=fields, layout=layout)
     return cells.read().drop("partition_no", "msg_offset")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import JSON_TIME_FORMAT, utc_date
 from ratingyard.operators.joins import lookup_join
+from ratingyard.operators.json_objects import ANY_LENGTH
+from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.ratings import mean_of_totals, rating_totals
 from ratingyard.operators.records import (
     DEAD_LETTER_SCHEMA,
@@ -36,6 +38,7 @@ def consume(
     handle: Callable[[DataFrame, int], None],
     fields: Sequence[str] = RECORD_FIELDS,
     required: Sequence[str] = (),
+    layout: Layout = STANDARD_LAYOUT,
 ) -> None:
     """Run ``handle`` on each batch's valid records and store the rest in ``dead_letters``.
 
@@ -46,7 +49,7 @@ def consume(
     status = F.col("status")
     for name in required:
         status = F.when(is_valid() & F.col(name).isNull(), "incomplete").otherwise(status)
-    decoded = decode_messages(topic.stream(run.spark)).withColumn("status", status)
+    decoded = decode_messages(topic.stream(run.spark), layout).withColumn("status", status)
     dead_value = F.when(~is_valid(), F.col("msg_value")).alias("msg_value")
     slim = decoded.select(
         "partition_no", "msg_offset", "msg_key", "msg_ts", "status", dead_value, *fields
@@ -71,7 +74,7 @@ def replay_review_topic(
     return result
 
 
-def store_reviews(topic: Topic, run: StreamRun) -> DataFrame:
+def store_reviews(topic: Topic, run: StreamRun, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Append every valid message exactly once to ``reviews``, partitioned by ``msg_day``."""
     columns = ["partition_no", "msg_offset", "msg_day", *RECORD_FIELDS]
     schema = f"partition_no int, msg_offset bigint, {RECORD_SCHEMA}, msg_day date"
@@ -80,7 +83,7 @@ def store_reviews(topic: Topic, run: StreamRun) -> DataFrame:
     def store(records: DataFrame, batch_no: int) -> None:
         table.append(batch_no, records.withColumn("msg_day", utc_date("msg_ts")).select(columns))
 
-    consume(topic, run, store)
+    consume(topic, run, store, layout=layout)
     return table.read().select(columns)
 
 
@@ -96,7 +99,9 @@ CONSUMED_REVIEWS_SQL = f"""
 """
 
 
-def keep_category_means(topic: Topic, run: StreamRun) -> DataFrame:
+def keep_category_means(
+    topic: Topic, run: StreamRun, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Keep the table ``means`` current, with each category's mean over all messages so far.
 
     The stored sums are the job's only state: each batch is added to them as one new version.
@@ -112,7 +117,7 @@ def keep_category_means(topic: Topic, run: StreamRun) -> DataFrame:
     def store(records: DataFrame, batch_no: int) -> None:
         means.update(batch_no, rating_totals(records, ["category"]).select("*", mean_of_totals()))
 
-    consume(topic, run, store, fields=["category", "rating"])
+    consume(topic, run, store, fields=["category", "rating"], layout=layout)
     return means.read().drop("rating_sum")
 
 
@@ -127,7 +132,13 @@ TOPIC_CATEGORY_MEANS_SQL = f"""
 """
 
 
-def relay_enriched(source: Topic, products: DataFrame, target: Topic, run: StreamRun) -> None:
+def relay_enriched(
+    source: Topic,
+    products: DataFrame,
+    target: Topic,
+    run: StreamRun,
+    layout: Layout = STANDARD_LAYOUT,
+) -> None:
     """Publish each valid message again with its position and its item's title, brand and price."""
     facts = products.select("item", "title", "brand", "price")
     value = json_value(
@@ -146,12 +157,16 @@ def relay_enriched(source: Topic, products: DataFrame, target: Topic, run: Strea
         messages = enriched.select("msg_key", value.alias("msg_value"))
         target.publish(messages, delivery=f"{run.progress_dir}#{batch_no}")
 
-    consume(source, run, relay)
+    consume(source, run, relay, layout=layout)
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
-    """The key and the typed value of messages that ``relay_enriched`` published."""
-    value = F.from_json(F.col("msg_value").cast("string"), ENRICHED_SCHEMA, JSON_TIME_FORMAT)
+    """The key and the typed value of messages that ``relay_enriched`` published.
+
+    Any other value fails the job, since it means that someone else writes to the topic.
+    """
+    options = JSON_TIME_FORMAT | ANY_LENGTH | {"mode": "FAILFAST"}
+    value = F.from_json(F.col("msg_value").cast("string"), ENRICHED_SCHEMA, options)
     fields = messages.select("msg_key", F.inline(F.array(value)))
     _, source_partition, source_offset, *content = fields.columns
     return fields.select(source_partition, source_offset, "msg_key", *content)

@@ -5,6 +5,9 @@ import os
 
 import pytest
 
+from ratingyard.operators.layouts import JsonLines
+from ratingyard.operators.message_log import unbatch_records
+from ratingyard.plans.review_files import publish_review_files
 from ratingyard.sources.catalog import CountMismatch
 from ratingyard.sources.topics import FolderTopic
 from ratingyard.streaming.backfill import backfill_yearly_means
@@ -130,3 +133,26 @@ def test_a_backfill_fails_if_the_topic_holds_more_than_it_published(topic, run,
     with pytest.raises(CountMismatch):
         backfill_yearly_means(input_dir, topic, run)
     assert not (tmp_path / "output/report").exists()
+
+
+def test_a_topic_with_renamed_fields_gives_the_right_means(spark, run, tmp_path):
+    inbox = Inbox(spark, tmp_path / "renamed", "topic_messages")
+    inbox.deliver([message(n, json.dumps({"dept": "a", "stars": n, "rating": 0})) for n in (2, 5)])
+    layout = JsonLines(names={"category": "dept", "rating": "stars"})
+    means = keep_category_means(FolderTopic("reviews", inbox.path), run, layout)
+    assert rows_of(means) == [("a", 3.5, 2)]
+
+
+def test_a_record_of_150_megabytes_is_published_unbatched_and_relayed(spark, run, tmp_path):
+    n_chars = 150_000_000
+    files = write_files(tmp_path / "in", {"long.json": ['{"text": "[%s"}' % ("x" * (n_chars - 1))]})
+    source, target = (FolderTopic(name, f"{tmp_path}/{name}") for name in ("source", "target"))
+    publish_review_files(spark, files, source, f"{tmp_path}/receipt")
+    relay_enriched(source, frame(spark, "products", []), target, run)
+    for records in (unbatch_records(source.read(spark)), decode_enriched(target.read(spark))):
+        assert rows_of(records.selectExpr("length(text)")) == [(n_chars,)]
+
+
+def test_an_enriched_topic_with_a_foreign_value_fails_the_reader(spark):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        decode_enriched(frame(spark, "topic_messages", [message(0, "{cut")])).collect()

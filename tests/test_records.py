@@ -125,10 +125,13 @@ def test_messages_carry_every_value_unchanged(spark):
     assert_same_rows(rows_of(decoded, *RECORD_FIELDS), records)
 
 
-def test_a_very_long_text_is_read_whole(spark):
-    line = """concat('{"text": "', repeat('x', 25000000 + CAST(id AS INT)), '"}') AS line"""
-    record = parse_records(spark.range(0, 1, numPartitions=1).selectExpr(line), "line")
-    assert rows_of(record.selectExpr("status", "length(text)")) == [("valid", 25_000_000)]
+def test_whatever_is_read_as_valid_can_be_sent_and_read_again(spark):
+    lines = ['{"rating": 1e999}', '{"rating": -1e999}', '{"text": "\\"rating\\":\\"Infinity\\""}']
+    lines += ['{"ts": "9999-12-31T23:59:59-05:00"}', '{"ts": "0000-01-01T00:00:00+05:00"}']
+    first = parse_records(frame(spark, "line string", [(line,) for line in lines]), "line")
+    again = decode_messages(first.select(json_value(RECORD_FIELDS).alias("msg_value")))
+    read, reread = (r.selectExpr("status", "rating", "unix_micros(ts)", "text") for r in (first, again))
+    assert rows_of(read) == rows_of(reread) and set(rows_of(read, "status")) == {("valid",)}
 
 
 def test_a_filter_on_the_status_does_not_parse_again(spark):

@@ -2,22 +2,31 @@
 
 import json
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ratingyard.operators.message_log import replay_offsets, retain_recent, slice_offsets
 from ratingyard.operators.records import RECORD_FIELDS, decode_messages
 from ratingyard.plans.review_files import (
     PUBLISHED_RECORDS_SQL,
     publish_review_files,
     review_publish_job,
 )
-from ratingyard.plans.topics import apply_retention, publish_rows, unbatch_reviews
+from ratingyard.plans.topics import (
+    apply_retention,
+    publish_rows,
+    read_claimed,
+    read_replay,
+    unbatch_reviews,
+)
+from ratingyard.session import overriding
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.topics import FolderTopic, KafkaTopic
-from tests.build import at, frame, rows_of, stopping_before, write_files
+from ratingyard.sources.topics import KAFKA_COLUMNS, FolderTopic, KafkaTopic, OffsetRange
+from tests.build import Inbox, at, frame, plan_of, rows_of, stopping_before, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
 
 OUTGOING = "msg_key binary, msg_value binary"
@@ -138,3 +147,37 @@ def test_unbatching_keeps_what_it_cannot_read_with_its_position(spark, tmp_path)
             (2, None, "null_value", None),
         ],
     )
+
+
+def test_kafka_is_asked_only_for_the_wanted_offsets(spark, monkeypatch, connector_options):
+    asked, fetched = [], frame(spark, "topic_messages", []).toDF(*KAFKA_COLUMNS.values())
+
+    def load(reader):
+        bounds = ("assign", "startingOffsets", "endingOffsets")
+        asked.append([json.loads(connector_options[name])["reviews"] for name in bounds])
+        return fetched
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    ranges = [OffsetRange(0, None, 5), OffsetRange(0, 9), OffsetRange(1, 7, 3), OffsetRange(2, 3, 4)]
+    KafkaTopic("reviews", "broker:9092").read(spark, ranges)
+    assert asked == [[[0, 2], {"0": -2, "2": 3}, {"0": 5, "2": 4}], [[0], {"0": 9}, {"0": -1}]]
+    assert "subscribe" not in connector_options
+
+
+def test_claims_and_replays_reach_the_scan_as_offset_bounds(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "topic", "topic_messages")
+    inbox.deliver([(n, "t", 0, None, b"v", at(hours=n), 0) for n in range(9)])
+    topic, ranges = FolderTopic("t", inbox.path), frame(spark, "offset_ranges", [(1, "c", "t", 0, 6, 8)])
+    starts = replay_offsets(topic.read(spark), timedelta(hours=2))
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for found, offsets in [
+            (slice_offsets(topic.read(spark), ranges), [(6,), (7,)]),
+            (read_claimed(topic, ranges), [(6,), (7,)]),
+            (read_replay(topic, starts), [(6,), (7,), (8,)]),
+        ]:
+            assert "GreaterThanOrEqual(msg_offset,6)" in plan_of(found)
+            assert sorted(rows_of(found, "msg_offset")) == offsets
+
+
+def test_retention_sends_no_payload_through_a_window(spark, odd_dir):
+    assert "Window" not in plan_of(retain_recent(load_table(spark, odd_dir, "topic_messages"), 9, 99))
