@@ -21,6 +21,7 @@ from ratingyard.operators.cells import (
     is_delete,
     newest_versions,
     values_as_of,
+    visible,
 )
 from ratingyard.sources.cell_store import (
     MAX_FILE_BYTES,
@@ -31,10 +32,15 @@ from ratingyard.sources.cell_store import (
 from ratingyard.sources.folders import publishing
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.workspace import new_folder
+from ratingyard.sources.workspace import new_folder, stash
 
 # 2024-07-01 00:00 UTC, as a cell version.
 MID_2024 = 1_719_792_000_000_000
+STANDARD_REQUESTS = {
+    "get": RowRequest(key="PA17C0DE21"),
+    "range": RowRequest(start="P2", stop="P5"),
+    "prefix": RowRequest(prefix="PA"),
+}
 
 
 def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +172,7 @@ def scan_rows(cells: DataFrame, requests: Mapping[str, RowRequest]) -> DataFrame
 def cells_row_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A get, a range and a prefix read, served from the current cells stored in key order."""
     stored = write_sorted_cells(cells_latest(spark, data_dir), new_folder(spark, "cells"))
-    requests = {
-        "get": RowRequest(key="PA17C0DE21"),
-        "range": RowRequest(start="P2", stop="P5"),
-        "prefix": RowRequest(prefix="PA"),
-    }
-    return scan_rows(stored, requests)
+    return scan_rows(stored, STANDARD_REQUESTS)
 
 
 REQUESTED_CELLS_SQL = f"""
@@ -214,38 +215,82 @@ PRODUCT_ROWS_SQL = rf"""
 """
 
 
-def upsert_cells(
-    log: DataFrame, changes: DataFrame, store_dir: str, feed_no: int = 1, compact: bool = False
+def serve_cells(
+    log: DataFrame, changes: DataFrame, store_dir: str, requests: Mapping[str, RowRequest]
 ) -> DataFrame:
+    """Apply changes to a store by ``batch_no``, and answer the requests from it after each batch.
+
+    The store starts from ``log`` if it is new. A batch's number fixes its version, so a batch that
+    comes again is only answered again.
+    """
+    store = CellStore(log.sparkSession, store_dir)
+    store.start(log)
+
+    def version(batch_no: int) -> int:
+        """Any 32-bit number, even a negative one, comes after the starting version 0."""
+        return batch_no + 10**10
+
+    def answer(batch_no: int) -> DataFrame:
+        found = scan_rows(store.read(version(batch_no)), requests)
+        return found.select(F.lit(batch_no).alias("batch_no"), "*")
+
+    batch_nos = sorted(number for (number,) in changes.select("batch_no").distinct().collect())
+    for batch_no in batch_nos:
+        store.upsert(version(batch_no), changes.where(F.col("batch_no") == batch_no))
+    return reduce(DataFrame.union, map(answer, batch_nos), answer(0).limit(0))
+
+
+def cell_store_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A get, a range and a prefix read after each batch of the waiting changes."""
+    log, changes = (load_table(spark, data_dir, name) for name in ("cell_log", "cell_changes"))
+    return serve_cells(log, changes, new_folder(spark, "cells"), STANDARD_REQUESTS)
+
+
+SERVED_CELLS_SQL = """
+    WITH batches AS (SELECT DISTINCT batch_no FROM cell_changes),
+    entries AS (SELECT *, NULL AS since FROM cell_log UNION ALL SELECT * FROM cell_changes),
+    deciding AS (
+        SELECT * FROM batches JOIN entries ON coalesce(since <= batch_no, true)
+        QUALIFY row_number() OVER (
+            PARTITION BY batch_no, rowkey, family, qualifier
+            ORDER BY cell_version DESC, op = 'D' DESC, since IS NOT NULL DESC, seq_id DESC) = 1
+    )
+    SELECT batch_no, request, rowkey, family, qualifier, cell_version, cell_value
+    FROM deciding JOIN (VALUES ('get'), ('range'), ('prefix')) AS requests(request)
+      ON CASE request WHEN 'get' THEN rowkey = 'PA17C0DE21'
+                      WHEN 'range' THEN rowkey >= 'P2' AND rowkey < 'P5'
+                      ELSE starts_with(rowkey, 'PA') END
+    WHERE op <> 'D'
+"""
+
+
+def upsert_cells(log: DataFrame, changes: DataFrame, store_dir: str, feed_no: int = 1) -> DataFrame:
     """Merge a change set into a store, which starts from ``log`` if it is new; tell each outcome.
 
     Give each change set a higher ``feed_no`` than the last, and the same one when it is repeated.
-    With ``compact`` the store is rewritten as one folder, which makes later reads plain scans.
+    Only the cells that it decides are compared with the version before.
     """
     store = CellStore(log.sparkSession, store_dir)
     store.start(log)
-    before = store.read().select(*CELL, F.lit(True).alias("existed"))
+    with store.table.by_key() as before:
+        touched = visible(before).join(changes.select(*CELL).distinct(), list(CELL), "left_semi")
+        existing = stash(touched.select(*CELL, F.lit(True).alias("existed")))
     store.upsert(store.table.version() + 1, changes, feed_no)
-    if compact:
-        store.table.compact()
+
+    after, is_changed = store.table.read(), F.col("feed_no") == feed_no
     existed, remains = F.col("existed").isNotNull(), ~is_delete()
-    outcome = (
-        F.when(~existed, "inserted")
-        .when(~remains, "deleted")
-        .when(F.col("feed_no") == feed_no, "updated")
-        .otherwise("kept")
-    )
-    return (
-        store.table.read()
-        .join(before, list(CELL), "left")
+    changed = (
+        after.where(is_changed)
+        .join(existing, list(CELL), "left")
         .where(existed | remains)
         .select(
             *CELL,
-            F.when(remains, F.col("cell_version")).alias("cell_version"),
-            F.when(remains, F.col("cell_value")).alias("cell_value"),
-            outcome.alias("outcome"),
+            F.when(remains, F.col("cell_version")),
+            F.when(remains, F.col("cell_value")),
+            F.when(~existed, "inserted").when(remains, "updated").otherwise("deleted"),
         )
     )
+    return visible(after.where(~is_changed)).withColumn("outcome", F.lit("kept")).union(changed)
 
 
 def cells_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:

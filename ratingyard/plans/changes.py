@@ -14,8 +14,9 @@ from ratingyard.operators.ordered import running_sum, scan_in_order
 from ratingyard.operators.ratings import mean_of_totals
 from ratingyard.operators.records import RECORD_FIELDS
 from ratingyard.operators.rows import newest_per_key, sum_per_key
+from ratingyard.sources.merged import MergedTable
 from ratingyard.sources.replay import split_deliveries
-from ratingyard.sources.stored import MergedTable, write_table
+from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import RECORD_SCHEMA, load_table
 from ratingyard.sources.workspace import new_folder, stashed
 
@@ -62,18 +63,11 @@ class ReviewStore:
         return self.table.read().where(~F.col("is_deleted")).select(*RECORD_FIELDS, "changed_at")
 
 
-def merge_review_changes(
-    reviews: DataFrame, changes: DataFrame, store_dir: str, compact: bool = False
-) -> DataFrame:
-    """Merge a delivery of changes into a store, which starts from ``reviews`` if it is new.
-
-    With ``compact`` the store is rewritten as one folder, which makes later reads plain scans.
-    """
+def merge_review_changes(reviews: DataFrame, changes: DataFrame, store_dir: str) -> DataFrame:
+    """Merge a delivery of changes into a store, which starts from ``reviews`` if it is new."""
     store = ReviewStore(reviews.sparkSession, store_dir)
     store.start(reviews)
     store.merge(changes)
-    if compact:
-        store.table.compact()
     return store.read()
 
 
@@ -158,6 +152,7 @@ class CategoryTotals:
             f"{path}/reviews",
             f"review_id bigint, category string, rating double, {_DECISION_SCHEMA}",
             _deciding_entries,
+            keys=["review_id"],
         )
         self._totals = MergedTable(
             spark,
@@ -180,8 +175,10 @@ class CategoryTotals:
             raise ValueError(f"delivery {self._totals.version()} has not been applied in full")
         entries = _change_entries(changes, _RATED_FIELDS)
         changed_ids = changes.select("review_id").distinct()
-        stored = self._reviews.read_unmerged(delivery_no - 1)
-        with stashed(_deciding_entries(stored.join(changed_ids, "review_id", "left_semi"))) as old:
+        with (
+            self._reviews.by_key(delivery_no - 1) as stored,
+            stashed(stored.join(changed_ids, "review_id", "left_semi")) as old,
+        ):
             new = _deciding_entries(old.unionByName(entries))
             self._totals.update(delivery_no, _contributions(new, 1).union(_contributions(old, -1)))
         self._reviews.update(delivery_no, entries)

@@ -64,11 +64,14 @@ LOADED_REVIEWS_SQL = f"SELECT DISTINCT *, {_MONTH_SQL} AS review_month FROM revi
 def restate_months(spark: SparkSession, table: str, first_month: str) -> None:
     """From the month ``yyyy-MM`` on, keep only star-rated reviews, each once.
 
-    Earlier months, and months without any such review, are not touched.
+    Earlier months, and months without any such review, are not touched. A restatement that stopped
+    is finished from the rows that it had saved.
     """
     is_recent = (F.col(MONTH) >= first_month) & (F.col("ts") >= utc_midnight(f"{first_month}-01"))
-    cleaned = spark.table(table).where(is_recent & has_stars()).distinct()
-    catalog.replace_partitions(cleaned, table, MONTH)
+    with catalog.with_unfinished_rows(spark, table) as rows:
+        begun = [month for (month,) in rows.where("is_saved").select(MONTH).distinct().collect()]
+        chosen = rows.where(is_recent | F.col(MONTH).isin(begun)).drop("is_saved")
+        catalog.replace_partitions(chosen.where(has_stars()).distinct(), table, MONTH)
 
 
 def replace_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

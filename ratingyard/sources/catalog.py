@@ -2,18 +2,22 @@
 
 import json
 import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.session import overriding
+from ratingyard.sources import folders
 from ratingyard.sources.folders import OwnFolder
 from ratingyard.sources.stored import write_table
 from ratingyard.sources.workspace import new_folder
 
 TARGET_FILE_BYTES = 256 * 2**20
+REPLACEMENT = "_replacement"
 
 
 class CountMismatch(RuntimeError):
@@ -24,21 +28,32 @@ def new_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
     location = new_folder(spark, "warehouse")
     name = location.rsplit("/", 1)[-1].replace("-", "_")
-    spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(location)}")
     return name
 
 
-def create_table(spark: SparkSession, table: str, schema: str, partition_column: str) -> None:
-    """Create a managed, partitioned Parquet table unless it exists."""
+def create_table(spark: SparkSession, table: str, schema: str, *partition_by: str) -> None:
+    """Create a managed Parquet table unless it exists."""
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({schema}) "
-        f"USING parquet PARTITIONED BY ({partition_column})"
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({quoted(table)}) ({schema}) "
+        f"USING parquet {partitions}"
     )
 
 
-def append_rows(rows: DataFrame, table: str, partition_column: str) -> None:
-    """Add rows to a partitioned table, in few files however unevenly the partitions are filled."""
-    _laid_out(rows, table, partition_column).write.insertInto(table)
+def add_columns(spark: SparkSession, table: str, types: Mapping[str, str]) -> None:
+    """Add the columns that a table lacks; add none if one that it has is of another type."""
+    present = {name.lower(): kind for name, kind in spark.table(table).dtypes}
+    for name, kind in types.items():
+        if present.get(name.lower(), kind) != kind:
+            raise TypeError(f"{table}.{name} is {present[name.lower()]} and cannot become {kind}")
+    if added := [f"`{name}` {kind}" for name, kind in types.items() if name.lower() not in present]:
+        spark.sql(f"ALTER TABLE IDENTIFIER({quoted(table)}) ADD COLUMNS ({', '.join(added)})")
+
+
+def append_rows(rows: DataFrame, table: str, *partition_by: str) -> None:
+    """Add rows to a table, in few files however unevenly its partitions are filled."""
+    _laid_out(rows, table, *partition_by).write.insertInto(table)
 
 
 def replace_partitions(rows: DataFrame, table: str, partition_column: str) -> None:
@@ -46,19 +61,36 @@ def replace_partitions(rows: DataFrame, table: str, partition_column: str) -> No
 
     The rows are first copied to a hidden ``_replacement`` folder of the table, so nothing is read
     from files that are being replaced. Spark removes a partition before it moves the new one in, so
-    the copy stays if the overwrite does not finish, and can be passed to this function again.
+    the copy stays if the overwrite does not finish, and ``with_unfinished_rows`` finds it.
     """
     spark = rows.sparkSession
-    copy = OwnFolder(spark, _location(spark, table), "_replacement")
+    copy = OwnFolder(spark, table_location(spark, table), REPLACEMENT)
     replacement = write_table(rows, f"{copy.path}/rows")
     with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         _laid_out(replacement, table, partition_column).write.insertInto(table, overwrite=True)
     copy.discard()
 
 
-def _laid_out(rows: DataFrame, table: str, partition_column: str) -> DataFrame:
+@contextmanager
+def with_unfinished_rows(spark: SparkSession, table: str) -> Iterator[DataFrame]:
+    """The table's rows and, with ``is_saved``, those of replacements that stopped half way.
+
+    The block has to write the partitions of these rows again. If it ends without error, the copies
+    are marked as finished.
+    """
+    copies = folders.entries(spark, table_location(spark, table), prefix=REPLACEMENT)
+    paths = [f"{copy.path}/rows" for copy in copies]
+    paths = [p for p in paths if folders.exists(spark, p) and not folders.exists(spark, f"{p}.done")]
+    stored = spark.table(table)
+    saved = spark.read.schema(stored.schema).parquet(*paths)
+    yield stored.withColumn("is_saved", F.lit(False)).union(saved.select("*", F.lit(True)))
+    for path in paths:
+        folders.make_folder(spark, f"{path}.done")
+
+
+def _laid_out(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
     """Inserts go by position, so the columns are put in the table's order."""
-    return rows.select(rows.sparkSession.table(table).columns).hint("rebalance", partition_column)
+    return rows.select(rows.sparkSession.table(table).columns).hint("rebalance", *partition_by)
 
 
 def partition_sizes(stored: DataFrame, partition_column: str) -> DataFrame:
@@ -90,7 +122,7 @@ def compact_partitions(
     scattered = [size for size in sizes if size.n_files > math.ceil(size.n_bytes / file_bytes)]
     if not scattered:
         return []
-    rewritten = OwnFolder(spark, f"{_location(spark, table)}/_compacted", "files")
+    rewritten = OwnFolder(spark, f"{table_location(spark, table)}/_compacted", "files")
     try:
         _rewrite(stored, partition_column, scattered, file_bytes, rewritten.path)
     except Exception:
@@ -98,9 +130,9 @@ def compact_partitions(
         raise
     for slot, size in enumerate(scattered):
         spark.sql(
-            f"ALTER TABLE IDENTIFIER({_quoted(table)}) "
-            f"PARTITION ({partition_column} = {_quoted(str(size[partition_column]))}) "
-            f"SET LOCATION {_quoted(f'{rewritten.path}/slot={slot}')}"
+            f"ALTER TABLE IDENTIFIER({quoted(table)}) "
+            f"PARTITION ({partition_column} = {quoted(str(size[partition_column]))}) "
+            f"SET LOCATION {quoted(f'{rewritten.path}/slot={slot}')}"
         )
     return [size[partition_column] for size in scattered]
 
@@ -150,20 +182,28 @@ def store_query(
 ) -> DataFrame:
     """Store the answer of ``run_query`` as ``result_table``.
 
-    An earlier answer is replaced only after the new one has been computed in full.
+    The answer is written as a staging table and takes the name by renaming. An earlier answer stays
+    in the catalog, with ``_retired_`` and a random suffix added to its name.
     """
     answer = run_query(spark, sql, tables)
-    computed = new_folder(spark, "answer")
-    answer.write.parquet(computed)
-    stored = spark.read.schema(answer.schema).parquet(computed)
-    stored.write.saveAsTable(result_table, format="parquet", mode="overwrite")
+    staging, retired = (f"{result_table}_{role}_{uuid.uuid4().hex}" for role in ("staging", "retired"))
+    answer.write.saveAsTable(staging, format="parquet")
+    if spark.catalog.tableExists(result_table):
+        _rename(spark, result_table, retired)
+    _rename(spark, staging, result_table)
     return spark.table(result_table)
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_quoted(table)}) AS JSON")
+def _rename(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE IDENTIFIER({quoted(table)}) RENAME TO IDENTIFIER({quoted(name)})")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({quoted(table)}) AS JSON")
     return json.loads(details.first()[0])["location"]
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingyard.operators.cells import CELL, deciding_entries, visible
 from ratingyard.sources import folders
-from ratingyard.sources.stored import MergedTable
+from ratingyard.sources.merged import FileTooLarge, MergedTable, check_file_sizes
 from ratingyard.sources.tables import CELL_LOG_SCHEMA
 from ratingyard.sources.workspace import cached
 
@@ -19,20 +19,17 @@ _CELL_OVERHEAD_BYTES = 24
 _MIN_FILE_BYTES = 4 * 2**20
 
 
-class FileTooLarge(ValueError):
-    """A file of cells came out larger than allowed."""
-
-
 class CellStore:
     """The deciding entry of every cell. Deletes stay, to hide older puts that arrive later."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_file_bytes: int = MAX_FILE_BYTES):
         self.table = MergedTable(
             spark,
             path,
             f"{CELL_LOG_SCHEMA}, feed_no int",
             lambda entries: deciding_entries(entries, ("feed_no", "seq_id")),
             keys=CELL,
+            max_file_bytes=max_file_bytes,
         )
 
     def start(self, log: DataFrame) -> None:
@@ -46,9 +43,9 @@ class CellStore:
         """
         self.table.update(version, changes.withColumn("feed_no", F.lit(feed_no)))
 
-    def read(self) -> DataFrame:
-        """The current value of every cell."""
-        return visible(self.table.read())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The value of every cell. A filter on ``rowkey`` skips the stored data outside it."""
+        return visible(self.table.read(version))
 
 
 def write_sorted_cells(
@@ -89,6 +86,5 @@ def _write_within_limit(cells: DataFrame, path: str, max_file_bytes: int) -> Dat
     spark = cells.sparkSession
     with folders.publishing(spark, path) as draft:
         cells.write.parquet(draft)
-        if any(file.size > max_file_bytes for file in folders.entries(spark, draft)):
-            raise FileTooLarge(f"cells that must share a file exceed {max_file_bytes} bytes")
+        check_file_sizes(spark, draft, max_file_bytes)
     return spark.read.schema(cells.schema).parquet(path)

@@ -26,7 +26,7 @@ class Entry(NamedTuple):
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,8 +40,11 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a reader sees directly inside a folder, in name order; nothing if it is missing."""
+def entries(spark: SparkSession, path: str, prefix: str = "") -> list[Entry]:
+    """What a reader sees directly inside a folder, in name order; nothing if it is missing.
+
+    With a ``prefix``, the entries whose names start with it instead, even if they are hidden.
+    """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
@@ -49,7 +52,7 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     for status in file_system.listStatus(location):
         child = status.getPath().toString()
         name = child.rsplit("/", 1)[-1]
-        if not name.startswith(HIDDEN_PREFIXES):
+        if name.startswith(prefix) if prefix else not name.startswith(HIDDEN_PREFIXES):
             found.append(Entry(name, child, status.getLen()))
     return sorted(found)
 

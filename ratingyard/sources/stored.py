@@ -1,25 +1,20 @@
 """Parquet outputs that readers see whole or not at all, and that a repeated batch cannot change."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.session import broadcast_limit, overriding, planned_bytes
+from ratingyard.session import overriding
 from ratingyard.sources import folders
 
-# Below this size it is cheaper to rewrite stored rows than to merge them on every read.
-REWRITE_BYTES_SETTING = "spark.ratingyard.rewriteBytes"
-DEFAULT_REWRITE_BYTES = 64 * 2**20
 
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. An existing ``path`` is refused."""
     spark = rows.sparkSession
     with folders.publishing(spark, path) as draft:
-        rows.write.parquet(draft)
+        rows.write.partitionBy(*partition_by).parquet(draft)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -77,6 +72,11 @@ class BatchTable:
         """The rows of all batches."""
         return self._read(self.path).drop("batch")
 
+    def read_before(self, batch_no: int) -> DataFrame:
+        """The rows of the earlier batches, whether or not an attempt at this one was written."""
+        rows = self._read(self.path)
+        return rows.where(F.col("batch") < batch_no).drop("batch") if "batch" in rows.columns else rows
+
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch; none if it was never written."""
         return self._read(self._folder(batch_no))
@@ -92,110 +92,3 @@ class BatchTable:
     def _read(self, path: str) -> DataFrame:
         paths = [path] if folders.exists(self.spark, path) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-class _Part(NamedTuple):
-    last: int
-    first: int
-    path: str
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A table that is updated in numbered versions by merging rows into it.
-
-    ``merge`` reduces any rows of the table's schema to their final form, such as the newest row or
-    the sum for each key. Its result must not depend on how the rows were grouped into calls. If it
-    combines only rows that agree in some columns which are never null, name those as ``keys``.
-
-    A version is one new folder, named for the versions whose rows it holds. It absorbs the newest
-    folders while they are small, so a small table is rewritten whole, whereas an update of a large
-    one costs about as much as the update itself and readers merge the few folders that remain.
-    Folders never change once written, so a reader keeps seeing the version that it started with.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame]
-    keys: Sequence[str] = ()
-
-    def version(self) -> int:
-        """The number of the newest version, or -1 for a table that was never written."""
-        return max((part.last for part in self._all_parts()), default=-1)
-
-    def update(self, version: int, rows: DataFrame) -> None:
-        """Publish ``version`` with ``rows`` merged in, unless the table has reached it already."""
-        parts = self._live_parts()
-        if parts and parts[0].last >= version:
-            return
-        absorbed = self._worth_rewriting(parts)
-        stored = self._read(absorbed)
-        first = absorbed[-1].first if absorbed else version
-        self._publish(first, version, stored.unionByName(rows.select(stored.columns)))
-
-    def compact(self) -> None:
-        """Rewrite the newest version as one folder, so that readers have nothing left to merge."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._publish(parts[-1].first, parts[0].last, self._read(parts))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest.
-
-        While the updated keys are few enough to broadcast, all other rows bypass the merge.
-        """
-        parts = self._live_parts(version)
-        oldest = self._read(parts[-1:])
-        if len(parts) <= 1:
-            return oldest
-        updates, keys = self._read(parts[:-1]), list(self.keys)
-        if not keys or planned_bytes(updates.select(keys)) > broadcast_limit(self.spark):
-            return self.merge(oldest.union(updates)).select(oldest.columns)
-        updated = F.broadcast(updates.select(keys))
-        merged = self.merge(oldest.join(updated, keys, "left_semi").unionByName(updates))
-        return oldest.join(updated, keys, "left_anti").unionByName(merged).select(oldest.columns)
-
-    def read_unmerged(self, version: int | None = None) -> DataFrame:
-        """The rows that merge into ``version``, for readers that pick out a few keys first."""
-        return self._read(self._live_parts(version))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only older versions need; a retention policy may remove them."""
-        live = self._live_parts()
-        return [part.path for part in self._all_parts() if part not in live]
-
-    def _worth_rewriting(self, parts: list[_Part]) -> list[_Part]:
-        """The newest folders, for as long as each is small or at most twice those before it."""
-        small = int(self.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        taken, taken_bytes = [], 0
-        for part in parts:
-            size = folders.total_bytes(self.spark, part.path)
-            if taken and size > max(small, 2 * taken_bytes):
-                break
-            taken.append(part)
-            taken_bytes += size
-        return taken if len(taken) > 1 or taken_bytes <= small else []
-
-    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
-        with folders.publishing(self.spark, f"{self.path}/v{first}-{last}") as draft:
-            self.merge(rows).write.parquet(draft)
-
-    def _all_parts(self) -> list[_Part]:
-        parts = []
-        for entry in folders.entries(self.spark, self.path):
-            first, last = entry.name.removeprefix("v").split("-")
-            parts.append(_Part(int(last), int(first), entry.path))
-        return sorted(parts, key=lambda part: (-part.last, part.first))
-
-    def _live_parts(self, version: int | None = None) -> list[_Part]:
-        """The folders that make up a version, newest first."""
-        live = []
-        for part in self._all_parts():
-            if version is None or part.last <= version:
-                live.append(part)
-                version = part.first - 1
-        return live
-
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))

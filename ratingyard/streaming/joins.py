@@ -83,7 +83,7 @@ def count_early_votes(
     ``seen``, and each batch adds the pairs in which the review, the vote or both are new.
     """
     arrivals = _tagged_arrivals(reviews, votes)
-    seen = run.merged_table("seen", arrivals.schema.toDDL(), lambda rows: rows.orderBy("day", "id"))
+    seen = run.batch_table("seen", arrivals.schema.toDDL())
     counts = run.merged_table(
         "counts",
         "review_id bigint, item string, ts timestamp, n_votes bigint, n_helpful bigint",
@@ -92,10 +92,10 @@ def count_early_votes(
     )
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        earlier = seen.read_unmerged(batch_no - 1)
+        earlier = seen.read_before(batch_no)
         with cached(batch), stashed(_with_related_past(batch, earlier, within)) as known:
             counts.update(batch_no, _new_counts(known, within))
-            seen.update(batch_no, known.where("is_new"))
+            seen.append(batch_no, known.where("is_new"))
 
     run.each_batch(arrivals, count)
     return counts.read()
@@ -119,7 +119,7 @@ def _tagged_arrivals(reviews: DataFrame, votes: DataFrame) -> DataFrame:
 def _with_related_past(batch: DataFrame, seen: DataFrame, within: timedelta) -> DataFrame:
     """The batch and the earlier rows that it can pair with or repeat, each once, with ``is_new``.
 
-    The past is stored in order of day, so files far from the batch's days are skipped.
+    The past is stored by batch, so files whose days lie far from this batch's are skipped.
     """
     first, last = batch.agg(F.min("day"), F.max("day")).first()
     margin = within.days + 1

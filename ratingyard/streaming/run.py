@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingyard.session import is_single_machine, overriding
 from ratingyard.sources import folders
+from ratingyard.sources.merged import MergedTable
 from ratingyard.sources.replay import TableReplay
-from ratingyard.sources.stored import BatchTable, MergedTable
+from ratingyard.sources.stored import BatchTable
 from ratingyard.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)

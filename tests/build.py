@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingyard.operators.hot_keys import HOT_ROWS_SETTING
 from ratingyard.sources import folders
 from ratingyard.sources.replay import DELIVERIES_SETTING
-from ratingyard.sources.stored import REWRITE_BYTES_SETTING
 from ratingyard.sources.tables import SCHEMAS, stream_parquet
 from ratingyard.streaming.run import StreamRun
 from tests.odd_tables import arrow_table
 
-# Makes small tables take the paths of large ones: nothing is broadcast, keys are soon hot, stored
-# tables are merged when they are read, and streams have more batches.
+# Makes small tables take the paths of large ones: nothing is broadcast, keys are soon hot, and
+# streams have more batches.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     HOT_ROWS_SETTING: "20",
-    REWRITE_BYTES_SETTING: "0",
     DELIVERIES_SETTING: "4",
 }
 

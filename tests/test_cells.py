@@ -43,13 +43,13 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     stored = log(spark, ("a", 5, "old"), ("b", 5, "old"), ("c", 5, "old"), ("d", 5, None))
     changes = log(spark, ("a", 5, "new"), ("b", 4, "new"), ("c", 5, None), ("d", 5, "new"))
     store = CellStore(spark, str(tmp_path))
-    with stopping_before("v0-1"):
+    with stopping_before("/v1"):
         upsert_cells(stored, changes, str(tmp_path))
     assert values(store.read()) == dict.fromkeys("abc", "old")
 
     outcomes = rows_of(upsert_cells(stored, changes, str(tmp_path)), "rowkey", "outcome")
     assert dict(outcomes) == {"a": "updated", "b": "kept", "c": "deleted"}
-    upsert_cells(stored, changes, str(tmp_path), compact=True)
+    upsert_cells(stored, changes, str(tmp_path))
     assert values(store.read()) == {"a": "new", "b": "old"}
 
 
@@ -83,3 +83,16 @@ def test_a_cell_that_fits_no_file_fails_the_write(spark, tmp_path):
 def test_requests_reach_the_file_scan(spark, odd_dir, wanted, pushed):
     plan = plan_of(scan_rows(load_table(spark, odd_dir, "cell_log"), {"only": wanted}))
     assert pushed in plan and "Exchange" not in plan
+
+
+def test_a_get_on_an_updated_store_skips_most_files(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path), max_file_bytes=40_000)
+    store.start(log(spark, *((f"row {n:05d}", 1, "old") for n in range(20_000))))
+    store.upsert(1, log(spark, ("row 12345", 2, "new")))
+
+    answer = scan_rows(store.read(), {"get": RowRequest(key="row 12345")})
+    assert values(answer) == {"row 12345": "new"} and "EqualTo(rowkey" in plan_of(answer)
+    files = list(data_files(next(tmp_path.glob("v1-*"))))
+    bounds = [pq.read_metadata(file).row_group(0).column(1).statistics for file in files]
+    assert sum(keys.min <= "row 12345" <= keys.max for keys in bounds) <= len(files) / 8
+    assert max(map(os.path.getsize, files)) <= 40_000

@@ -16,7 +16,7 @@ def test_the_order_and_repetition_of_deliveries_do_not_matter(spark, odd_dir, tm
     reviews, feed = (load_table(spark, odd_dir, name) for name in ("reviews", "review_changes"))
     early, late = feed.where("change_id < 100"), feed.where("change_id >= 100")
     merge_review_changes(reviews, late, str(tmp_path))
-    with stopping_before("v0-2"):
+    with stopping_before("/v2"):
         merge_review_changes(reviews, early, str(tmp_path))
     for delivery in (early, early):
         merged = merge_review_changes(reviews, delivery, str(tmp_path))
@@ -29,7 +29,7 @@ def test_totals_take_back_moved_reviews_once_despite_a_stop(spark, tmp_path):
     move = frame(spark, "review_changes", [(2, 1, "U", at(days=2), None, 5.0)])
     outdated_delete = frame(spark, "review_changes", [(3, 1, "D", at(days=1))])
 
-    with stopping_before("reviews/v0-1"):
+    with stopping_before("reviews/v1"):
         totals.apply(1, move)
     with pytest.raises(ValueError, match="delivery 1"):
         totals.apply(2, outdated_delete)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingyard.operators.rows import sum_per_key
-from ratingyard.session import overriding
-from ratingyard.sources import workspace
-from ratingyard.sources.stored import REWRITE_BYTES_SETTING, BatchTable, MergedTable
+from ratingyard.sources import merged, workspace
+from ratingyard.sources.merged import MergedTable
+from ratingyard.sources.stored import BatchTable
 from tests.build import data_files, frame, plan_of, rows_of, stopping_before
 
 SCHEMA = "key string, n bigint"
@@ -19,10 +19,9 @@ def add_up(rows):
     return sum_per_key(rows, ["key"])
 
 
-@pytest.fixture(params=["1000000", "0"], ids=["rewritten whole", "merged on read"])
+@pytest.fixture(params=[[], ["key"]], ids=["without keys", "bucketed"])
 def sums(request, spark, tmp_path):
-    with overriding(spark, {REWRITE_BYTES_SETTING: request.param}):
-        yield MergedTable(spark, str(tmp_path), SCHEMA, add_up)
+    return MergedTable(spark, str(tmp_path), SCHEMA, add_up, request.param)
 
 
 def test_every_version_counts_once_and_stays_readable(spark, sums):
@@ -42,7 +41,7 @@ def test_readers_never_see_a_half_or_a_later_update(spark, sums):
     rows = frame(spark, SCHEMA, [("a", 1)])
     sums.update(0, rows)
     opened_early = sums.read()
-    with stopping_before("-1"):
+    with stopping_before("/v1"):
         sums.update(1, rows)
     assert rows_of(sums.read()) == [("a", 1)]
 
@@ -50,20 +49,36 @@ def test_readers_never_see_a_half_or_a_later_update(spark, sums):
     assert (rows_of(opened_early), rows_of(sums.read())) == ([("a", 1)], [("a", 2)])
 
 
-def test_a_large_table_is_not_rewritten_until_it_is_compacted(spark, tmp_path):
+def test_an_update_shuffles_only_its_own_rows_into_a_complete_version(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    plans, publish = [], MergedTable._publish
+
+    def noting_publish(table, rows, *rest):
+        plans.append(plan_of(rows))
+        publish(table, rows, *rest)
+
+    monkeypatch.setattr(MergedTable, "_publish", noting_publish)
     table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, keys=["key"])
     table.update(0, spark.range(20_000).selectExpr("CAST(id AS STRING) AS key", "1L AS n"))
-    with overriding(spark, {REWRITE_BYTES_SETTING: "10000"}):
-        for version in (1, 2):
-            table.update(version, frame(spark, SCHEMA, [("7", 5)]))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["v0-0", "v1-1", "v1-2"]
-    assert rows_of(table.read().agg(F.count("*"), F.max("n"))) == [(20_000, 11)]
-    untouched_rows, _ = plan_of(table.read()).split("HashAggregate", 1)
-    assert "LeftAnti" in untouched_rows and "hashpartitioning" not in untouched_rows
-
-    table.compact()
-    assert {Path(path).name for path in table.superseded_folders()} == {"v0-0", "v1-1", "v1-2"}
-    assert rows_of(table.read_unmerged().agg(F.count("*"), F.max("n"))) == [(20_000, 11)]
+    for version in (1, 2):
+        table.update(version, frame(spark, SCHEMA, [("7", 5)]))
+
+    above_the_shuffle, _ = plans[-1].split("Exchange")
+    assert "Bucketed: true" in above_the_shuffle and "Exchange" not in plan_of(table.read())
+    (newest,) = tmp_path.glob("v2-*")
+    assert rows_of(spark.read.parquet(str(newest)).agg(F.count("*"), F.max("n"))) == [(20_000, 11)]
+    assert [Path(path).name[:2] for path in table.superseded_folders()] == ["v0", "v1"]
+    assert not spark.catalog.listTables(pattern="ratingyard*")
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "BUCKET_BYTES", 8_000)
+    table = MergedTable(spark, str(tmp_path), SCHEMA, add_up, keys=["key"])
+    for version, size in enumerate([10, 20_000, 5]):
+        table.update(version, spark.range(size).selectExpr("CAST(id AS STRING) AS key", "1L AS n"))
+    assert sorted(rows_of(table.read().groupBy("n").count())) == [(1, 19_990), (2, 5), (3, 5)]
+    assert len(table.read().inputFiles()) >= 4 * len(table.read(0).inputFiles())
 
 
 def test_a_repeated_batch_is_not_appended_again(spark, tmp_path):

@@ -66,10 +66,25 @@ def test_an_overwrite_that_fails_keeps_the_new_rows(spark, scattered, monkeypatc
     assert spark.table(scattered).count() == 9
 
     (copy,) = folder.glob("_replacement-*/rows")
-    catalog.replace_partitions(spark.read.parquet(str(copy)), scattered, warehouse.MONTH)
+    # The worst moment to stop is when the old partition is gone and the new one is not yet there.
+    drop_march = f"ALTER TABLE {scattered} DROP PARTITION (review_month = '2024-03')"
+    spark.sql(drop_march)
+    warehouse.restate_months(spark, scattered, "2024-03")
     assert sorted(rows_of(spark.table(scattered), "review_id")) == [(1,), (9,), (9,), (9,)]
     assert list(folder.glob("_replacement-*/rows")) == [copy]
 
+    spark.sql(drop_march)
+    warehouse.restate_months(spark, scattered, "2024-03")
+    assert set(rows_of(spark.table(scattered), "review_id")) == {(9,)}
+
+
+def test_a_stored_answer_is_replaced_only_by_a_whole_one(spark, table):
+    catalog.store_query(spark, "SELECT 1 AS a", {}, table)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        catalog.store_query(spark, "SELECT 1 / id AS b FROM range(2)", {}, table)
+    assert rows_of(spark.table(table)) == [(1,)]
+    assert rows_of(catalog.store_query(spark, "SELECT 'x' AS b", {}, table)) == [("x",)]
+
 
 def test_four_appends_are_compacted_into_one_file_per_month(spark, odd_dir):
     report = warehouse.compact_review_table(spark, odd_dir)
