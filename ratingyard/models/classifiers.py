@@ -31,7 +31,7 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
 
 def _train_and_reload(examples: DataFrame, model_dir: str) -> TextClassifier:
     train_classifier(unique_reviews(examples, "label", "text"), model_dir)
-    return TextClassifier.load(examples.sparkSession, model_dir)
+    return TextClassifier(examples.sparkSession, model_dir)
 
 
 def score_sentiment(reviews: DataFrame, output_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def score_sentiment(reviews: DataFrame, output_dir: str) -> DataFrame:
     is_example = F.col("label").isNotNull() & ~is_held_out()
     classifier = _train_and_reload(labelled.where(is_example), f"{output_dir}/model")
     others = unique_reviews(labelled.where(~is_example), "label", "text")
-    scored = classifier.with_probability(others, "1", "p_positive").drop("text")
+    scored = classifier.with_probability(others, "1", "p_positive")
     predictions = write_table(scored, f"{output_dir}/predictions")
     write_table(area_under_roc(predictions), f"{output_dir}/report")
     return predictions
@@ -59,9 +59,9 @@ def predict_categories(reviews: DataFrame, output_dir: str) -> DataFrame:
     examples = reviews.where(is_example).withColumn("label", category)
     classifier = _train_and_reload(examples, f"{output_dir}/model")
     others = unique_reviews(reviews.where(~is_example), "category", "text")
-    predicted = classifier.with_label(others, "predicted_category").drop("text")
+    predicted = classifier.with_label(others, "predicted_category")
     predictions = write_table(predicted, f"{output_dir}/predictions")
-    commonest = next(iter(classifier.labels), None)
+    commonest = classifier.commonest_label()
     report = predictions.where(has_category).agg(
         F.count("*").alias("n_held_out"),
         F.avg((category == F.col("predicted_category")).cast("int")).alias("accuracy"),

@@ -5,10 +5,6 @@ words, which makes long texts lean to the commonest label. This one smooths towa
 in all texts, so a word counts only as far as a label uses it more or less than the rest do.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Self
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.text import words
+from ratingyard.operators.ordered import number_rows
 from ratingyard.sources.stored import write_table
+from ratingyard.sources.workspace import stash
 
 WORD_BUCKETS = 2**18
-# The loaded model goes to every executor. Buckets are folded down to at most this many weights.
-MAX_WEIGHTS = 2**22
-MAX_LABELS = 2**14
+# Labels are scored in groups, so that no broadcast has more than this many weights.
+BROADCAST_WEIGHTS = 2**23
+# The best label so far, and the logarithms of its odds, of one wanted label's and of all labels'.
+_VERDICT_TYPE = "struct<label:string,best:double,wanted:double,total:double>"
 
 
-def _bucket(word: Column, n_buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(n_buckets))
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
 
 
 def _distinct_words() -> Column:
@@ -40,76 +39,79 @@ def train_classifier(examples: DataFrame, model_dir: str) -> None:
     word = F.col("word")
     counts = (
         examples.select("label", F.explode(F.array_append(_distinct_words(), "")).alias("word"))
-        .groupBy("label", F.when(word != "", _bucket(word, WORD_BUCKETS)).alias("bucket"))
+        .groupBy("label", F.when(word != "", _bucket(word)).alias("bucket"))
         .agg(F.count("*").alias("n"))
     )
     write_table(counts.withColumn("label", F.col("label").cast("string")), model_dir)
 
 
-@dataclass(frozen=True)
 class TextClassifier:
-    """A loaded model. ``labels`` are in order of falling frequency, and may be none at all."""
-
-    labels: list[str]
-    log_priors: np.ndarray
-    weights: np.ndarray
+    """A loaded model, which may have any number of labels, or none at all."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> Self:
-        """Turn the saved counts into one weight per label and bucket."""
+    def __init__(self, spark: SparkSession, model_dir: str):
         counts = spark.read.schema("label string, bucket int, n bigint").parquet(model_dir)
         is_size = F.col("bucket").isNull()
-        sizes = counts.where(is_size).orderBy(F.desc("n"), "label").take(MAX_LABELS + 1)
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"a text classifier takes at most {MAX_LABELS} different labels")
-        labels = [size.label for size in sizes]
-        n_buckets = min(WORD_BUCKETS, MAX_WEIGHTS >> max(len(labels) - 1, 0).bit_length())
-        folded = (
-            counts.where(~is_size)
-            .groupBy("label", (F.col("bucket") % n_buckets).alias("bucket"))
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-        )
-        observed = np.zeros((len(labels), n_buckets))
-        rows = pc.index_in(folded["label"], pa.array(labels, pa.string())).to_numpy()
-        observed[rows, folded["bucket"].to_numpy()] = folded["n"].to_numpy()
-        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
-        weights = np.log((observed + 1) / (expected + 1)).astype(np.float32)
-        return cls(labels, np.log([size.n for size in sizes]), weights)
+        self._counts = counts.where(~is_size)
+        self._labels, self._n_labels = number_rows(counts.where(is_size), [F.desc("n"), "label"], "no")
+        usage = self._counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+        # Weights are kept for the buckets in use. All others share a last place, whose weight is 0.
+        self._places = np.full(WORD_BUCKETS, len(usage), np.int32)
+        self._places[usage["bucket"].to_numpy()] = np.arange(len(usage))
+        self._shares = np.append(usage["n"].to_numpy() / max(usage["n"].to_numpy().sum(), 1), 0)
+
+    def commonest_label(self) -> str | None:
+        """The label of the most examples; nothing if there were none."""
+        return next((row.label for row in self._labels.where("no = 0").collect()), None)
 
     def with_label(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest label of each row's ``text``; null if nothing was learned."""
-        if not self.labels:
-            return rows.withColumn(name, F.lit(None).cast("string"))
-        labels = pa.array(self.labels)
-        best = self._decide(rows, "string", lambda scores: labels.take(scores.argmax(axis=0)))
-        return rows.withColumn(name, best)
+        """Replace ``text`` by its likeliest label; null if nothing was learned."""
+        return self._judged(rows, None).withColumn(name, F.col("_verdict.label")).drop("_verdict")
 
     def with_probability(self, rows: DataFrame, label: str, name: str) -> DataFrame:
-        """Add the probability that each row's ``text`` has ``label``; a half if untrained."""
-        if label not in self.labels:
-            return rows.withColumn(name, F.lit(0.0 if self.labels else 0.5))
-        index = self.labels.index(label)
-
-        def probability(scores: np.ndarray) -> pa.Array:
-            odds = np.exp(scores - scores.max(axis=0))
-            return pa.array(odds[index] / odds.sum(axis=0))
-
-        return rows.withColumn(name, self._decide(rows, "double", probability))
-
-    def _decide(
-        self, rows: DataFrame, result_type: str, decide: Callable[[np.ndarray], pa.Array]
-    ) -> Column:
-        """Apply ``decide`` to the log scores of each batch of texts, labels by texts."""
-        weights = rows.sparkSession.sparkContext.broadcast(self.weights)
-        log_priors = self.log_priors
-
-        @F.arrow_udf(result_type)
-        def score(texts: pa.Array) -> pa.Array:
-            buckets = texts.flatten().to_numpy()
+        """Replace ``text`` by the probability that it has ``label``; a half if untrained."""
+        chance = F.exp(F.col("_verdict.wanted") - F.col("_verdict.total"))
+        judged = self._judged(rows, label)
+        return judged.withColumn(name, chance if self._n_labels else F.lit(0.5)).drop("_verdict")
+
+    def _judged(self, rows: DataFrame, wanted: str | None) -> DataFrame:
+        """Replace ``text`` by a ``_verdict``, which one pass for each group of labels improves."""
+        buckets = F.transform(_distinct_words(), _bucket)
+        undecided = F.struct(F.lit(None), *[F.lit(-np.inf)] * 3).cast(_VERDICT_TYPE)
+        rows = rows.withColumns({"_buckets": buckets, "_verdict": undecided}).drop("text")
+        group_size = BROADCAST_WEIGHTS // len(self._shares)
+        for first in range(0, self._n_labels, group_size):
+            group = self._labels.where(F.col("no").between(first, first + group_size - 1))
+            rows = stash(rows) if first else rows
+            rows = rows.withColumn("_verdict", self._improved_verdict(group, wanted))
+        return rows.drop("_buckets")
+
+    def _weights(self, group: DataFrame, labels: pa.Array) -> np.ndarray:
+        counts = self._counts.join(group.select("label"), "label", "left_semi").toArrow()
+        observed = np.zeros((len(labels), len(self._shares)))
+        rows = pc.index_in(counts["label"], labels).to_numpy()
+        observed[rows, self._places[counts["bucket"].to_numpy()]] = counts["n"].to_numpy()
+        expected = np.outer(observed.sum(axis=1), self._shares)
+        return np.log((observed + 1) / (expected + 1)).astype(np.float32)
+
+    def _improved_verdict(self, group: DataFrame, wanted: str | None) -> Column:
+        sizes = group.toArrow().sort_by("no")
+        labels = sizes["label"].combine_chunks()
+        loaded = labels, np.log(sizes["n"].to_numpy()), self._places, self._weights(group, labels)
+        shared = group.sparkSession.sparkContext.broadcast(loaded)
+
+        @F.arrow_udf(_VERDICT_TYPE)
+        def improve(texts: pa.Array, verdicts: pa.Array) -> pa.Array:
+            names, log_priors, places, weights = shared.value
+            uses = places[texts.flatten().to_numpy()]
             owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-            sums = [np.bincount(owners, label[buckets], len(texts)) for label in weights.value]
-            return decide(np.stack(sums) + log_priors[:, np.newaxis])
-
-        n_buckets = self.weights.shape[1]
-        return score(F.transform(_distinct_words(), lambda word: _bucket(word, n_buckets)))
+            best, own, total = (verdicts.field(n).to_numpy() for n in ("best", "wanted", "total"))
+            winners = np.full(len(texts), -1)
+            for number, name in enumerate(names.to_pylist()):
+                scores = np.bincount(owners, weights[number, uses], len(texts)) + log_priors[number]
+                winners[scores > best] = number
+                best, total = np.maximum(best, scores), np.logaddexp(total, scores)
+                own = scores if name == wanted else own
+            label = pc.coalesce(names.take(pa.array(winners, mask=winners < 0)), verdicts.field("label"))
+            return pa.StructArray.from_arrays([label, best, own, total], fields=list(verdicts.type))
+
+        return improve("_buckets", "_verdict")

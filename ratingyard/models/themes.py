@@ -1,41 +1,38 @@
-"""Discovering what reviews talk about, by latent Dirichlet allocation."""
+"""Discovering what reviews talk about, by latent Dirichlet allocation.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+The weights of words in themes are a table, so the vocabulary has no limit. Reviews are dealt into
+blocks of bounded size, and a block is joined with the weights of only its own words. Training is
+online variational Bayes (Hoffman, Blei and Bach, 2010) over disjoint parts of the reviews, so every
+review is learned from exactly once.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.text import words
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.rows import on_all_cores, unique_reviews
-from ratingyard.sources.stored import write_table
+from ratingyard.operators.rows import on_all_cores, top_per_group, unique_reviews
+from ratingyard.sources.stored import write_tables
 from ratingyard.sources.tables import load_table
-from ratingyard.sources.workspace import new_folder, stash
+from ratingyard.sources.workspace import LoopState, new_folder
 
-# The model goes to every task and has one weight per theme and word, so this bounds its size.
-VOCABULARY_SIZE = 10_000
 # A word in fewer reviews says too little; one in a greater share of them belongs to every theme.
 MIN_REVIEWS = 5
 MAX_SHARE = 0.1
 LEADING_WORDS = 10
-# Online training takes this many steps, each on this share of the reviews: one pass in all.
-N_STEPS = 20
-STEP_SHARE = 0.05
-
-
-def choose_vocabulary(texts: DataFrame, max_reviews: float) -> list[str]:
-    """The most used of the ``words`` that are not rare, everywhere or English function words."""
-    n_reviews = F.col("n_reviews")
-    function_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    telling = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_reviews"))
-        .where(n_reviews.between(MIN_REVIEWS, max_reviews))
-    )
-    most_used = telling.orderBy(n_reviews.desc(), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in most_used if row.word not in function_words]
+N_STEPS = 8
+# The words of one block's reviews. A task needs a few numbers for each of them and each theme.
+BLOCK_WORDS = 2**19
+# A smaller block is not worth a core of its own.
+MIN_BLOCK_WORDS = 2**16
+MIX_ITERATIONS = 25
 
 
 def discover_themes(
@@ -47,46 +44,123 @@ def discover_themes(
 ) -> tuple[DataFrame, DataFrame]:
     """Store ``themes`` with their leading words, and ``mixes`` with each review's share of each.
 
-    ``theme_mix`` is indexed by theme and adds up to one. It is null, as is ``theme``, the review's
-    strongest one, for a review without any word of the vocabulary.
+    All words count that are not rare, everywhere or English function words. ``theme_mix`` is indexed
+    by theme and adds up to one. It is null, as is ``theme``, the review's strongest one, for a
+    review without any such word.
     """
-    spark = reviews.sparkSession
+    texts = _stored_words(reviews, seed)
+    n_reviews, n_words = texts.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    lots = (F.xxhash64(F.lit(seed), F.lit(theme), "word") for theme in range(n_themes))
+    nearly_even = F.array(*(1 + 0.2 * lot / 2.0**63 for lot in lots))
+    sums = F.array(*(F.sum(F.col("weights")[theme]) for theme in range(n_themes)))
+    vocabulary = _telling_words(texts, max_share * n_reviews)
+    model = LoopState(vocabulary.withColumn("weights", nearly_even), sums)
+
+    for step in range(N_STEPS):
+        rate, part = (step + 2) ** -0.5, texts.where(F.col("step") == step)
+        counts = _per_block(
+            part, n_words / N_STEPS, model, _expected_counts, "word string, weights array<double>"
+        )
+        blend = _scaled(model.rows, 1 - rate, rate / n_themes).union(_scaled(counts, rate * N_STEPS))
+        model.advance(blend.groupBy("word").agg(sums.alias("weights")))
+
+    mixes = _per_block(texts, n_words, model, _mixes, "review_id bigint, theme_mix array<double>")
+    strongest = (F.array_position("theme_mix", F.array_max("theme_mix")) - 1).cast("int")
+    mixes = mixes.select("review_id", strongest.alias("theme"), "theme_mix")
+    themes, mixes = write_tables({"themes": _describe(model.rows), "mixes": mixes}, output_dir)
+    return themes, mixes
+
+
+def _stored_words(reviews: DataFrame, seed: int) -> DataFrame:
+    """Each review's ``words``, in one folder for each ``step`` of the training."""
     tokens = words(F.coalesce("text", F.lit(""))).alias("words")
-    texts = unique_reviews(reviews, "text").select("review_id", tokens)
-    vocabulary = choose_vocabulary(texts, max_share * unique_reviews(reviews).count())
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        counted = on_all_cores(stash(counter.transform(texts).drop("words")))
-        model = LDA(
-            k=n_themes,
-            seed=seed,
-            maxIter=N_STEPS,
-            subsamplingRate=STEP_SHARE,
-            # The default learning rate is meant for thousands of steps.
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        ).fit(counted)
-        themes = _describe(model, vocabulary)
-        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    else:
-        themes = spark.createDataFrame([], "theme int, theme_words array<string>")
-        mixes = texts.withColumn("mix", F.lit(None).cast("array<double>"))
-
-    mix = F.when(F.array_max("mix") > 0, F.col("mix"))
-    strongest = (F.array_position(mix, F.array_max("mix")) - 1).cast("int")
-    mixes = mixes.select("review_id", strongest.alias("theme"), mix.alias("theme_mix"))
-    return write_table(themes, f"{output_dir}/themes"), write_table(mixes, f"{output_dir}/mixes")
-
-
-def _describe(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    # Words hold no spaces, and one literal is far cheaper to plan than thousands.
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    return model.describeTopics(LEADING_WORDS).select(
-        F.col("topic").alias("theme"),
-        F.transform("termIndices", lambda index: F.get(known, index)).alias("theme_words"),
+    step = F.pmod(F.hash(F.lit(seed), "review_id"), F.lit(N_STEPS))
+    texts = unique_reviews(on_all_cores(reviews.select("review_id", "text")), tokens)
+    texts, path = texts.withColumn("step", step), new_folder(reviews.sparkSession, "words")
+    texts.write.partitionBy("step").parquet(path)
+    return reviews.sparkSession.read.schema(texts.schema).parquet(path)
+
+
+def _telling_words(texts: DataFrame, max_reviews: float) -> DataFrame:
+    return (
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(MIN_REVIEWS, max_reviews))
+        .select("word")
+    )
+
+
+def _scaled(rows: DataFrame, factor: float, added: float = 0.0) -> DataFrame:
+    return rows.withColumn("weights", F.transform("weights", lambda weight: factor * weight + added))
+
+
+def _per_block(
+    texts: DataFrame,
+    n_words: float,
+    model: LoopState,
+    report: Callable[["_Block"], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Infer the mixes of ``texts``, which have about ``n_words``, and report on each block."""
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_words / BLOCK_WORDS), min(int(n_words // MIN_BLOCK_WORDS), n_cores), 1)
+    block: Column = F.pmod(F.xxhash64("review_id"), F.lit(n_blocks)).cast("int").alias("block")
+    needed = texts.select(block, F.explode("words").alias("word")).distinct()
+    sides = texts.select(block, "review_id", "words"), needed.join(model.rows, "word")
+    reviews, weights = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
+    totals = np.array(model.measured, np.float64)
+    return reviews.cogroup(weights).applyInArrow(
+        lambda own, known: report(_Block(own, known, totals)), schema
     )
 
 
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """Two steps of the digamma function's recurrence, and then its asymptotic series."""
+    return (values + 1.5 + 1 / (24 * (values + 1.5))) * np.exp(-1 / values - 1 / (values + 1))
+
+
+class _Block:
+    """Some reviews' mixes of themes, and the ``shares`` of themes in each use of a known word."""
+
+    def __init__(self, reviews: pa.Table, known: pa.Table, totals: np.ndarray):
+        self.review_ids, self.words = reviews["review_id"], known["word"]
+        numbers = pc.index_in(pc.list_flatten(reviews["words"]), self.words.combine_chunks())
+        self.uses = numbers.drop_null().to_numpy()
+        owners = pc.list_parent_indices(reviews["words"]).filter(numbers.is_valid()).to_numpy()
+        self.rows, firsts, sizes = np.unique(owners, return_index=True, return_counts=True)
+
+        weights = pc.list_flatten(known["weights"]).to_numpy().reshape(-1, len(totals))
+        affinities = _exp_digamma(weights) / _exp_digamma(totals)
+        affinities /= affinities.sum(axis=1, keepdims=True)
+        affinities = affinities.T.astype(np.float32).take(self.uses, axis=1)
+        self.mixes = np.ones((len(totals), len(self.rows)), np.float32)
+        for _ in range(MIX_ITERATIONS):
+            self.shares = np.repeat(_exp_digamma(self.mixes), sizes, axis=1) * affinities
+            self.shares /= self.shares.sum(axis=0) + np.finfo(np.float32).tiny
+            self.mixes = 1 / len(totals) + np.add.reduceat(self.shares, firsts, axis=1)
+
+
+def _expected_counts(block: _Block) -> pa.Table:
+    counts = np.transpose([np.bincount(block.uses, own, len(block.words)) for own in block.shares])
+    return pa.table({"word": block.words, "weights": pa.array(list(counts), pa.list_(pa.float64()))})
+
+
+def _mixes(block: _Block) -> pa.Table:
+    mixes = block.mixes.astype(np.float64)
+    by_row = dict(zip(block.rows, (mixes / mixes.sum(axis=0)).T))
+    listed = pa.array(map(by_row.get, range(len(block.review_ids))), pa.list_(pa.float64()))
+    return pa.table({"review_id": block.review_ids, "theme_mix": listed})
+
+
+def _describe(model: DataFrame) -> DataFrame:
+    weights = model.select("word", F.posexplode("weights").alias("theme", "weight"))
+    leading = top_per_group(weights, ["theme"], [F.desc("weight"), "word"], LEADING_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("theme").agg(in_order.alias("theme_words"))
+
+
 def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's mix of themes, with its strongest theme and that theme's leading words."""
     reviews = load_table(spark, data_dir, "reviews")
