@@ -8,6 +8,11 @@ its busiest few people as its *hubs*, and the people whom two items share fall i
   that have the same set of hubs can be among anyone's top neighbours.
 * All others. These are paired, but each is either not busy, or is outranked by all hubs of one of
   the two items. The very busiest people are outranked nowhere and so cost no pairs at all.
+
+That leaves crowds: many items that all have the same busy people, more of them than fit as hubs.
+Only the first few items of a crowd can be anyone's top neighbours through those people alone. The
+others *follow* its first item. Their busy people are left out of the pairing and are counted once
+for the whole crowd.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +40,11 @@ def top_neighbours(
     """
     people = pairs.groupBy("reviewer").agg(F.count("*").alias("n_items"))
     linking = stash(lookup_join(pairs, people.where(F.col("n_items") > 1), ["reviewer"]))
+    is_busy = F.col("n_items") > busy_items
+    followers = stash(_followers(linking.where(is_busy), n_neighbours + 1))
+    if has_crowds := not followers.isEmpty():
+        marked = lookup_join(linking, followers, ["item"], "left")
+        linking = stash(marked.where(F.col("leader").isNull() | ~is_busy).drop("leader"))
     items = stash(_describe_items(pairs, linking, min_common, busy_items))
     described = lookup_join(linking, items.select("card.item", "card"), ["item"])
 
@@ -57,17 +67,21 @@ def top_neighbours(
             (F.count("*") + F.max("n_common")).alias("n_common"),
             F.max("size_product").alias("size_product"),
         )
-        .where(F.col("n_common") >= min_common)
-        .select(
-            F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other_item"),
-            "n_common",
-            "size_product",
-        )
     )
-    by_hubs = _first_items_with_same_hubs(items, n_neighbours + 1, min_common).select(columns)
-    # A pair that was found both ways has its full count only among the counted ones.
+    unpaired = _first_items_with_same_hubs(items, n_neighbours + 1, min_common).select(columns)
+    if has_crowds:
+        overlaps = stash(_crowd_overlaps(linking.where(is_busy), followers))
+        counted = _with_crowds_counted(stash(counted), followers, overlaps)
+        nearest = top_per_group(
+            overlaps, ["leader"], [F.desc("n_busy"), "other_item"], n_neighbours, "rank"
+        ).where(F.col("n_busy") >= min_common)
+        unpaired = unpaired.unionByName(_lists_of_followers(followers, nearest, items))
+    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other_item")
+    # A pair that was found in two ways has its full count only among the counted ones.
     candidates = (
-        counted.unionByName(by_hubs)
+        counted.where(F.col("n_common") >= min_common)
+        .select(both_ways, "n_common", "size_product")
+        .unionByName(unpaired)
         .groupBy("item", "other_item", "size_product")
         .agg(F.max("n_common").alias("n_common"))
     )
@@ -81,6 +95,73 @@ def top_neighbours(
     )
 
 
+def _followers(busy: DataFrame, n_first: int) -> DataFrame:
+    """Each ``item`` beyond the ``n_first`` smallest of a crowd, with the smallest as ``leader``.
+
+    A set of people is recognised by its size and two 64-bit sums of hashes.
+    """
+    hashes = (F.bit_xor(F.xxhash64(F.lit(salt), "reviewer")) for salt in (1, 2))
+    crowded = stash(
+        busy.groupBy("item")
+        .agg(F.array(F.count("*"), *hashes).alias("crowd"))
+        .where(F.col("crowd")[0] > HUBS_PER_ITEM)
+    )
+    first = (
+        top_per_group(crowded, ["crowd"], ["item"], n_first, "rank")
+        .groupBy("crowd")
+        .agg(F.min("item").alias("leader"), F.max("item").alias("last"))
+    )
+    return lookup_join(crowded, first, ["crowd"]).where("item > last").select("item", "leader")
+
+
+def _crowd_overlaps(busy: DataFrame, followers: DataFrame) -> DataFrame:
+    """The ``n_busy`` people whom each ``leader`` shares with any ``other_item``, itself included."""
+    leaders = followers.select(F.col("leader").alias("item")).distinct()
+    members = lookup_join(busy, leaders, ["item"], "left_semi")
+    return (
+        members.select("reviewer", _every_lane(), F.col("item").alias("leader"))
+        .join(busy.select("reviewer", _own_lane(), "item"), ["reviewer", "lane"])
+        .groupBy("leader", F.col("item").alias("other_item"))
+        .agg(F.count("*").alias("n_busy"))
+    )
+
+
+def _with_crowds_counted(counted: DataFrame, followers: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Add the busy people to the counts of pairs in which an item is a follower."""
+    for side in ("first", "second"):
+        counted = lookup_join(counted, followers.toDF(side, f"{side}_leader"), [side], "left")
+    other = F.when(F.col("first_leader").isNull(), F.col("first")).otherwise(
+        F.coalesce("second_leader", "second")
+    )
+    keys = {"leader": F.coalesce("first_leader", "second_leader"), "other_item": other}
+    completed = lookup_join(stash(counted.withColumns(keys)), overlaps, list(keys), "left")
+    return completed.withColumn("n_common", F.col("n_common") + F.coalesce("n_busy", F.lit(0)))
+
+
+def _lists_of_followers(followers: DataFrame, nearest: DataFrame, items: DataFrame) -> DataFrame:
+    """Each follower with the items that are ``nearest`` to its crowd by busy people alone."""
+    sizes = items.select("card.item", "card.n_people")
+    theirs = lookup_join(nearest, sizes.toDF("other_item", "n_theirs"), ["other_item"])
+    return lookup_join(followers.join(sizes, "item"), theirs, ["leader"], like=followers).select(
+        "item",
+        "other_item",
+        F.col("n_busy").alias("n_common"),
+        (F.col("n_people").cast("double") * F.col("n_theirs")).alias("size_product"),
+    )
+
+
+def _n_lanes() -> Column:
+    return F.ceil(F.col("n_items") / ITEMS_PER_LANE).cast("int")
+
+
+def _every_lane() -> Column:
+    return F.explode(F.sequence(F.lit(0), _n_lanes() - 1)).alias("lane")
+
+
+def _own_lane() -> Column:
+    return F.pmod(F.hash("item"), _n_lanes()).alias("lane")
+
+
 def _describe_items(
     pairs: DataFrame, linking: DataFrame, min_common: int, busy_items: int
 ) -> DataFrame:
@@ -109,15 +190,10 @@ def _paired_items(described: DataFrame) -> DataFrame:
     def is_hub(card: str) -> Column:
         return F.array_contains(F.col(card)["hubs"], F.col("reviewer"))
 
-    n_lanes = F.ceil(F.col("n_items") / ITEMS_PER_LANE).cast("int")
     seekers = described.where(~is_hub("card")).select(
-        "reviewer",
-        F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane"),
-        F.col("card").alias("mine"),
-    )
-    partners = described.select(
-        "reviewer", F.pmod(F.hash("item"), n_lanes).alias("lane"), F.col("card").alias("theirs")
+        "reviewer", _every_lane(), F.col("card").alias("mine")
     )
+    partners = described.select("reviewer", _own_lane(), F.col("card").alias("theirs"))
     # Two seekers find each other twice; the smaller one keeps the pair.
     return seekers.join(partners.hint("shuffle_merge"), ["reviewer", "lane"]).where(
         is_hub("theirs") | (F.col("mine.item") < F.col("theirs.item"))
