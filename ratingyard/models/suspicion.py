@@ -33,13 +33,25 @@ CIRCUMSTANTIAL_SIGNS = ("outlying", "unverified", "fresh_account", "voted_down")
 MAX_CIRCUMSTANTIAL_EVIDENCE = 1.0
 
 
+def _with_burst_means(rows: DataFrame, rated: DataFrame) -> DataFrame:
+    """Add ``burst_mean`` to the reviews of an item and day on which ``rated`` has a burst."""
+    bursts = burst_days(rated).select("item", "review_day", F.col("avg_rating").alias("burst_mean"))
+    return lookup_join(rows, bursts, ["item", "review_day"], "left", like=rated)
+
+
+def _in_campaign() -> Column:
+    """Whether a rating is an extreme one in a burst of nearly nothing else."""
+    rating = F.col("rating")
+    follows_burst = F.abs(rating - F.col("burst_mean")) <= CAMPAIGN_STARS
+    return rating.isin(MIN_STARS, MAX_STARS) & follows_burst
+
+
 def _signs() -> dict[str, Column]:
     """Each warning sign, and the condition under which a review shows it."""
     rating = F.col("rating")
     account_age = micros_between("joined_at", "ts")
-    follows_burst = F.abs(rating - F.col("burst_mean")) <= CAMPAIGN_STARS
     return {
-        "in_campaign": rating.isin(MIN_STARS, MAX_STARS) & follows_burst,
+        "in_campaign": _in_campaign(),
         "copied_text": F.col("n_same_text") > 1,
         "self_voted": F.col("praised_by_author"),
         "outlying": F.abs(rating - F.col("item_mean")) >= OUTLIER_STARS,
@@ -51,7 +63,6 @@ def _signs() -> dict[str, Column]:
 
 def _with_context(rated: DataFrame, votes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each review with what the signs need to know about its item, text, account and votes."""
-    bursts = burst_days(rated).select("item", "review_day", F.col("avg_rating").alias("burst_mean"))
     item_means = mean_rating(rated, ["item"]).select("item", F.col("avg_rating").alias("item_mean"))
     copies = (
         rated.groupBy("text_hash")
@@ -69,7 +80,7 @@ def _with_context(rated: DataFrame, votes: DataFrame, accounts: DataFrame) -> Da
 
     rows = rated.join(balances, "review_id", "left").join(praise, ["review_id", "reviewer"], "left")
     rows = lookup_join(rows, item_means, ["item"], "left", like=rated)
-    rows = lookup_join(rows, bursts, ["item", "review_day"], "left", like=rated)
+    rows = _with_burst_means(rows, rated)
     rows = lookup_join(rows, copies, ["text_hash"], "left", like=rated)
     return lookup_join(rows, joined, ["reviewer"], "left", like=rated)
 
@@ -122,12 +133,17 @@ def suspicious_reviewer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_without_suspects(reviews: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each category's mean star rating, with and without the people whom ``scores`` flag."""
+    """Each category's mean star rating, with and without the ratings that cannot be trusted.
+
+    Those are all ratings of the people whom ``scores`` flag, and anyone's ratings in a campaign.
+    One rating says too little to flag a person, but the burst as a whole is evidence against it.
+    """
     suspects = scores.where("is_suspicious").select("reviewer", "is_suspicious")
-    rated = rated_reviews(reviews, optional=["category", "reviewer"])
-    is_trusted = F.col("is_suspicious").isNull()
+    rated = rated_reviews(reviews, optional=["category", "reviewer", "item", "ts"])
+    rated = stash(rated.withColumn("review_day", utc_date("ts")))
+    is_trusted = ~F.coalesce("is_suspicious", _in_campaign(), F.lit(False))
     return (
-        lookup_join(rated, suspects, ["reviewer"], "left", like=reviews)
+        lookup_join(_with_burst_means(rated, rated), suspects, ["reviewer"], "left", like=rated)
         .groupBy("category")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -139,6 +155,6 @@ def rate_without_suspects(reviews: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def trusted_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each category's mean moves when suspicious people's ratings are left out."""
+    """How far each category's mean moves when campaigns and suspicious people are left out."""
     scores = suspicious_reviewer_scores(spark, data_dir)
     return rate_without_suspects(load_table(spark, data_dir, "reviews"), scores)

@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingyard.models import classifiers, ratings, recommendations, segments, suspicion, themes
+from ratingyard.models import (
+    classifiers,
+    naive_bayes,
+    ratings,
+    recommendations,
+    segments,
+    suspicion,
+    themes,
+)
 from ratingyard.models.holdout import is_held_out
 from ratingyard.sources.tables import load_table
 from tests.build import at, frame, rows_of
@@ -121,7 +129,7 @@ def test_planted_themes_are_found(spark, tmp_path):
     draw = random.Random(0)
     rows = [(n, " ".join(["the", *draw.choices(planted[n % 2], k=8)])) for n in range(600)]
     texts = frame(spark, "review_id bigint, text string", [*rows, (-1, None), (-2, "unheard")])
-    found, mixes = themes.discover_themes(texts, str(tmp_path), n_themes=2, max_share=0.9)
+    found, mixes = themes.discover_themes(texts, f"{tmp_path}/out", n_themes=2, max_share=0.9)
 
     leading = {theme: set(words[:4]) for theme, words in rows_of(found)}
     assert mixes.count() == 602
@@ -133,6 +141,45 @@ def test_planted_themes_are_found(spark, tmp_path):
             assert sum(mix) == pytest.approx(1)
 
 
+def test_a_theme_is_found_whose_words_are_rarer_than_ten_thousand_others(spark, tmp_path):
+    draw, rare = random.Random(1), [f"rare{n}" for n in range(30)]
+    common = [f"w{n}" for n in range(10_500)]
+    rows = [(n, " ".join(draw.sample(common, 3_500))) for n in range(200)]
+    rows += [(-n, " ".join(draw.choices(rare, k=3_000))) for n in range(1, 25)]
+    texts = frame(spark, "review_id bigint, text string", rows)
+    found, _ = themes.discover_themes(texts, f"{tmp_path}/out", n_themes=3, max_share=0.9)
+    assert any(set(words) <= set(rare) for _, words in rows_of(found))
+
+
+def test_labels_are_scored_alike_in_one_group_or_several(spark, tmp_path, monkeypatch):
+    rows = [(f"label {n}", f"word{n} word{n + 1} shared") for n in range(5) for _ in range(9 - n)]
+    examples = frame(spark, "label string, text string", rows)
+    naive_bayes.train_classifier(examples, f"{tmp_path}/model")
+    classifier, results = naive_bayes.TextClassifier(spark, f"{tmp_path}/model"), []
+    for n_weights in (10**6, 16):
+        monkeypatch.setattr(naive_bayes, "BROADCAST_WEIGHTS", n_weights)
+        assert all(true == found for true, found in rows_of(classifier.with_label(examples, "found")))
+        results.append(rows_of(classifier.with_probability(examples, "label 3", "chance")))
+    assert_same_rows(*results)
+
+
+def test_a_burst_by_existing_accounts_is_kept_out_of_the_means(spark, sample_dir, reviews):
+    # A campaign made up for the test: thirty known people praise one item in their own words.
+    accounts = load_table(spark, sample_dir, "reviewers")
+    fake = [
+        (-n, "Planted", 5.0, person, "pushed", at(minutes=n), f"My own praise, number {n}.", True)
+        for n, (person,) in enumerate(rows_of(accounts, "reviewer")[:30])
+    ]
+    honest = [(-99 - n, "Planted", 2.0, None, "pushed", at(days=-n)) for n in range(1, 5)]
+    mixed = reviews.unionByName(frame(spark, "reviews", fake + honest))
+    scores = suspicion.score_people(mixed, load_table(spark, sample_dir, "review_votes"), accounts)
+    means = {name: rest for name, *rest in rows_of(suspicion.rate_without_suspects(mixed, scores))}
+
+    assert means.pop("Planted")[2:] == [30, 2.0]
+    n_ratings, _, n_excluded, _ = zip(*means.values())
+    assert sum(n_excluded) <= 0.02 * sum(n_ratings)
+
+
 def test_a_planted_ring_is_flagged_and_kept_out_of_the_means(spark, sample_dir, reviews):
     # A campaign made up for the test: twelve accounts praise the same items in the same words.
     ring = [f"ring {n}" for n in range(12)]
