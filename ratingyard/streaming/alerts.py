@@ -6,6 +6,7 @@ open runs that the batch before left behind.
 
 Reviews of one instant are ordered by id, and the next batch may bring more of them. So an alert is
 appended only once the stream has moved past its instant; until then it waits with the open runs.
+When the input has ended, ``append_waiting_alerts`` appends the last ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -14,23 +15,25 @@ from pyspark.sql import functions as F
 from ratingyard.functions.ratings import has_stars, is_low_rating
 from ratingyard.operators.ordered import scan_in_order
 from ratingyard.operators.rows import having
+from ratingyard.sources.replay import TableReplay
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import cached, stashed
-from ratingyard.streaming.run import StreamRun, replay_through
+from ratingyard.streaming.run import StreamRun, new_run
 
 _REVIEW_SCHEMA = "review_id bigint, item string, ts timestamp, is_low boolean"
+_OPEN_RUN_SCHEMA = f"{_REVIEW_SCHEMA}, run_start_ts timestamp"
 _ALERT_SCHEMA = "review_id bigint, item string, run_start_ts timestamp, alert_ts timestamp"
 
 
 def raise_low_rating_alerts(reviews: DataFrame, run: StreamRun, run_length: int = 3) -> DataFrame:
     """Append one row to ``alerts`` for each run of ``run_length`` or more low ratings of an item.
 
-    Returns those alerts and any that wait at the newest instant. Reviews from before that instant,
-    which are copies or break the stream's order, are set aside in ``out_of_order``.
+    Returns the stored alerts. Reviews from before the newest instant of the earlier batches, which
+    are copies or break the stream's order, are set aside in ``out_of_order``.
     """
     alerts = run.batch_table("alerts", _ALERT_SCHEMA)
     out_of_order = run.batch_table("out_of_order", _REVIEW_SCHEMA)
-    open_runs = run.batch_table("open_runs", f"{_REVIEW_SCHEMA}, run_start_ts timestamp")
+    open_runs = run.batch_table("open_runs", _OPEN_RUN_SCHEMA)
 
     def detect(batch: DataFrame, batch_no: int) -> None:
         carried = open_runs.read_batch(batch_no - 1).drop("run_start_ts")
@@ -39,13 +42,31 @@ def raise_low_rating_alerts(reviews: DataFrame, run: StreamRun, run_length: int
             out_of_order.append(batch_no, batch.where(was_settled))
             known = carried.unionByName(batch.where(~was_settled))
             with stashed(_scan_runs(known, run_length)) as scanned:
-                alerts.append(batch_no, _alerts(scanned.where(F.col("is_settled") & ~was_settled)))
+                due = _alerts(scanned.where(F.col("is_settled") & ~was_settled))
+                sent = alerts.read().withColumnRenamed("alert_ts", "ts").where(~was_settled)
+                alerts.append(2 * batch_no, due.join(sent, "review_id", "left_anti"))
                 open_runs.append(batch_no, scanned.where("is_open").drop("is_settled", "is_open"))
 
     usable = having(reviews.where(has_stars()), "item", "ts").withColumn("is_low", is_low_rating())
     run.each_batch(usable.select("review_id", "item", "ts", "is_low"), detect)
-    last = open_runs.read_batch(open_runs.last_batch())
-    return alerts.read().unionByName(_alerts(last.where(~_is_before_newest(last))))
+    return alerts.read()
+
+
+def append_waiting_alerts(run: StreamRun) -> DataFrame:
+    """At the end of the input, append the alerts of its last instant; return all stored alerts.
+
+    The stream's batches have the even numbers of ``alerts`` and this step the odd ones. No alert is
+    appended twice if the step is repeated or the stream goes on after all.
+    """
+    alerts = run.batch_table("alerts", _ALERT_SCHEMA)
+    open_runs = run.batch_table("open_runs", _OPEN_RUN_SCHEMA)
+    if (batch_no := open_runs.last_batch()) >= 0:
+        last = open_runs.read_batch(batch_no)
+        is_waiting = ~_is_before_newest(last)
+        sent = alerts.read().withColumnRenamed("alert_ts", "ts").where(is_waiting)
+        due = _alerts(last.where(is_waiting))
+        alerts.append(2 * batch_no + 1, due.join(sent, "review_id", "left_anti"))
+    return alerts.read()
 
 
 def _is_before_newest(rows: DataFrame) -> Column:
@@ -88,7 +109,10 @@ def _alerts(scanned: DataFrame) -> DataFrame:
 def stream_low_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time an item got three low ratings in a row."""
     reviews = load_table(spark, data_dir, "reviews").select("review_id", "item", "rating", "ts")
-    return replay_through(raise_low_rating_alerts, reviews, F.unix_micros("ts"))
+    replay, run = TableReplay(reviews, F.unix_micros("ts")), new_run(spark)
+    for _ in replay:
+        raise_low_rating_alerts(replay.stream(), run)
+    return append_waiting_alerts(run)
 
 
 LOW_RATING_RUNS_SQL = """

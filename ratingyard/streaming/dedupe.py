@@ -23,14 +23,15 @@ class Horizon(NamedTuple):
 
 
 def drop_copies(
-    stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None
+    stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None, floods: bool = False
 ) -> DataFrame:
     """Pass on the first row with each key, across batches and restarts.
 
     Without a ``horizon`` every key is remembered for good, which is the only way to be exact for
-    any lateness. With one, old keys are forgotten and rows from beyond it are dropped.
+    any lateness. With one, old keys are forgotten and rows from beyond it are dropped. Set
+    ``floods`` if copies of one row can be a large share of a batch; it costs a trip through Python.
     """
-    thinned = _drop_nearby_copies(stream, list(keys))
+    thinned = _drop_nearby_copies(stream, list(keys)) if floods else stream
     if horizon is None:
         return thinned.dropDuplicates(list(keys))
     bounded = thinned.withWatermark(horizon.column, interval(horizon.delay))
@@ -53,10 +54,11 @@ def _drop_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def store_unique_reviews(
-    reviews: DataFrame, run: StreamRun, horizon: Horizon | None = None
+    reviews: DataFrame, run: StreamRun, horizon: Horizon | None = None, floods: bool = False
 ) -> DataFrame:
     """Append each review once to the table ``reviews``, however often it is delivered."""
-    unique = drop_copies(reviews.select(*RECORD_FIELDS, "arrived_at"), ["review_id"], horizon)
+    records = reviews.select(*RECORD_FIELDS, "arrived_at")
+    unique = drop_copies(records, ["review_id"], horizon, floods)
     return run.append_files(unique, "reviews")
 
 

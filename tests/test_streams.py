@@ -7,14 +7,14 @@ from threading import Event
 
 import pytest
 
-from ratingyard.streaming.alerts import raise_low_rating_alerts
+from ratingyard.streaming.alerts import append_waiting_alerts, raise_low_rating_alerts
 from ratingyard.streaming.cell_upserts import upsert_cell_stream
-from ratingyard.streaming.dedupe import Horizon, store_unique_reviews
+from ratingyard.streaming.dedupe import Horizon, drop_copies, store_unique_reviews
 from ratingyard.streaming.joins import count_early_votes, pair_follow_ups
 from ratingyard.streaming.lateness import split_late_reviews
 from ratingyard.streaming.trending import keep_trending_items
 from ratingyard.streaming.windows import append_closed_windows, keep_sessions, keep_window_means
-from tests.build import Inbox, at, frame, rows_of, stopping_after_batch, stopping_before
+from tests.build import Inbox, at, frame, plan_of, rows_of, stopping_after_batch, stopping_before
 
 
 @pytest.fixture
@@ -109,9 +109,26 @@ def test_a_run_across_batches_raises_one_alert(spark, inbox, run):
 
 def test_a_later_batch_can_still_break_a_run_at_the_newest_instant(inbox, run):
     inbox.deliver([review(1, at()), review(2, at()), review(4, at(hours=1))])
-    assert rows_of(raise_low_rating_alerts(inbox.stream(), run), "review_id") == [(4,)]
-    inbox.deliver([review(3, at(hours=1), 5.0), review(4, at(hours=1))])
     assert rows_of(raise_low_rating_alerts(inbox.stream(), run)) == []
+    inbox.deliver([review(3, at(hours=1), 5.0), review(4, at(hours=1))])
+    raise_low_rating_alerts(inbox.stream(), run)
+    assert rows_of(append_waiting_alerts(run)) == []
+
+
+def test_the_end_of_the_input_stores_the_waiting_alert_once(spark, inbox, run):
+    inbox.deliver([review(n, at(hours=n)) for n in (1, 2, 3)])
+    raise_low_rating_alerts(inbox.stream(), run)
+    for _ in range(2):
+        assert rows_of(append_waiting_alerts(run), "review_id") == [(3,)]
+    inbox.deliver([review(4, at(hours=4))])
+    raise_low_rating_alerts(inbox.stream(), run)
+    assert rows_of(spark.read.parquet(f"{run.output_dir}/alerts"), "review_id") == [(3,)]
+
+
+@pytest.mark.parametrize("floods", [False, True])
+def test_copies_pass_through_python_only_if_floods_are_expected(spark, floods):
+    unique = drop_copies(spark.range(9).selectExpr("id % 2 AS n"), ["n"], floods=floods)
+    assert ("MapInArrow" in plan_of(unique)) == floods and sorted(rows_of(unique)) == [(0,), (1,)]
 
 
 def test_votes_count_once_whether_they_come_before_or_after(spark, inbox, run, tmp_path):
