@@ -1,8 +1,9 @@
 """Exports of the review table for systems that read plain or ordered files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingyard.functions.numbers import quotient
 from ratingyard.operators.ordered import number_rows
 from ratingyard.operators.records import RECORD_FIELDS
 from ratingyard.operators.rows import on_all_cores, unique_reviews
@@ -11,6 +12,8 @@ from ratingyard.sources.tables import RECORD_SCHEMA, load_table
 from ratingyard.sources.text_files import read_csv, write_csv
 from ratingyard.sources.workspace import new_folder
 
+FILES_PER_VOLUME = 10_000
+
 
 def export_csv(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write the seven record fields as CSV files in a new folder and read them back."""
@@ -30,15 +33,23 @@ EXPORTED_REVIEWS_SQL = "SELECT review_id, category, rating, reviewer, item, ts,
 def export_sorted(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write each review once, in one total order by item and time, with its ``sort_position``.
 
-    The files in name order continue one another, and a large item spans as many as it needs.
+    The files in order of their paths continue one another, and a large item spans as many as it
+    needs. Spark pads file numbers to five digits only, so the files lie in numbered folders within
+    which all numbers are equally long.
     """
     order = [F.asc_nulls_last(name) for name in ("item", "ts", "review_id")]
     unique = unique_reviews(reviews, "item", "ts", "rating", "text")
     numbered, _ = number_rows(unique, order, "index")
     position = (F.col("index") + 1).alias("sort_position")
-    return write_table(
-        numbered.select("review_id", position, "item", "ts", "rating", "text"), output_dir
-    )
+    volume = volume_of(F.spark_partition_id()).alias("volume")
+    placed = numbered.select("review_id", position, "item", "ts", "rating", "text", volume)
+    in_order = placed.sortWithinPartitions("volume", "sort_position")
+    return write_table(in_order, output_dir, ["volume"]).drop("volume")
+
+
+def volume_of(file_no: Column) -> Column:
+    """The name of the folder for a file of a sorted export."""
+    return F.lpad(quotient(file_no, FILES_PER_VOLUME).cast("string"), 6, "0")
 
 
 def review_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # By default this is the NUL character, which would then vanish before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -48,6 +48,7 @@ TEXTS = [
     "  back\\slash\\ \\\" end\\",
     "Über gut 10½ ٣ \U0001f600",
     "﻿marked \x00 text",
+    'a\x00"b\x00\x00',
 ]
 ATTRS = [None, "", "{}", '{"photos": 0}', '{"photos": 3}', '{"photos": -2}', '{"photos": "3"}']
 ATTRS += ['{"photos": 2.0}', '{"photos": 1e1}', '{"photos": 2147483647}', '{"photos": 2147483648}']

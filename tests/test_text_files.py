@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratingyard.operators.layouts import JsonLines
-from ratingyard.plans.exports import export_csv, export_sorted
+from ratingyard.plans.exports import export_csv, export_sorted, volume_of
 from ratingyard.plans.review_files import rate_categories, scan_review_files
 from ratingyard.session import overriding
 from ratingyard.sources.tables import load_table
@@ -104,3 +105,9 @@ def test_sorted_files_continue_one_another_in_name_order(spark, odd_dir, tmp_pat
     positions = [position for file in files for position in file]
     assert positions == list(range(1, len(positions) + 1))
     assert max(map(len, files)) < len(positions) / 5
+
+
+def test_paths_of_a_sorted_export_are_in_order_beyond_five_digits(spark):
+    volumes = rows_of(spark.range(0, 1_200_000, 499).select("id", volume_of(F.col("id"))))
+    paths = [f"volume={volume}/part-{file_no:05d}-" for file_no, volume in sorted(volumes)]
+    assert paths == sorted(paths)
