@@ -5,6 +5,7 @@ table that was just deduplicated or aggregated does not, so the hot keys are spl
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import cached_property
@@ -61,8 +62,14 @@ class SkewedRows:
         spark, hot = self._rows.sparkSession, find_hot_keys(self._like, self._keys)
         if not hot:
             return None
-        needed = math.ceil(2 * max(hot.n_rows.values()) / hot_key_rows(spark))
-        return F.when(hot.condition(), min(needed, 2 * shuffle_partitions(spark))).otherwise(1)
+        # Powers of two keep the cases few, however many keys are hot.
+        limit, most, by_lanes = hot_key_rows(spark), 2 * shuffle_partitions(spark), defaultdict(list)
+        for key_hash, n_rows in hot.n_rows.items():
+            by_lanes[min(2 ** math.ceil(math.log2(2 * n_rows / limit)), most)].append(key_hash)
+        n_lanes = F.lit(1)
+        for count, key_hashes in by_lanes.items():
+            n_lanes = F.when(hot.key_hash.isin(key_hashes), count).otherwise(n_lanes)
+        return n_lanes
 
     @cached_property
     def _dealt(self) -> tuple[DataFrame, list[str]]:

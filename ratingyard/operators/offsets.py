@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingyard.operators.joins import SkewedRows
-from ratingyard.sources.workspace import stash
+from ratingyard.sources.workspace import LoopState
 
 
 class Offsets(NamedTuple):
@@ -26,10 +26,11 @@ def fit_offsets(totals: DataFrame, n_sweeps: int = 10, damping: float = 5.0) ->
     mean = totals.agg(F.sum("rating_sum") / F.sum("n_ratings")).first()[0]
     unexplained = F.col("rating_sum") - F.col("n_ratings") * (F.lit(mean) + F.col("offset"))
     offset = (F.sum(unexplained) / (F.sum("n_ratings") + damping)).alias("offset")
-    with_person = totals.withColumn("offset", F.lit(0.0))
+    unadjusted = totals.withColumn("offset", F.lit(0.0))
+    items = LoopState(unadjusted.groupBy("item").agg(offset), F.count("*"))
     with SkewedRows(totals, ["item"]) as by_item, SkewedRows(totals, ["reviewer"]) as by_person:
-        for _ in range(n_sweeps):
-            items = stash(with_person.groupBy("item").agg(offset))
-            people = by_item.join(items).groupBy("reviewer").agg(offset)
-            with_person = by_person.join(people)
-    return Offsets(mean, items, people)
+        people = by_item.join(items.rows).groupBy("reviewer").agg(offset)
+        for _ in range(n_sweeps - 1):
+            items.advance(by_person.join(people).groupBy("item").agg(offset))
+            people = by_item.join(items.rows).groupBy("reviewer").agg(offset)
+    return Offsets(mean, items.rows, people)

@@ -1,6 +1,6 @@
 """Word counts, keywords and a search index over whole review texts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,9 +16,6 @@ from ratingyard.sources.stored import write_table
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
 
-# While the index is built, one list gathers the ids that differ in only this many low bits.
-SEGMENT_BITS = 14
-
 _WORDS_SQL = r"unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')))"
 
 
@@ -104,29 +101,25 @@ CATEGORY_KEYWORDS_SQL = f"""
 
 
 def _invert_segments(reviews: DataFrame) -> DataFrame:
-    """The ascending ``ids`` of the reviews that have each ``word``, by ``segment`` of the id range.
+    """The ascending ``ids`` of the reviews that have each ``word``, by ``segment`` of the reviews.
 
-    ``collect_list`` gives up hashing after a few groups and sorts every occurrence of every word,
-    which is slower than grouping each segment with Arrow.
+    A segment is one Arrow batch of the reviews in order of id, and is named by its first id. Its
+    size so does not depend on how dense the ids are. ``collect_list`` gives up hashing after a few
+    groups and sorts every occurrence of every word, which is slower than grouping with Arrow.
     """
 
-    def invert(segment: pa.Table) -> pa.Table:
-        ordered = segment.sort_by("review_id")
-        owners = ordered.drop_columns("words").take(pc.list_parent_indices(ordered["words"]))
-        return (
-            owners.append_column("word", pc.list_flatten(ordered["words"]))
-            .group_by(["word", "segment"], use_threads=False)
-            .aggregate([("review_id", "list")])
-            .rename_columns({"review_id_list": "ids"})
-        )
+    def invert(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, tokens in (segment.columns for segment in segments):
+            uses = {"word": pc.list_flatten(tokens), "id": ids.take(pc.list_parent_indices(tokens))}
+            lists = pa.table(uses).group_by("word", use_threads=False).aggregate([("id", "list")])
+            lists = lists.rename_columns(["word", "ids"])
+            yield from lists.append_column("segment", pa.repeat(ids[0], len(lists))).to_batches()
 
     return (
         unique_reviews(having(reviews, "text"), "text")
-        .withColumn("segment", F.shiftright("review_id", SEGMENT_BITS))
-        .repartition("segment")
-        .select("segment", "review_id", F.array_distinct(words("text")).alias("words"))
-        .groupBy("segment")
-        .applyInArrow(invert, "word string, segment bigint, ids array<bigint>")
+        .orderBy("review_id")
+        .select("review_id", F.array_distinct(words("text")).alias("words"))
+        .mapInArrow(invert, "word string, ids array<bigint>, segment bigint")
     )
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ratingyard.plans.text import build_index, search_index
+from ratingyard.session import overriding
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
 
@@ -17,7 +18,8 @@ def test_blocks_are_cut_across_segments(spark, as_if_large, id_range):
         for _ in range(300)
     }
     rows = [(review_id, ", ".join(words)) for review_id, words in texts.items()]
-    index = build_index(frame(spark, "review_id bigint, text string", rows * 2), block_size=7)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        index = build_index(frame(spark, "review_id bigint, text string", rows * 2), block_size=7)
 
     expected = []
     for word in vocabulary:
