@@ -10,6 +10,7 @@ from ratingyard.operators.cells import RowRequest
 from ratingyard.operators.layouts import DelimitedLines, JsonLines, Layout
 from ratingyard.sources.topics import FolderTopic, KafkaTopic, Topic
 from ratingyard.streaming.dedupe import Horizon
+from ratingyard.streaming.senders import Sender
 
 TOPIC_PATTERN = re.compile(r"(?P<name>[\w.-]+)@(?P<place>[^?]+)(\?(?P<options>.*))?")
 
@@ -39,6 +40,12 @@ def layout(text: str) -> Layout:
     return DelimitedLines(**settings) if "columns" in settings else JsonLines(**settings)
 
 
+def senders(text: str) -> list[Sender]:
+    """JSON from each topic, as NAME@PLACE, to the settings of its layout"""
+    given = dict(json.loads(text))
+    return [Sender(topic(name), layout(json.dumps(settings))) for name, settings in given.items()]
+
+
 def horizon(text: str) -> Horizon:
     """COLUMN:DURATION, how far a row's time may lag before it is dropped and keys are forgotten"""
     column, delay = text.split(":")
@@ -64,6 +71,7 @@ READERS = {
     timedelta: duration,
     Topic: topic,
     Layout: layout,
+    Sequence[Sender]: senders,
     Horizon: horizon,
     Sequence[str]: names,
     Mapping[str, str]: locations,

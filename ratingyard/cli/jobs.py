@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingyard import models, plans, streaming
 from ratingyard.models import classifiers, ratings, recommendations, suspicion, themes
 from ratingyard.operators import message_log
-from ratingyard.plans import cells, changes, exports, quality, review_files, text, topics, warehouse
+from ratingyard.plans import (
+    cells,
+    changes,
+    exports,
+    mart,
+    quality,
+    redrive,
+    review_files,
+    text,
+    topic_gaps,
+    topics,
+    warehouse,
+)
 from ratingyard.sources import catalog, cell_store
 from ratingyard.streaming import (
     alerts,
@@ -21,6 +33,7 @@ from ratingyard.streaming import (
     joins,
     landing,
     lateness,
+    senders,
     trending,
     windows,
 )
@@ -60,6 +73,9 @@ JOBS = (
     review_files.publish_review_files,
     topics.publish_rows,
     consumers.store_reviews,
+    senders.store_senders,
+    topic_gaps.backfill_gaps,
+    redrive.redrive,
     consumers.keep_category_means,
     consumers.relay_enriched,
     cell_upserts.keep_star_cells,
@@ -68,13 +84,17 @@ JOBS = (
     topics.apply_retention,
     message_log.profile_partitions,
     message_log.slice_offsets,
+    topics.read_claimed,
     message_log.consumer_lag,
     message_log.replay_offsets,
+    topics.read_replay,
     # Warehouse
     warehouse.load_reviews,
     warehouse.restate_months,
     warehouse.compact_reviews,
     catalog.store_query,
+    mart.load_mart,
+    mart.read_mart,
     changes.merge_review_changes,
     changes.refresh_category_means,
     quality.audit_reviews,
@@ -82,6 +102,7 @@ JOBS = (
     text.search_index,
     # Cell store
     cells.upsert_cells,
+    cells.serve_cells,
     cells.snapshot_cells,
     cells.load_review_cells,
     cell_store.write_sorted_cells,
@@ -95,6 +116,7 @@ JOBS = (
     dedupe.store_unique_reviews,
     trending.keep_trending_items,
     alerts.raise_low_rating_alerts,
+    alerts.append_waiting_alerts,
     joins.count_early_votes,
     joins.pair_follow_ups,
     # Models

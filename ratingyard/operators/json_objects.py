@@ -81,6 +81,24 @@ def json_string(written: Column) -> Column:
     return F.when(written.startswith(_MARK), F.substr(written.cast("binary"), F.lit(2)).cast("string"))
 
 
+def json_field(written: Column, name: str) -> Column:
+    """A field of an object, both as written; null if there is no such object or field."""
+    schema = StructType([StructField(_MARK + name, StringType())])
+    return F.when(written.startswith("{"), F.from_json(written, schema, ANY_LENGTH)[_MARK + name])
+
+
+def json_strings(written: Column) -> Column:
+    """A field's array of strings or nulls; null if it is anything else."""
+    elements = F.when(written.startswith("["), F.from_json(written, "array<string>", ANY_LENGTH))
+    are_strings = F.forall(elements, lambda element: element.isNull() | element.startswith(_MARK))
+    return F.when(are_strings, F.transform(elements, json_string))
+
+
+def json_boolean(written: Column) -> Column:
+    """A field's truth value; null if it is anything else."""
+    return F.when(written.isin("true", "false"), written == "true")
+
+
 def json_integer(written: Column) -> Column:
     """A field's 64-bit integer; null if it is anything else, such as ``1.0``."""
     return parse_integer(written)

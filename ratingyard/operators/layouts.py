@@ -1,5 +1,6 @@
 """The ways in which senders write one review on one line of text."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,14 +20,17 @@ class Layout(ABC):
     """How to find a record's fields on a line and read them strictly.
 
     ``names`` gives the sender's name for each record field that is called otherwise, such as
-    ``{"rating": "overall"}``. With ``epoch_seconds`` the time is a whole number of seconds since
-    1970. ``category_pattern`` is for dumps with one file per category: its first group, matched
-    against the file's name, is the category of the records that name none.
+    ``{"rating": "overall"}``. With ``epoch_seconds`` or ``epoch_micros`` the time is a whole number
+    of those since 1970. ``category_pattern`` is for dumps with one file per category: its first
+    group, matched against the file's name, is the category of the records that name none. On a
+    topic, ``key_field`` names a string field that travels as the message's key.
     """
 
     names: Mapping[str, str] = field(default_factory=dict)
     epoch_seconds: bool = False
+    epoch_micros: bool = False
     category_pattern: str | None = None
+    key_field: str | None = None
 
     @abstractmethod
     def split(self, rows: DataFrame, name: str, line: Column, wanted: Sequence[str]) -> DataFrame:
@@ -48,6 +52,8 @@ class Layout(ABC):
         """A field's point in time; null if it is anything else."""
         if self.epoch_seconds:
             return parse_epoch_seconds(self.integer(written))
+        if self.epoch_micros:
+            return F.timestamp_micros(self.integer(written))
         return parse_instant(self.string(written))
 
 
@@ -72,13 +78,14 @@ class JsonLines(Layout):
 class DelimitedLines(Layout):
     """Comma- or tab-separated lines with exactly the given ``columns``.
 
-    An empty field is null, and an empty ``quote`` turns quoting off. A header is rejected like any
-    other line whose rating is not a number.
+    An empty field is null, unless it is quoted and ``empty_strings`` is set. An empty ``quote`` turns
+    quoting off. A header is rejected like any other line whose rating is not a number.
     """
 
     columns: Sequence[str]
     delimiter: str = ","
     quote: str = '"'
+    empty_strings: bool = False
 
     def split(self, rows: DataFrame, name: str, line: Column, wanted: Sequence[str]) -> DataFrame:
         schema = StructType([StructField(n, StringType()) for n in (*self.columns, "_unreadable")])
@@ -86,7 +93,11 @@ class DelimitedLines(Layout):
             "sep": self.delimiter,
             "quote": self.quote,
             "escape": self.quote,
+            "charToEscapeQuoteEscaping": self.quote,
+            "lineSep": "\n",
             "columnNameOfCorruptRecord": "_unreadable",
+            # With a null marker that no line can contain, only unquoted empty fields are null.
+            "nullValue": uuid.uuid4().hex if self.empty_strings else "",
         }
         parsed, absent = F.col(name), F.lit(None).cast("string")
         fields = F.struct(*((parsed[n] if n in self.columns else absent).alias(n) for n in wanted))

@@ -74,14 +74,19 @@ def decode_messages(messages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
     parsed = parse_records(texts, "_text", layout)
     status = F.when(F.col("status") == "blank", "malformed").otherwise(F.col("status"))
     reason = F.when(~is_valid(), unreadable_value())
-    return parsed.withColumn("status", F.coalesce(reason, status)).drop("_text")
+    decoded = parsed.withColumn("status", F.coalesce(reason, status)).drop("_text")
+    if not layout.key_field:
+        return decoded
+    key = F.col("msg_key").cast("string")
+    status = F.when(is_valid() & ~F.is_valid_utf8(key), "not_utf8").otherwise(F.col("status"))
+    return decoded.withColumn("status", status).withColumn(layout.key_field, F.when(is_valid(), key))
 
 
-def dead_letters(decoded: DataFrame) -> DataFrame:
+def dead_letters(decoded: DataFrame, *columns: str) -> DataFrame:
     """The messages that hold no valid record, with the reason and their bytes for a replay."""
     reason = F.col("status").alias("reason")
     return decoded.where(~is_valid()).select(
-        "partition_no", "msg_offset", reason, "msg_key", "msg_value", "msg_ts"
+        *columns, "partition_no", "msg_offset", reason, "msg_key", "msg_value", "msg_ts"
     )
 
 

@@ -76,6 +76,11 @@ class KafkaTopic:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
     max_message_bytes: int = MAX_MESSAGE_BYTES
+    partitions: int = PARTITIONS
+
+    def extents(self, spark: SparkSession) -> list[OffsetRange]:
+        """A range around each partition. The brokers fill in its ends when it is read."""
+        return [OffsetRange(number) for number in range(self.partitions)]
 
     def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
         """The messages that the topic holds now, or those in ``ranges``, which must not overlap.
@@ -156,6 +161,14 @@ class FolderTopic:
     max_message_bytes: int = MAX_MESSAGE_BYTES
     partitions: int = PARTITIONS
 
+    def extents(self, spark: SparkSession) -> list[OffsetRange]:
+        """The range from the first to the last offset of each partition. No payload is read."""
+        ends = self.read(spark).groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset"))
+        return [
+            OffsetRange(number, first, last + 1 if last < 2**63 - 1 else None)
+            for number, first, last in ends.collect()
+        ]
+
     def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
         """The messages that the topic holds now, or those in ``ranges``; none if it is missing."""
         paths = [self.path] if folders.exists(spark, self.path) else []

@@ -20,7 +20,9 @@ from ratingyard.plans import (
     review_files,
     reviews,
     text,
+    topic_gaps,
     topics,
+    upgrades,
     warehouse,
 )
 from ratingyard.session import overriding
@@ -122,6 +124,9 @@ SQL = {
     windows.stream_daily_ratings: windows.DAILY_MEANS_SQL,
     windows.stream_sliding_ratings: windows.SLIDING_MEANS_SQL,
     windows.stream_reviewer_sessions: windows.SESSIONS_SQL,
+    cells.cell_store_serving_job: cells.SERVED_CELLS_SQL,
+    upgrades.review_schema_upgrade_job: upgrades.UPGRADED_TABLE_SQL,
+    topic_gaps.topic_backfill_job: topic_gaps.BACKFILLED_REVIEWS_SQL,
 }
 
 SETTINGS = {
