@@ -3,10 +3,3 @@
 Operators that annotate rows keep the input's columns and replace those that have the name of a
 result. The others read only the columns that they name. Repeated rows stay repeated.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The functions that run in tasks travel with the job, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

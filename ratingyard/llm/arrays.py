@@ -73,7 +73,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def lowered_bytes(texts: pa.Array, before: bytes, after: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' UTF-8 with A-Z lower-cased, each text between two marks, and the sizes of these."""
+    """The texts' UTF-8 with A-Z lower-cased, each between two marks, and their sizes."""
     raw = pc.ascii_lower(texts).cast(pa.binary())
     marked = pc.binary_join_element_wise(before, raw, after, b"")
     sizes = pc.binary_length(marked).to_numpy().astype(np.int64)

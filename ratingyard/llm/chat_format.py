@@ -1,8 +1,8 @@
 """Conversations as training examples, one for each assistant turn, from built-in expressions only.
 
 An example reads ``<s>[SYS] rules [/SYS][INST] question [/INST][REPLY] answer </s>``. Any other
-role is written as ``[ROLE] name [TEXT] text [/ROLE]``. Where a text or role has one of these control
-strings, a backslash is put after its opening bracket. Look-alikes that have backslashes there
+role is written as ``[ROLE] name [TEXT] text [/ROLE]``. Where a text or role has such a control
+string, a backslash is put after its opening bracket. Look-alikes that have backslashes there
 already get one more, so taking one away restores every text.
 """
 
@@ -23,7 +23,7 @@ ROLE_MARKS = {
 }
 OTHER_OPEN, OTHER_MIDDLE, OTHER_CLOSE = "[ROLE] ", " [TEXT] ", " [/ROLE]"
 _REST_OF_CONTROL = r"(?=\\*+/?(?:s>|(?:SYS|INST|REPLY|ROLE|TEXT)\]))"
-# A conversation's examples grow with the square of its turns, so they are made in lanes of this many.
+# A conversation's examples grow with the square of its turns, so tasks share them in lanes.
 LANE_EXAMPLES = 16
 
 
@@ -49,7 +49,8 @@ def expand_examples(turns: DataFrame) -> DataFrame:
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def ending(turn: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("n_turns"), (turn["role"] == ASSISTANT).alias("is_trainable"))
+        is_reply = turn["role"] == ASSISTANT
+        return F.struct((index + 1).alias("n_turns"), is_reply.alias("is_trainable"))
 
     def lanes(endings: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(endings), F.lit(LANE_EXAMPLES))
@@ -60,7 +61,7 @@ def expand_examples(turns: DataFrame) -> DataFrame:
         lambda end: end["is_trainable"] | (end["n_turns"] == F.size("turns")),
     )
     examples = (
-        ordered.select("conv_id", F.transform("turns", _render).alias("turns"), endings.alias("ends"))
+        ordered.withColumns({"turns": F.transform("turns", _render), "ends": endings})
         .select("conv_id", "turns", F.posexplode(lanes(F.col("ends"))).alias("lane", "ends"))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "lane")
         .select("conv_id", "turns", F.inline("ends"))
@@ -95,9 +96,12 @@ def unescape(text: Column) -> Column:
 
 def _render(turn: Column) -> Column:
     role, text = turn["role"], escape(turn["text"])
-    marked = F.concat(F.lit(OTHER_OPEN), escape(role), F.lit(OTHER_MIDDLE), text, F.lit(OTHER_CLOSE))
+    marked = F.concat(
+        F.lit(OTHER_OPEN), escape(role), F.lit(OTHER_MIDDLE), text, F.lit(OTHER_CLOSE)
+    )
     for name, (opening, closing) in ROLE_MARKS.items():
-        marked = F.when(role == name, F.concat(F.lit(opening), text, F.lit(closing))).otherwise(marked)
+        known = F.concat(F.lit(opening), text, F.lit(closing))
+        marked = F.when(role == name, known).otherwise(marked)
     return marked
 
 
@@ -133,7 +137,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
 
     def summary(turns: Column) -> Column:
-        lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+        lines = F.transform(
+            turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+        )
         return F.struct(
             F.size(turns).cast("bigint").alias("n_turns"),
             F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

@@ -26,7 +26,7 @@ def find_contamination(
     index_chars: int = INDEX_CHARS,
     name: str = "matches",
 ) -> DataFrame:
-    """Add the column ``name``: each passage of a ``benchmark`` item that the whole ``text`` repeats.
+    """Add the column ``name``: each passage of the ``benchmark`` that the whole ``text`` repeats.
 
     Case, punctuation and spacing are ignored. A match has the ``item_id``, the passage's
     ``item_start`` among the item's compared characters, and the fewest ``edits`` with which it

@@ -26,18 +26,19 @@ MAX_LINK_SHARE = 0.5
 MARKUP_BONUS = 4
 
 # HTML elements by the part that they play.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADING_TAGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th "
     "thead tr ul".split()
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BLOCK_TAGS = (
-    PROSE_TAGS
-    | FURNITURE_TAGS
-    | frozenset("article body center details div fieldset hgroup hr html main section summary".split())
+LAYOUT_TAGS = frozenset(
+    "article body center details div fieldset hgroup hr html main section summary".split()
 )
+BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | LAYOUT_TAGS
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -240,8 +241,8 @@ def _core(lines: list[_Line], content: list[int]) -> _Block:
     """The article or container that holds the most content."""
     weights: Counter[_Block] = Counter()
     for line in (lines[index] for index in content):
-        article = line.block.article
-        weights[article or line.block.container] += len(line.text) * (MARKUP_BONUS if article else 1)
+        bonus = MARKUP_BONUS if line.block.article else 1
+        weights[line.block.article or line.block.container] += bonus * len(line.text)
     headlines = [i for i, line in enumerate(lines) if line.block.tag == "h1" and line.is_readable]
     below = (lines[index].block for index in content if headlines and index > headlines[-1])
     if lead := next((block for block in below if block.tag == "p"), None):
@@ -305,4 +306,6 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataF
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     extracted = extract_main_text(load_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )

@@ -1,8 +1,8 @@
 """An exact self-join of texts by the Jaccard index of their word shingles.
 
 Equal texts are joined once. Texts with a common prefix signature are candidates, and candidates are
-verified on their whole sets. A group of near copies would have as many candidate pairs as the square
-of its size, so these never become rows:
+verified on their whole sets. The candidate pairs of a group of near copies grow with the square of
+its size, so they never become rows:
 
 1. For groups, each text is first verified against one hub, and takes its label if they link.
 2. Texts that share a signature across labels are packed into bounded blocks. Only pairs of blocks
@@ -111,7 +111,8 @@ def _members_and_groups(
         .withColumn("component", F.coalesce("component", "text_id"))
     )
     heads = stash(texts.groupBy("component").agg(F.min(row).alias("head")))
-    return members, stash(lookup_join(texts, heads, ["component"]).select("text_id", "size", "head"))
+    groups = lookup_join(texts, heads, ["component"]).select("text_id", "size", "head")
+    return members, stash(groups)
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -239,7 +240,7 @@ def _links_between(
     similarity: Similarity,
     spanning: bool,
 ) -> Iterator[tuple[bytes, bytes, float]]:
-    signatures, shingles = _TokenIndex(right.field("signatures")), _TokenIndex(right.field("shared"))
+    signatures, shingles = (_TokenIndex(right.field(name)) for name in ("signatures", "shared"))
     sizes, labels = right.field("size").to_numpy(), right.field("label").to_pylist()
     both = pa.concat_arrays([left.field("label"), right.field("label")])
     groups = both.dictionary_encode().indices.to_numpy().copy()

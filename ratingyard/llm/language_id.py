@@ -117,8 +117,8 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _with_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     parts = zip(*map(_ngram_counts, arrays.slices(batch["text"])))
     features, counts, sizes = map(np.concatenate, parts)
-    with_features = batch.select(["lang", "lot"]).append_column("features", arrays.lists(features, sizes))
-    return with_features.append_column("counts", arrays.lists(counts, sizes))
+    listed = {"features": arrays.lists(features, sizes), "counts": arrays.lists(counts, sizes)}
+    return pa.record_batch({"lang": batch["lang"], "lot": batch["lot"]} | listed)
 
 
 def _unit_vectors(

@@ -104,7 +104,8 @@ def _with_probability(edges: DataFrame, depth: int) -> DataFrame:
     if depth:
         shorter = edges.groupBy(suffix.alias("key")).agg(F.sum("n_train").alias("n_train"))
         shorter = _with_probability(shorter, depth - 1).select(
-            F.col("key").alias("suffix"), F.struct("n_train", "mass", "probability").alias("shorter")
+            F.col("key").alias("suffix"),
+            F.struct("n_train", "mass", "probability").alias("shorter"),
         )
         linked = edges.withColumn("suffix", suffix).join(shorter, "suffix")
     else:

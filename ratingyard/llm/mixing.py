@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingyard.functions.dates import JSON_TIME_FORMAT
 from ratingyard.llm.columns import digest, whole_text, words
 from ratingyard.llm.shard_tree import MAX_BLOCKS, deal_blocks
 from ratingyard.llm.tables import load_corpus_table
@@ -105,13 +106,15 @@ def plan_mix(
         .join(deal_blocks(quotas, n_shards, settings.seed), ["source_no", "block"])
         .withColumn("position", F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)))
     )
-    return MixPlan(rows, draws.select("row_no", "content_id", "epoch", "taken", "shard", "position"))
+    return MixPlan(
+        rows, draws.select("row_no", "content_id", "epoch", "taken", "shard", "position")
+    )
 
 
 def mix_documents(
     docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
 ) -> DataFrame:
-    """The mix of whole documents that ``plan_mix`` plans, with each shard in order in one partition.
+    """The mix of whole documents that ``plan_mix`` plans; a shard lies in order in one partition.
 
     A row appears once for each draw, with ``epoch``, ``shard`` and ``position`` added.
     """
@@ -125,8 +128,8 @@ def mix_documents(
 
 
 def _content_id() -> Column:
-    exact_times = {name: "yyyy-MM-dd HH:mm:ss.SSSSSS" for name in ("timestampFormat", "timestampNTZFormat")}
-    return digest(F.to_json(F.struct("*"), exact_times | {"timeZone": "UTC"})).alias("content_id")
+    exact_times = JSON_TIME_FORMAT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return digest(F.to_json(F.struct("*"), exact_times)).alias("content_id")
 
 
 def _source_key() -> Column:
@@ -134,7 +137,9 @@ def _source_key() -> Column:
     return F.struct("source").alias("source_key")
 
 
-def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
+def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> tuple[
+    DataFrame, float
+]:
     """Each source's number, size and target, and the words that all of them are asked for."""
     given = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))

@@ -43,7 +43,7 @@ class Similarity:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
     def least_overlap(self, size: _Sizes) -> _Sizes:
-        """The fewest tokens that a set shares with any partner, and so that partner's least size."""
+        """The fewest tokens that a set shares with a partner, and so a partner's least size."""
         return -(-self.percent * size // 100)
 
 

@@ -55,7 +55,7 @@ def judge_quality(
     more), ``char_distance`` and ``word_distance``. ``base_failed`` marks a text that is too short
     or too repetitive, as null and empty texts are.
 
-    Each ``lang``'s reference is learned from ``trusted``, by default from ``docs`` themselves. Texts
+    Each ``lang``'s reference is learned from ``trusted``, by default from ``docs`` itself. Texts
     with a null language may be in any, so only their characters are compared. A distance without a
     reference, or with too few words to go by, is null and rejects nothing.
     """
@@ -193,7 +193,8 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _shares(counts: str) -> Column:
-    return let(total(F.col(counts), "double"), lambda n: F.transform(counts, lambda c: F.try_divide(c, n)))
+    n_all = total(F.col(counts), "double")
+    return let(n_all, lambda bound: F.transform(counts, lambda count: F.try_divide(count, bound)))
 
 
 def _jensen_shannon(first: str, second: str) -> Column:

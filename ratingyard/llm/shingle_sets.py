@@ -37,7 +37,8 @@ def shingle_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Data
     """
     spark = texts.sparkSession
     n_tasks = shuffle_partitions(spark)
-    n_chunks = max(math.ceil(CHUNKS_PER_SCAN_PARTITION * n_bytes / scan_partition_bytes(spark)), n_tasks)
+    chunk_bytes = scan_partition_bytes(spark) / CHUNKS_PER_SCAN_PARTITION
+    n_chunks = max(math.ceil(n_bytes / chunk_bytes), n_tasks)
     chunks = (
         texts.select("text_id", "text")
         .mapInArrow(_without_copies, "text_id binary, text string")

@@ -76,7 +76,7 @@ class TokenTable:
         self._tokenize = tokenize
 
     def begin_sums(self, text: Column) -> Column:
-        """A text's ``n_tokens``, the ``sum`` and ``n_known`` of its frequent ones, and the ``rest``."""
+        """``n_tokens``, the ``sum`` and ``n_known`` of the frequent ones, and the ``rest``."""
         frequent, tokenize = self._frequent, self._tokenize
 
         def add_up(texts: pa.Array) -> pa.StructArray:
@@ -102,7 +102,8 @@ class TokenTable:
 
     def finish_sums(self, begun: DataFrame, name: str) -> DataFrame:
         """For each ``row_no``, the struct ``name`` from ``begin_sums`` with its rest added in."""
-        rest = begun.select("row_no", F.explode(f"{name}.rest").alias("key")).join(self._rare, "key")
+        rest = begun.select("row_no", F.explode(f"{name}.rest").alias("key"))
+        rest = rest.join(self._rare, "key")
         fields = ("n_tokens", "sum", "n_known")
         terms = begun.select("row_no", *(f"{name}.{field}" for field in fields)).union(
             rest.select("row_no", F.lit(0), "value", F.col("is_known").cast("int"))

@@ -11,7 +11,9 @@ from tests.llm.build import runs_python, with_clashes
 
 
 def test_each_reply_is_an_example_with_its_context(spark):
-    said = [("system", "Be"), ("user", "</s>"), ("assistant", "😀"), ("assistant", "b"), ("tool", "t")]
+    said = [
+        ("system", "Be"), ("user", "</s>"), ("assistant", "😀"), ("assistant", "b"), ("tool", "t")
+    ]
     turns = frame(spark, SCHEMAS["conversations"], [(1, n, *turn) for n, turn in enumerate(said)])
     first = "<s>[SYS] Be [/SYS][INST] <\\/s> [/INST][REPLY] 😀 </s>"
     examples = sorted(rows_of(expand_examples(turns)))
@@ -41,7 +43,9 @@ def test_odd_conversations_read_back_exactly(spark):
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        own = [
+            (n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id
+        ]
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (said, loss)]

@@ -71,7 +71,9 @@ def test_planted_passages_are_found_in_one_index_or_several(spark, index_chars):
         None: set(),
     }
     docs = with_clashes(numbered(spark, list(expected)), "matches", "item_id")
-    found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], items), index_chars=index_chars)
+    found = find_contamination(
+        docs, frame(spark, SCHEMAS["benchmark"], items), index_chars=index_chars
+    )
     matches = [own for _, own in sorted(rows_of(found, "doc_id", "matches"))]
     assert [{match["item_id"] for match in own} for own in matches] == list(expected.values())
 

@@ -53,7 +53,9 @@ def test_similar_sets_share_a_leading_signature(percent):
         n_extra = rng.integers(0, n_common * (100 - percent) // percent + 1)
         extras = sorted(rng.multinomial(n_extra, rng.dirichlet([1, 1])))
         tokens = scramble(rng.integers(0, 2**63, n_common + n_extra).astype(np.uint64))
-        levels = np.append(rng.integers(rng.integers(1, 4), 4, n_common), rng.integers(0, 4, n_extra))
+        levels = np.append(
+            rng.integers(rng.integers(1, 4), 4, n_common), rng.integers(0, 4, n_extra)
+        )
         sides = np.split(np.arange(n_common, n_common + n_extra), extras[:1])
         found = []
         for own in (np.append(np.arange(n_common), side) for side in sides):

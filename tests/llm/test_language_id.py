@@ -37,7 +37,9 @@ def test_ties_and_empty_tables(spark):
     tied = fit_languages(frame(spark, LABELLED, [("b", "same text"), ("a", "same text")]))
     assert [lang for lang, _ in predictions(spark, ["same", "same"], tied)] == ["a", "a"]
     assert predictions(spark, [], tied) == []
-    assert predictions(spark, ["text"], fit_languages(frame(spark, LABELLED, []))) == [("und", True)]
+    assert predictions(
+        spark, ["text"], fit_languages(frame(spark, LABELLED, []))
+    ) == [("und", True)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

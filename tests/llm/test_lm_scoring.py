@@ -44,16 +44,24 @@ def plain_scores(rows, order):
         counts = [words[word] for word in [*words_of(lowered(text)), None]]
         base = sum(log10((n + 1) / (words.total() + len(words) + 1)) for n in counts)
         score = sum(log10(probability(*step)) for step in steps(text, order))
-        yield doc_id, not is_training, len(counts), sum(map(bool, counts)), words.total(), base, score
+        yield doc_id, not is_training, len(counts), sum(
+            map(bool, counts)
+        ), words.total(), base, score
 
 
 @pytest.mark.parametrize(("order", "broadcast_rows"), [(4, 300), (2, 10**6), (0, 0)])
 def test_scores_equal_a_plain_walk_however_much_is_broadcast(spark, order, broadcast_rows):
     rng = random.Random(9)
-    rows = [(n, prose(rng, rng.randrange(60), rng.choice(["aa", "bb"])), n % 4 > 0) for n in range(60)]
-    rows += [(60, None, True), (61, "", False), (62, " \t", None), (63, prose(rng, 30, "cc"), False)]
+    rows = [
+        (n, prose(rng, rng.randrange(60), rng.choice(["aa", "bb"])), n % 4 > 0) for n in range(60)
+    ]
+    rows += [
+        (60, None, True), (61, "", False), (62, " \t", None), (63, prose(rng, 30, "cc"), False)
+    ]
     rows += [rows[1], (1, "Other 😀\0 text", True), (None, prose(rng, 50_000), False)]
-    docs = with_clashes(frame(spark, "doc_id bigint, text string, use boolean", rows), "key", "score")
+    docs = with_clashes(
+        frame(spark, "doc_id bigint, text string, use boolean", rows), "key", "score"
+    )
     scores = score_texts(docs, F.col("use"), order, broadcast_rows).drop("bits_per_byte")
     assert_same_rows(rows_of(scores), plain_scores(rows, order))
 

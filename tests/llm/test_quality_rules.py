@@ -54,7 +54,9 @@ def test_junk_goes_and_prose_stays_even_in_a_flood_of_junk_copies(spark, as_if_l
 
 def test_distances_to_a_trusted_corpus(spark):
     trusted = frame(spark, DOCS, [(0, "aa", "a b ")])
-    docs = frame(spark, DOCS, [(0, "aa", "b a "), (1, "aa", "1 2 "), (2, "aa", "A"), (3, "bb", "a b")])
+    docs = frame(
+        spark, DOCS, [(0, "aa", "b a "), (1, "aa", "1 2 "), (2, "aa", "A"), (3, "bb", "a b")]
+    )
     rules = QualityRules(min_words=1, min_words_to_compare=2, min_reference_texts=1)
     found = rows_of(judge_quality(docs, trusted, rules), "doc_id", "char_distance", "word_distance")
     assert_same_rows(found, [(0, 0.0, 0.0), (1, 0.5**0.5, 1.0), (2, 1.0, None), (3, None, None)])

@@ -40,10 +40,14 @@ def test_odd_urls_under_the_standard_rules(spark):
 
 def test_ties_null_rules_and_no_rules(spark):
     pages = frame(spark, "url string", [("x://a.org/p",), ("x://b.org",), ("x://c.org/",)])
-    rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), (None, "b.org", None), ("block", None, "")]
+    rules = [
+        ("allow", "a.org", "/"), ("block", "A.org", "/"), (None, "b.org", None), ("block", None, "")
+    ]
     judged = judge_urls(pages, frame(spark, RULES_SCHEMA, rules))
     assert_same_rows(
-        rows_of(judged, "rule", "verdict"), [("a.org/", "block"), ("b.org", "block"), (None, "allow")]
+        rows_of(judged, "rule", "verdict"), [
+            ("a.org/", "block"), ("b.org", "block"), (None, "allow")
+        ]
     )
     unruled = judge_urls(pages, frame(spark, RULES_SCHEMA, []), default="block")
     assert set(rows_of(unruled, "rule", "verdict")) == {(None, "block")}
