@@ -52,7 +52,9 @@ class TextClassifier:
         counts = spark.read.schema("label string, bucket int, n bigint").parquet(model_dir)
         is_size = F.col("bucket").isNull()
         self._counts = counts.where(~is_size)
-        self._labels, self._n_labels = number_rows(counts.where(is_size), [F.desc("n"), "label"], "no")
+        self._labels, self._n_labels = number_rows(
+            counts.where(is_size), [F.desc("n"), "label"], "no"
+        )
         usage = self._counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
         # Weights are kept for the buckets in use. All others share a last place, whose weight is 0.
         self._places = np.full(WORD_BUCKETS, len(usage), np.int32)
@@ -111,7 +113,8 @@ class TextClassifier:
                 winners[scores > best] = number
                 best, total = np.maximum(best, scores), np.logaddexp(total, scores)
                 own = scores if name == wanted else own
-            label = pc.coalesce(names.take(pa.array(winners, mask=winners < 0)), verdicts.field("label"))
+            new_label = names.take(pa.array(winners, mask=winners < 0))
+            label = pc.coalesce(new_label, verdicts.field("label"))
             return pa.StructArray.from_arrays([label, best, own, total], fields=list(verdicts.type))
 
         return improve("_buckets", "_verdict")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.text import words
@@ -44,12 +44,14 @@ def discover_themes(
 ) -> tuple[DataFrame, DataFrame]:
     """Store ``themes`` with their leading words, and ``mixes`` with each review's share of each.
 
-    All words count that are not rare, everywhere or English function words. ``theme_mix`` is indexed
-    by theme and adds up to one. It is null, as is ``theme``, the review's strongest one, for a
-    review without any such word.
+    All words count that are not rare, everywhere or English function words. ``theme_mix`` is
+    indexed by theme and adds up to one. It is null, as is ``theme``, the review's strongest one,
+    for a review without any such word.
     """
     texts = _stored_words(reviews, seed)
-    n_reviews, n_words = texts.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    n_reviews, n_words = texts.agg(
+        F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))
+    ).first()
     lots = (F.xxhash64(F.lit(seed), F.lit(theme), "word") for theme in range(n_themes))
     nearly_even = F.array(*(1 + 0.2 * lot / 2.0**63 for lot in lots))
     sums = F.array(*(F.sum(F.col("weights")[theme]) for theme in range(n_themes)))
@@ -61,7 +63,8 @@ def discover_themes(
         counts = _per_block(
             part, n_words / N_STEPS, model, _expected_counts, "word string, weights array<double>"
         )
-        blend = _scaled(model.rows, 1 - rate, rate / n_themes).union(_scaled(counts, rate * N_STEPS))
+        faded = _scaled(model.rows, 1 - rate, rate / n_themes)
+        blend = faded.union(_scaled(counts, rate * N_STEPS))
         model.advance(blend.groupBy("word").agg(sums.alias("weights")))
 
     mixes = _per_block(texts, n_words, model, _mixes, "review_id bigint, theme_mix array<double>")
@@ -93,7 +96,9 @@ def _telling_words(texts: DataFrame, max_reviews: float) -> DataFrame:
 
 
 def _scaled(rows: DataFrame, factor: float, added: float = 0.0) -> DataFrame:
-    return rows.withColumn("weights", F.transform("weights", lambda weight: factor * weight + added))
+    return rows.withColumn(
+        "weights", F.transform("weights", lambda weight: factor * weight + added)
+    )
 
 
 def _per_block(
@@ -105,8 +110,9 @@ def _per_block(
 ) -> DataFrame:
     """Infer the mixes of ``texts``, which have about ``n_words``, and report on each block."""
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_words / BLOCK_WORDS), min(int(n_words // MIN_BLOCK_WORDS), n_cores), 1)
-    block: Column = F.pmod(F.xxhash64("review_id"), F.lit(n_blocks)).cast("int").alias("block")
+    to_use_cores = min(int(n_words // MIN_BLOCK_WORDS), n_cores)
+    n_blocks = max(math.ceil(n_words / BLOCK_WORDS), to_use_cores, 1)
+    block = F.pmod(F.xxhash64("review_id"), F.lit(n_blocks)).cast("int").alias("block")
     needed = texts.select(block, F.explode("words").alias("word")).distinct()
     sides = texts.select(block, "review_id", "words"), needed.join(model.rows, "word")
     reviews, weights = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
@@ -144,7 +150,9 @@ class _Block:
 
 def _expected_counts(block: _Block) -> pa.Table:
     counts = np.transpose([np.bincount(block.uses, own, len(block.words)) for own in block.shares])
-    return pa.table({"word": block.words, "weights": pa.array(list(counts), pa.list_(pa.float64()))})
+    return pa.table(
+        {"word": block.words, "weights": pa.array(list(counts), pa.list_(pa.float64()))}
+    )
 
 
 def _mixes(block: _Block) -> pa.Table:

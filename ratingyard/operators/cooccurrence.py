@@ -115,7 +115,7 @@ def _followers(busy: DataFrame, n_first: int) -> DataFrame:
 
 
 def _crowd_overlaps(busy: DataFrame, followers: DataFrame) -> DataFrame:
-    """The ``n_busy`` people whom each ``leader`` shares with any ``other_item``, itself included."""
+    """The ``n_busy`` people whom each ``leader`` shares with itself and any ``other_item``."""
     leaders = followers.select(F.col("leader").alias("item")).distinct()
     members = lookup_join(busy, leaders, ["item"], "left_semi")
     return (
@@ -126,7 +126,9 @@ def _crowd_overlaps(busy: DataFrame, followers: DataFrame) -> DataFrame:
     )
 
 
-def _with_crowds_counted(counted: DataFrame, followers: DataFrame, overlaps: DataFrame) -> DataFrame:
+def _with_crowds_counted(
+    counted: DataFrame, followers: DataFrame, overlaps: DataFrame
+) -> DataFrame:
     """Add the busy people to the counts of pairs in which an item is a follower."""
     for side in ("first", "second"):
         counted = lookup_join(counted, followers.toDF(side, f"{side}_leader"), [side], "left")

@@ -63,7 +63,8 @@ class SkewedRows:
         if not hot:
             return None
         # Powers of two keep the cases few, however many keys are hot.
-        limit, most, by_lanes = hot_key_rows(spark), 2 * shuffle_partitions(spark), defaultdict(list)
+        limit, most = hot_key_rows(spark), 2 * shuffle_partitions(spark)
+        by_lanes = defaultdict(list)
         for key_hash, n_rows in hot.n_rows.items():
             by_lanes[min(2 ** math.ceil(math.log2(2 * n_rows / limit)), most)].append(key_hash)
         n_lanes = F.lit(1)

@@ -78,7 +78,9 @@ def _kind(written: Column) -> Column:
 
 def json_string(written: Column) -> Column:
     """A field's string; null if it is anything else."""
-    return F.when(written.startswith(_MARK), F.substr(written.cast("binary"), F.lit(2)).cast("string"))
+    return F.when(
+        written.startswith(_MARK), F.substr(written.cast("binary"), F.lit(2)).cast("string")
+    )
 
 
 def json_field(written: Column, name: str) -> Column:

@@ -11,7 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingyard.functions.dates import parse_epoch_seconds, parse_instant
 from ratingyard.functions.numbers import parse_integer, parse_number
-from ratingyard.operators.json_objects import json_integer, json_number, json_string, with_json_fields
+from ratingyard.operators.json_objects import (
+    json_integer,
+    json_number,
+    json_string,
+    with_json_fields,
+)
 from ratingyard.operators.rows import with_column_once
 
 
@@ -78,8 +83,8 @@ class JsonLines(Layout):
 class DelimitedLines(Layout):
     """Comma- or tab-separated lines with exactly the given ``columns``.
 
-    An empty field is null, unless it is quoted and ``empty_strings`` is set. An empty ``quote`` turns
-    quoting off. A header is rejected like any other line whose rating is not a number.
+    An empty field is null, unless it is quoted and ``empty_strings`` is set. An empty ``quote``
+    turns quoting off. A header is rejected like any other line whose rating is not a number.
     """
 
     columns: Sequence[str]

@@ -79,7 +79,9 @@ def decode_messages(messages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
         return decoded
     key = F.col("msg_key").cast("string")
     status = F.when(is_valid() & ~F.is_valid_utf8(key), "not_utf8").otherwise(F.col("status"))
-    return decoded.withColumn("status", status).withColumn(layout.key_field, F.when(is_valid(), key))
+    return decoded.withColumn("status", status).withColumn(
+        layout.key_field, F.when(is_valid(), key)
+    )
 
 
 def dead_letters(decoded: DataFrame, *columns: str) -> DataFrame:

@@ -50,7 +50,9 @@ def load_mart(reviews: DataFrame, products: DataFrame, accounts: DataFrame, data
         facts = facts.withColumn(dimension.key, key)
     catalog.append_rows(facts, table)
     for dimension in (ITEMS, PEOPLE):
-        _check_references(spark.table(table), spark.table(f"{database}.{dimension.table}"), dimension)
+        _check_references(
+            spark.table(table), spark.table(f"{database}.{dimension.table}"), dimension
+        )
 
 
 def _extend(dimension: Dimension, database: str, listed: DataFrame, seen: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def read_mart(spark: SparkSession, database: str) -> DataFrame:
 def review_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema after the reviews were loaded in two deliveries, split at July 2024."""
     database = catalog.new_database(spark)
-    reviews, *listed = (load_table(spark, data_dir, n) for n in ("reviews", "products", "reviewers"))
+    reviews, *listed = (
+        load_table(spark, data_dir, n) for n in ("reviews", "products", "reviewers")
+    )
     is_early = (F.col("arrived_at") < utc_midnight("2024-07-01")).eqNullSafe(True)
     for delivery in (reviews.where(is_early), reviews.where(~is_early)):
         load_mart(delivery, *listed, database)

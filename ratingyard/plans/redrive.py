@@ -51,7 +51,7 @@ def repair(value: bytes | None) -> str | None:
 
 
 def redrive(letters: DataFrame, target: Topic, parked_dir: str) -> DataFrame:
-    """Publish the dead letters that ``repair`` makes valid; store and return the others as they are.
+    """Publish the dead letters that ``repair`` makes valid; store and return the rest unchanged.
 
     A message keeps its key, and its value gains ``source_partition`` and ``source_offset``. The
     parked letters are written last, and a run that finds them publishes nothing again.
@@ -69,7 +69,9 @@ def redrive(letters: DataFrame, target: Topic, parked_dir: str) -> DataFrame:
 def _with_position(record: str) -> Column:
     unclosed = F.regexp_replace(record, r"\}\s*\z", "")
     comma = F.when(unclosed.rlike(r"\A\s*\{\s*\z"), "").otherwise(",")
-    rest = F.format_string('"source_partition":%d,"source_offset":%d}', "partition_no", "msg_offset")
+    rest = F.format_string(
+        '"source_partition":%d,"source_offset":%d}', "partition_no", "msg_offset"
+    )
     return F.concat(unclosed, comma, rest).cast("binary").alias("msg_value")
 
 

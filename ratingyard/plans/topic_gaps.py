@@ -74,7 +74,9 @@ def backfill_gaps(
         with cached(decode_messages(messages, layout)) as decoded:
             dead.append(load, dead_letters(decoded))
             valid = decoded.where(is_valid())
-            reviews.append(load, valid.select("partition_no", "msg_offset", loaded_by, *RECORD_FIELDS))
+            reviews.append(
+                load, valid.select("partition_no", "msg_offset", loaded_by, *RECORD_FIELDS)
+            )
     return reviews.read()
 
 
@@ -95,7 +97,8 @@ BACKFILLED_REVIEWS_SQL = f"""
     SELECT partition_no, msg_offset,
            CASE WHEN EXISTS (
                SELECT * FROM offset_ranges c
-               WHERE c.consumer = 'ratings' AND c.topic = m.topic AND c.partition_no = m.partition_no
+               WHERE c.consumer = 'ratings' AND c.topic = m.topic
+                 AND c.partition_no = m.partition_no
                  AND coalesce(c.lo_offset <= m.msg_offset, true)
                  AND coalesce(m.msg_offset < c.hi_offset, true)
            ) THEN 'claim' ELSE 'backfill' END AS loaded_by,

@@ -48,7 +48,7 @@ DEAD_LETTERS_SQL = f"""
 
 
 def read_claimed(topic: Topic, ranges: DataFrame) -> DataFrame:
-    """``slice_offsets`` on a topic, which is asked only for what lies between the outermost claims."""
+    """``slice_offsets`` on a topic, which is asked only for what the outermost claims span."""
     bounds = message_log.outer_ranges(ranges).get(topic.name, [])
     return message_log.slice_offsets(topic.read(ranges.sparkSession, bounds), ranges)
 
@@ -207,8 +207,8 @@ def current_offers(products: DataFrame, messages: DataFrame) -> DataFrame:
     """Each product's ``listed_price`` beside the price and stock of its last catalog message.
 
     ``offer_status`` is ``offered``, ``withdrawn``, ``unreadable``, or ``unannounced`` without any
-    message. An offer has a JSON number as its price, and an integer or nothing as its stock. Offsets
-    say nothing across partitions, so if an item moved the sender's time decides.
+    message. An offer has a JSON number as its price, and an integer or nothing as its stock.
+    Offsets say nothing across partitions, so if an item moved the sender's time decides.
     """
     keyed = having(messages, "msg_key")
     last_in_partition = newest_per_key(keyed, ["partition_no", "msg_key"], ["msg_offset"])

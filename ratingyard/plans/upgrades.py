@@ -1,4 +1,4 @@
-"""Loading raw files into a catalog table that gains columns over time, without rewriting old data."""
+"""Loading raw files into a catalog table that gains columns over time and keeps its old files."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -66,7 +66,9 @@ def load_records(
             records = lines.where(is_valid())
             if extras:
                 records = json_objects.with_json_fields(records, "fields", F.col("line"), names)
-            rows = records.select(*RECORD_FIELDS, *(extra.value(F.col("fields")) for extra in extras))
+            rows = records.select(
+                *RECORD_FIELDS, *(extra.value(F.col("fields")) for extra in extras)
+            )
             write_tables({"rows": rows, "rejected": rejected_lines(lines)}, staged)
     for file in folders.entries(spark, f"{staged}/rows"):
         folders.move(spark, file.path, f"{location}/{file.name}")

@@ -79,8 +79,8 @@ def with_unfinished_rows(spark: SparkSession, table: str) -> Iterator[DataFrame]
     are marked as finished.
     """
     copies = folders.entries(spark, table_location(spark, table), prefix=REPLACEMENT)
-    paths = [f"{copy.path}/rows" for copy in copies]
-    paths = [p for p in paths if folders.exists(spark, p) and not folders.exists(spark, f"{p}.done")]
+    whole = (f"{copy.path}/rows" for copy in copies if folders.exists(spark, f"{copy.path}/rows"))
+    paths = [path for path in whole if not folders.exists(spark, f"{path}.done")]
     stored = spark.table(table)
     saved = spark.read.schema(stored.schema).parquet(*paths)
     yield stored.withColumn("is_saved", F.lit(False)).union(saved.select("*", F.lit(True)))
@@ -186,7 +186,9 @@ def store_query(
     in the catalog, with ``_retired_`` and a random suffix added to its name.
     """
     answer = run_query(spark, sql, tables)
-    staging, retired = (f"{result_table}_{role}_{uuid.uuid4().hex}" for role in ("staging", "retired"))
+    staging, retired = (
+        f"{result_table}_{role}_{uuid.uuid4().hex}" for role in ("staging", "retired")
+    )
     answer.write.saveAsTable(staging, format="parquet")
     if spark.catalog.tableExists(result_table):
         _rename(spark, result_table, retired)

@@ -118,7 +118,9 @@ class MergedTable:
         wanted = max(math.ceil(n_bytes / BUCKET_BYTES), to_use_cores, 2)
         return wanted if wanted >= 4 * n_before else n_before
 
-    def _publish(self, rows: DataFrame, n_buckets: int, path: str, file_rows: int = FILE_ROWS) -> None:
+    def _publish(
+        self, rows: DataFrame, n_buckets: int, path: str, file_rows: int = FILE_ROWS
+    ) -> None:
         writer = rows.write.bucketBy(n_buckets, *self.keys).sortBy(*self.keys)
         try:
             with folders.publishing(self.spark, path) as draft, self._catalog_name() as name:
@@ -132,7 +134,7 @@ class MergedTable:
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only through its catalog. Dropping the entry keeps the files."""
         name = f"ratingyard_buckets_{uuid.uuid4().hex}"
         try:
             yield name

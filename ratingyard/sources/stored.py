@@ -75,7 +75,8 @@ class BatchTable:
     def read_before(self, batch_no: int) -> DataFrame:
         """The rows of the earlier batches, whether or not an attempt at this one was written."""
         rows = self._read(self.path)
-        return rows.where(F.col("batch") < batch_no).drop("batch") if "batch" in rows.columns else rows
+        has_files = "batch" in rows.columns
+        return rows.where(F.col("batch") < batch_no).drop("batch") if has_files else rows
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one batch; none if it was never written."""

@@ -163,7 +163,9 @@ class FolderTopic:
 
     def extents(self, spark: SparkSession) -> list[OffsetRange]:
         """The range from the first to the last offset of each partition. No payload is read."""
-        ends = self.read(spark).groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset"))
+        ends = self.read(spark).groupBy("partition_no").agg(
+            F.min("msg_offset"), F.max("msg_offset")
+        )
         return [
             OffsetRange(number, first, last + 1 if last < 2**63 - 1 else None)
             for number, first, last in ends.collect()
@@ -173,7 +175,9 @@ class FolderTopic:
         """The messages that the topic holds now, or those in ``ranges``; none if it is missing."""
         paths = [self.path] if folders.exists(spark, self.path) else []
         stored = self._load(spark.read, *paths)
-        return stored if ranges is None else stored.where(any_of(map(OffsetRange.condition, ranges)))
+        if ranges is None:
+            return stored
+        return stored.where(any_of(map(OffsetRange.condition, ranges)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; a topic that does not exist yet is created empty."""

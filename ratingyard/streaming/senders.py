@@ -30,7 +30,7 @@ class Sender(NamedTuple):
 def store_senders(senders: Sequence[Sender], run: StreamRun) -> DataFrame:
     """Append all senders' valid messages exactly once to ``reviews``, the rest to ``dead_letters``.
 
-    Both tables name each message's ``topic``. A run resumes with the same senders in the same order.
+    Both tables name each message's ``topic``. To resume, pass the same senders in the same order.
     """
     reviews = run.batch_table("reviews", f"topic string, {RECORD_SCHEMA}")
     dead = run.batch_table("dead_letters", f"topic string, {DEAD_LETTER_SCHEMA}")

@@ -65,13 +65,17 @@ def test_neighbours_are_exact_for_crowds_of_items_with_the_same_busy_people(spar
     crowds = [range(8), range(3, 13), range(13), range(2), []]
     pairs = [(f"B{n}", item) for item in items for n in draw.choice(crowds)]
     pairs += [(f"U{n}", item) for n in range(150) for item in draw.sample(items, 5)]
-    found = cooccurrence.top_neighbours(frame(spark, "reviewer string, item string", pairs), 4, 2, 9)
+    found = cooccurrence.top_neighbours(
+        frame(spark, "reviewer string, item string", pairs), 4, 2, 9
+    )
     assert_same_rows(rows_of(found), neighbours_by_brute_force(pairs, 4, 2))
 
 
 @pytest.mark.parametrize("n_people", [3, 20])
 def test_people_who_reviewed_everything_are_not_paired_up(spark, n_people):
     # Pairing the items of each of these people would make 450 million rows.
-    pairs = spark.range(30_000 * n_people).selectExpr("id DIV 30000 AS reviewer", "id % 30000 AS item")
+    pairs = spark.range(30_000 * n_people).selectExpr(
+        "id DIV 30000 AS reviewer", "id % 30000 AS item"
+    )
     found = rows_of(cooccurrence.top_neighbours(stash(pairs), 1, 2), "other_item", "n_common")
     assert sorted(found) == [(0, n_people)] * 29_999 + [(1, n_people)]

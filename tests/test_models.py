@@ -158,7 +158,9 @@ def test_labels_are_scored_alike_in_one_group_or_several(spark, tmp_path, monkey
     classifier, results = naive_bayes.TextClassifier(spark, f"{tmp_path}/model"), []
     for n_weights in (10**6, 16):
         monkeypatch.setattr(naive_bayes, "BROADCAST_WEIGHTS", n_weights)
-        assert all(true == found for true, found in rows_of(classifier.with_label(examples, "found")))
+        assert all(
+            true == found for true, found in rows_of(classifier.with_label(examples, "found"))
+        )
         results.append(rows_of(classifier.with_probability(examples, "label 3", "chance")))
     assert_same_rows(*results)
 

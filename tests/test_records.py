@@ -130,7 +130,9 @@ def test_whatever_is_read_as_valid_can_be_sent_and_read_again(spark):
     lines += ['{"ts": "9999-12-31T23:59:59-05:00"}', '{"ts": "0000-01-01T00:00:00+05:00"}']
     first = parse_records(frame(spark, "line string", [(line,) for line in lines]), "line")
     again = decode_messages(first.select(json_value(RECORD_FIELDS).alias("msg_value")))
-    read, reread = (r.selectExpr("status", "rating", "unix_micros(ts)", "text") for r in (first, again))
+    read, reread = (
+        r.selectExpr("status", "rating", "unix_micros(ts)", "text") for r in (first, again)
+    )
     assert rows_of(read) == rows_of(reread) and set(rows_of(read, "status")) == {("valid",)}
 
 

@@ -43,13 +43,17 @@ def test_a_stopped_redrive_publishes_nothing_twice(spark, tmp_path):
     parked = redrive(letters, target, f"{tmp_path}/parked")
 
     assert sorted(rows_of(parked, "msg_offset", "msg_value")) == [(2, b"{cut"), (3, None)]
-    sent = rows_of(decode_redriven(target.read(spark)), "partition_no", "msg_offset", "msg_key", "rating")
+    sent = rows_of(
+        decode_redriven(target.read(spark)), "partition_no", "msg_offset", "msg_key", "rating"
+    )
     assert sorted(sent) == [(2, 0, b"k", 4.0), (2, 1, b"k", None)]
 
 
 def test_every_dead_letter_is_repaired_or_parked(spark, odd_dir):
     outcomes, position = dead_letter_redrive_job(spark, odd_dir), ("partition_no", "msg_offset")
-    assert_same_rows(rows_of(outcomes, *position), rows_of(topic_dead_letters(spark, odd_dir), *position))
+    assert_same_rows(
+        rows_of(outcomes, *position), rows_of(topic_dead_letters(spark, odd_dir), *position)
+    )
     assert set(rows_of(outcomes, "outcome")) == {("repaired",), ("parked",)}
 
 
@@ -63,7 +67,9 @@ def test_gaps_lie_before_between_and_after_the_claims():
 def test_a_stopped_backfill_is_finished_and_takes_what_came_since(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "topic", "topic_messages")
     inbox.deliver([(n, "t", 0, None, b"{}" if n else b"{cut", at(), 0) for n in range(4)])
-    topic, claims = FolderTopic("t", inbox.path), frame(spark, "offset_ranges", [(1, "c", "t", 0, 2, 3)])
+    topic, claims = FolderTopic("t", inbox.path), frame(
+        spark, "offset_ranges", [(1, "c", "t", 0, 2, 3)]
+    )
     with stopping_before("reviews/batch=1"):
         backfill_gaps(topic, claims, f"{tmp_path}/out")
     inbox.deliver([(4, "t", 0, None, b"{}", at(), 0)])
@@ -76,7 +82,9 @@ def test_a_stopped_backfill_is_finished_and_takes_what_came_since(spark, tmp_pat
 def test_each_topic_is_decoded_by_its_own_layout(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path / "topics", "topic_messages")
     sent = [("a", None, b'{"body": "x"}'), ("b", b"", b'5,""'), ("b", b"\xff", b"5,"), ("b", None, b"{}")]
-    inbox.deliver([(n, topic, 0, key, value, at(), 0) for n, (topic, key, value) in enumerate(sent)])
+    inbox.deliver(
+        [(n, topic, 0, key, value, at(), 0) for n, (topic, key, value) in enumerate(sent)]
+    )
     delimited = DelimitedLines(columns=["rating", "text"], empty_strings=True, key_field="category")
     layouts = {"a": JsonLines(names={"text": "body"}), "b": delimited}
     senders = [Sender(FolderTopic(name, inbox.path), layout) for name, layout in layouts.items()]
@@ -109,7 +117,9 @@ def test_the_mart_keeps_its_keys_and_takes_a_delivery_only_once(spark, odd_dir):
 
 def test_a_table_gains_columns_once_and_keeps_its_old_files(spark):
     table = f"{catalog.new_database(spark)}.archive"
-    records = [{"a": {"b": ["x", None]}}, {"a": {"b": []}}, {"a": {"b": ["x", 1]}}, {"a": '{"b": []}'}]
+    records = [
+        {"a": {"b": ["x", None]}}, {"a": {"b": []}}, {"a": {"b": ["x", 1]}}, {"a": '{"b": []}'}
+    ]
     texts = [json.dumps({"review_id": n} | record) for n, record in enumerate(records)] + ["{cut"]
     lines = parse_lines(frame(spark, "file_name string, line string", [("f", t) for t in texts]))
     old_files = set(load_records(lines.where("review_id = 0"), table, "old").inputFiles())

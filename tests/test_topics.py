@@ -158,7 +158,9 @@ def test_kafka_is_asked_only_for_the_wanted_offsets(spark, monkeypatch, connecto
         return fetched
 
     monkeypatch.setattr(DataFrameReader, "load", load)
-    ranges = [OffsetRange(0, None, 5), OffsetRange(0, 9), OffsetRange(1, 7, 3), OffsetRange(2, 3, 4)]
+    ranges = [
+        OffsetRange(0, None, 5), OffsetRange(0, 9), OffsetRange(1, 7, 3), OffsetRange(2, 3, 4)
+    ]
     KafkaTopic("reviews", "broker:9092").read(spark, ranges)
     assert asked == [[[0, 2], {"0": -2, "2": 3}, {"0": 5, "2": 4}], [[0], {"0": 9}, {"0": -1}]]
     assert "subscribe" not in connector_options
@@ -167,7 +169,9 @@ def test_kafka_is_asked_only_for_the_wanted_offsets(spark, monkeypatch, connecto
 def test_claims_and_replays_reach_the_scan_as_offset_bounds(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "topic", "topic_messages")
     inbox.deliver([(n, "t", 0, None, b"v", at(hours=n), 0) for n in range(9)])
-    topic, ranges = FolderTopic("t", inbox.path), frame(spark, "offset_ranges", [(1, "c", "t", 0, 6, 8)])
+    topic, ranges = FolderTopic("t", inbox.path), frame(
+        spark, "offset_ranges", [(1, "c", "t", 0, 6, 8)]
+    )
     starts = replay_offsets(topic.read(spark), timedelta(hours=2))
     with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         for found, offsets in [
@@ -180,4 +184,6 @@ def test_claims_and_replays_reach_the_scan_as_offset_bounds(spark, tmp_path):
 
 
 def test_retention_sends_no_payload_through_a_window(spark, odd_dir):
-    assert "Window" not in plan_of(retain_recent(load_table(spark, odd_dir, "topic_messages"), 9, 99))
+    assert "Window" not in plan_of(
+        retain_recent(load_table(spark, odd_dir, "topic_messages"), 9, 99)
+    )

@@ -27,7 +27,9 @@ def reviews_of(spark, columns, rows):
 @pytest.fixture
 def messages(spark):
     sent = [(0, 1, b"a", 0), (0, 2, None, 9), (0, 4, b"ccc", 1), (0, 7, b"dd", 10), (1, 1, b"e", 2)]
-    rows = [(offset, "t", part, None, value, at(hours=hour), 0) for part, offset, value, hour in sent]
+    rows = [
+        (offset, "t", part, None, value, at(hours=hour), 0) for part, offset, value, hour in sent
+    ]
     return frame(spark, "topic_messages", rows)
 
 
@@ -66,7 +68,9 @@ def test_an_offer_needs_a_number_as_its_price(spark):
         "empty": (b"{}", "unreadable", None, None),
         "gone": (None, "withdrawn", None, None),
     }
-    sent = [(9, "catalog", 0, item.encode(), value, at(), 0) for item, (value, *_) in offers.items()]
+    sent = [
+        (9, "catalog", 0, item.encode(), value, at(), 0) for item, (value, *_) in offers.items()
+    ]
     sent.append((1, "catalog", 0, b"gone", b'{"price": 1}', at(days=1), 0))
     products = frame(spark, "products", [{"item": item} for item in [*offers, "silent"]])
     found = current_offers(products, frame(spark, "topic_messages", sent)).drop("listed_price")
@@ -104,7 +108,9 @@ def test_a_burst_is_measured_against_the_days_just_before(spark):
 
 def test_half_stars_round_up_and_the_median_lies_between(spark):
     reviews = reviews_of(spark, "rating", [(1.0,), (2.5,), (3.5,), (5.0,), (0.0,), (None,)])
-    assert_same_rows(rows_of(describe_ratings(reviews)), [(None, 4, 1, 0, 1, 1, 1, 3.0, 2.125**0.5)])
+    assert_same_rows(
+        rows_of(describe_ratings(reviews)), [(None, 4, 1, 0, 1, 1, 1, 3.0, 2.125**0.5)]
+    )
 
 
 def test_a_month_without_reviews_is_a_gap_in_the_trend(spark):
@@ -118,7 +124,9 @@ def test_a_month_without_reviews_is_a_gap_in_the_trend(spark):
 
 
 def test_a_delete_leaves_a_gap_in_a_review_history(spark):
-    changes = [(3, 0, "U", at(), "b", 2.0), (1, 0, "D", at(days=1)), (2, 0, "U", at(days=2), "c", 3.0)]
+    changes = [
+        (3, 0, "U", at(), "b", 2.0), (1, 0, "D", at(days=1)), (2, 0, "U", at(days=2), "c", 3.0)
+    ]
     reviews = reviews_of(spark, "category rating", [("a", 1.0)])
     expected = [
         (0, 1, "a", 1.0, None, at()),
@@ -135,4 +143,6 @@ def test_the_quarantine_holds_each_failing_review_once_with_its_rules(spark, tmp
     known = frame(spark, "products", [("p",)]), frame(spark, "reviewers", [("u",)])
     audit_reviews(reviews.union(reviews.where("review_id = 1")), *known, f"{tmp_path}/held")
     held = rows_of(spark.read.parquet(f"{tmp_path}/held"), "review_id", "text", "broken_rules")
-    assert held == [(1, "broken", ["repeated_row", "missing_category", "bad_rating", "unknown_item"])]
+    assert held == [
+        (1, "broken", ["repeated_row", "missing_category", "bad_rating", "unknown_item"])
+    ]
