@@ -21,7 +21,7 @@ REMARKS = f"<div><b>Someone</b><p>{OTHER}</p></div>" * 4
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><header>{TITLE}By me"
-    f"</header>{PARAGRAPHS}<footer>Filed</footer></article><aside>{OTHER}</aside><footer>c</footer>",
+    f"</header>{PARAGRAPHS}<footer>Tags</footer></article><aside>{OTHER}</aside><footer>c</footer>",
     "named": f'<div class="cookieNotice">{OTHER}</div><div id="post">{TITLE}<div class="ad-box">'
     f'{OTHER}</div>{PARAGRAPHS}</div><div id="comments">{REMARKS}</div>',
     "unnamed": f"<div>{LINKS}</div><div>{TITLE}{PARAGRAPHS}</div><div>{LINKS}</div>"

@@ -41,7 +41,8 @@ def test_measures_equal_plain_counting(spark):
 
 def test_junk_goes_and_prose_stays_even_in_a_flood_of_junk_copies(spark, as_if_large):
     rng = random.Random(12)
-    clean = [(n, lang, prose(rng, rng.randint(25, 400), lang)) for n, lang in enumerate(["aa", "cc"] * 60)]
+    languages = enumerate(["aa", "cc"] * 60)
+    clean = [(n, lang, prose(rng, rng.randint(25, 400), lang)) for n, lang in languages]
     clean += [clean[0], (None, None, prose(rng, 90, "bb")), (120, "rare", prose(rng, 90, "bb"))]
     words = prose(rng, 300).split()
     junk = ["!! ".join(words).upper(), " | ".join(words), prose(rng, 300, "bb"), "too short", None]

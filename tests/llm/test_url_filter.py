@@ -20,7 +20,7 @@ RESULT = ("url", "host", "path", "rule", "verdict")
 
 def test_odd_urls_under_the_standard_rules(spark):
     expected = [
-        ("HTTP://WWW.Example.COM/en/A?x#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("X://WWW.Example.COM/en/A#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
         ("http://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
