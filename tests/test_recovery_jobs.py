@@ -24,7 +24,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
     ("value", "repaired"),
     [
         (b'{"text": "caf\xe9 \xc3\xa9 \xe2\x82"}', '{"text": "caf\xe9 \xe9 \xe2\x82"}'),
-        (b'{"a": {"rating": "1"}, "r\\u0061ting" : "4.5"}', '{"a": {"rating": "1"}, "r\\u0061ting" : 4.5}'),
+        (b'{"a": {"rating": "1"}, "rating": "4"}', '{"a": {"rating": "1"}, "rating": 4}'),
+        (b'{"r\\u0061ting" : "4.5"}', '{"r\\u0061ting" : 4.5}'),
         (b'{"text": "{", "rating": "10"}', '{"text": "{", "rating": "10"}'),
         (b'{"\\x": "4", "rating": "4', '{"\\x": "4", "rating": "4'),
         (None, None),
@@ -81,7 +82,8 @@ def test_a_stopped_backfill_is_finished_and_takes_what_came_since(spark, tmp_pat
 
 def test_each_topic_is_decoded_by_its_own_layout(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path / "topics", "topic_messages")
-    sent = [("a", None, b'{"body": "x"}'), ("b", b"", b'5,""'), ("b", b"\xff", b"5,"), ("b", None, b"{}")]
+    sent = [("a", None, b'{"body": "x"}'), ("b", b"", b'5,""')]
+    sent += [("b", b"\xff", b"5,"), ("b", None, b"{}")]
     inbox.deliver(
         [(n, topic, 0, key, value, at(), 0) for n, (topic, key, value) in enumerate(sent)]
     )
