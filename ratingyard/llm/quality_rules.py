@@ -19,6 +19,9 @@ from ratingyard.sources.workspace import stash
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
 PLAIN_LETTERS = r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The digits of a number are not independent, so it counts as one character. Otherwise a single
+# phone number would set a short text apart.
+FURTHER_DIGITS = r"(?<=\p{N})\p{N}+"
 # Capitals, digits, sentence marks and symbols. Blanks, plain letters and the rest are three more.
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", "[.,;:。、，]", "[!?]", SYMBOLS)
 N_CLASSES = len(MARKED_CLASSES) + 3
@@ -139,10 +142,13 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
         )
         .withColumn("word_chars", F.length("solid"))
         .withColumn("marks", F.regexp_replace("solid", PLAIN_LETTERS, ""))
+        .withColumn("n_letters", F.col("word_chars") - F.length("marks"))
+        .withColumn("marks", F.regexp_replace("marks", FURTHER_DIGITS, ""))
     )
     marked = {members: F.regexp_count("marks", F.lit(members)) for members in MARKED_CLASSES}
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
-    classes = [F.col("n_chars") - word_chars, word_chars - F.length("marks"), *marked.values()]
+    n_blanks, n_letters = F.col("n_chars") - word_chars, F.col("n_letters")
+    classes = [n_blanks, n_letters, *marked.values()]
     common_counts = [
         F.size("ranks") - F.size(F.array_remove("ranks", rank + 1))
         for rank in range(rules.n_common_words)
@@ -154,7 +160,7 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
         "key",
         "language",
         *(value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures)),
-        _histogram(classes, F.col("n_chars")).alias("class_counts"),
+        _histogram(classes, n_blanks + n_letters + F.length("marks")).alias("class_counts"),
         _histogram(common_counts, n_words).alias("word_counts"),
     ).withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
 
