@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingyard.functions.numbers import quotient
 from ratingyard.llm import arrays
 from ratingyard.session import shuffle_partitions
 
@@ -23,6 +24,8 @@ MAX_BLOCKS = 10**9
 # A prime above any number of blocks, so multiplying by it permutes them.
 PERMUTING_PRIME = 2_654_435_761
 LEVELS_PER_PASS = 8
+# A node has four numbers for each source, so more sources than this get further trees.
+SOURCES_PER_TREE = 2**16
 
 
 class _Node(NamedTuple):
@@ -37,10 +40,11 @@ class _Node(NamedTuple):
 def deal_blocks(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """The ``shard`` of each ``block`` below ``n_blocks`` of each ``source_no``.
 
-    The shards' numbers of blocks differ by at most one. A node has four numbers for each source.
+    The shards' numbers of blocks differ by at most one for each tree.
     """
     listed = F.sort_array(F.collect_list(F.struct("source_no", "n_blocks"))).alias("listed")
-    nodes = quotas.agg(listed).select(
+    roots = quotas.groupBy(quotient(F.col("source_no"), SOURCES_PER_TREE)).agg(listed)
+    nodes = roots.select(
         F.lit(0).cast("bigint").alias("first_shard"),
         F.lit(n_shards).cast("bigint").alias("end_shard"),
         F.col("listed.source_no").alias("sources"),
@@ -80,7 +84,8 @@ def _split(node: _Node, n_levels: int, seed: int) -> Iterator[_Node]:
         return
     middle = (first + end) // 2
     room = int(node.counts.sum()) * (middle - first) // (end - first)
-    drawn = np.random.default_rng([seed, first, end]).multivariate_hypergeometric(node.counts, room)
+    generator = np.random.default_rng([seed, first, end, int(node.sources[0])])
+    drawn = generator.multivariate_hypergeometric(node.counts, room)
     rest = node._replace(first_shard=middle, firsts=node.firsts + drawn, counts=node.counts - drawn)
     for half in (node._replace(end_shard=middle, counts=drawn), rest):
         yield from _split(half, n_levels - 1, seed)
