@@ -18,7 +18,7 @@ from ratingyard.sources.workspace import stash
 
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
-PLAIN_LETTERS = r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+BLANKS_AND_PLAIN_LETTERS = r"[a-z\x20\x09-\x0D]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # The digits of a number are not independent, so it counts as one character. Otherwise a single
 # phone number would set a short text apart.
 FURTHER_DIGITS = r"(?<=\p{N})\p{N}+"
@@ -134,16 +134,15 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
         .withColumns(
             {
                 "n_words": F.size("words"),
-                "solid": F.array_join("words", ""),
+                "word_chars": F.length(F.array_join("words", "")),
+                "marks": F.regexp_replace("text", BLANKS_AND_PLAIN_LETTERS, " "),
                 "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
                 "ranks": F.array_remove(ranks, 0),
                 "windows": _window_hashes(F.col("words")),
             }
         )
-        .withColumn("word_chars", F.length("solid"))
-        .withColumn("marks", F.regexp_replace("solid", PLAIN_LETTERS, ""))
-        .withColumn("n_letters", F.col("word_chars") - F.length("marks"))
-        .withColumn("marks", F.regexp_replace("marks", FURTHER_DIGITS, ""))
+        .withColumn("n_letters", F.col("word_chars") - F.length(F.replace("marks", F.lit(" "))))
+        .withColumn("marks", F.regexp_replace("marks", f"{FURTHER_DIGITS}| ", ""))
     )
     marked = {members: F.regexp_count("marks", F.lit(members)) for members in MARKED_CLASSES}
     n_words, word_chars = F.col("n_words"), F.col("word_chars")
