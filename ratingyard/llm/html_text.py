@@ -65,6 +65,8 @@ FURNITURE_WORDS = frozenset(
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9][0-9A-Za-z]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and no character has one this long.
+OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -282,7 +284,7 @@ def _main_region(lines: list[_Line], content: list[int]) -> range:
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The main text of one page; see ``extract_main_text``."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     lines = reader.lines
     _hand_down(reader.blocks, lines)

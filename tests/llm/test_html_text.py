@@ -47,6 +47,7 @@ def test_odd_pages(spark):
         ("<p> a&amp;b\n<i>c</i>d<br>&#x1F600; &lt;p&gt;", "a&b cd 😀 <p>"),
         ("bare text", "bare text"),
         ("bare text", "bare text"),
+        ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
         ("</div></p><![odd]><p>kept", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>many words</p>" * 30_000, "\n\n".join(["many words"] * 30_000)),
@@ -69,3 +70,14 @@ def test_query_returns_the_articles_of_the_sample_pages(spark, sample_dir):
         expected[page["page_id"]] = "\n\n".join(filter(None, blocks))
     found = rows_of(page_main_texts(spark, sample_dir), "page_id", "text", "n_chars")
     assert sorted(found) == sorted((key, text, len(text)) for key, text in expected.items())
+
+
+def test_no_jumble_of_markup_raises_an_error():
+    rng = random.Random(4)
+    pieces = [
+        piece for page in LAYOUTS.values() for piece in re.findall("<[^>]*>|[^<]{1,40}", page)
+    ]
+    pieces += ["<", ">", "<!--", "<![", "<?", "&#", "&#xD800;", "\0", '"', "<a href", "<svg/>"] * 5
+    for _ in range(2_000):
+        text = main_text("".join(rng.choices(pieces, k=rng.randrange(60))))
+        assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
