@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns of their input.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ratingyard.llm.personal_data import mask_personal_data
 from ratingyard.llm.prefixes import Similarity
 from ratingyard.llm.quality_rules import drop_low_quality
 from ratingyard.llm.tables import load_corpus_table
+from ratingyard.session import build_session
+from ratingyard.sources.stored import write_table
 from ratingyard.sources.workspace import stash
 
 
@@ -54,6 +58,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet in the shared folder."""
     docs = load_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one folder for each shard."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the mix")
+    given = parser.parse_args()
+    with build_session() as spark:
+        mixed = run(spark, given.data_dir).sortWithinPartitions("shard", "position")
+        write_table(mixed, given.output_dir, ["shard"])
+
+
+if __name__ == "__main__":
+    main()
