@@ -60,7 +60,7 @@ def test_a_folder_is_streamed_in_batches_of_a_given_size(spark, command, tmp_pat
         inbox.deliver([{"reviewer": "U1", "ts": at(hours=hours)}])
     folders = [inbox.path, tmp_path / "out", tmp_path / "progress"]
     assert command("keep-sessions", *folders, "--gap", "2h", "--batch-bytes", 1).count("U1") == 1
-    assert (tmp_path / "out/sessions/v0-1").is_dir()
+    assert (tmp_path / "out/sessions/v1-buckets-2").is_dir()
 
 
 def test_queries_and_cell_reads_print_their_result(command, odd_dir):
