@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ratingyard.functions.text import words
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.rows import on_all_cores, top_per_group, unique_reviews
+from ratingyard.session import shuffle_partitions
 from ratingyard.sources.stored import write_tables
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import LoopState, new_folder
@@ -112,10 +113,11 @@ def _per_block(
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     to_use_cores = min(int(n_words // MIN_BLOCK_WORDS), n_cores)
     n_blocks = max(math.ceil(n_words / BLOCK_WORDS), to_use_cores, 1)
+    n_tasks = min(n_blocks, shuffle_partitions(texts.sparkSession))
     block = F.pmod(F.xxhash64("review_id"), F.lit(n_blocks)).cast("int").alias("block")
     needed = texts.select(block, F.explode("words").alias("word")).distinct()
     sides = texts.select(block, "review_id", "words"), needed.join(model.rows, "word")
-    reviews, weights = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
+    reviews, weights = (side.repartitionById(n_tasks, "block").groupBy("block") for side in sides)
     totals = np.array(model.measured, np.float64)
     return reviews.cogroup(weights).applyInArrow(
         lambda own, known: report(_Block(own, known, totals)), schema

@@ -26,21 +26,26 @@ def pair_follow_ups(
     run: StreamRun,
     within: timedelta = timedelta(hours=1),
     lateness: timedelta | None = None,
+    lanes: int = 1,
 ) -> DataFrame:
     """Append to ``pairs`` each view with the same user's purchases in the time ``within`` after it.
 
     The join key includes a time slot of that length; a view waits in its own slot and the next. A
     busy user is thereby spread over tasks, and a row is compared with two slots, not with all of
     the user's past. Without ``lateness`` nothing is forgotten, so no pair is ever lost.
+
+    If even one slot of a user can be too much for a task, give more ``lanes``: views are dealt
+    among them and purchases repeated in each. A run must keep its number of lanes.
     """
     span = micros(within)
 
-    def side(kind: str, n_slots: int, *columns: Column) -> DataFrame:
+    def side(kind: str, n_slots: int, in_lanes: Column, *columns: Column) -> DataFrame:
         at = _as_instant("ts")
         own_slot = slot_start(at, within)
         rows = having(events.where(F.col("event_type") == kind), "user_id", "ts").select(
             "user_id",
             F.explode(F.array(*(own_slot + n * span for n in range(n_slots)))).alias("slot"),
+            F.explode(in_lanes).alias("lane"),
             at.alias(f"{kind}_at"),
             F.col("event_id").alias(f"{kind}_id"),
             F.col("ts").alias(f"{kind}_ts"),
@@ -49,9 +54,11 @@ def pair_follow_ups(
         return rows if lateness is None else rows.withWatermark(f"{kind}_at", interval(lateness))
 
     viewed, bought = F.col("view_at"), F.col("purchase_at")
+    views = side("view", 2, F.array(F.pmod(F.hash("event_id"), F.lit(lanes))))
+    value = F.col("value").alias("purchase_value")
+    purchases = side("purchase", 1, F.lit(list(range(lanes))), value)
     pairs = (
-        side("view", 2)
-        .join(side("purchase", 1, F.col("value").alias("purchase_value")), ["user_id", "slot"])
+        views.join(purchases, ["user_id", "slot", "lane"])
         .where((bought > viewed) & (bought <= viewed + F.expr(f"INTERVAL {span} MICROSECONDS")))
         .select("user_id", "view_id", "view_ts", "purchase_id", "purchase_ts", "purchase_value")
     )

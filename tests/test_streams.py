@@ -145,18 +145,18 @@ def test_votes_count_once_whether_they_come_before_or_after(spark, inbox, run, t
     assert sorted(rows_of(counts)) == [(1, 1, 0), (2, 1, 1), (3, 0, 0)]
 
 
-@pytest.mark.parametrize("lateness", [None, timedelta(days=2)])
-def test_a_view_finds_purchases_from_before_a_restart(spark, run, tmp_path, lateness):
+@pytest.mark.parametrize(("lateness", "lanes"), [(None, 3), (timedelta(days=2), 1)])
+def test_a_view_finds_purchases_from_before_a_restart(spark, run, tmp_path, lateness, lanes):
     def event(event_id, kind, **offset):
         return event_id, at(minutes=59, **offset).replace(tzinfo=None), 1, kind
 
     events = Inbox(spark, tmp_path / "events", "events")
     events.deliver([event(1, "purchase"), event(2, "purchase", hours=1)])
     events.deliver([event(3, "purchase", hours=1, microseconds=1), event(4, "view", days=1)])
-    pair_follow_ups(events.stream(), run, lateness=lateness)
+    pair_follow_ups(events.stream(), run, lateness=lateness, lanes=lanes)
     events.deliver([event(5, "view"), event(6, "purchase", days=1, seconds=1)])
 
-    pairs = pair_follow_ups(events.stream(), run, lateness=lateness)
+    pairs = pair_follow_ups(events.stream(), run, lateness=lateness, lanes=lanes)
     assert sorted(rows_of(pairs, "view_id", "purchase_id")) == [(4, 6), (5, 2)]
 
 
