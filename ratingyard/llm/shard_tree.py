@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratingyard.functions.numbers import quotient
 from ratingyard.llm import arrays
 from ratingyard.session import shuffle_partitions
+from ratingyard.sources.workspace import stash
 
 # NumPy draws from fewer than this many things.
 MAX_BLOCKS = 10**9
@@ -64,7 +65,8 @@ def deal_blocks(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     n_tasks = shuffle_partitions(quotas.sparkSession)
     for _ in range(0, (n_shards - 1).bit_length(), LEVELS_PER_PASS):
         nodes = nodes.mapInArrow(descend, nodes.schema).repartition(n_tasks, "first_shard")
-    return nodes.mapInArrow(draw, "shard bigint, source_no bigint, block bigint")
+    # The optimizer would take the blocks for as few as the quotas, and broadcast them.
+    return stash(nodes.mapInArrow(draw, "shard bigint, source_no bigint, block bigint"))
 
 
 def _read_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[_Node]:
