@@ -13,6 +13,8 @@ from ratingyard.sources.tables import CELL_LOG_SCHEMA
 from ratingyard.sources.workspace import cached
 
 MAX_FILE_BYTES = 256 * 2**20
+# A get reads about one of these from each bucket. Large stores have many more.
+FILES_PER_BUCKET = 8
 # A cell's version and the lengths of its strings.
 _CELL_OVERHEAD_BYTES = 24
 # Smaller files than this are not worth a task of their own.
@@ -30,6 +32,7 @@ class CellStore:
             lambda entries: deciding_entries(entries, ("feed_no", "seq_id")),
             keys=CELL,
             max_file_bytes=max_file_bytes,
+            files_per_bucket=FILES_PER_BUCKET,
         )
 
     def start(self, log: DataFrame) -> None:

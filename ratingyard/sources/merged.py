@@ -18,6 +18,7 @@ from ratingyard.sources.workspace import stashed
 BUCKET_BYTES = 2 * 2**30
 MIN_BUCKET_BYTES = 512 * 2**10
 FILE_ROWS = 2**20
+MIN_FILE_ROWS = 2**10
 
 _KEEP_BUCKETS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
@@ -53,7 +54,8 @@ class MergedTable:
     reader keeps the version that it started with. A table that grows with the data should name the
     ``keys`` that ``merge`` groups by. It is then bucketed by them, so that an update shuffles only
     its own rows, and sorted by them within each bucket, so that a filter on the first key skips
-    files and pages. Each update still rewrites all files; large tables want large batches.
+    files and pages. With more ``files_per_bucket``, even a small table has files to skip. Each
+    update still rewrites all files, so large tables want large batches.
     """
 
     spark: SparkSession
@@ -62,6 +64,7 @@ class MergedTable:
     merge: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ()
     max_file_bytes: int | None = None
+    files_per_bucket: int = 1
 
     def version(self) -> int:
         """The number of the newest version, or -1 for a table that was never written."""
@@ -88,7 +91,8 @@ class MergedTable:
                     bucketed = bucketed.repartition(n_buckets, *self.keys)
                 merged = self.merge(bucketed.unionByName(merged))
             path = f"{self.path}/v{version}-buckets-{n_buckets}"
-            self._publish(merged.select(stored.columns), n_buckets, path)
+            file_rows = self._file_rows(stored.unionByName(changes), n_buckets)
+            self._publish(merged.select(stored.columns), n_buckets, path, file_rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
@@ -118,9 +122,13 @@ class MergedTable:
         wanted = max(math.ceil(n_bytes / BUCKET_BYTES), to_use_cores, 2)
         return wanted if wanted >= 4 * n_before else n_before
 
-    def _publish(
-        self, rows: DataFrame, n_buckets: int, path: str, file_rows: int = FILE_ROWS
-    ) -> None:
+    def _file_rows(self, rows: DataFrame, n_buckets: int) -> int:
+        if self.files_per_bucket == 1:
+            return FILE_ROWS
+        even_share = math.ceil(rows.count() / n_buckets / self.files_per_bucket)
+        return min(max(even_share, MIN_FILE_ROWS), FILE_ROWS)
+
+    def _publish(self, rows: DataFrame, n_buckets: int, path: str, file_rows: int) -> None:
         writer = rows.write.bucketBy(n_buckets, *self.keys).sortBy(*self.keys)
         try:
             with folders.publishing(self.spark, path) as draft, self._catalog_name() as name:
@@ -130,7 +138,7 @@ class MergedTable:
         except FileTooLarge:
             if file_rows == 1:
                 raise
-            self._publish(rows, n_buckets, path, max(file_rows // 32, 1))
+            self._publish(rows, n_buckets, path, max(file_rows // 8, 1))
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:

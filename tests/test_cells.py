@@ -8,7 +8,7 @@ import pytest
 
 from ratingyard.operators.cells import CELL, RowRequest, current_cells
 from ratingyard.plans.cells import load_review_cells, scan_rows, upsert_cells
-from ratingyard.sources.cell_store import CellStore, write_sorted_cells
+from ratingyard.sources.cell_store import MAX_FILE_BYTES, CellStore, write_sorted_cells
 from ratingyard.sources.tables import load_table
 from tests.build import data_files, frame, plan_of, rows_of, stopping_before
 
@@ -85,8 +85,9 @@ def test_requests_reach_the_file_scan(spark, odd_dir, wanted, pushed):
     assert pushed in plan and "Exchange" not in plan
 
 
-def test_a_get_on_an_updated_store_skips_most_files(spark, tmp_path):
-    store = CellStore(spark, str(tmp_path), max_file_bytes=40_000)
+@pytest.mark.parametrize("max_file_bytes", [MAX_FILE_BYTES, 10_000])
+def test_a_get_on_an_updated_store_skips_most_files(spark, tmp_path, max_file_bytes):
+    store = CellStore(spark, str(tmp_path), max_file_bytes)
     store.start(log(spark, *((f"row {n:05d}", 1, "old") for n in range(20_000))))
     store.upsert(1, log(spark, ("row 12345", 2, "new")))
 
@@ -95,4 +96,4 @@ def test_a_get_on_an_updated_store_skips_most_files(spark, tmp_path):
     files = list(data_files(next(tmp_path.glob("v1-*"))))
     bounds = [pq.read_metadata(file).row_group(0).column(1).statistics for file in files]
     assert sum(keys.min <= "row 12345" <= keys.max for keys in bounds) <= len(files) / 8
-    assert max(map(os.path.getsize, files)) <= 40_000
+    assert max(map(os.path.getsize, files)) <= max_file_bytes
