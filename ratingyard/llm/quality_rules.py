@@ -155,19 +155,27 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
     n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
     measures = n_words, word_chars, marked[SYMBOLS], n_dup_lines, _repeated_words(F.col("windows"))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    return steps.select(
+    counted = steps.select(
         "key",
         "language",
         *(value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures)),
-        _histogram(classes, n_blanks + n_letters + F.length("marks")).alias("class_counts"),
-        _histogram(common_counts, n_words).alias("word_counts"),
-    ).withColumn("base_failed", (n_words < rules.min_words) | is_repetitive)
+        F.array(*classes).alias("class_counts"),
+        F.array(*common_counts).alias("word_counts"),
+        (n_blanks + n_letters + F.length("marks")).alias("n_classified"),
+    )
+    return counted.withColumns(
+        {
+            "class_counts": _with_rest("class_counts", "n_classified"),
+            "word_counts": _with_rest("word_counts", "n_words"),
+            "base_failed": (n_words < rules.min_words) | is_repetitive,
+        }
+    )
 
 
-def _histogram(counts: list[Column], n_all: Column) -> Column:
+def _with_rest(counts: str, n_all: str) -> Column:
     """The counts, and a last bin for all that they leave out."""
-    bins = F.array(*counts).cast("array<bigint>")
-    return let(bins, lambda bound: F.concat(bound, F.array(n_all - total(bound))))
+    bins = F.col(counts).cast("array<bigint>")
+    return F.concat(bins, F.array(F.col(n_all) - total(bins)))
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
