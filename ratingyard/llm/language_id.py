@@ -17,7 +17,7 @@ from ratingyard.llm import arrays
 from ratingyard.llm.columns import in_fold, whole_text, with_fields
 from ratingyard.llm.tables import load_corpus_table
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.rows import having, top_per_group
+from ratingyard.operators.rows import having
 from ratingyard.sources.workspace import stash
 
 UNDETERMINED = "und"
@@ -55,12 +55,10 @@ def fit_languages(
     """
     texts = having(labelled, "lang").select("lang", whole_text().alias("text"))
     texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
-    lots = texts.select("lang", "lot").distinct()
-    drawn = stash(top_per_group(lots, ["lang"], ["lot"], texts_per_language, "rank").drop("rank"))
-    n_texts, n_languages = drawn.agg(F.count("*"), F.count_distinct("lang")).first()
+    last_lots = stash(_last_lots(stash(texts.select("lang", "lot").distinct()), texts_per_language))
+    n_languages, n_texts = last_lots.agg(F.count("*"), F.zeroifnull(F.sum("n_drawn"))).first()
     if n_languages * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"{n_languages} languages need more than {MAX_CENTROIDS} centroids")
-    last_lots = stash(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
     sample = lookup_join(texts, last_lots, ["lang"]).where("lot <= last_lot")
     counted = stash(
         sample.dropDuplicates(["lang", "lot"]).mapInArrow(
@@ -100,6 +98,21 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict(whole_text()))
 
 
+def _last_lots(lots: DataFrame, size: int) -> DataFrame:
+    """The greatest of each language's ``size`` least lots, and how many that are.
+
+    Lots are uniform, so only about twice that many are low enough to be brought together.
+    """
+    counted = lookup_join(lots, stash(lots.groupBy("lang").count()), ["lang"])
+    expected_rank = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    least = F.slice(F.sort_array(F.collect_list("lot")), 1, size)
+    return (
+        counted.where(expected_rank <= 2 * size + 20)
+        .groupBy("lang")
+        .agg(F.array_max(least).alias("last_lot"), F.size(least).alias("n_drawn"))
+    )
+
+
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' distinct features with their counts, and how many features each text has."""
     points, sizes = arrays.folded_code_points(texts, np.char.isalpha)
