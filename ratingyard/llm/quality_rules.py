@@ -2,7 +2,7 @@
 
 A text's histograms of character classes and of common words are compared with those of its
 language by Jensen-Shannon distance. One pass over the texts finds the common words and another
-profiles each text. The references and verdicts then need only the profiles.
+profiles each text. The references then need only the profiles. No text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.llm.columns import WORD, digest, let, total, unused_name, whole_text, words
+from ratingyard.llm.columns import WORD, digest, let, total, whole_text, words
 from ratingyard.llm.tables import load_corpus_table
 from ratingyard.operators.joins import lookup_join
-from ratingyard.operators.rows import top_per_group
+from ratingyard.operators.rows import top_per_group, with_column_once
 from ratingyard.sources.workspace import stash
 
 WINDOW_WORDS = 8
@@ -62,23 +62,23 @@ def judge_quality(
     with a null language may be in any, so only their characters are compared. A distance without a
     reference, or with too few words to go by, is null and rejects nothing.
     """
-    verdicts = _verdicts(docs, trusted, rules)
-    return verdicts.select(
-        "key.doc_id", *MEASURES, "base_failed", "kept", "char_distance", "word_distance"
+    common, models, references = _learn(docs if trusted is None else trusted, rules)
+    profiles = models if trusted is None else _profiles(docs, common, rules)
+    return _with_verdicts(profiles, references, rules).select(
+        "doc_id", *MEASURES, "base_failed", "kept", "char_distance", "word_distance"
     )
 
 
 def drop_low_quality(
     docs: DataFrame, trusted: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns unchanged."""
-    key = unused_name(docs, "key")
-    rejected = _verdicts(docs, trusted, rules).where(~F.col("kept")).select(F.col("key").alias(key))
-    return docs.withColumn(key, _row_key()).join(stash(rejected), key, "left_anti").drop(key)
+    """The rows that ``judge_quality`` keeps, with their columns unchanged.
 
-
-def _row_key() -> Column:
-    return F.struct("doc_id", "lang", digest(whole_text()).alias("text_id"))
+    Each text is profiled again where it is read, since joining it to its verdict would shuffle it.
+    """
+    common, _, references = _learn(docs if trusted is None else trusted, rules)
+    judged = _with_verdicts(_profiles(docs, common, rules), references, rules)
+    return judged.where("kept").select("row.*")
 
 
 def _language() -> Column:
@@ -86,20 +86,24 @@ def _language() -> Column:
     return F.struct("lang").alias("language")
 
 
-def _verdicts(docs: DataFrame, trusted: DataFrame | None, rules: QualityRules) -> DataFrame:
-    common = stash(_common_words(docs if trusted is None else trusted, rules.n_common_words))
-    profiles = stash(_profiles(docs, common, rules))
-    models = profiles if trusted is None else stash(_profiles(trusted, common, rules))
-    compared = lookup_join(profiles, stash(_references(models, rules)), ["language"], "left")
+def _learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored common words, profiles and references of a corpus."""
+    common = stash(_common_words(docs, rules.n_common_words))
+    profiles = stash(_profiles(docs, common, rules).drop("row"))
+    return common, profiles, stash(_references(profiles, rules))
+
 
-    has_words = F.col("key.lang").isNotNull() & (F.col("n_words") >= rules.min_words_to_compare)
+def _with_verdicts(profiles: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    compared = lookup_join(profiles, references, ["language"], "left")
+    is_long = F.col("n_words") >= rules.min_words_to_compare
+    has_words = F.col("language.lang").isNotNull() & is_long
     distances = {
         "char_distance": _jensen_shannon("class_counts", "usual_classes"),
         "word_distance": F.when(has_words, _jensen_shannon("word_counts", "usual_words")),
     }
     odd_words = _is_far("word_distance", rules.max_word_distance, "word_counts", rules)
     kept = ~(F.col("base_failed") | _has_odd_characters(rules) | odd_words)
-    return compared.withColumns(distances).withColumn("kept", kept)
+    return with_column_once(compared.withColumns(distances), "kept", kept)
 
 
 def _has_odd_characters(rules: QualityRules) -> Column:
@@ -126,7 +130,8 @@ def _common_words(docs: DataFrame, size: int) -> DataFrame:
 
 def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
     """Each row's measures and two histograms. Each step computes what the next uses often."""
-    texts = docs.select(_row_key().alias("key"), _language(), whole_text().alias("text"))
+    row = F.struct("*").alias("row")
+    texts = docs.select(row, "doc_id", _language(), whole_text().alias("text"))
     ranks = F.transform("words", lambda word: F.find_in_set(word, F.coalesce("common", F.lit(""))))
     steps = (
         lookup_join(texts, common, ["language"], "left")
@@ -156,7 +161,9 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
     measures = n_words, word_chars, marked[SYMBOLS], n_dup_lines, _repeated_words(F.col("windows"))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     counted = steps.select(
-        "key",
+        "row",
+        "doc_id",
+        digest(F.col("text")).alias("text_id"),
         "language",
         *(value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures)),
         F.array(*classes).alias("class_counts"),
@@ -185,7 +192,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     pooled over the texts whose characters are near those.
     """
     texts = profiles.where(~F.col("base_failed"))
-    texts = texts.select("language", "key.text_id", "class_counts", "word_counts").distinct()
+    texts = texts.select("language", "text_id", "class_counts", "word_counts").distinct()
     # A median keeps a count for each distinct value, and rounding bounds their number.
     medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(N_CLASSES)]
     usual = stash(
