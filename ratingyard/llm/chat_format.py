@@ -23,11 +23,12 @@ ROLE_MARKS = {
 }
 OTHER_OPEN, OTHER_MIDDLE, OTHER_CLOSE = "[ROLE] ", " [TEXT] ", " [/ROLE]"
 _REST_OF_CONTROL = r"(?=\\*+/?(?:s>|(?:SYS|INST|REPLY|ROLE|TEXT)\]))"
-# A conversation's examples grow with the square of its turns, so tasks share them in lanes.
-LANE_EXAMPLES = 16
+# Examples grow with the square of a conversation's turns, so tasks share them in lanes this large.
+LANE_BYTES = 2**27
+MARK_BYTES = len(OTHER_OPEN + OTHER_MIDDLE + OTHER_CLOSE)
 
 
-def expand_examples(turns: DataFrame) -> DataFrame:
+def expand_examples(turns: DataFrame, lane_bytes: int = LANE_BYTES) -> DataFrame:
     """One example for each assistant turn: all turns before it as context, then that reply.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. An example has ``conv_id``,
@@ -40,31 +41,57 @@ def expand_examples(turns: DataFrame) -> DataFrame:
     repeated rows are repeated turns, and rows without ``conv_id`` form one conversation. The
     complete example is a single value, so a conversation has to fit in one.
     """
+    short, long = map(_examples, _lanes(turns, lane_bytes))
+    return short.union(long)
+
+
+def audit_conversations(turns: DataFrame, lane_bytes: int = LANE_BYTES) -> DataFrame:
+    """``audit_examples`` of ``expand_examples``, read back in the tasks that make them.
+
+    Only the replies of conversations with several lanes are shuffled a second time.
+    """
+    short, long = (audit_examples(_examples(part)) for part in _lanes(turns, lane_bytes))
+    return short.union(long)
+
+
+def _lanes(turns: DataFrame, lane_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The conversations of one lane, left where they were gathered, and the others' lanes."""
+    role, text = whole_text("role"), whole_text()
     turn = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
+        role.alias("role"),
+        text.alias("text"),
     )
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    n_replies = F.greatest(F.count_if(role == ASSISTANT), F.lit(1))
+    n_bytes = F.sum(F.octet_length(text) + F.octet_length(role) + MARK_BYTES)
+    # The average example holds half of its conversation.
+    n_lanes = F.least(F.ceil(n_bytes / 2 * n_replies / lane_bytes), n_replies)
+    lanes = (
+        turns.groupBy("conv_id")
+        .agg(F.collect_list(turn).alias("turns"), n_lanes.alias("n_lanes"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    )
+    n_tasks = shuffle_partitions(turns.sparkSession)
+    spread = lanes.where("n_lanes > 1").repartition(n_tasks, "conv_id", "lane")
+    return lanes.where("n_lanes = 1"), spread
+
 
-    def ending(turn: Column, index: Column) -> Column:
-        is_reply = turn["role"] == ASSISTANT
-        return F.struct((index + 1).alias("n_turns"), is_reply.alias("is_trainable"))
+def _examples(lanes: DataFrame) -> DataFrame:
+    """The examples of each lane. They are dealt in turn, so all lanes get short and long ones."""
 
-    def lanes(endings: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(endings), F.lit(LANE_EXAMPLES))
-        return F.transform(starts, lambda start: F.slice(endings, start, LANE_EXAMPLES))
+    def ending(role: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("n_turns"), (role == ASSISTANT).alias("is_trainable"))
 
     endings = F.filter(
-        F.transform("turns", ending),
-        lambda end: end["is_trainable"] | (end["n_turns"] == F.size("turns")),
+        F.transform("roles", ending),
+        lambda end: end["is_trainable"] | (end["n_turns"] == F.size("roles")),
     )
+    own_endings = F.filter(endings, lambda _, index: index % F.col("n_lanes") == F.col("lane"))
     examples = (
-        ordered.withColumns({"turns": F.transform("turns", _render), "ends": endings})
-        .select("conv_id", "turns", F.posexplode(lanes(F.col("ends"))).alias("lane", "ends"))
-        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "lane")
-        .select("conv_id", "turns", F.inline("ends"))
+        lanes.withColumn("turns", F.sort_array("turns"))
+        .withColumns({"roles": F.col("turns.role"), "turns": F.transform("turns", _render)})
+        .select("conv_id", "turns", F.inline(own_endings))
         .withColumn("text", F.concat_ws("", F.lit(BEGIN), F.slice("turns", 1, F.col("n_turns"))))
     )
     opening, closing = ROLE_MARKS[ASSISTANT]

@@ -3,7 +3,9 @@
 import random
 from hashlib import sha256
 
-from ratingyard.llm.chat_format import audit_examples, expand_examples
+from pyspark.sql import functions as F
+
+from ratingyard.llm.chat_format import audit_conversations, audit_examples, expand_examples
 from ratingyard.llm.tables import SCHEMAS
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
@@ -54,5 +56,21 @@ def test_odd_conversations_read_back_exactly(spark):
     turns = with_clashes(frame(spark, SCHEMAS["conversations"], rows), "turns", "n_turns", "lane")
     audit = audit_examples(expand_examples(turns))
     assert_same_rows(rows_of(audit.drop("formatted_chars", "n_examples")), expected)
-    assert not runs_python(audit)
+    in_small_lanes = audit_conversations(turns, lane_bytes=200)
+    assert_same_rows(rows_of(in_small_lanes), rows_of(audit))
+    assert not runs_python(audit) and not runs_python(in_small_lanes)
     assert audit_examples(expand_examples(turns.limit(0))).count() == 0
+    assert audit_conversations(turns.limit(0)).count() == 0
+
+
+def test_only_a_long_conversation_is_spread_over_tasks(spark):
+    rows = [
+        (conv_id, n, ["user", "assistant"][n % 2], f"turn {n}")
+        for conv_id, n_turns in [(1, 400), (2, 20)]
+        for n in range(n_turns)
+    ]
+    examples = expand_examples(frame(spark, SCHEMAS["conversations"], rows), lane_bytes=50_000)
+    placed = rows_of(examples.select("conv_id", "n_turns", F.spark_partition_id()))
+    assert sorted(n for conv_id, n, _ in placed if conv_id == 1) == list(range(2, 401, 2))
+    long, short = ({task for conv_id, _, task in placed if conv_id == own} for own in (1, 2))
+    assert len(long) > 4 and len(short) == 1
