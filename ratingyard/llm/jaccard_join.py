@@ -47,9 +47,27 @@ def similar_pairs(
     sets; it is much cheaper where groups are large.
     """
     members, sets = _members_and_sets(docs, similarity)
-    unlabelled = sets.withColumn("label", F.col("text_id"))
-    links = _links_across_labels(unlabelled, similarity, block_tokens, spanning=False)
-    return SimilarTexts(members.drop("n_bytes"), links)
+    return SimilarTexts(members.drop("n_bytes"), _all_links(sets, similarity, block_tokens))
+
+
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """For each row, its ``doc_id`` and ``n_links``: how many other rows it links with.
+
+    Copies and repeated rows are counted without being paired up. A null text, or one without
+    words, has no links. This costs as much as ``similar_pairs``.
+    """
+    members, sets = _members_and_sets(docs, similarity)
+    worded = sets.where("size > 0").select("text_id")
+    copies = stash(members.groupBy("text_id").count().join(worded, "text_id"))
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("text_id", "partner")
+    links = stash(_all_links(sets, similarity, block_tokens)).select(both_ways)
+    partners = lookup_join(links, copies.toDF("partner", "count"), ["partner"])
+    terms = partners.select("text_id", "count").union(copies.select("text_id", F.col("count") - 1))
+    totals = stash(terms.groupBy("text_id").agg(F.sum("count").alias("n_links")))
+    counted = lookup_join(members, totals, ["text_id"], "left")
+    return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
 
 
 def similar_groups(
@@ -147,6 +165,11 @@ def _links_to_hubs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.where(similarity.is_met(overlap, size, F.col("hub_size"))).select("text_id", "hub")
 
 
+def _all_links(sets: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
+    unlabelled = sets.withColumn("label", F.col("text_id"))
+    return _links_across_labels(unlabelled, similarity, block_tokens, spanning=False)
+
+
 def _links_across_labels(
     sets: DataFrame, similarity: Similarity, block_tokens: int, spanning: bool
 ) -> DataFrame:

@@ -1,13 +1,19 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from ratingyard.llm.arrays import scramble
-from ratingyard.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from ratingyard.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    similar_groups,
+    similar_pairs,
+)
 from ratingyard.llm.prefixes import Similarity, prefix_signatures
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
@@ -95,6 +101,13 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert_same_rows(found, [(*pair, j) for pair, j in all_links(texts, similarity)[1].items()])
 
 
+def test_link_counts_include_copies_but_not_wordless_texts(spark):
+    texts = drifting_texts(3)
+    expected = Counter(end for link in all_links(texts, Similarity())[1] for end in link)
+    docs = with_clashes(numbered(spark, texts), "count", "n_links", "partner")
+    assert sorted(rows_of(count_links(docs))) == [(i, expected[i]) for i in range(len(texts))]
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(random.Random(seed), 80) for seed in range(3))
     kept = [(2, first), (2, second), (None, third), (7, None), (8, ""), (9, "")]
