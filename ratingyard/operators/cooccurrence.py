@@ -13,11 +13,16 @@ That leaves crowds: many items that all have the same busy people, more of them
 Only the first few items of a crowd can be anyone's top neighbours through those people alone. The
 others *follow* its first item. Their busy people are left out of the pairing and are counted once
 for the whole crowd.
+
+Items whose busy people are only nearly the same are pruned by an upper bound. If enough earlier
+items have all busy people of an item, those people alone can neither give it a better neighbour
+nor put it on another's list. They are then counted only for the pairs that other people make.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingyard.operators.covers import count_shared, first_covers
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.rows import top_per_group
 from ratingyard.sources.workspace import stash
@@ -41,10 +46,14 @@ def top_neighbours(
     people = pairs.groupBy("reviewer").agg(F.count("*").alias("n_items"))
     linking = stash(lookup_join(pairs, people.where(F.col("n_items") > 1), ["reviewer"]))
     is_busy = F.col("n_items") > busy_items
+    busy = linking.where(is_busy)
+    covers = first_covers(busy, n_neighbours + 1, max(HUBS_PER_ITEM + 1, min_common))
+    covered = covers.select("item").distinct()
+    if has_covers := not covers.isEmpty():
+        linking = _without_busy_people(linking, covered, is_busy)
     followers = stash(_followers(linking.where(is_busy), n_neighbours + 1))
     if has_crowds := not followers.isEmpty():
-        marked = lookup_join(linking, followers, ["item"], "left")
-        linking = stash(marked.where(F.col("leader").isNull() | ~is_busy).drop("leader"))
+        linking = _without_busy_people(linking, followers.select("item"), is_busy)
     items = stash(_describe_items(pairs, linking, min_common, busy_items))
     described = lookup_join(linking, items.select("card.item", "card"), ["item"])
 
@@ -59,10 +68,7 @@ def top_neighbours(
     counted = (
         _paired_items(described)
         .select(columns)
-        .groupBy(
-            F.least("item", "other_item").alias("first"),
-            F.greatest("item", "other_item").alias("second"),
-        )
+        .groupBy(_unordered())
         .agg(
             (F.count("*") + F.max("n_common")).alias("n_common"),
             F.max("size_product").alias("size_product"),
@@ -75,12 +81,15 @@ def top_neighbours(
         nearest = top_per_group(
             overlaps, ["leader"], [F.desc("n_busy"), "other_item"], n_neighbours, "rank"
         ).where(F.col("n_busy") >= min_common)
-        unpaired = unpaired.unionByName(_lists_of_followers(followers, nearest, items))
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other_item")
+        lists = lookup_join(followers, nearest, ["leader"]).withColumnRenamed("n_busy", "n_common")
+        unpaired = unpaired.unionByName(_with_size_product(stash(lists), items))
+    if has_covers:
+        counted = _with_covered_counted(stash(counted), covered, busy)
+        unpaired = unpaired.unionByName(_with_size_product(covers, items))
     # A pair that was found in two ways has its full count only among the counted ones.
     candidates = (
         counted.where(F.col("n_common") >= min_common)
-        .select(both_ways, "n_common", "size_product")
+        .select(_both_ways(), "n_common", "size_product")
         .unionByName(unpaired)
         .groupBy("item", "other_item", "size_product")
         .agg(F.max("n_common").alias("n_common"))
@@ -95,6 +104,19 @@ def top_neighbours(
     )
 
 
+def _without_busy_people(linking: DataFrame, items: DataFrame, is_busy: Column) -> DataFrame:
+    elsewhere = lookup_join(linking.where(is_busy), items, ["item"], "left_anti")
+    return stash(linking.where(~is_busy).unionByName(elsewhere))
+
+
+def _with_covered_counted(counted: DataFrame, covered: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the busy people to the counts of pairs in which an item is covered."""
+    asked = stash(lookup_join(counted.select(_both_ways()), covered, ["item"], "left_semi"))
+    shared = count_shared(asked, busy).groupBy(_unordered()).agg(F.max("n_common").alias("n_more"))
+    completed = counted.join(shared, ["first", "second"], "left")
+    return completed.withColumn("n_common", F.col("n_common") + F.coalesce("n_more", F.lit(0)))
+
+
 def _followers(busy: DataFrame, n_first: int) -> DataFrame:
     """Each ``item`` beyond the ``n_first`` smallest of a crowd, with the smallest as ``leader``.
 
@@ -140,16 +162,21 @@ def _with_crowds_counted(
     return completed.withColumn("n_common", F.col("n_common") + F.coalesce("n_busy", F.lit(0)))
 
 
-def _lists_of_followers(followers: DataFrame, nearest: DataFrame, items: DataFrame) -> DataFrame:
-    """Each follower with the items that are ``nearest`` to its crowd by busy people alone."""
-    sizes = items.select("card.item", "card.n_people")
-    theirs = lookup_join(nearest, sizes.toDF("other_item", "n_theirs"), ["other_item"])
-    return lookup_join(followers.join(sizes, "item"), theirs, ["leader"], like=followers).select(
-        "item",
-        "other_item",
-        F.col("n_busy").alias("n_common"),
-        (F.col("n_people").cast("double") * F.col("n_theirs")).alias("size_product"),
-    )
+def _with_size_product(lists: DataFrame, items: DataFrame) -> DataFrame:
+    sizes = items.select("card.item", F.col("card.n_people").cast("double"))
+    mine = lookup_join(lists, sizes.toDF("item", "n_mine"), ["item"])
+    both = lookup_join(mine, sizes.toDF("other_item", "n_theirs"), ["other_item"], like=lists)
+    size_product = (F.col("n_mine") * F.col("n_theirs")).alias("size_product")
+    return both.select("item", "other_item", "n_common", size_product)
+
+
+def _unordered() -> list[Column]:
+    pair = "item", "other_item"
+    return [F.least(*pair).alias("first"), F.greatest(*pair).alias("second")]
+
+
+def _both_ways() -> Column:
+    return F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other_item")
 
 
 def _n_lanes() -> Column:

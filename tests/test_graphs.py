@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from ratingyard.operators import cooccurrence, graphs
+from ratingyard.operators import cooccurrence, covers, graphs
 from ratingyard.sources.workspace import stash
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
@@ -60,7 +60,11 @@ def test_neighbours_are_exact_however_many_people_are_busy(
     assert_same_rows(rows_of(found), neighbours_by_brute_force(pairs, 4, min_common))
 
 
-def test_neighbours_are_exact_for_crowds_of_items_with_the_same_busy_people(spark, as_if_large):
+def test_neighbours_are_exact_for_crowds_of_items_with_the_same_busy_people(
+    spark, as_if_large, monkeypatch
+):
+    # So short a search covers some of the crowds and leaves the others to follow their leaders.
+    monkeypatch.setattr(covers, "SEARCHED_ITEMS", 9)
     draw, items = random.Random(3), [f"P{n}" for n in range(120)]
     crowds = [range(8), range(3, 13), range(13), range(2), []]
     pairs = [(f"B{n}", item) for item in items for n in draw.choice(crowds)]
@@ -71,6 +75,27 @@ def test_neighbours_are_exact_for_crowds_of_items_with_the_same_busy_people(spar
     assert_same_rows(rows_of(found), neighbours_by_brute_force(pairs, 4, 2))
 
 
+def nearly_all_pairs(n_people, n_items):
+    draw = random.Random(5)
+    return [(p, item) for p in range(n_people) for item in range(n_items) if draw.random() < 0.9]
+
+
+def test_neighbours_are_exact_for_items_with_nearly_the_same_busy_people(spark, monkeypatch):
+    # With one mask, people share bits and false covers are proposed.
+    monkeypatch.setattr(covers, "MASKS", ["mask"])
+    draw, pairs = random.Random(6), nearly_all_pairs(20, 300)
+    pairs += [(p, item) for item in range(300, 340) for p in draw.sample(range(20), 4)]
+    pairs += [(p, item) for p in range(20, 400) for item in draw.sample(range(340), 5)]
+    found = cooccurrence.top_neighbours(frame(spark, "reviewer int, item int", pairs), 4, 2)
+    assert_same_rows(rows_of(found), neighbours_by_brute_force(pairs, 4, 2))
+
+
+def test_few_of_many_items_with_nearly_the_same_people_stay_uncovered(spark):
+    rows = [(*pair, 1) for pair in nearly_all_pairs(20, 5_000)]
+    pairs = stash(frame(spark, "reviewer int, item int, n_items int", rows))
+    assert covers.first_covers(pairs, 11, 7).select("item").distinct().count() > 4_800
+
+
 @pytest.mark.parametrize("n_people", [3, 20])
 def test_people_who_reviewed_everything_are_not_paired_up(spark, n_people):
     # Pairing the items of each of these people would make 450 million rows.
