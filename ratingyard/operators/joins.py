@@ -5,6 +5,7 @@ table that was just deduplicated or aggregated does not, so the hot keys are spl
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -78,7 +79,7 @@ class SkewedRows:
         rows, keys = self._rows, self._keys
         if self._n_lanes is not None:
             # A retried task deals its rows the same way, and its number parts even identical rows.
-            card = F.hash(F.spark_partition_id(), *rows.columns)
+            card = F.hash(F.spark_partition_id(), *_hashable_columns(rows))
             rows, keys = rows.withColumn("_lane", F.pmod(card, self._n_lanes)), [*keys, "_lane"]
         if self._block:
             n_tasks = shuffle_partitions(rows.sparkSession)
@@ -87,6 +88,12 @@ class SkewedRows:
         return rows, keys
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns without a map or variant in them."""
+    names = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -29,6 +29,12 @@ def test_salted_join_equals_a_plain_join(facts, labels, as_if_large, how):
     assert_same_rows(rows_of(joined), rows_of(facts.join(labels, "key", how)))
 
 
+def test_salting_takes_columns_of_any_name_and_type(facts, labels, as_if_large):
+    odd = facts.withColumns({"a.`b": F.lit(1), "tags": F.expr("array(map('k', 1))")})
+    joined = lookup_join(odd, labels, ["key"], "left_semi")
+    assert joined.columns == odd.columns and joined.count() == 101
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, facts, labels):
     assert "Broadcast" in plan_of(lookup_join(facts, labels, ["key"]))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
