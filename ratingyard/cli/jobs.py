@@ -13,6 +13,7 @@ from ratingyard.operators import message_log
 from ratingyard.plans import (
     cells,
     changes,
+    erasure,
     exports,
     mart,
     quality,
@@ -98,6 +99,7 @@ JOBS = (
     changes.merge_review_changes,
     changes.refresh_category_means,
     quality.audit_reviews,
+    erasure.erase_people,
     text.build_index,
     text.search_index,
     # Cell store

@@ -56,6 +56,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _own_folder(spark, label).path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """``new_folder`` for the length of a block."""
+    folder = _own_folder(spark, label)
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows``, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
@@ -70,11 +80,8 @@ def stash(rows: DataFrame) -> DataFrame:
 @contextmanager
 def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """``stash`` for the length of a block, so that a long-running job leaves nothing behind."""
-    folder = _own_folder(rows.sparkSession, "stash")
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder.discard()
+    with scratch_folder(rows.sparkSession, "stash") as path:
+        yield _write_and_read(rows, path)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ratingyard.plans import (
     categories,
     cells,
     changes,
+    erasure,
     exports,
     items,
     people,
@@ -127,6 +128,7 @@ SQL = {
     cells.cell_store_serving_job: cells.SERVED_CELLS_SQL,
     upgrades.review_schema_upgrade_job: upgrades.UPGRADED_TABLE_SQL,
     topic_gaps.topic_backfill_job: topic_gaps.BACKFILLED_REVIEWS_SQL,
+    erasure.reviewer_erasure_job: erasure.ERASURE_RECEIPT_SQL,
 }
 
 SETTINGS = {
