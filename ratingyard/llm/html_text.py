@@ -80,6 +80,7 @@ class _Block:
     end: int = 0
     is_furniture: bool = False
     has_headline: bool = False
+    has_paragraph: bool = False
     # The nearest block, itself included, that arranges prose rather than being prose.
     container: "_Block | None" = None
     # The nearest article, itself included.
@@ -102,7 +103,10 @@ class _Line:
 
 
 class _LineReader(HTMLParser):
-    """Turns parser events into lines and blocks, and forgives missing and stray end tags."""
+    """Turns parser events into lines and blocks, and forgives missing and stray end tags.
+
+    A link or an unseen element that is left open ends with the block around it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -112,12 +116,14 @@ class _LineReader(HTMLParser):
         self._open_blocks: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._n_tags = self._link_chars = 0
-        self._in_link = self._after_break = False
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._after_break = False
+        self._link_holder: _Block | None = None
+        self._unseen_tag = ""
+        self._open_unseen: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
             return
         values = {name: value or "" for name, value in attrs}
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -128,25 +134,28 @@ class _LineReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag in UNSEEN_TAGS or (tag not in VOID_TAGS and _is_hidden(values)):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = "href" in values
+            self._link_holder = self._block if "href" in values else None
         self._n_tags += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
         elif tag == "a":
-            self._in_link = False
+            self._link_holder = None
         elif self._open_blocks[tag]:
+            self._unseen_tag = ""
             self._end_line()
             while self._close_block() != tag:
                 continue
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+            self._link_chars += len(data.strip()) if self._link_holder else 0
             self._after_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -175,6 +184,8 @@ class _LineReader(HTMLParser):
         block, self._block = self._block, self._block.parent
         block.end = len(self.lines)
         self._open_blocks[block.tag] -= 1
+        if block is self._link_holder:
+            self._link_holder = None
         if self._block:
             self._block.has_headline |= block.has_headline
         return block.tag
@@ -202,18 +213,25 @@ def _names_furniture(values: dict[str, str]) -> bool:
 
 
 def _hand_down(blocks: list[_Block], lines: list[_Line]) -> None:
-    """Let each block inherit from its parent, now that their extents are known."""
+    """Let each block inherit from its parent, now that their extents are known.
+
+    An article without a headline inside another is its body, or after a paragraph a comment on it.
+    """
     chars_before = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
     blocks[0].container = blocks[0]
     for block in blocks[1:]:
         parent = block.parent
         block.container = parent.container if block.tag in PROSE_TAGS else block
-        block.article = block if block.tag == "article" else parent.article
+        is_nested = block.tag == "article" and bool(parent.article) and not block.has_headline
+        block.article = block if block.tag == "article" and not is_nested else parent.article
+        block.is_furniture |= is_nested and block.article.has_paragraph
         n_chars = chars_before[block.end] - chars_before[block.first]
         wraps_page = block.has_headline and block.tag != "header" and 2 * n_chars > chars_before[-1]
         is_title = block.tag == "h1" and block.article and not block.article.is_furniture
         is_own = block.is_furniture and not wraps_page
         block.is_furniture = (is_own or parent.is_furniture) and not is_title
+        if block.tag == "p" and block.article and n_chars and not block.is_furniture:
+            block.article.has_paragraph = True
 
 
 def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:

@@ -34,6 +34,14 @@ LAYOUTS = {
     "page in a form": f'<body class="sidebar"><form>{LINKS}<div>{TITLE}{PARAGRAPHS}</div></form>',
     "hidden": f'<div>{TITLE}<p hidden>{OTHER}</p>{PARAGRAPHS}<span style="display: none">x</span>'
     f"<form><p>{OTHER}</p><button>Go</button></form><script>a='</p>'</script></div>",
+    "link left open": f'<div><a href="/">Home</div><div>{TITLE}{PARAGRAPHS}</div>',
+    "menu links left open": f'<ul><li><a href="/">Home<li><a href="/b">B</ul>{TITLE}{PARAGRAPHS}',
+    "button left open": f"<form><button><div>Go</div></form><div>{TITLE}{PARAGRAPHS}</div>",
+    "hidden span left open": f"<div><span hidden><div>x</div>{OTHER}</div>{TITLE}{PARAGRAPHS}",
+    "comments as articles": f"<article>{TITLE}{PARAGRAPHS}<article><p>{OTHER}</p></article>"
+    f"<article><b>Someone</b><p>{OTHER * 4}</p></article></article>",
+    "article in an article": f"<article><article>{TITLE}{PARAGRAPHS}</article></article>",
+    "body as an article": f"<article>{TITLE}<article>{PARAGRAPHS}</article></article>",
 }
 
 
