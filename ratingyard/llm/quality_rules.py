@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.llm.columns import WORD, digest, let, total, whole_text, words
+from ratingyard.llm.columns import WORD, let, total, whole_text, words
 from ratingyard.llm.tables import load_corpus_table
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.rows import top_per_group, with_column_once
@@ -35,7 +35,7 @@ class QualityRules:
     Distances lie between 0 and 1. A histogram of few observations strays from its reference by
     chance, so a squared limit is widened by ``chance_allowance`` times bins over observations.
     Common words are compared only from ``min_words_to_compare`` words on, and a reference is used
-    only if it rests on ``min_reference_texts`` different texts.
+    only if it rests on ``min_reference_texts`` texts that are not copies of one another.
     """
 
     min_words: int = 20
@@ -111,7 +111,8 @@ def _has_odd_characters(rules: QualityRules) -> Column:
 
 
 def _is_far(distance: str, limit: float, counts: str, rules: QualityRules) -> Column:
-    by_chance = rules.chance_allowance * F.try_divide(F.size(counts), total(F.col(counts)))
+    n_observed = total(F.col(counts), "double")
+    by_chance = rules.chance_allowance * F.try_divide(F.size(counts), n_observed)
     return F.coalesce(F.col(distance) ** 2 > limit**2 + by_chance, F.lit(False))
 
 
@@ -163,7 +164,8 @@ def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
     counted = steps.select(
         "row",
         "doc_id",
-        digest(F.col("text")).alias("text_id"),
+        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("least_window"),
+        F.coalesce(F.array_max("windows"), F.xxhash64("text")).alias("greatest_window"),
         "language",
         *(value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures)),
         F.array(*classes).alias("class_counts"),
@@ -188,11 +190,10 @@ def _with_rest(counts: str, n_all: str) -> Column:
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's usual histograms, which neither junk nor a flood of copies can shift far.
 
-    Copies count once. The character classes take their median shares, and the common words are
-    pooled over the texts whose characters are near those.
+    The character classes take their median shares, and the common words are pooled over the texts
+    whose characters are near those.
     """
-    texts = profiles.where(~F.col("base_failed"))
-    texts = texts.select("language", "text_id", "class_counts", "word_counts").distinct()
+    texts = stash(_with_copies_averaged(profiles.where(~F.col("base_failed")), rules))
     # A median keeps a count for each distinct value, and rounding bounds their number.
     medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(N_CLASSES)]
     usual = stash(
@@ -212,6 +213,25 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     return usual.join(pooled, "language", "left")
 
 
+def _with_copies_averaged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Mean histograms in the place of those of exact and near copies.
+
+    The least hash of a text's windows is a MinHash, which most of its near copies have too. Of
+    those whose edits changed it, most still have its greatest hash.
+    """
+    widths = {"class_counts": N_CLASSES, "word_counts": rules.n_common_words + 1}
+    means = [
+        F.array(*(F.sum(F.col(name)[index]) / F.count("*") for index in range(width))).alias(name)
+        for name, width in widths.items()
+    ]
+    return (
+        profiles.groupBy("language", "least_window")
+        .agg(F.max("greatest_window").alias("greatest_window"), *means)
+        .groupBy("language", "greatest_window")
+        .agg(*means)
+    )
+
+
 def _shares(counts: str) -> Column:
     n_all = total(F.col(counts), "double")
     return let(n_all, lambda bound: F.transform(counts, lambda count: F.try_divide(count, bound)))

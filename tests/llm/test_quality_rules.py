@@ -53,6 +53,18 @@ def test_junk_goes_and_prose_stays_even_in_a_flood_of_junk_copies(spark, as_if_l
     assert_same_rows(rows_of(kept, "doc_id", "lang", "text"), clean)
 
 
+def test_a_flood_of_near_copies_does_not_become_the_reference(spark):
+    rng = random.Random(14)
+    clean = [(n, "aa", prose(rng, rng.randint(100, 400))) for n in range(60)]
+    shouted = [f"{word.upper()}!!" for word in prose(rng, 120).split()]
+    flood = []
+    for n in range(100, 1_300):
+        place = rng.randrange(len(shouted))
+        flood.append((n, "aa", " ".join([*shouted[:place], f"#{n}", *shouted[place + 1 :]])))
+    kept = drop_low_quality(frame(spark, DOCS, clean + flood))
+    assert sorted(rows_of(kept, "doc_id")) == [row[:1] for row in clean]
+
+
 def test_distances_to_a_trusted_corpus(spark):
     trusted = frame(spark, DOCS, [(0, "aa", "a b ")])
     docs = frame(
