@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingyard.llm.arrays import slices
 from ratingyard.llm.columns import unused_name, whole_text
 from ratingyard.llm.passage_search import MatchRules, PassageIndex, build_index, comparable, search
-from ratingyard.llm.side_tables import with_search_result
+from ratingyard.llm.side_tables import with_findings
 from ratingyard.llm.tables import load_corpus_table
 from ratingyard.sources.workspace import stash
 
@@ -32,8 +32,8 @@ def find_contamination(
     ``item_start`` among the item's compared characters, and the fewest ``edits`` with which it
     occurs. Matches are distinct and sorted. Null and empty texts, on either side, match nothing.
 
-    The documents are not shuffled. The benchmark is broadcast in indexes of about ``index_chars``
-    characters, and each of them takes one pass over the documents.
+    The benchmark is broadcast in indexes of about ``index_chars`` characters. With one index the
+    documents are not shuffled. With more, each takes a scan, and the matches are joined back.
     """
 
     def search_part(pieces: pa.Table) -> Column:
@@ -47,8 +47,8 @@ def find_contamination(
         return matches(whole_text())
 
     pieces = stash(_pieces(benchmark, rules))
-    found = with_search_result(
-        docs, name, pieces, F.length("text"), index_chars, search_part, F.concat
+    found = with_findings(
+        docs, name, whole_text(), pieces, F.length("text"), index_chars, search_part
     )
     return found.withColumn(name, F.sort_array(F.array_distinct(name)))
 

@@ -2,34 +2,45 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingyard.sources.workspace import checkpoint
+from ratingyard.llm.columns import digest
+from ratingyard.operators.joins import lookup_join
+from ratingyard.sources.workspace import stash
 
 
-def with_search_result(
+def with_findings(
     rows: DataFrame,
     name: str,
+    subject: Column,
     side: DataFrame,
     size: Column,
     part_size: int,
     search: Callable[[pa.Table], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add the column ``name``: what ``search`` finds for each row in all of ``side``.
+    """Add the array ``name``: what ``search`` finds for each row's ``subject`` in all of ``side``.
 
     The side table is measured first and dealt by hash into parts whose ``size`` adds up to about
-    ``part_size``. ``search`` indexes and broadcasts one part. Each further part costs another pass
-    over the rows, and ``combine`` merges its findings into those so far.
+    ``part_size``. ``search`` indexes and broadcasts one part. With a single part, no row moves.
+    With more, each takes a scan that stores only its findings, and these are joined back once.
     """
     side = side.distinct()
-    n_parts = max(math.ceil((side.agg(F.sum(size)).first()[0] or 0) / part_size), 1)
-    part = F.pmod(F.xxhash64(*side.columns), F.lit(n_parts))
-    rows = rows.withColumn(name, search(side.where(part == 0).toArrow()))
-    for number in range(1, n_parts):
+    n_parts = math.ceil((side.agg(F.sum(size)).first()[0] or 0) / part_size)
+    if n_parts <= 1:
+        return rows.withColumn(name, search(side.toArrow()))
+
+    key, part = digest(subject).alias("key"), F.pmod(F.xxhash64(*side.columns), F.lit(n_parts))
+
+    def stored_findings(number: int) -> DataFrame:
         found = search(side.where(part == number).toArrow())
-        rows = checkpoint(rows).withColumn(name, combine(F.col(name), found))
-    return rows
+        return stash(rows.select(key, F.explode(found).alias("finding")))
+
+    findings = reduce(DataFrame.union, map(stored_findings, range(n_parts)))
+    gathered = stash(findings.groupBy("key").agg(F.collect_set("finding").alias("findings")))
+    keyed = rows.select(key, F.struct("*").alias("row"))
+    row = F.col("row").withField(name, F.coalesce("findings", F.array())).alias("row")
+    return lookup_join(keyed, gathered, ["key"], "left").select(row).select("row.*")

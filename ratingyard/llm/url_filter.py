@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.llm.columns import unused_name, whole_text
-from ratingyard.llm.side_tables import with_search_result
+from ratingyard.llm.side_tables import with_findings
 from ratingyard.llm.tables import load_corpus_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -45,7 +45,7 @@ def judge_urls(
     nothing, and any verdict other than ``allow`` blocks. Lists of more than ``trie_chars``
     characters are searched as several tries, one after the other.
     """
-    url, best = whole_text("url"), unused_name(pages, "best")
+    url, fits = whole_text("url"), unused_name(pages, "fits")
     host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), CAPITALS, CAPITALS.lower())
     entries = rules.select(
         F.translate(whole_text("host"), CAPITALS, CAPITALS.lower()).alias("host"),
@@ -60,14 +60,14 @@ def judge_urls(
         def longest_fit(host: str, path: str) -> _Fit | None:
             return max(_fitting_rules(trie.value, host, path), default=None)
 
-        return longest_fit("host", "path")
+        return F.array_compact(F.array(longest_fit("host", "path")))
 
     split = pages.withColumns({"host": host, "path": F.regexp_extract(url, HOST_AND_PATH, 2)})
     n_chars = F.length("host") + F.length("path")
-    judged = with_search_result(split, best, entries, n_chars, trie_chars, search, F.greatest)
-    blocks = F.col(best)["blocks"]
-    verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
-    return judged.withColumns({"rule": F.col(best)["rule"], "verdict": verdict}).drop(best)
+    judged = with_findings(split, fits, url, entries, n_chars, trie_chars, search)
+    best = F.array_max(fits)
+    verdict = F.when(best["blocks"], BLOCK).when(~best["blocks"], ALLOW).otherwise(default)
+    return judged.withColumns({"rule": best["rule"], "verdict": verdict}).drop(fits)
 
 
 def _build_trie(rules: Iterable[dict]) -> dict:

@@ -11,6 +11,8 @@ from ratingyard.llm import passage_search
 from ratingyard.llm.decontamination import drop_contaminated, find_contamination
 from ratingyard.llm.passage_search import MatchRules, build_index, search
 from ratingyard.llm.tables import SCHEMAS
+from ratingyard.sources.folders import total_bytes
+from ratingyard.sources.workspace import shared_folder
 from tests.build import frame, plan_of, rows_of
 from tests.llm.build import numbered, prose, with_clashes
 
@@ -78,6 +80,19 @@ def test_planted_passages_are_found_in_one_index_or_several(spark, index_chars):
     assert [{match["item_id"] for match in own} for own in matches] == list(expected.values())
 
 
+def test_several_indexes_store_no_copy_of_the_documents(spark, as_if_large):
+    rng = random.Random(8)
+    items = [(n, prose(rng, 30, "bb")) for n in range(6)]
+    texts = [prose(rng, 20_000) for _ in range(10)] + [items[0][1]] * 50 + [None]
+    docs = with_clashes(numbered(spark, texts), "key", "row", "findings")
+    n_bytes_before = total_bytes(spark, shared_folder(spark))
+    found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], items), index_chars=500)
+    assert found.columns == [*docs.columns, "matches"]
+    has_matches = [bool(own) for _, own in sorted(rows_of(found, "doc_id", "matches"))]
+    assert has_matches == [text == items[0][1] for text in texts]
+    assert total_bytes(spark, shared_folder(spark)) - n_bytes_before < len(texts[0])
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark):
     item = prose(random.Random(7), 30)
     docs = with_clashes(numbered(spark, [item, "clean", None]), "matches", "_matches")

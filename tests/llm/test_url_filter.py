@@ -32,7 +32,7 @@ def test_odd_urls_under_the_standard_rules(spark):
         (None, "", "", None, "allow"),
     ]
     pages = frame(spark, "url string", [row[:1] for row in expected])
-    pages = with_clashes(pages, "host", "rule", "_best")
+    pages = with_clashes(pages, "host", "rule", "_fits")
     rules = frame(spark, RULES_SCHEMA, list(STANDARD_RULES))
     assert_same_rows(rows_of(judge_urls(pages, rules), *RESULT), expected)
     assert judge_urls(pages.limit(0), rules).count() == 0
