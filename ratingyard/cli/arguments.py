@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from urllib.parse import parse_qsl
 
@@ -67,6 +67,16 @@ def row_requests(text: str) -> dict[str, RowRequest]:
     return {name: RowRequest(**bounds) for name, bounds in dict(json.loads(text)).items()}
 
 
+def fields(kind: type) -> Callable[[str], object]:
+    """The reader for a dataclass."""
+
+    def settings(text: str) -> object:
+        """JSON with the fields that differ from the default"""
+        return kind(**json.loads(text))
+
+    return settings
+
+
 READERS = {
     timedelta: duration,
     Topic: topic,

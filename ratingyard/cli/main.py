@@ -1,13 +1,15 @@
 """Turns each job's signature into a command, and runs the one that is asked for.
 
 A parameter without a default is a positional argument and one with a default is an option. A
-DataFrame is given as a path, and a ``StreamRun`` as an output and a progress folder.
+DataFrame is given as a path, a ``StreamRun`` as an output and a progress folder, and a dataclass
+of settings as JSON.
 """
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from types import NoneType
 from typing import Any, get_args
 
@@ -32,11 +34,19 @@ _INPUT_HELP = {"lines": "folder of text files", "messages": "Parquet path, or a
 
 
 def build_parser() -> ArgumentParser:
-    """The parser for all commands."""
-    parser = ArgumentParser("ratingyard", description="Spark jobs for product reviews.")
+    """The parser for all commands on reviews."""
+    return parser_for("ratingyard", "Spark jobs for product reviews.", JOBS, lists_queries=True)
+
+
+def parser_for(
+    program: str, summary: str, jobs: Sequence[Callable], lists_queries: bool = False
+) -> ArgumentParser:
+    """A parser with one command for each job."""
+    parser = ArgumentParser(program, description=summary)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the queries.").set_defaults(job=None)
-    for job in JOBS:
+    if lists_queries:
+        commands.add_parser("list", help="List the queries.").set_defaults(job=None)
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
@@ -51,20 +61,25 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _kind(parameter: inspect.Parameter) -> Any:
+    """The parameter's type, apart from None."""
+    choices = get_args(parameter.annotation)
+    return choices[0] if NoneType in choices else parameter.annotation
+
+
 def _add_parameter(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, option = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
-    if NoneType in get_args(kind):
-        kind, _ = get_args(kind)
+    kind, option = _kind(parameter), f"--{parameter.name.replace('_', '-')}"
     if kind is StreamRun:
         command.add_argument("output_dir", help="folder for the job's tables")
         command.add_argument("progress_dir", help="folder from which the job resumes")
         command.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
     elif kind is DataFrame:
-        command.add_argument(parameter.name, help=_INPUT_HELP.get(parameter.name, "Parquet path"))
+        name = parameter.name if parameter.default is parameter.empty else option
+        command.add_argument(name, help=_INPUT_HELP.get(parameter.name, "Parquet path"))
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif kind is not SparkSession:
-        reader = arguments.READERS.get(kind, kind)
+        reader = arguments.READERS.get(kind, arguments.fields(kind) if is_dataclass(kind) else kind)
         note = kind.__name__ if reader is kind else reader.__doc__
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=reader, help=note)
@@ -79,13 +94,13 @@ def _streamed_inputs(job: Callable) -> set[str]:
 
 
 def _value(spark: SparkSession, given: Namespace, parameter: inspect.Parameter) -> Any:
-    name, kind = parameter.name, parameter.annotation
+    name, kind = parameter.name, _kind(parameter)
     if kind is SparkSession:
         return spark
     if kind is StreamRun:
         return StreamRun(spark, given.output_dir, given.progress_dir, given.every)
     value = getattr(given, name)
-    if kind is not DataFrame:
+    if kind is not DataFrame or value is None:
         return value
     if name in _streamed_inputs(given.job):
         return stream_parquet(spark, value, SCHEMAS[STREAMED[name]], given.batch_bytes)
@@ -108,14 +123,19 @@ def run_command(spark: SparkSession, given: Namespace) -> None:
         result.show(given.show, truncate=60)
 
 
+def run_in_new_session(given: Namespace) -> None:
+    """Run a parsed command in a session that spark-submit may have configured."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ratingyard").setLevel(logging.INFO)
+    with build_session() as spark:
+        run_command(spark, given)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run it in a session that spark-submit may have configured."""
+    """Parse the command line and run it."""
     given = build_parser().parse_args(argv)
     if given.job is None:
         for name, job in standard_queries().items():
             print(f"{name:33} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("ratingyard").setLevel(logging.INFO)
-    with build_session() as spark:
-        run_command(spark, given)
+    run_in_new_session(given)
