@@ -75,6 +75,8 @@ class Detector(NamedTuple):
     is_base: bool = False
 
 
+IBAN_START = r"[A-Z](?<!\w\w)[A-Z][0-9]{2}"
+BANK_WORDS = "account|bank|compte|cuenta|iban|konto"
 CARD_WORDS = "amex|card|carte|credit|debit|karte|mastercard|tarjeta|visa"
 PHONE_WORDS = "call|cell|fax|mobile|phone|tel|telefon|teléfono|telephone|téléphone"
 
@@ -120,11 +122,20 @@ DETECTORS = (
     ),
     Detector(
         kind="iban",
-        pattern=r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        pattern=IBAN_START + r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
         clue="[0-9]",
         is_valid=_is_iban,
         score=0.8,
-        context_words="account|bank|compte|cuenta|iban|konto",
+        context_words=BANK_WORDS,
+    ),
+    # An IBAN of whole groups, after which a word such as BIC or EUR looks like one more group.
+    Detector(
+        kind="iban",
+        pattern=IBAN_START + r"(?: ?[A-Z0-9]{4}){2,6} ?[0-9]{4}(?= [A-Z])",
+        clue="[0-9]",
+        is_valid=_is_iban,
+        score=0.8,
+        context_words=BANK_WORDS,
     ),
     # A card number that further digits follow, such as its expiry date.
     Detector(

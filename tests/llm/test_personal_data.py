@@ -103,3 +103,18 @@ def test_query_counts_and_digests(spark, sample_dir):
         assert counts == [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
         assert sha == hashlib.sha256(listed.encode()).hexdigest()
     assert not by_id
+
+
+def test_an_iban_ends_before_a_word_in_capitals(spark):
+    # The account numbers are made-up specimens, and the last has a wrong check digit.
+    expected = {
+        "ES91 2100 0418 4502 0005 1332 BIC XXXXESBB": "[IBAN] BIC XXXXESBB",
+        "BE68539007547034 EUR": "[IBAN] EUR",
+        "BE68 5390 0754 7034 Thanks": "[IBAN] Thanks",
+        "DE89 3704 0044 0532 0130 00 BIC": "[IBAN] BIC",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+    }
+    docs = numbered(spark, list(expected))
+    assert sorted(rows_of(mask_personal_data(docs))) == list(enumerate(expected.values()))
+    found = sorted(rows_of(find_personal_data(docs), "doc_id", "spans.kind"))
+    assert [kinds.count("iban") for _, kinds in found] == [1, 1, 1, 1, 0]
