@@ -26,6 +26,13 @@ FURTHER_DIGITS = r"(?<=\p{N})\p{N}+"
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", "[.,;:。、，]", "[!?]", SYMBOLS)
 N_CLASSES = len(MARKED_CLASSES) + 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Texts are of similar length if they lie in the same band of lengths or in neighbouring ones.
+BANDS_PER_DOUBLING = 2
+ALL_LENGTHS = -2
+# The standard deviations between the quartiles of a normal distribution.
+QUARTILE_SPAN = 1.349
+# Texts from one template may have no spread at all. This is less than chance gives to any prose.
+MIN_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,12 @@ class QualityRules:
     chance, so a squared limit is widened by ``chance_allowance`` times bins over observations.
     Common words are compared only from ``min_words_to_compare`` words on, and a reference is used
     only if it rests on ``min_reference_texts`` texts that are not copies of one another.
+
+    That widening is so generous to short texts that it is only an outer bound for common words.
+    Their limit is learned: ``max_word_spreads`` standard deviations above the median distance of
+    the language's reference texts of similar length. If these are fewer than ``min_spread_texts``,
+    those of all lengths stand in, and if they too are fewer, only the outer bound holds. A limit
+    for having too few common words in all is learned in the same way.
     """
 
     min_words: int = 20
@@ -46,6 +59,8 @@ class QualityRules:
     chance_allowance: float = 0.5
     min_words_to_compare: int = 40
     min_reference_texts: int = 10
+    max_word_spreads: float = 4.0
+    min_spread_texts: int = 30
 
 
 def judge_quality(
@@ -101,8 +116,7 @@ def _with_verdicts(profiles: DataFrame, references: DataFrame, rules: QualityRul
         "char_distance": _jensen_shannon("class_counts", "usual_classes"),
         "word_distance": F.when(has_words, _jensen_shannon("word_counts", "usual_words")),
     }
-    odd_words = _is_far("word_distance", rules.max_word_distance, "word_counts", rules)
-    kept = ~(F.col("base_failed") | _has_odd_characters(rules) | odd_words)
+    kept = ~(F.col("base_failed") | _has_odd_characters(rules) | _has_odd_words(rules))
     return with_column_once(compared.withColumns(distances), "kept", kept)
 
 
@@ -110,6 +124,35 @@ def _has_odd_characters(rules: QualityRules) -> Column:
     return _is_far("char_distance", rules.max_char_distance, "class_counts", rules)
 
 
+def _has_odd_words(rules: QualityRules) -> Column:
+    bands = _length_band(), F.lit(ALL_LENGTHS)
+    learned = F.coalesce(*(F.try_element_at("word_limits", band) for band in bands))
+    # Topic and style do not even out with length, so the limit stops falling at the usual length.
+    scale, distance = F.sqrt(F.least("n_words", learned["usual_length"])), F.col("word_distance")
+    strays = scale * distance > learned["distance"]
+    lacks_words = distance.isNotNull() & (scale * _shortfall() > learned["shortfall"])
+    is_far = _is_far("word_distance", rules.max_word_distance, "word_counts", rules)
+    return is_far | F.coalesce(strays | lacks_words, F.lit(False))
+
+
+def _shortfall() -> Column:
+    """The word distance with all common words in one bin; negative if they are more than usual.
+
+    Chance moves two bins far less than many, so this shows a lack of them even in a short text.
+    """
+
+    def two_bins(counts: str) -> Column:
+        rest = F.try_divide(F.element_at(counts, -1), total(F.col(counts), "double"))
+        return let(rest, lambda share: F.array(1 - share, share))
+
+    own, usual = two_bins("word_counts"), two_bins("usual_words")
+    return let(own, lambda p: let(usual, lambda q: F.signum(q[0] - p[0]) * _jensen_shannon(p, q)))
+
+
+def _length_band() -> Column:
+    return F.floor(BANDS_PER_DOUBLING * F.log2("n_words")).cast("int")
+
+
 def _is_far(distance: str, limit: float, counts: str, rules: QualityRules) -> Column:
     n_observed = total(F.col(counts), "double")
     by_chance = rules.chance_allowance * F.try_divide(F.size(counts), n_observed)
@@ -191,7 +234,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's usual histograms, which neither junk nor a flood of copies can shift far.
 
     The character classes take their median shares, and the common words are pooled over the texts
-    whose characters are near those.
+    whose characters are near those. The same texts set the limits for common words.
     """
     texts = stash(_with_copies_averaged(profiles.where(~F.col("base_failed")), rules))
     # A median keeps a count for each distinct value, and rounding bounds their number.
@@ -203,14 +246,47 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         .where(F.col("n_texts") >= rules.min_reference_texts)
     )
     sums = [F.sum(F.col("word_counts")[index]) for index in range(rules.n_common_words + 1)]
-    pooled = (
+    ordinary = stash(
         lookup_join(texts, usual, ["language"])
         .withColumn("char_distance", _jensen_shannon("class_counts", "usual_classes"))
         .where(~_has_odd_characters(rules))
+        .select("language", "word_counts")
+    )
+    pooled = stash(ordinary.groupBy("language").agg(F.array(*sums).alias("usual_words")))
+    limits = _word_limits(lookup_join(ordinary, pooled, ["language"]), rules)
+    return usual.join(pooled, "language", "left").join(limits, "language", "left")
+
+
+def _word_limits(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's map from a band of lengths to its ``usual_length`` and two limits.
+
+    They bound ``distance`` and ``shortfall`` times the root of a text's length, which chance alone
+    leaves about equal at all lengths. Spreads are read off quartiles, which some junk hardly moves.
+    """
+
+    def limit(name: str) -> Column:
+        lower, median, upper = (F.col(name)[index] for index in range(3))
+        spread = F.greatest((upper - lower) / QUARTILE_SPAN, F.lit(MIN_SPREAD))
+        return (median + rules.max_word_spreads * spread).alias(name)
+
+    gaps = {"distance": _jensen_shannon("word_counts", "usual_words"), "shortfall": _shortfall()}
+    bands = F.array(*(_length_band() + step for step in (-1, 0, 1)), F.lit(ALL_LENGTHS))
+    entry = F.struct("band", F.struct("usual_length", *map(limit, gaps)))
+    return (
+        texts.withColumn("n_words", F.round(total(F.col("word_counts"), "double")))
+        .where(F.col("n_words") >= rules.min_words_to_compare)
+        .withColumns({name: F.round(gap * F.sqrt("n_words"), 2) for name, gap in gaps.items()})
+        .withColumn("band", F.explode(F.array_compact(bands)))
+        .groupBy("language", "band")
+        .agg(
+            *(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in gaps),
+            F.median("n_words").alias("usual_length"),
+            F.count("*").alias("n_texts"),
+        )
+        .where(F.col("n_texts") >= rules.min_spread_texts)
         .groupBy("language")
-        .agg(F.array(*sums).alias("usual_words"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("word_limits"))
     )
-    return usual.join(pooled, "language", "left")
 
 
 def _with_copies_averaged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
@@ -232,12 +308,12 @@ def _with_copies_averaged(profiles: DataFrame, rules: QualityRules) -> DataFrame
     )
 
 
-def _shares(counts: str) -> Column:
-    n_all = total(F.col(counts), "double")
+def _shares(counts: str | Column) -> Column:
+    n_all = total(F.col(counts) if isinstance(counts, str) else counts, "double")
     return let(n_all, lambda bound: F.transform(counts, lambda count: F.try_divide(count, bound)))
 
 
-def _jensen_shannon(first: str, second: str) -> Column:
+def _jensen_shannon(first: str | Column, second: str | Column) -> Column:
     """The distance between two histograms, to base 2; null if one is null or has no counts."""
 
     def divergence(p: Column, q: Column) -> Column:

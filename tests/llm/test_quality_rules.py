@@ -6,7 +6,7 @@ from collections import Counter
 from ratingyard.llm.quality_rules import MEASURES, QualityRules, drop_low_quality, judge_quality
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
-from tests.llm.build import prose, with_clashes, words_of
+from tests.llm.build import SYLLABLES, prose, with_clashes, words_of
 
 DOCS = "doc_id bigint, lang string, text string"
 
@@ -65,6 +65,29 @@ def test_a_flood_of_near_copies_does_not_become_the_reference(spark):
     assert sorted(rows_of(kept, "doc_id")) == [row[:1] for row in clean]
 
 
+def with_common_words(rng, n_words, share):
+    """Made-up words, of which about this share come from a list of 24."""
+    common = [first + second for first in SYLLABLES["aa"][:4] for second in SYLLABLES["aa"][:6]]
+    weights = [1 / (rank + 3) for rank in range(len(common))]
+    return " ".join(
+        rng.choices(common, weights)[0]
+        if rng.random() < share
+        else "".join(rng.choices(SYLLABLES["aa"], k=rng.choice([3, 4])))
+        for _ in range(n_words)
+    )
+
+
+def test_short_texts_without_common_words_go_and_short_prose_stays(spark):
+    rng = random.Random(15)
+    lengths = [round(25 * 2 ** rng.uniform(0, 4)) for _ in range(400)] + [5_000]
+    clean = [(n, "aa", with_common_words(rng, size, 0.23)) for n, size in enumerate(lengths)]
+    sizes = 90, 100, 110, 200, 300, 40, 60
+    salad = [(-size, "aa", with_common_words(rng, size, 0)) for size in sizes]
+    salad.append((-3_000, "aa", with_common_words(rng, 3_000, 0.01)))
+    judged = judge_quality(frame(spark, DOCS, clean + salad))
+    assert sorted(rows_of(judged.where("NOT kept"), "doc_id")) == sorted(row[:1] for row in salad)
+
+
 def test_distances_to_a_trusted_corpus(spark):
     trusted = frame(spark, DOCS, [(0, "aa", "a b ")])
     docs = frame(
