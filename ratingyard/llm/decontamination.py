@@ -14,8 +14,8 @@ from ratingyard.sources.workspace import stash
 
 # An index takes 70 to 110 bytes for each character.
 INDEX_CHARS = 1_000_000
-# Long items are cut into pieces of this many passages, so that any item fits into the indexes.
-PIECE_PASSAGES = 256
+# Long items are cut into pieces of about this length, so that any item fits into the indexes.
+PIECE_CHARS = 4_096
 MATCHES_TYPE = "array<struct<item_id:bigint,item_start:bigint,edits:bigint>>"
 
 
@@ -31,6 +31,8 @@ def find_contamination(
     Case, punctuation and spacing are ignored. A match has the ``item_id``, the passage's
     ``item_start`` among the item's compared characters, and the fewest ``edits`` with which it
     occurs. Matches are distinct and sorted. Null and empty texts, on either side, match nothing.
+    A copy of a whole item within the item's own budget is always found, if not by a passage then as
+    a match at ``item_start`` 0.
 
     The benchmark is broadcast in indexes of about ``index_chars`` characters. With one index the
     documents are not shuffled. With more, each takes a scan, and the matches are joined back.
@@ -63,12 +65,14 @@ def drop_contaminated(
 
 def _pieces(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The items as they are compared, in pieces that overlap by one passage."""
-    step = PIECE_PASSAGES * rules.stride
+    step = -(-PIECE_CHARS // rules.stride) * rules.stride
 
     @F.udf("array<struct<start:bigint,text:string>>", useArrow=True)
     def cut(text: str) -> list[tuple[int, str]]:
         points: np.ndarray = comparable(pa.array([text]))[0]
         plain = points.tobytes().decode("utf-32-le").strip()
+        if rules.is_aligned_whole(len(plain)):
+            return [(0, plain)]
         starts = range(0, max(len(plain) - rules.passage_chars, 1), step)
         pieces = [(start, plain[start : start + step + rules.passage_chars]) for start in starts]
         return pieces if len(plain) >= rules.min_chars else []

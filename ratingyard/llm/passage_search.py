@@ -7,7 +7,7 @@ counted in bands of diagonals that overlap by k, and only a band with enough of
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -31,23 +31,33 @@ class MatchRules:
     A passage has ``passage_chars`` characters. One starts every ``stride`` characters, and one ends
     with the item. A shorter item is a single passage, unless it has fewer than ``min_chars`` and so
     would be found by chance. ``error_percent`` of a passage may be edited, but never so much that
-    no ``q``-gram has to survive.
+    no ``q``-gram has to survive. A longer item is also found whole, under its own budget.
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    stride: int = 1
     error_percent: int = 8
     q: int = 9
     min_chars: int = 32
 
     def __post_init__(self) -> None:
-        if not (0 < self.q <= self.min_chars <= self.passage_chars < 2**15 and self.stride > 0):
-            raise ValueError("need 0 < q <= min_chars <= passage_chars < 32768 and a stride")
+        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.stride > 0):
+            raise ValueError("need 0 < q <= min_chars <= passage_chars and a stride")
 
     def budget(self, n_chars: np.ndarray | int) -> np.ndarray:
         """The edits that a passage of this length may have."""
         return np.minimum(n_chars * self.error_percent // 100, n_chars // self.q - 1)
 
+    def is_aligned_whole(self, n_chars: np.ndarray | int) -> np.ndarray:
+        """Whether the edits that an item of this length may have could hide all of its passages.
+
+        Otherwise one of its disjoint passages stays within budget, and that finds the copy.
+        """
+        spacing = -(-self.passage_chars // self.stride) * self.stride
+        n_disjoint = (n_chars - 2 * self.passage_chars) // spacing + 2
+        can_hide = self.budget(n_chars) >= n_disjoint * (self.overlap + 1)
+        return (n_chars > self.passage_chars) & can_hide
+
     @property
     def overlap(self) -> int:
         """The diagonals that a band shares with the next."""
@@ -72,6 +82,9 @@ class PassageIndex(NamedTuple):
     slot_starts: np.ndarray
     gram_hashes: np.ndarray
     gram_places: np.ndarray
+    whole_starts: np.ndarray
+    whole_ends: np.ndarray
+    whole_hits_needed: np.ndarray
 
 
 def comparable(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +108,10 @@ def build_index(pieces: pa.Table, rules: MatchRules) -> PassageIndex:
     order = np.argsort(hashes)
     n_slots = 2 ** (len(places).bit_length() + SPARE_SLOT_BITS)
     slot_sizes = np.bincount(_slots(hashes, n_slots), None, n_slots)
+    is_whole = (pieces["start"].to_numpy() == 0) & rules.is_aligned_whole(sizes)
     return PassageIndex(
         points=points,
-        hits_needed=np.repeat(lengths + 1 - rules.q * (rules.budget(lengths) + 1), sizes),
+        hits_needed=np.repeat(_surviving_grams(lengths, rules), sizes),
         passage_starts=starts[piece] + offsets,
         passage_ends=(starts + lengths)[piece] + offsets,
         item_ids=pieces["item_id"].combine_chunks().take(piece),
@@ -106,19 +120,28 @@ def build_index(pieces: pa.Table, rules: MatchRules) -> PassageIndex:
         slot_starts=np.append(0, np.cumsum(slot_sizes)).astype(np.int32),
         gram_hashes=hashes[order],
         gram_places=places[order],
+        whole_starts=starts[is_whole],
+        whole_ends=(starts + sizes)[is_whole],
+        whole_hits_needed=np.repeat(_surviving_grams(sizes, rules) * is_whole, sizes),
     )
 
 
 def search(texts: pa.Array, index: PassageIndex, rules: MatchRules) -> pa.ListArray:
-    """For each text, the ``item_id``, ``item_start`` and fewest ``edits`` of each passage in it."""
+    """For each text, the ``item_id``, ``item_start`` and fewest ``edits`` of each passage in it.
+
+    An item that is aligned whole counts as its first passage.
+    """
     points, sizes = comparable(texts)
     ends = np.cumsum(sizes)
     found = [np.empty((0, 3), np.int64)]
-    for text_places, item_places in _hits(points, index, rules):
-        passages, corners = _regions(text_places, item_places, index, rules)
-        for first in range(0, len(passages), REGIONS_AT_ONCE):
-            some = slice(first, first + REGIONS_AT_ONCE)
-            found.append(_verify(points, ends, passages[some], corners[some], index, rules))
+    wholes, whole_rules = _items_as_passages(index, rules)
+    for text_places, item_places in _hits(points, index, whole_rules):
+        found += _alignments(points, ends, text_places, item_places, index, rules)
+        in_whole = wholes.hits_needed[item_places] > 0
+        whole_hits = text_places[in_whole], item_places[in_whole]
+        for rows in _alignments(points, ends, *whole_hits, wholes, whole_rules):
+            rows[:, 1] = np.searchsorted(index.passage_starts, index.whole_starts[rows[:, 1]])
+            found.append(rows)
     text, passage, edits = np.unique(np.concatenate(found), axis=0).T
     is_best = np.diff(text << PLACE_BITS | passage, prepend=-1) > 0
     text, passage, edits = text[is_best], passage[is_best], edits[is_best]
@@ -127,6 +150,35 @@ def search(texts: pa.Array, index: PassageIndex, rules: MatchRules) -> pa.ListAr
     return arrays.lists(matches, np.bincount(text, None, len(texts)))
 
 
+def _surviving_grams(n_chars: np.ndarray, rules: MatchRules) -> np.ndarray:
+    return (n_chars + 1 - rules.q * (rules.budget(n_chars) + 1)).astype(np.int32)
+
+
+def _items_as_passages(index: PassageIndex, rules: MatchRules) -> tuple[PassageIndex, MatchRules]:
+    """The index and rules under which each item that is aligned whole is a single passage."""
+    starts, ends = index.whole_starts, index.whole_ends
+    wholes = index._replace(
+        hits_needed=index.whole_hits_needed, passage_starts=starts, passage_ends=ends
+    )
+    longest = int((ends - starts).max(initial=rules.passage_chars))
+    return wholes, replace(rules, passage_chars=longest)
+
+
+def _alignments(
+    points: np.ndarray,
+    ends: np.ndarray,
+    text_places: np.ndarray,
+    item_places: np.ndarray,
+    index: PassageIndex,
+    rules: MatchRules,
+) -> Iterator[np.ndarray]:
+    """What ``_verify`` finds in the regions of these hits, in portions."""
+    passages, corners = _regions(text_places, item_places, index, rules)
+    for first in range(0, len(passages), REGIONS_AT_ONCE):
+        some = slice(first, first + REGIONS_AT_ONCE)
+        yield _verify(points, ends, passages[some], corners[some], index, rules)
+
+
 def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
     """Hashes of the characters' low bytes. Grams that collide only add regions to align."""
     ahead, n_grams = arrays.eight_bytes(points.astype(np.uint8)), max(len(points) - q + 1, 0)
@@ -172,9 +224,11 @@ def _regions(
     bands, places = hits[is_dense] >> PLACE_BITS, hits[is_dense] & PLACE_MASK
 
     firsts = np.searchsorted(index.passage_ends, places + spans[is_dense])
-    counts = np.maximum(np.searchsorted(index.passage_starts, places, "right") - firsts, 0)
-    regions = np.repeat(bands, counts) << PLACE_BITS | arrays.ranges(firsts, counts)
-    regions, _ = arrays.runs(np.sort(regions))
+    stops = np.searchsorted(index.passage_starts, places, "right")
+    firsts, stops = [(bands << PLACE_BITS | edge)[firsts < stops] for edge in (firsts, stops)]
+    # The ranges ascend, so leaving out what the one before has listed names each region once.
+    firsts[1:] = np.maximum(firsts[1:], stops[:-1])
+    regions = arrays.ranges(firsts, stops - firsts)
     passages = regions & PLACE_MASK
     return passages, (regions >> PLACE_BITS) * rules.band_step + index.passage_starts[passages]
 
@@ -206,8 +260,9 @@ def _verify(
 def _banded_distances(wanted: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The fewest edits that turn each column of ``wanted`` into a part of that of ``windows``."""
     width = len(windows) - len(wanted)
-    diagonal = np.arange(width, dtype=np.int16)[:, None]
-    costs = np.zeros((width, len(lengths)), np.int16)
+    kind = np.int16 if len(windows) < 2**15 else np.int32
+    diagonal = np.arange(width, dtype=kind)[:, None]
+    costs = np.zeros((width, len(lengths)), kind)
     for row, characters in enumerate(wanted):
         step = costs + (windows[row : row + width] != characters)
         np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])

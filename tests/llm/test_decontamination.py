@@ -57,6 +57,36 @@ def test_the_filter_loses_no_alignment(rules, monkeypatch):
     assert 20 < sum(map(bool, found)) < len(texts)
 
 
+def items_found(texts, items, rules=MatchRules()):
+    pieces = pa.table({"item_id": range(len(items)), "start": [0] * len(items), "text": items})
+    found = search(pa.array(texts), build_index(pieces, rules), rules).to_pylist()
+    return [{match["item_id"] for match in matches} for matches in found]
+
+
+def test_a_short_excerpt_is_found_at_any_offset():
+    item = "".join(random.Random(9).choices("abcdefgh", k=200))
+    excerpts = [f"{'x' * 20}{item[start : start + 59]}{'x' * 20}" for start in range(142)]
+    assert items_found(excerpts, [item]) == [{0}] * len(excerpts)
+
+
+def test_evenly_spread_edits_hide_no_copy_within_the_budget():
+    rng, items, copies = random.Random(10), [], []
+    for size in range(65, 450):
+        items.append("".join(rng.choices("abcdefgh", k=size)))
+        places = [place for place in range(size) if place % 64 >= 58][: size * 8 // 100]
+        copies.append("".join("x" if n in places else own for n, own in enumerate(items[-1])))
+    assert items_found(copies, items) == [{n} for n in range(len(items))]
+
+
+def test_a_short_item_is_found_with_its_middle_word_replaced(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(15)]
+    texts = [" ".join([*words[:7], "x" * size, *words[8:]]) for size in (6, 8, 9)]
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, " ".join(words))])
+    found = rows_of(find_contamination(numbered(spark, texts), benchmark), "doc_id", "matches")
+    assert [[match["edits"] for match in own] for _, own in sorted(found)] == [[6], [8], []]
+
+
 @pytest.mark.parametrize("index_chars", [10**6, 8_000])
 def test_planted_passages_are_found_in_one_index_or_several(spark, index_chars):
     rng = random.Random(6)
