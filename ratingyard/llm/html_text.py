@@ -4,7 +4,8 @@ The parser's events cut a page into lines, one for each block of text. Each line
 tag are smoothed over its neighbours with a Gaussian kernel, and two-means clustering sets the
 threshold between content and the rest (after Weninger, Hsu and Han, WWW 2010). Ratios cannot tell
 a long cookie notice from an article, nor a closing "Thanks." from a footer. So what the markup
-declares to be furniture counts as no text, and the region that wins is kept whole.
+declares to be furniture counts as no text, and the region that wins is kept whole, together with the
+content that adjoins it.
 """
 
 import re
@@ -248,13 +249,18 @@ def _two_means_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _content_lines(lines: list[_Line], sigma: float) -> list[int]:
-    """The lines in the upper cluster. Logarithms keep one huge paragraph from being all of it."""
+def _content_lines(lines: list[_Line], sigma: float) -> tuple[list[int], list[int]]:
+    """The lines in the upper cluster, and those of them that need no neighbour to lift them there.
+
+    Logarithms keep one huge paragraph from being all of the cluster.
+    """
     ratios = np.array(
         [line.is_readable * len(line.text) * (1 - line.link_share) / line.n_tags for line in lines]
     )
     density = np.log1p(_smoothed(ratios, sigma))
-    return np.flatnonzero((density >= _two_means_threshold(density)) & (ratios > 0)).tolist()
+    threshold = _two_means_threshold(density)
+    content = np.flatnonzero((density >= threshold) & (ratios > 0))
+    return content.tolist(), content[np.log1p(ratios[content]) >= threshold].tolist()
 
 
 def _core(lines: list[_Line], content: list[int]) -> _Block:
@@ -270,8 +276,36 @@ def _core(lines: list[_Line], content: list[int]) -> _Block:
     return max(weights, key=weights.get)
 
 
-def _main_region(lines: list[_Line], content: list[int]) -> range:
-    """The lines of the core, of its like if it is one of a series, and of the headings above."""
+def _outermost(block: _Block) -> _Block:
+    """The block with all wrappers that hold nothing else."""
+    while block.parent and (block.parent.first, block.parent.end) == (block.first, block.end):
+        block = block.parent
+    return block
+
+
+def _neighbours(core: _Block, holders: set[_Block]) -> set[_Block]:
+    """The containers in, beside or right around the core, or in one wrapper with its headline."""
+    outer = story = _outermost(core)
+    while story.parent and not story.has_headline:
+        story = story.parent
+    inner = core
+    while (inner.first, inner.end) != (story.first, story.end):
+        inner = inner.parent
+    if not story.has_headline or inner.tag in ("", "html", "body"):
+        story = outer
+    return {
+        holder
+        for holder in holders
+        if (story.first <= holder.first and holder.end <= story.end)
+        or outer.parent in (holder, _outermost(holder).parent)
+    }
+
+
+def _main_region(lines: list[_Line], content: list[int], dense: list[int]) -> range:
+    """The lines of the core, its like in a series, adjoining content and the headings above.
+
+    A container adjoins if it has a ``dense`` line and no menu, article or headline lies between.
+    """
     core = _core(lines, content)
     if core.tag == "article":
         return range(core.first, core.end)
@@ -295,8 +329,30 @@ def _main_region(lines: list[_Line], content: list[int]) -> range:
                 edge = index
         return edge
 
+    def adjoin(edge: int, step: int) -> int:
+        """Take in the neighbours beyond an edge, and the captions and headings that lead there."""
+        for index in range(edge + step, len(lines) if step > 0 else -1, step):
+            line, later = lines[index], lines[max(index, index - step)]
+            if later.block.tag == "h1" and later.is_readable:
+                break
+            if line.block.is_furniture:
+                continue
+            holder = line.block.container
+            is_around = holder.first <= core.first and core.end <= holder.end and holder is not core
+            if line.block.article or (is_around and not line.is_readable):
+                break
+            if holder in neighbours:
+                edge = index
+            elif not (index in upper_cluster or line.block.tag in HEADING_TAGS):
+                break
+        return edge
+
+    blocks = (lines[index].block for index in dense)
+    holders = {block.container for block in blocks if block.tag not in HEADING_TAGS}
+    neighbours, upper_cluster = _neighbours(core, holders), set(content)
     inside = [index for index in content if belongs(lines[index].block)]
-    return range(extend(inside[0], -1), extend(inside[-1], 1) + 1)
+    first, last = adjoin(extend(inside[0], -1), -1), adjoin(extend(inside[-1], 1), 1)
+    return range(extend(first, -1), extend(last, 1) + 1)
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
@@ -306,8 +362,8 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     reader.close()
     lines = reader.lines
     _hand_down(reader.blocks, lines)
-    content = _content_lines(lines, sigma) if lines else []
-    region = _main_region(lines, content) if content else []
+    content, dense = _content_lines(lines, sigma) if lines else ([], [])
+    region = _main_region(lines, content, dense) if content else []
     return "\n\n".join(lines[index].text for index in region if lines[index].is_readable)
 
 

@@ -50,6 +50,27 @@ def test_the_article_is_kept_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+SPLIT_LAYOUTS = {
+    "unnamed wrappers": "<div>{title}<div>{first}</div><div>{second}</div></div>",
+    "lead and body": '{title}<div class="lead">{first}</div><div class="body">{second}</div>',
+    "title in the lead": '<div class="lead">{title}{first}</div><div><div>{second}</div></div>',
+    "advert between": '<div>{title}<div>{first}</div><p class="ad">Buy<div>{second}</div></div>',
+    "rest in a wrapper": "<div>{title}{first}<div>{second}</div></div>",
+    "lead in a wrapper": "<div>{title}<div>{first}</div>{second}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+@pytest.mark.parametrize("sizes", [(60, 60, 60, 60), (15, 15, 200, 200)])
+def test_an_article_in_unlike_wrappers_is_kept_whole_and_alone(layout, sizes):
+    rng = random.Random(5)
+    texts = [prose(rng, size) for size in sizes]
+    first, second = ("<p>{}</p><p>{}</p>".format(*half) for half in (texts[:2], texts[2:]))
+    story = SPLIT_LAYOUTS[layout].format(title=TITLE, first=first, second=second)
+    for page in (story, f"{LINKS}{story}<div>c</div>", f"{story}{LINKS}<div>{REMARKS}</div>"):
+        assert main_text(page).split("\n\n") == [BLOCKS[0], *texts]
+
+
 def test_odd_pages(spark):
     expected = [
         ("<p> a&amp;b\n<i>c</i>d<br>&#x1F600; &lt;p&gt;", "a&b cd 😀 <p>"),
