@@ -1,15 +1,14 @@
 """Recommending items from what the same people reviewed.
 
-Candidates come from each reviewed item's nearest neighbours. Items are near if they often share a
-basket, a bounded part of one person's items, so the work grows with the number of reviews however
-busy some people are.
+Candidates come from each reviewed item's nearest neighbours. Items are near if many people
+reviewed both. Every shared person counts, however many items they reviewed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.models.holdout import is_held_out
-from ratingyard.operators.cooccurrence import BUSY_ITEMS, top_neighbours
+from ratingyard.operators.cooccurrence import top_neighbours
 from ratingyard.operators.joins import lookup_join
 from ratingyard.operators.ordered import number_rows
 from ratingyard.operators.rows import having, top_per_group
@@ -18,8 +17,6 @@ from ratingyard.sources.tables import load_table
 from ratingyard.sources.workspace import new_folder, stash
 
 PAIR = ["reviewer", "item"]
-# Baskets have at most this many items on average, so hardly any of them counts as busy.
-BASKET_ITEMS = BUSY_ITEMS // 2
 # The places of the popularity chart that a person must look through are listed in runs this long.
 PLACES_PER_RUN = 1_024
 # Popularity only fills up lists and breaks ties, so it weighs far less than any neighbour.
@@ -49,19 +46,12 @@ def popular_unseen(pairs: DataFrame, n_items: int) -> DataFrame:
     return top_per_group(unseen, ["reviewer"], ["place"], n_items, "rank").select(*PAIR, "place")
 
 
-def _baskets(pairs: DataFrame) -> DataFrame:
-    """The pairs with a basket in the place of the person. Every pair is in exactly one."""
-    sizes = pairs.groupBy("reviewer").agg(F.ceil(F.count("*") / BASKET_ITEMS).alias("n_baskets"))
-    basket = F.xxhash64("reviewer", F.pmod(F.xxhash64(*PAIR), "n_baskets"))
-    return lookup_join(pairs, sizes, ["reviewer"]).select(basket.alias("reviewer"), "item")
-
-
 def recommend(pairs: DataFrame, popular: DataFrame, n_items: int) -> DataFrame:
     """Each person's unreviewed items with the greatest summed cosine to those they did review.
 
     ``popular``, from ``popular_unseen``, fills the lists that have too few neighbours.
     """
-    nearest = top_neighbours(stash(_baskets(pairs)), n_items, 2)
+    nearest = top_neighbours(stash(pairs), n_items, 2)
     neighbours = stash(nearest.select("item", "other_item", "cosine"))
     similar = lookup_join(pairs, neighbours, ["item"]).select(
         "reviewer", F.col("other_item").alias("item"), F.col("cosine").alias("score")

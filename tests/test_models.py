@@ -107,6 +107,16 @@ def test_recommendations_find_held_out_items_and_vary(spark, reviews, tmp_path):
     assert len({item for _, item in ours}) >= 2 * len({item for _, item in popular})
 
 
+@pytest.mark.parametrize("n_shared", [50, 300])
+def test_neighbours_count_all_items_of_busy_people(spark, n_shared):
+    items = [f"i{n:03}" for n in range(n_shared)]
+    rows = [(person, item) for person in ("a", "b") for item in items] + [("c", items[-1])]
+    pairs = frame(spark, "reviewer string, item string", rows)
+    lists = recommendations.recommend(pairs, recommendations.popular_unseen(pairs, 10), 10)
+    expected = [("c", n + 1, items[n], 2 / math.sqrt(3 * 2)) for n in range(10)]
+    assert_same_rows(rows_of(lists), expected)
+
+
 def test_lists_are_shorter_only_for_those_who_reviewed_nearly_all(spark, odd_dir, tmp_path):
     recommended_lists(load_table(spark, odd_dir, "reviews"), str(tmp_path))
 
