@@ -1,5 +1,7 @@
 """Checks and profiles of delivered reviews, to run before anyone relies on them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -89,12 +91,17 @@ RULE_FAILURES_SQL = """
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and the longest string of every column, in one scan."""
+    """Nulls, exact distinct values and the longest string of every column.
+
+    Each column is aggregated by itself, so a task holds only its share of one column's values. In
+    a joint aggregation every value would carry a slot and the counters of all other columns.
+    ``table`` is scanned for one column at a time: ``stash`` it first if it is costly to compute.
+    """
 
-    def profile(field: StructField) -> Column:
+    def profile(field: StructField) -> DataFrame:
         is_text = isinstance(field.dataType, StringType)
         longest = F.max(F.length(field.name)) if is_text else F.lit(None)
-        return F.struct(
+        return table.agg(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("n_rows"),
             (F.count("*") - F.count(field.name)).alias("n_nulls"),
@@ -102,8 +109,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
             longest.cast("bigint").alias("max_length"),
         )
 
-    profiles = F.array(*(profile(field) for field in table.schema))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return reduce(DataFrame.unionByName, map(profile, table.schema))
 
 
 def review_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:

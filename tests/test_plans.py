@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from ratingyard.plans import categories, cells, items, people, reviews, text, topics
+from ratingyard.plans import categories, cells, items, people, quality, reviews, text, topics
+from ratingyard.sources.tables import load_table
 from tests.build import plan_of
 
 SHUFFLES = {
@@ -40,6 +41,15 @@ def test_the_category_mean_reads_two_columns_and_sums_before_its_shuffle(spark,
     assert plan.index("Exchange") < plan.index("partial_avg")
 
 
+def test_column_profiles_read_each_column_once_and_group_it_by_itself(spark, odd_dir):
+    plan = plan_of(quality.review_column_stats(spark, odd_dir))
+    grouping_keys = re.findall(r"Aggregate\(keys?=\[([^]]+)\]", plan)
+    assert {len(keys.split(",")) for keys in grouping_keys} == {1}
+    assert "Expand" not in plan
+    columns = [field.simpleString() for field in load_table(spark, odd_dir, "reviews").schema]
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == columns
+
+
 def test_filters_reach_the_scan(spark, odd_dir):
     assert "EqualTo(topic,reviews)" in plan_of(topics.topic_dead_letters(spark, odd_dir))
 

@@ -11,7 +11,7 @@ from ratingyard.operators.message_log import consumer_lag, replay_offsets, slice
 from ratingyard.plans.categories import describe_ratings, trend_by_month
 from ratingyard.plans.changes import rating_history
 from ratingyard.plans.items import burst_days, debias_ratings
-from ratingyard.plans.quality import audit_reviews
+from ratingyard.plans.quality import audit_reviews, profile_columns
 from ratingyard.plans.text import find_keywords
 from ratingyard.plans.topics import current_offers
 from tests.build import at, frame, rows_of
@@ -146,3 +146,22 @@ def test_the_quarantine_holds_each_failing_review_once_with_its_rules(spark, tmp
     assert held == [
         (1, "broken", ["repeated_row", "missing_category", "bad_rating", "unknown_item"])
     ]
+
+
+def test_column_profiles_count_copies_and_compare_values_exactly(spark):
+    rows = [
+        ("a", 0.0, at(), True, None),
+        ("a", 0.0, at(), True, None),
+        ("A", -0.0, at(microseconds=1), False, None),
+        ("", math.nan, None, None, None),
+        ("é😀", math.nan, None, None, None),
+        (None, None, at(), None, None),
+    ]
+    schema = "text string, rating double, ts timestamp, verified boolean, attrs string"
+    assert rows_of(profile_columns(frame(spark, schema, rows))) == [
+        ("text", 6, 1, 4, 2),
+        ("rating", 6, 1, 2, None),
+        ("ts", 6, 2, 2, None),
+        ("verified", 6, 3, 2, None),
+        ("attrs", 6, 6, 0, None),
+    ]
