@@ -83,8 +83,10 @@ def scan_in_order(
     )
     if hot := find_hot_keys(like, keys):
         chunked = chunked.withColumn("_chunk", _chunk_number(like, hot, order))
-        visitors = _visitors(chunked.where(hot.condition()), keys, order, running, reach)
-        chunked = chunked.unionByName(visitors)
+        # Without keys every row is hot, so finding the edges would sort the whole table again.
+        totals_only = not (keys or nearby)
+        hot_rows = chunked.where(hot.condition())
+        chunked = chunked.unionByName(_visitors(hot_rows, keys, order, running, reach, totals_only))
     window = Window.partitionBy("_chunk", *keys).orderBy(*order)
     columns = {name: over(window) for name, over in nearby.items()} | _so_far(running, window)
     return chunked.withColumns(columns).where("_at_home").select(*rows.columns, *columns)
@@ -121,19 +123,28 @@ def _visitors(
     order: Sequence[str],
     running: Mapping[str, Running],
     reach: int,
+    totals_only: bool,
 ) -> DataFrame:
     """A copy of each row for every other chunk that has a row within ``reach`` of it.
 
     A chunk's last row brings the key's running totals to the next chunk; all other copies add
     nothing to them. Only rows near an edge are brought together by key, at most twice ``reach``
-    for each chunk.
+    for each chunk. With ``totals_only``, the place of any one row of a chunk stands in for its
+    edges, so the totals are added up before the shuffle.
     """
     chunk = F.col("_chunk")
-    inside = Window.partitionBy(chunk, *keys).orderBy(*order)
-    is_last = F.lead(chunk).over(inside).isNull()
-    has_margins = F.lag(chunk, reach).over(inside) == F.lead(chunk, reach).over(inside)
-    totals = {name: F.when(is_last, total) for name, total in _so_far(running, inside).items()}
-    edges = chunked.withColumns(totals | {"_is_edge": has_margins.isNull()}).where("_is_edge")
+    if totals_only:
+        edges = chunked.groupBy(chunk, *keys).agg(
+            *(F.first(name).alias(name) for name in order),
+            *(total.aggregate(name).alias(name) for name, total in running.items()),
+        )
+        edges = edges.withColumns(dict.fromkeys(chunked.drop(*edges.columns).columns, F.lit(None)))
+    else:
+        inside = Window.partitionBy(chunk, *keys).orderBy(*order)
+        is_last = F.lead(chunk).over(inside).isNull()
+        has_margins = F.lag(chunk, reach).over(inside) == F.lead(chunk, reach).over(inside)
+        totals = {name: F.when(is_last, total) for name, total in _so_far(running, inside).items()}
+        edges = chunked.withColumns(totals | {"_is_edge": has_margins.isNull()}).where("_is_edge")
 
     across = Window.partitionBy(*keys).orderBy(*order)
     surroundings = {

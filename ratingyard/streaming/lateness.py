@@ -6,7 +6,7 @@ with the newest time that had arrived before it, and late rows are kept in a sid
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratingyard.functions.dates import micros, micros_between, utc_date
@@ -64,14 +64,23 @@ def split_late_reviews(
         "rating_sum double",
         lambda rows: sum_per_key(rows, keys),
     )
+    delay, written = micros_between("ts", "arrived_at"), F.unix_micros("ts")
+    bounds = F.min(delay).alias("least_delay"), F.max(written).alias("last_written")
 
     def split(batch: DataFrame, batch_no: int) -> None:
         times = high_water.read(batch_no - 1).unionByName(batch.select(_TIMES))
-        with cached(batch), stashed(late_times(times, allowance)) as overdue:
-            judged = lookup_join(batch, overdue.withColumn("is_late", F.lit(True)), _TIMES, "left")
-            late.append(batch_no, judged.where("is_late").select(batch.columns))
-            totals.update(batch_no, _count_verdicts(judged))
-            high_water.update(batch_no, batch)
+        seen = Observation()
+        with cached(batch), stashed(late_times(times, allowance).observe(seen, *bounds)) as overdue:
+            # A row that arrived faster than every late one is timely and can stay out of the join.
+            is_slow = F.coalesce(delay >= seen.get["least_delay"], F.lit(False))
+            marks = overdue.withColumn("is_late", F.lit(True))
+            with cached(lookup_join(batch.where(is_slow), marks, _TIMES, "left")) as slow:
+                late.append(batch_no, slow.where("is_late").select(batch.columns))
+                judged = slow.unionByName(batch.where(~is_slow), allowMissingColumns=True)
+                totals.update(batch_no, _count_verdicts(judged))
+            # A late row and the arrival that made it late both beat any older row.
+            is_recent = F.coalesce(written >= seen.get["last_written"], F.lit(True))
+            high_water.update(batch_no, batch.where(is_recent))
 
     run.each_batch(having(reviews, "ts"), split)
     return totals.read().select(*keys, "n_kept", "n_late", mean_of_totals())

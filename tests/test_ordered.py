@@ -38,6 +38,20 @@ def test_chunked_scan_equals_a_window(readings, as_if_large, monkeypatch, keys,
     assert_same_rows(rows_of(scanned), rows_of(readings.select("*", *plain)))
 
 
+@pytest.mark.parametrize("draws_per_chunk", [16, 1], ids=["even chunks", "some tiny chunks"])
+def test_totals_over_a_whole_table_sort_it_once(
+    readings, as_if_large, monkeypatch, draws_per_chunk
+):
+    monkeypatch.setattr(ordered, "DRAWS_PER_CHUNK", draws_per_chunk)
+    running = {"total": running_sum(F.col("value")), "record": running_max(F.col("value"))}
+    scanned = scan_in_order(readings, [], ["ts", "id"], running=running)
+    assert plan_of(scanned).count("Sort [_chunk") == 1
+
+    window = Window.orderBy("ts", "id")
+    plain = readings.select("*", F.sum("value").over(window), F.max("value").over(window))
+    assert_same_rows(rows_of(scanned), rows_of(plain))
+
+
 def test_a_misleading_sample_does_not_change_the_result(readings, as_if_large):
     like = readings.withColumns({"id": F.col("id") + 400, "ts": F.lit(at())})
     count = {"n": running_sum(F.lit(1))}

@@ -1,5 +1,6 @@
 """Review streams with batches cut at awkward places, late rows, copies and restarts."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
@@ -7,6 +8,7 @@ from threading import Event
 
 import pytest
 
+from ratingyard.operators.joins import lookup_join
 from ratingyard.streaming.alerts import append_waiting_alerts, raise_low_rating_alerts
 from ratingyard.streaming.cell_upserts import upsert_cell_stream
 from ratingyard.streaming.dedupe import Horizon, drop_copies, store_unique_reviews
@@ -15,6 +17,7 @@ from ratingyard.streaming.lateness import split_late_reviews
 from ratingyard.streaming.trending import keep_trending_items
 from ratingyard.streaming.windows import append_closed_windows, keep_sessions, keep_window_means
 from tests.build import Inbox, at, frame, plan_of, rows_of, stopping_after_batch, stopping_before
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -73,6 +76,49 @@ def test_rows_that_arrived_together_do_not_make_each_other_late(spark, inbox, ru
     assert sorted(rows_of(diverted, "review_id")) == [(3,), (7,)]
 
 
+def test_only_slow_rows_are_joined_to_their_verdicts(inbox, run, monkeypatch):
+    joined = []
+
+    def noting_join(rows, *rest):
+        joined.extend(rows_of(rows, "review_id"))
+        return lookup_join(rows, *rest)
+
+    monkeypatch.setattr("ratingyard.streaming.lateness.lookup_join", noting_join)
+    slow_but_first = review(1, at(), arrived_at=at(hours=4))
+    late = review(2, at(hours=6), arrived_at=at(hours=9))
+    inbox.deliver([slow_but_first, late, *(review(n, at(hours=n)) for n in range(5, 20))])
+
+    assert rows_of(split_late_reviews(inbox.stream(), run), "n_kept", "n_late") == [(16, 1)]
+    assert sorted(joined) == [(1,), (2,)]
+
+
+def test_lateness_holds_for_copies_nulls_fast_clocks_and_empty_batches(
+    spark, inbox, run, as_if_large
+):
+    pick, rows = random.Random(3).choice, []
+    for n in range(180):
+        arrival = at(hours=6, minutes=n // 2 * 5)
+        ts = arrival - timedelta(minutes=pick([0] * 20 + [-70, 60, 65, 70, 300]))
+        row = review(n, pick([ts] * 9 + [None]), pick([1.0, 4.5, 9.0, None]), arrived_at=arrival)
+        rows += [row] * pick([1, 1, 2])
+    without_arrival = *review(-1, at())[:-1], None
+    flood = [review(-2, at(), arrived_at=at(hours=20))] * 50
+    batches = [[without_arrival], rows[:101], [review(-3, None)], [], rows[101:] + flood]
+    for batch in batches:
+        inbox.deliver(batch)
+        totals = split_late_reviews(inbox.stream(), run)
+
+    dated = [(row[-1], row[5], row) for batch in batches for row in batch if row[5]]
+    late, kept = [], []
+    for arrival, ts, row in dated:
+        earlier = [other for before, other, _ in dated if arrival and before and before < arrival]
+        (late if max(earlier, default=ts) - ts > timedelta(hours=1) else kept).append(row)
+    stars = [row[2] for row in kept if row[2] in (1.0, 4.5)]
+    expected = at().date(), "a", len(kept), len(late), sum(stars) / len(stars)
+    assert_same_rows(rows_of(totals), [expected])
+    assert_same_rows(rows_of(spark.read.parquet(f"{run.output_dir}/late").drop("batch")), late)
+
+
 @pytest.mark.parametrize("horizon", [None, Horizon("arrived_at", timedelta(days=500))])
 def test_copies_are_recognised_after_a_restart(inbox, run, horizon):
     undated = review(1, None, arrived_at=at())
