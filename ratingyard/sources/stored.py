Stop copying decoded reviews in topic_sender_layouts_job

Symptom: Every valid message was cached both raw and decoded, and all reviews then went through a shuffle only to be written to an unpartitioned table.
Evidence: On 612,150 reviews the two outputs scanned 506 MB of cache, and that shuffle was 83 of the query's 164 MB.
Fix: Only dead letters keep their bytes, and reviews are written by the tasks that hold them; partitions of a small batch are still combined into few files.
Effect: at 1 GB of input CPU 574 -> 556 s, shuffle 1.64 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.41 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2114 -> 1903 s, shuffle 4.99 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 25.13 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 485 -> 525 s, shuffle 1.63 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 4.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingyard.session import overriding
+from ratingyard.session import overriding, planned_bytes
 from ratingyard.sources import folders
 
+# By Spark's own estimate, a smaller file costs more to open than to read.
+MIN_FILE_BYTES = 4 * 2**20
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. An existing ``path`` is refused."""
@@ -58,13 +61,21 @@ class BatchTable:
     schema: str
     partition_by: Sequence[str] = ()
 
-    def append(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch, unless an earlier attempt has added it already."""
+    def append(self, batch_no: int, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add a batch, unless an earlier attempt has added it already.
+
+        Without ``shuffle``, rows are written as they lie and only small partitions are combined.
+        That suits cached rows that are evenly spread, in a table without partition columns.
+        """
         folder = self._folder(batch_no)
         if folders.exists(self.spark, folder):
             return
-        # Rebalancing makes few files per partition and still splits a partition that is large.
-        balanced = rows.hint("rebalance", *self.partition_by)
+        if shuffle:
+            # Rebalancing makes few files per partition and still splits a partition that is large.
+            balanced = rows.hint("rebalance", *self.partition_by)
+        else:
+            most_files = planned_bytes(rows) // MIN_FILE_BYTES + 1
+            balanced = rows.coalesce(min(most_files, 2**31 - 1))
         with folders.publishing(self.spark, folder) as draft:
             balanced.write.partitionBy(*self.partition_by).parquet(draft)
 

@@ -5,6 +5,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratingyard.operators.layouts import STANDARD_LAYOUT, Layout
 from ratingyard.operators.records import (
@@ -38,8 +39,11 @@ def store_senders(senders: Sequence[Sender], run: StreamRun) -> DataFrame:
     def store(decoded: DataFrame, batch_no: int) -> None:
         with cached(decoded):
             dead.append(batch_no, dead_letters(decoded, "topic"))
-            reviews.append(batch_no, decoded.where(is_valid()).select("topic", *RECORD_FIELDS))
+            valid = decoded.where(is_valid()).select("topic", *RECORD_FIELDS)
+            reviews.append(batch_no, valid, shuffle=False)
 
     streams = (decode_messages(topic.stream(run.spark), layout) for topic, layout in senders)
-    run.each_batch(reduce(DataFrame.unionByName, streams), store)
+    # Only a dead letter needs its bytes; a valid message would be held both raw and decoded.
+    dead_bytes = {name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")}
+    run.each_batch(reduce(DataFrame.unionByName, streams).withColumns(dead_bytes), store)
     return reviews.read()

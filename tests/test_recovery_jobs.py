@@ -15,8 +15,9 @@ from ratingyard.sources import catalog
 from ratingyard.sources.tables import load_table
 from ratingyard.sources.text_files import parse_lines
 from ratingyard.sources.topics import FolderTopic, OffsetRange
+from ratingyard.sources.workspace import cached
 from ratingyard.streaming.senders import Sender, store_senders
-from tests.build import Inbox, at, frame, rows_of, stopping_before
+from tests.build import Inbox, at, data_files, frame, rows_of, stopping_before
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -99,6 +100,40 @@ def test_each_topic_is_decoded_by_its_own_layout(spark, run, tmp_path):
     assert sorted(dead) == [("b", "malformed"), ("b", "not_utf8")]
 
 
+def test_only_dead_messages_are_held_with_their_bytes(spark, run, tmp_path, monkeypatch):
+    held = []
+
+    def noting_cache(rows):
+        held.extend(rows_of(rows, "msg_key", "msg_value"))
+        return cached(rows)
+
+    monkeypatch.setattr("ratingyard.streaming.senders.cached", noting_cache)
+    inbox = Inbox(spark, tmp_path / "topics", "topic_messages")
+    valid = [(b"k", b'{"review_id": 1, "text": ""}')] * 2 + [(None, b"{}")]
+    broken = [(b"k", None), (None, b""), (b"", b"\xff")]
+    for sent in (valid + broken, [], broken):
+        inbox.deliver([(n, "a", 0, *message, at(), 0) for n, message in enumerate(sent)])
+        stored = store_senders([Sender(FolderTopic("a", inbox.path))], run)
+
+    assert_same_rows(held, [(None, None)] * 3 + broken * 2)
+    assert_same_rows(rows_of(stored, "review_id", "text"), [(1, ""), (1, ""), (None, None)])
+    dead = spark.read.parquet(f"{run.output_dir}/dead_letters")
+    assert_same_rows(rows_of(dead, "msg_key", "msg_value"), broken * 2)
+
+
+@pytest.mark.parametrize(("n_messages", "n_files"), [(600, 2), (1, 1)])
+def test_reviews_are_written_where_they_were_decoded_unless_they_are_few(
+    spark, run, tmp_path, n_messages, n_files
+):
+    inbox = Inbox(spark, tmp_path / "topics", "topic_messages")
+    values = [json.dumps({"text": f"{n:05}" * 4_000}).encode() for n in range(n_messages)]
+    for _ in range(2):
+        inbox.deliver([(n, "a", 0, None, value, at(), 0) for n, value in enumerate(values)])
+
+    assert store_senders([Sender(FolderTopic("a", inbox.path))], run).count() == 2 * n_messages
+    assert len(data_files(f"{run.output_dir}/reviews")) == n_files
+
+
 def test_the_mart_keeps_its_keys_and_takes_a_delivery_only_once(spark, odd_dir):
     database = catalog.new_database(spark)
     reviews, *listed = (load_table(spark, odd_dir, n) for n in ("reviews", "products", "reviewers"))
