@@ -1,7 +1,7 @@
 """Quality rules from built-in expressions only: how far a text lies from its language's prose.
 
 A text's histograms of character classes and of common words are compared with those of its
-language by Jensen-Shannon distance. One pass over the texts finds the common words and another
+language by Jensen-Shannon distance. Two passes over the texts find the common words and another
 profiles each text. The references then need only the profiles. No text is shuffled.
 """
 
@@ -33,6 +33,11 @@ ALL_LENGTHS = -2
 QUARTILE_SPAN = 1.349
 # Texts from one template may have no spread at all. This is less than chance gives to any prose.
 MIN_SPREAD = 0.1
+# Each language deals its words by hash into this many buckets, out of a fixed number for all.
+BUCKETS_PER_LANGUAGE = 2**12
+N_BUCKETS = 2**18
+# Some of the fullest buckets owe their place to numbers or marks, so spare ones are searched.
+BUCKETS_PER_COMMON_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -160,16 +165,49 @@ def _is_far(distance: str, limit: float, counts: str, rules: QualityRules) -> Co
 
 
 def _common_words(docs: DataFrame, size: int) -> DataFrame:
-    """Each language's most frequent words of letters, as written and separated by commas."""
-    counts = docs.select("lang", F.explode(words(whole_text())).alias("word"))
-    counts = counts.groupBy("lang", "word").count()
+    """Each language's most frequent words of letters, as written and separated by commas.
+
+    Nearly all distinct words are rare, so only those in a language's fullest buckets are counted
+    singly. The total of the last of these buckets bounds the count of any other word. If that does
+    not rule them all out, every word of the language is counted, so the lists are always exact.
+    """
+    texts, n_searched = docs.select("lang", _language(), "text"), BUCKETS_PER_COMMON_WORD * size
+    totals = _occurrences(texts).groupBy("lang", "bucket").count()
+    fullest = stash(top_per_group(totals, ["lang"], [F.desc("count")], n_searched, "rank"))
+    # At most N_BUCKETS numbers, however many texts and languages there are.
+    searched = F.broadcast(fullest.select("bucket").distinct())
+    found = stash(_top_words(_occurrences(texts).join(searched, "bucket", "left_semi"), size))
+
+    bounds = fullest.where(F.col("rank") == n_searched).select(_language(), "count")
+    unsure = bounds.join(found, "language").where(F.col("last_count") <= F.col("count"))
+    if not unsure.isEmpty():
+        languages = stash(unsure.select("language"))
+        every_word = _occurrences(lookup_join(texts, languages, ["language"], "left_semi"))
+        found = found.join(languages, "language", "left_anti").union(_top_words(every_word, size))
+    return found.select("language", "common")
+
+
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """Every ``word`` of the texts, with its ``lang`` and ``bucket``."""
+    place = F.hash("word").bitwiseAND(BUCKETS_PER_LANGUAGE - 1)
+    bucket = F.hash("lang", place).bitwiseAND(N_BUCKETS - 1)
+    split = texts.select("lang", F.explode(words(whole_text())).alias("word"))
+    return split.withColumn("bucket", bucket)
+
+
+def _top_words(occurrences: DataFrame, size: int) -> DataFrame:
+    """Each language's ``common`` words and the ``last_count`` among them; 0 if they are too few."""
+    counts = occurrences.groupBy("lang", "word").count()
     # Ranking by this, instead of filtering, tests each distinct word once and not each occurrence.
     counts = counts.withColumn("is_plain", F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     ranked = top_per_group(
         counts, ["lang"], [F.desc("is_plain"), F.desc("count"), "word"], size, "rank"
     )
     plain = F.sort_array(F.collect_list(F.when(F.col("is_plain"), F.col("word"))))
-    return ranked.groupBy(_language()).agg(F.array_join(plain, ",").alias("common"))
+    last_count = F.when(F.col("is_plain") & (F.col("rank") == size), F.col("count")).otherwise(0)
+    return ranked.groupBy(_language()).agg(
+        F.array_join(plain, ",").alias("common"), F.max(last_count).alias("last_count")
+    )
 
 
 def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:

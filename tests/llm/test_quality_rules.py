@@ -2,8 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import product
 
+import pytest
+
+from ratingyard.llm import quality_rules
 from ratingyard.llm.quality_rules import MEASURES, QualityRules, drop_low_quality, judge_quality
+from ratingyard.operators.rows import top_per_group
 from tests.build import frame, rows_of
 from tests.compare import assert_same_rows
 from tests.llm.build import SYLLABLES, prose, with_clashes, words_of
@@ -88,6 +93,43 @@ def test_short_texts_without_common_words_go_and_short_prose_stays(spark):
     assert sorted(rows_of(judged.where("NOT kept"), "doc_id")) == sorted(row[:1] for row in salad)
 
 
+def plain_common_words(rows, size):
+    for lang in {lang for _, lang, text in rows if words_of(text)}:
+        counts = Counter(word for _, own, text in rows if own == lang for word in words_of(text))
+        ranked = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))
+        yield lang, ",".join(sorted(ranked[:size]))
+
+
+def test_rare_words_are_not_counted_singly(spark, as_if_large, monkeypatch):
+    counted = []
+
+    def noting_ranking(counts, *rest):
+        if "word" in counts.columns:
+            counted.append(counts.count())
+        return top_per_group(counts, *rest)
+
+    monkeypatch.setattr(quality_rules, "top_per_group", noting_ranking)
+    rng = random.Random(16)
+    rows = [(n, rng.choice(["aa", None]), with_common_words(rng, 300, 0.23)) for n in range(200)]
+    common = quality_rules._common_words(frame(spark, DOCS, rows), 24)
+
+    assert_same_rows(rows_of(common, "language.lang", "common"), plain_common_words(rows, 24))
+    assert sum(counted) < len({(lang, word) for _, lang, text in rows for word in text.split()}) / 5
+
+
+@pytest.mark.parametrize("size", [1, 24])
+def test_common_words_are_exact_even_where_none_stands_out(spark, size):
+    rng = random.Random(17)
+    tied = " ".join(map("".join, product("abcdefgh", repeat=4)))
+    numbers = " ".join(map(str, range(300)))
+    rows = [(1, "tied", tied), (2, None, tied), (3, "few", "b a b"), (4, "digits", numbers)]
+    rows += [(5, "buried", numbers)] * 9 + [(5, "buried", "rare words words")]
+    rows += [(6, "blank", " "), (6, "blank", ""), (None, "blank", None), (7, "aa", None)]
+    rows += [(n, "aa", with_common_words(rng, 300, 0.23)) for n in range(8, 60)]
+    common = quality_rules._common_words(frame(spark, DOCS, rows), size)
+    assert_same_rows(rows_of(common, "language.lang", "common"), plain_common_words(rows, size))
+
+
 def test_distances_to_a_trusted_corpus(spark):
     trusted = frame(spark, DOCS, [(0, "aa", "a b ")])
     docs = frame(
